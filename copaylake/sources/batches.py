@@ -1,0 +1,209 @@
+"""Parquet tables that grow one batch at a time.
+
+Each batch goes into a folder of its own, which counts only once Spark's commit has put ``_SUCCESS``
+into it. Finished folders are never changed, so a stop at any moment leaves the table as it was
+before the batch. A table must have only one writer at a time.
+"""
+
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from copaylake.functions.times import utc_month
+from copaylake.operators.joins import null_safe_join
+from copaylake.operators.rows import no_rows, stack
+from copaylake.sources import filesystem
+
+_DELETED = "_deleted"
+# This many neighbouring versions of a keyed table are folded into one, and so on upwards.
+_FOLD = 8
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key, with inserts, updates and deletes. Null is a key like any other.
+
+    A version holds only the rows that changed, and for each key the newest version counts. Versions
+    are folded like the digits of a counter, so after n batches a reader opens, and a row has been
+    rewritten in, a number of folders that grows with the logarithm of n.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def next_version(self) -> int:
+        """How many versions have been written."""
+        return max((last + 1 for _, last in self._spans()), default=0)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, which has some of the key columns, only those it names."""
+        return self._newest(self._live_spans(), matching).where(~F.col(_DELETED)).drop(_DELETED)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> DataFrame:
+        """Store what ``combine`` makes of ``rows`` together with the stored rows of the same keys."""
+        stored = self.read(matching=rows.select(*self.keys))
+        return self.apply(combine(rows.unionByName(stored)), version=version)
+
+    def apply(
+        self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Delete the keys of ``deletes``, store ``upserts`` (one per key), and return them as stored.
+
+        A stream passes its batch id as ``version``; a version that exists is left as it is.
+        """
+        version = self.next_version() if version is None else version
+        changes = upserts.withColumn(_DELETED, F.lit(False))
+        if deletes is not None:
+            gone = null_safe_join(deletes.select(*self.keys), upserts, self.keys, "anti")
+            changes = stack([changes, gone.withColumn(_DELETED, F.lit(True))])
+        self._write(changes, (version, version))
+        self._fold(version)
+        return self._read((version, version)).where(~F.col(_DELETED)).drop(_DELETED)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer open, for a retention policy to clear away."""
+        newest = self.next_version() - 1
+        needed = {*self._live_spans(), (newest, newest)}
+        return [self._folder(span) for span in self._spans() if span not in needed]
+
+    def _fold(self, version: int) -> None:
+        width = 1
+        while (version + 1) % (width * _FOLD) == 0:
+            width *= _FOLD
+        if width > 1:
+            first = version + 1 - width
+            rows = self._newest([span for span in self._live_spans() if span[0] >= first])
+            self._write(rows if first else rows.where(~F.col(_DELETED)), (first, version))
+
+    def _newest(self, spans: list[tuple[int, int]], matching: DataFrame | None = None) -> DataFrame:
+        """Each key's row, or mark of deletion, from the newest of ``spans`` that has one."""
+        if not spans:
+            return no_rows(self.spark, self._stored_schema)
+        versions = [self._read(span) for span in spans]
+        if matching is not None:
+            wanted = matching.distinct()
+            versions = [null_safe_join(rows, wanted, wanted.columns, "semi") for rows in versions]
+        oldest, *later = versions
+        if not later:
+            return oldest
+        changes = later[0]
+        if len(later) > 1:
+            numbered = stack(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(later))
+            latest = numbered.groupBy(*self.keys).agg(F.max_by(F.struct(oldest.columns), "_age").alias("_row"))
+            changes = latest.select("_row.*")
+        # The oldest folder holds most rows. It isn't shuffled while the changed keys can be broadcast.
+        return null_safe_join(oldest, stack(later).select(*self.keys), self.keys, "anti").unionByName(changes)
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The first and last version in each finished folder, in ascending order."""
+        names = _finished_folders(self.spark, self.path, "versions-")
+        return sorted((int(first), int(last)) for first, last in (name.split("-") for name in names))
+
+    def _live_spans(self) -> list[tuple[int, int]]:
+        live = []
+        for first, last in sorted(self._spans(), key=lambda span: (span[0], -span[1])):
+            if not live or first > live[-1][1]:
+                live.append((first, last))
+        return live
+
+    def _folder(self, span: tuple[int, int]) -> str:
+        return filesystem.join(self.path, f"versions-{span[0]:08d}-{span[1]:08d}")
+
+    def _read(self, span: tuple[int, int]) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema).parquet(self._folder(span))
+
+    def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
+        _write_once(rows, self._folder(span))
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {_DELETED} boolean"
+
+
+@dataclass(frozen=True)
+class RowLog:
+    """Rows that are only ever added, in named batches.
+
+    With a ``time`` column each batch is partitioned by its UTC month, so that looking something up
+    reads only the months in question, however long the history is.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    time: str | None = None
+
+    def batches(self) -> list[str]:
+        return _finished_folders(self.spark, self.path, "batch-")
+
+    def read(self, months: Collection[str] | None = None, without: str | int | None = None) -> DataFrame:
+        """The rows of all batches but ``without``; of the ``months`` from :func:`months_of`, if given."""
+        finished = {f"batch-{name}" for name in self.batches()} - {_batch_folder(without)}
+        if months is None:
+            return self._read([filesystem.join(self.path, name) for name in sorted(finished)])
+        found = filesystem.glob(self.spark, self.path, f"batch-*/month={{{','.join(months)}}}")
+        return self._read([folder for folder in found if folder.split("/")[-2] in finished])
+
+    def append(self, rows: DataFrame, batch: str | int) -> DataFrame:
+        """Add a batch, unless one of that name is there, and return its rows as stored."""
+        folder = filesystem.join(self.path, _batch_folder(batch))
+        if self.time:
+            by_month = rows.withColumn("month", _month_label(utc_month(self.time))).hint("rebalance", "month")
+            _write_once(by_month, folder, partitionBy="month")
+        else:
+            _write_once(rows, folder)
+        return self._read([folder])
+
+    def append_unseen(self, rows: DataFrame, batch: str | int, identity: Sequence[str]) -> DataFrame:
+        """Like :meth:`append`, for one of each set of copies, unless the log has its ``identity`` already.
+
+        The history is first narrowed to the batch's own identities. So it is only scanned, not
+        shuffled, as long as a batch is small enough for those to be broadcast.
+        """
+        rows = rows.distinct()
+        if self.batches():
+            history = self.read(months_of(rows, self.time) if self.time else None, without=batch)
+            seen = null_safe_join(history.select(*identity), rows, identity, "semi")
+            rows = null_safe_join(rows, seen, identity, "anti")
+        return self.append(rows, batch)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def months_of(rows: DataFrame, start: Column | str, end: Column | str | None = None) -> list[str]:
+    """The log partitions that hold the rows' instants, or their stretches from ``start`` to ``end``."""
+    first, last = utc_month(start), utc_month(start if end is None else end)
+    stretches = rows.select(first.alias("first"), last.alias("last")).distinct()
+    months = stretches.select(F.explode_outer(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
+    return [label for (label,) in months.select(_month_label(F.col("month"))).distinct().collect()]
+
+
+def _month_label(month_start: Column) -> Column:
+    return F.coalesce(month_start.cast("string"), F.lit("undated"))
+
+
+def _batch_folder(batch: str | int | None) -> str | None:
+    return None if batch is None else f"batch-{quote(str(batch), safe='')}"
+
+
+def _finished_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of the finished folders below ``path``."""
+    markers = filesystem.glob(spark, path, f"{prefix}*/_SUCCESS")
+    return [marker.split("/")[-2].removeprefix(prefix) for marker in markers]
+
+
+def _write_once(rows: DataFrame, folder: str, **options: str) -> None:
+    """Write the folder unless it is finished. What a stopped attempt left there is replaced."""
+    if not filesystem.exists(rows.sparkSession, filesystem.join(folder, "_SUCCESS")):
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="overwrite", **options)
