@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from copaylake.functions.times import utc_month
 from copaylake.operators.joins import null_safe_join
@@ -120,7 +121,7 @@ class KeyedTable:
         return self.spark.read.schema(self._stored_schema).parquet(self._folder(span))
 
     def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
-        _write_once(rows, self._folder(span))
+        _write_once(_conform(rows, self._stored_schema), self._folder(span))
 
     @property
     def _stored_schema(self) -> str:
@@ -154,9 +155,9 @@ class RowLog:
     def append(self, rows: DataFrame, batch: str | int) -> DataFrame:
         """Add a batch, unless one of that name is there, and return its rows as stored."""
         folder = filesystem.join(self.path, _batch_folder(batch))
+        rows = _conform(rows, self.schema)
         if self.time:
-            by_month = rows.withColumn("month", _month_label(utc_month(self.time))).hint("rebalance", "month")
-            _write_once(by_month, folder, partitionBy="month")
+            _write_once(rows.withColumn("month", _month_label(utc_month(self.time))), folder, partitionBy="month")
         else:
             _write_once(rows, folder)
         return self._read([folder])
@@ -167,12 +168,12 @@ class RowLog:
         The history is first narrowed to the batch's own identities. So it is only scanned, not
         shuffled, as long as a batch is small enough for those to be broadcast.
         """
-        rows = rows.distinct()
+        unseen = rows.distinct()
         if self.batches():
             history = self.read(months_of(rows, self.time) if self.time else None, without=batch)
-            seen = null_safe_join(history.select(*identity), rows, identity, "semi")
-            rows = null_safe_join(rows, seen, identity, "anti")
-        return self.append(rows, batch)
+            seen = null_safe_join(history.select(*identity), unseen, identity, "semi")
+            unseen = null_safe_join(unseen, seen, identity, "anti")
+        return self.append(unseen, batch)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -202,6 +203,11 @@ def _finished_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return [marker.split("/")[-2].removeprefix(prefix) for marker in markers]
 
 
+def _conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows in the table's own columns and types, since a finished folder can't be put right."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+
+
 def _write_once(rows: DataFrame, folder: str, **options: str) -> None:
     """Write the folder unless it is finished. What a stopped attempt left there is replaced."""
     if not filesystem.exists(rows.sparkSession, filesystem.join(folder, "_SUCCESS")):
