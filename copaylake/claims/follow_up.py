@@ -92,6 +92,7 @@ def abandonment(
     """The share of live, current quotes after which neither the drug nor an alternative was filled."""
     requests = live_requests(requests)
     current = dated_quotes(quotes, requests, "drug_ndc", "price_quote", "prior_auth_required")
+    current = materialize(current, "quotes")
     offered = skew_join(current, alternatives.select("transaction_id", "alt_drug_ndc"), "transaction_id")
     drugs = stack(
         rows.select("transaction_id", F.col(drug).alias("ndc"), "quote_day")
@@ -121,6 +122,7 @@ def realized_switches(
         .where("offered_price < price_quote AND ndc != drug_ndc")
         .select("transaction_id", "patient_plan_type", "ndc", "quote_day")
     )
+    offers = materialize(offers, "offers")
     taken = match_fills(offers, requests, claims)
     return (
         stack([offers, taken])
@@ -133,14 +135,11 @@ def realized_switches(
 
 
 def dated_quotes(quotes: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
-    """The current quotes that can be followed up, having a ``quote_day`` and a member.
-
-    They are stored, as every analysis reads them more than once.
-    """
+    """The current quotes that can be followed up, having a ``quote_day`` and a member."""
     current = current_quotes(quotes, *columns, "response_timestamp_utc")
     dated = current.withColumn("quote_day", utc_day_number("response_timestamp_utc")).dropna(subset="quote_day")
     requested = requests.dropna(subset="member_sk").select("transaction_id").distinct()
-    return materialize(dated.join(requested, "transaction_id", "semi"), "quotes")
+    return dated.join(requested, "transaction_id", "semi")
 
 
 def _filled_transactions(drugs: DataFrame, requests: DataFrame, claims: DataFrame) -> DataFrame:

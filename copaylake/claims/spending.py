@@ -42,13 +42,13 @@ def out_of_pocket_to_date(claims: DataFrame, plans: DataFrame) -> DataFrame:
     )
     year_so_far = Window.partitionBy("member_sk", "plan_sk", F.year("fill_date")).orderBy("fill_date")
     return (
-        days.withColumn("ytd_oop", F.sum("cents").over(year_so_far) / 100)
+        days.withColumn("ytd_oop", money.from_cents(F.sum("cents").over(year_so_far)))
         .join(plans, "plan_sk", "left")
         .select(
             "member_sk",
             "plan_sk",
             "fill_date",
-            (F.col("cents") / 100).alias("day_oop"),
+            money.from_cents("cents").alias("day_oop"),
             "ytd_oop",
             (F.col("ytd_oop") >= F.col("deductible_individual")).alias("deductible_met"),
             (F.col("ytd_oop") >= F.col("oop_max_individual")).alias("oop_max_met"),

@@ -30,6 +30,7 @@ from copaylake.sources.stores import CatalogStore, FolderStore, Store, publish,
 from copaylake.streaming.answers import RequestOutcomes
 from copaylake.streaming.audit import AuditIngest, ClosedDayKpis, FailureAlerts
 from copaylake.streaming.cases import CaseStatus
+from copaylake.streaming.job import BATCH_BYTES
 from copaylake.streaming.quotes import HourlyQuoteKpis, SilverQuotes
 from copaylake.streaming.savings import DailySavings
 from copaylake.streaming.sessions import PriceCheckSessions
@@ -231,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--folder", required=True, help="where the job keeps its tables and its checkpoint")
     command.add_argument("--data", help="the Bronze folder with plans and drugs; by default the inbox")
     command.add_argument("--every", help='an interval such as "1 minute"; by default stop when caught up')
-    command.add_argument("--max-bytes", type=int, default=2**36, help="input per feed and micro-batch")
+    command.add_argument("--max-bytes", type=int, default=BATCH_BYTES, help="input per feed and micro-batch")
 
     command = add(_report)
     command.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

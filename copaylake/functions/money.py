@@ -7,10 +7,20 @@ depend on how the rows were partitioned, and a second run gives the very same re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STEPS_PER_CENT = 10_000
+
 
 def cents(amount: Column | str) -> Column:
-    """The amount in whole cents. It stays a double, whose sums can't overflow."""
-    return F.rint(_column(amount) * 100)
+    """The amount in cents, cleared of the noise of binary fractions. A real fraction of a cent is kept.
+
+    It stays a double, whose sums can't overflow.
+    """
+    return F.rint(_column(amount) * (100 * _STEPS_PER_CENT)) / _STEPS_PER_CENT
+
+
+def from_cents(amount: Column | str) -> Column:
+    """Cents as an amount that is rounded to two decimals."""
+    return F.rint(_column(amount)) / 100
 
 
 def sum_cents(amount: Column | str) -> Column:
@@ -19,8 +29,8 @@ def sum_cents(amount: Column | str) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """The sum of the amounts; 0 if there are none."""
-    return sum_cents(amount) / 100
+    """The sum of the amounts, rounded to cents; 0 if there are none."""
+    return from_cents(sum_cents(amount))
 
 
 def mean(amount: Column | str, weight: Column | int = 1) -> Column:
@@ -30,7 +40,8 @@ def mean(amount: Column | str, weight: Column | int = 1) -> Column:
 
 
 def difference(amount: Column | str, subtracted: Column | str) -> Column:
-    return (cents(amount) - cents(subtracted)) / 100
+    """The difference of two amounts, rounded to cents."""
+    return from_cents(cents(amount) - cents(subtracted))
 
 
 def _column(amount: Column | str) -> Column:

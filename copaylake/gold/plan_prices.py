@@ -5,7 +5,6 @@ the same figures from a fraction of the rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from copaylake.functions import money
 from copaylake.operators.weights import copies, weigh_by_matches

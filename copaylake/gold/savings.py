@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copaylake.functions.money import cents
+from copaylake.functions import money
 from copaylake.gold.offers import compare_offers
 from copaylake.operators.weights import copies
 from copaylake.silver.quotes import enrich_quotes, weigh_quotes
@@ -25,13 +25,24 @@ def savings_detail(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
     return pairs.selectExpr("*", "requested_price - alt_price_quote AS potential_savings")
 
 
-def savings_summary(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
+def summarize_detail(detail: DataFrame) -> DataFrame:
     """Means over the rows of :func:`savings_detail`, per plan type and kind of alternative.
 
-    Those rows aren't needed for it, and ``quotes`` may be weighed. Each mean skips its own nulls.
+    Each mean skips its own nulls, so the mean saving needn't be the difference of the mean prices.
     """
+    return detail.groupBy("patient_plan_type", "alt_drug_type").agg(
+        money.mean("requested_price").alias("avg_requested_price"),
+        money.mean("alt_price_quote").alias("avg_alt_price"),
+        money.mean("potential_savings").alias("avg_potential_savings"),
+        F.count_if(F.col("potential_savings") > 0).alias("positive_savings_cases"),
+        F.count_distinct("transaction_id").alias("txn_cnt"),
+    )
+
+
+def savings_summary(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
+    """What :func:`summarize_detail` gives, without making the detail. ``quotes`` may be weighed."""
     compared = compare_offers(quotes, alternatives, by=["alt_drug_type"])
-    quoted = cents("price_quote")
+    quoted = money.cents("price_quote")
 
     def total(figure: Column) -> Column:
         return F.sum(figure * copies(quotes))

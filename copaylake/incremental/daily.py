@@ -7,7 +7,8 @@ from copaylake.functions.times import utc_date
 from copaylake.gold.tallies import TALLY_SCHEMA, sum_tallies, tallied_mean, tally_quotes
 from copaylake.operators.joins import null_safe_join
 from copaylake.sources import filesystem
-from copaylake.sources.batches import KeyedTable, RowLog, months_of
+from copaylake.sources.history import History, months_of
+from copaylake.sources.keyed import KeyedTable
 
 _GROUP = ["quote_date", "patient_plan_type"]
 _GROUP_SCHEMA = "quote_date date, patient_plan_type string"
@@ -23,7 +24,7 @@ class DailyQuoteKpis:
 
     def __init__(self, spark: SparkSession, path: str):
         tallies = f"{_GROUP_SCHEMA}, transaction_id string, first_quoted timestamp, {TALLY_SCHEMA}"
-        self._deliveries = RowLog(spark, filesystem.join(path, "deliveries"), tallies, time="first_quoted")
+        self._deliveries = History(spark, filesystem.join(path, "deliveries"), tallies, time="first_quoted")
         self._days = KeyedTable(spark, filesystem.join(path, "days"), f"{_GROUP_SCHEMA}, {_FIGURES}", _GROUP)
 
     def apply(self, quotes: DataFrame, delivery: str) -> DataFrame:

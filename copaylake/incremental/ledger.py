@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from copaylake.functions.flags import is_set
 from copaylake.operators.rows import greatest_per_key
-from copaylake.sources.batches import KeyedTable
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import CLAIMS, FEEDS, declared_columns
 
 

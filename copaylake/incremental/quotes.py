@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from copaylake.silver.entities import current_quotes
-from copaylake.sources.batches import KeyedTable
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import FEEDS, QUOTES, declared_columns
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from copaylake.functions.flags import is_set
 from copaylake.functions.times import utc_date
-from copaylake.models.linear import HOLDOUT_START, Features, fit_probability, fit_value, log_size
+from copaylake.models.linear import HOLDOUT_START, Features, fit_logistic, fit_ridge, log_size
 from copaylake.operators.joins import skew_join
-from copaylake.operators.rows import greatest_per_key
 from copaylake.silver.entities import current_drugs
 from copaylake.sources.schemas import CLAIMS, DRUGS, PLANS
 from copaylake.sources.scratch import materialize
@@ -16,15 +15,19 @@ from copaylake.sources.stores import read_feeds
 # Stands in for a quantity that is missing or not positive.
 _USUAL_QUANTITY = 30
 
+_OF_FILL = ["plan_sk", "ndc", "fill_date_utc", "quantity", "paid_amount", "member_oop_amount", "is_mail_order"]
+
 
 def paid_claims(claims: DataFrame, plans: DataFrame, drugs: DataFrame) -> DataFrame:
     """Dated claims with exactly one distinct paid row, with ``was_reversed``, their plan and their drug."""
-    payments = claims.where("claim_status = 'PAID'").distinct()
-    single = greatest_per_key(payments, "claim_id", "fill_date_utc", versions=F.count("*")).where("versions = 1")
-    reversals = claims.where(is_set("reversal_flag")).select("claim_id", F.lit(True).alias("was_reversed"))
+    is_paid, is_reversal = F.col("claim_status") == "PAID", is_set("reversal_flag")
+    payment = F.when(is_paid, F.struct(*(column for column in claims.columns if column != "claim_id")))
     labelled = (
-        single.join(reversals.distinct(), "claim_id", "left")
-        .fillna({"was_reversed": False})
+        claims.where(is_paid | is_reversal)
+        .groupBy("claim_id")
+        .agg(F.min(payment).alias("least"), F.max(payment).alias("paid"), F.bool_or(is_reversal).alias("was_reversed"))
+        .where("least = paid")
+        .select("claim_id", "was_reversed", *(f"paid.{column}" for column in _OF_FILL))
         .withColumn("fill_date", utc_date("fill_date_utc"))
         .dropna(subset="fill_date")
         .join(plans.select("plan_sk", "plan_type", "metal_tier"), "plan_sk", "left")
@@ -56,11 +59,11 @@ def predict_out_of_pocket(
     }
     examples = skew_join(fills, materialize(prices, "prices"), "ndc", "left").withColumns(terms)
     features = Features([*terms, "is_mail_order"], {"price": F.col("log_unit_price"), "quantity": log_quantity})
-    predict = fit_value(examples.where(is_past), features, log_size("member_oop_amount"))
-    return predict(examples.where(~is_past)).select(
+    model = fit_ridge(examples.where(is_past), features, log_size("member_oop_amount"))
+    return examples.where(~is_past).select(
         "claim_id",
         F.col("member_oop_amount").alias("actual_oop"),
-        F.greatest(F.expm1("score"), F.lit(0.0)).alias("predicted_oop"),
+        F.greatest(F.expm1(model.value()), F.lit(0.0)).alias("predicted_oop"),
     )
 
 
@@ -76,9 +79,9 @@ def predict_reversals(
     is_past = F.col("fill_date") < holdout_start
     share = log_size("member_oop_amount")
     features = Features(["is_mail_order", "tier"], {"share": share, "share_squared": share * share})
-    predict = fit_probability(examples.where(is_past), features, F.col("was_reversed"))
-    scored = predict(examples.where(~is_past))
-    return scored.select("claim_id", "was_reversed", F.col("score").alias("reversal_probability"))
+    model = fit_logistic(examples.where(is_past), features, F.col("was_reversed"))
+    held_out = examples.where(~is_past)
+    return held_out.select("claim_id", "was_reversed", model.probability().alias("reversal_probability"))
 
 
 def claim_oop_model(spark: SparkSession, data_dir: str) -> DataFrame:

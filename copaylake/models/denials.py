@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions.times import utc_date
-from copaylake.models.linear import HOLDOUT_START, Features, fit_probability
+from copaylake.models.linear import HOLDOUT_START, Features, fit_logistic
 from copaylake.operators.joins import skew_join
 from copaylake.silver.entities import current_drugs
 from copaylake.sources.schemas import DRUGS, PLANS, PRIOR_AUTHS
@@ -37,9 +37,9 @@ def predict_denials(
     examples = materialize(skew_join(cases, current_drugs(drugs, "tier"), "ndc", "left"), "cases")
     is_past = F.col("submitted") < holdout_start
     features = Features(["request_channel", "reason_code", "plan_type", "tier"])
-    predict = fit_probability(examples.where(is_past), features, F.col("was_denied"))
-    scored = predict(examples.where(~is_past))
-    return scored.select("pa_request_id", "was_denied", F.col("score").alias("denial_probability"))
+    model = fit_logistic(examples.where(is_past), features, F.col("was_denied"))
+    held_out = examples.where(~is_past)
+    return held_out.select("pa_request_id", "was_denied", model.probability().alias("denial_probability"))
 
 
 def pa_denial_model(spark: SparkSession, data_dir: str) -> DataFrame:

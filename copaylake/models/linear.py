@@ -1,61 +1,91 @@
-"""Linear and logistic models over named columns, for feeds in which any value may be missing or new."""
+"""Linear and logistic models over named columns, for feeds in which any value may be missing or new.
+
+Examples with equal features are merged into one weighted row before MLlib sees them, so the feed is
+read once however many iterations the solver takes. A fitted model is a plain column expression.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from copaylake.sources.scratch import materialize
+
 # Models learn from what happened before this UTC day and are judged on what happened from then on.
 HOLDOUT_START = "2026-01-01"
 
-# Takes rows with the feature columns, and adds the column ``score``.
-Scorer = Callable[[DataFrame], DataFrame]
-
-_CATEGORY_SLOTS = 512
+# The most frequent values of the categories get a weight; rarer ones count like values never seen.
+_MAX_TERMS = 1000
+# The ridge penalty, as the number of examples that it takes to outweigh it.
+_PRIOR_EXAMPLES = 4.0
 
 
 @dataclass(frozen=True)
 class Features:
     """A model's inputs: columns that are ``categories``, and expressions that are ``numbers``.
 
-    Categories ignore case and outer spaces. They are hashed, so no list of values has to be learnt
-    or held in memory, and null or unseen values need no care. A missing number counts as 0.
+    Categories ignore case and outer spaces, and null is a value like any other. Numbers are rounded
+    to multiples of ``step``, and a missing one counts as 0.
     """
 
     categories: Sequence[str]
     numbers: Mapping[str, Column] = field(default_factory=dict)
+    step: float = 1 / 16
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """The rows with a vector column ``features``."""
-        texts = {
-            f"_{name}": F.coalesce(F.lower(F.trim(F.col(name).cast("string"))), F.lit(""))
-            for name in self.categories
-        }
-        numbers = {
-            f"_{name}": F.coalesce(number.cast("double"), F.lit(0.0)) for name, number in self.numbers.items()
+    def texts(self) -> dict[str, Column]:
+        return {name: F.coalesce(F.lower(F.trim(F.col(name).cast("string"))), F.lit("")) for name in self.categories}
+
+    def values(self) -> dict[str, Column]:
+        return {
+            name: F.rint(F.coalesce(number.cast("double"), F.lit(0.0)) / self.step) * self.step
+            for name, number in self.numbers.items()
         }
-        hasher = FeatureHasher(inputCols=list(texts), outputCol="_hashed", numFeatures=_CATEGORY_SLOTS)
-        assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="features")
-        encoded = assembler.transform(hasher.transform(rows.withColumns(texts | numbers)))
-        return encoded.select(*rows.columns, "features")
+
+    def columns(self) -> list[Column]:
+        return [column.alias(name) for name, column in (self.texts() | self.values()).items()]
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept, a weight for each number, and a weight for each (category, value)."""
+
+    features: Features
+    intercept: float
+    slopes: Mapping[str, float] = field(default_factory=dict)
+    effects: Mapping[tuple[str, str], float] = field(default_factory=dict)
+
+    def value(self) -> Column:
+        """The weighted sum, for any rows that have the features' columns."""
+        values = self.features.values()
+        terms = [values[name] * slope for name, slope in self.slopes.items()]
+        for category, text in self.features.texts().items():
+            known = [(value, effect) for (name, value), effect in self.effects.items() if name == category]
+            if known:
+                effects = F.create_map(*(F.lit(part) for entry in known for part in entry))
+                terms.append(F.coalesce(F.try_element_at(effects, text), F.lit(0.0)))
+        return sum(terms, F.lit(self.intercept))
+
+    def probability(self) -> Column:
+        """The probability whose log-odds are the weighted sum."""
+        return 1 / (1 + F.exp(-self.value()))
 
 
-def fit_probability(training: DataFrame, features: Features, outcome: Column) -> Scorer:
-    """A logistic regression whose score is the probability of a boolean ``outcome``."""
-    learner = LogisticRegression(regParam=0.002, tol=1e-4, maxIter=50)
-    return _fit(learner, training, features, outcome, vector_to_array(F.col("probability"))[1])
+def fit_logistic(training: DataFrame, features: Features, outcome: Column) -> LinearModel:
+    """A logistic regression whose ``probability`` is that of a boolean ``outcome``."""
+    cells = training.groupBy(*features.columns(), outcome.cast("double").alias("label")).count()
+    learner = LogisticRegression(tol=1e-4, maxIter=50)
+    return _fit(learner, cells, features, lambda label: float("inf" if label else "-inf"))
 
 
-def fit_value(training: DataFrame, features: Features, target: Column) -> Scorer:
-    """A ridge regression, solved in one pass, whose score estimates ``target``."""
-    learner = LinearRegression(regParam=0.001, solver="normal")
-    return _fit(learner, training, features, target, F.col("prediction"))
+def fit_ridge(training: DataFrame, features: Features, target: Column) -> LinearModel:
+    """A ridge regression whose ``value`` estimates ``target``."""
+    cells = training.groupBy(features.columns()).agg(F.avg(target).alias("label"), F.count("*").alias("count"))
+    return _fit(LinearRegression(solver="normal"), cells, features, lambda label: label or 0.0)
 
 
 def log_size(amount: Column | str) -> Column:
@@ -63,11 +93,27 @@ def log_size(amount: Column | str) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def _fit(learner: Estimator, training: DataFrame, features: Features, label: Column, score: Column) -> Scorer:
-    labelled = training.withColumn("label", label.cast("double"))
-    lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
+def _fit(
+    learner: Estimator, cells: DataFrame, features: Features, constant: Callable[[float | None], float]
+) -> LinearModel:
+    """``constant`` gives the intercept where there are no examples, or where all have the same label."""
+    cells = materialize(cells, "examples")
+    lowest, highest, example_cnt = cells.agg(F.min("label"), F.max("label"), F.sum("count")).first()
     if lowest == highest:
-        # There are no examples, or all have the same outcome, which leaves nothing to learn.
-        return lambda rows: rows.withColumn("score", F.lit(lowest or 0.0))
-    model = learner.fit(features.encode(labelled).select("features", "label"))
-    return lambda rows: model.transform(features.encode(rows)).select(*rows.columns, score.alias("score"))
+        return LinearModel(features, constant(lowest))
+
+    cells = cells.withColumn("terms", F.array(*(F.concat(F.lit(f"{name}="), name) for name in features.categories)))
+    frequencies = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").sum("count")
+    vocabulary = [row.term for row in frequencies.orderBy(F.desc("sum(count)"), "term").take(_MAX_TERMS)]
+    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="one_hot")
+    assembler = VectorAssembler(inputCols=[*features.numbers, "one_hot"], outputCol="features")
+
+    learner.setParams(weightCol="count", regParam=_PRIOR_EXAMPLES / example_cnt, standardization=False)
+    fitted = learner.fit(assembler.transform(one_hot.transform(cells)))
+    weights, number_cnt = fitted.coefficients.toArray().tolist(), len(features.numbers)
+    return LinearModel(
+        features,
+        fitted.intercept,
+        slopes=dict(zip(features.numbers, weights[:number_cnt], strict=True)),
+        effects=dict(zip((tuple(term.split("=", 1)) for term in vocabulary), weights[number_cnt:], strict=True)),
+    )

@@ -7,7 +7,7 @@ from copaylake.claims.follow_up import FILL_WINDOW_DAYS, match_fills
 from copaylake.functions import money
 from copaylake.functions.flags import holds
 from copaylake.functions.times import utc_day_number
-from copaylake.models.linear import HOLDOUT_START, Features, fit_probability, log_size
+from copaylake.models.linear import HOLDOUT_START, Features, fit_logistic, log_size
 from copaylake.operators.joins import skew_join
 from copaylake.operators.running import find_cuts, scan_in_order
 from copaylake.silver.entities import current_quotes
@@ -64,10 +64,9 @@ def rank_alternatives(
     """
     offers = materialize(describe_offers(quotes, alternatives, requests, prescribers), "offers")
     followed = offers.select("transaction_id", "alt_row_id", F.col("alt_drug_ndc").alias("ndc"), "quote_day")
-    taken = match_fills(followed, requests, claims).select("alt_row_id", F.lit(True).alias("was_taken"))
-    examples = offers.join(materialize(taken.distinct(), "taken"), "alt_row_id", "left").withColumn(
-        "was_taken", F.when(F.col("quote_day").isNotNull(), holds(F.col("was_taken")))
-    )
+    taken = match_fills(followed, requests, claims).select("alt_row_id", F.lit(True).alias("filled"))
+    taken = materialize(taken.distinct(), "taken")
+    was_taken = F.when(F.col("quote_day").isNotNull(), holds(F.col("filled")))
 
     features = Features(
         [*_OF_OFFER, _OF_PRESCRIBER, "prior_auth_required", "is_cheapest", "is_quoted_drug"],
@@ -77,20 +76,23 @@ def rank_alternatives(
             "log_price": log_size("price_quote"),
             "log_rank": log_size("alt_rank"),
         },
+        step=0.5,
     )
     days_into_holdout = F.col("quote_day") - F.unix_date(F.lit(holdout_start).cast("date"))
-    settled = examples.where(days_into_holdout < -FILL_WINDOW_DAYS)
-    scored = fit_probability(settled, features, F.col("was_taken"))(examples).select(
-        "transaction_id",
-        "alt_row_id",
-        "alt_drug_ndc",
-        "saving",
-        F.col("score").alias("take_probability"),
-        (F.col("score") * F.greatest("saving", F.lit(0.0))).alias("expected_saving"),
-        "was_taken",
-        holds(days_into_holdout >= 0).alias("is_holdout"),
+    settled = offers.where(days_into_holdout < -FILL_WINDOW_DAYS).join(taken, "alt_row_id", "left")
+    model = fit_logistic(settled, features, was_taken)
+
+    shown = ["transaction_id", "alt_row_id", "alt_drug_ndc", "saving", "take_probability", "expected_saving"]
+    scored = (
+        offers.withColumn("take_probability", model.probability())
+        .withColumn("expected_saving", F.col("take_probability") * F.greatest("saving", F.lit(0.0)))
+        .select(*shown, "quote_day")
+    )
+    return (
+        _number_by_merit(scored)
+        .join(taken, "alt_row_id", "left")
+        .select(*shown, was_taken.alias("was_taken"), holds(days_into_holdout >= 0).alias("is_holdout"), "saving_rank")
     )
-    return _number_by_merit(materialize(scored, "scores"))
 
 
 def _number_by_merit(scored: DataFrame) -> DataFrame:

@@ -3,13 +3,27 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def listed_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows given in the code. Passed through Arrow, they are part of the plan and need no Python worker."""
+    columns = StructType.fromDDL(schema)
+    values = {name: [row[place] for row in rows] for place, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table. The limit tells the optimizer so, and it drops all work that depends on it."""
-    return spark.createDataFrame([], schema).limit(0)
+    """An empty table. The optimizer sees that it is, and drops all work that depends on it."""
+    return listed_rows(spark, schema, [])
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The rows with exactly the columns and types of ``schema``."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -24,12 +24,13 @@ def value_histogram(
     Each ``name=expression`` gives three columns: ``name`` sums the expression over the rows with
     that value, ``name_before`` over the group's rows with a lower value (null is lowest), and
     ``name_total`` over the whole group. Null keys form groups. No task has to hold more of a group
-    than the distinct values in a range of ``slice_width``.
+    than the distinct values in a range of ``slice_width``. The histogram is stored, so ``rows`` are
+    computed only once.
     """
     histogram = rows.groupBy(*keys, value).agg(
         *(F.coalesce(F.sum(term), F.lit(0)).alias(name) for name, term in sums.items())
     )
-    sliced = histogram.select(
+    sliced = materialize(histogram, "histogram").select(
         F.struct(*keys).alias("_group"),
         F.coalesce(F.floor(F.col(value) / slice_width), F.lit(-(2**63))).alias(_SLICE),
         value,

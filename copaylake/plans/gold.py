@@ -6,25 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.gold.plan_types import OUT_OF_POCKET, PRIOR_AUTH, out_of_pocket, prior_auth_counts
-from copaylake.gold.savings import SAVINGS_DETAIL, SAVINGS_SUMMARY, savings_detail, savings_summary
+from copaylake.gold.savings import SAVINGS_DETAIL, SAVINGS_SUMMARY, savings_detail, summarize_detail
 from copaylake.operators.profile import control_totals
 from copaylake.operators.rows import stack
-from copaylake.plans.layer import Layer, build_layer
+from copaylake.plans.layer import Layer, Table, build_layer
 from copaylake.plans.silver import PRICING_SILVER
 from copaylake.silver.alternatives import ALTERNATIVES_SILVER
 from copaylake.silver.quotes import QUOTES_SILVER
-from copaylake.sources.stores import CatalogStore, FolderStore, Store
-
-
-def _quotes_and_alternatives(silver: Store) -> tuple[DataFrame, DataFrame]:
-    return silver.read(QUOTES_SILVER), silver.read(ALTERNATIVES_SILVER)
-
+from copaylake.sources.stores import CatalogStore, FolderStore
 
+# The summary is taken from the stored detail, so that the two largest tables are joined only once.
 GOLD: Layer = {
-    OUT_OF_POCKET: lambda silver: out_of_pocket(silver.read(QUOTES_SILVER)),
-    SAVINGS_DETAIL: lambda silver: savings_detail(*_quotes_and_alternatives(silver)),
-    SAVINGS_SUMMARY: lambda silver: savings_summary(*_quotes_and_alternatives(silver)),
-    PRIOR_AUTH: lambda silver: prior_auth_counts(silver.read(QUOTES_SILVER)),
+    OUT_OF_POCKET: Table(out_of_pocket, [QUOTES_SILVER]),
+    SAVINGS_DETAIL: Table(savings_detail, [QUOTES_SILVER, ALTERNATIVES_SILVER]),
+    SAVINGS_SUMMARY: Table(summarize_detail, [SAVINGS_DETAIL]),
+    PRIOR_AUTH: Table(prior_auth_counts, [QUOTES_SILVER]),
 }
 
 

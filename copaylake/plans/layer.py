@@ -1,16 +1,37 @@
 """Building the tables of one layer."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from copaylake.sources.concurrency import for_each_table
 from copaylake.sources.stores import Store
 
-# A layer names its tables and says how each derives from the layer below.
-Layer = Mapping[str, Callable[[Store], DataFrame]]
+
+class Table(NamedTuple):
+    """How a table is derived. ``inputs`` lie in the layer below, or beside it if it sums up its own layer."""
+
+    derive: Callable[..., DataFrame]
+    inputs: Sequence[str]
+
+
+Layer = Mapping[str, Table]
 
 
 def build_layer(layer: Layer, source: Store, target: Store) -> dict[str, DataFrame]:
-    """Overwrite all tables of the layer side by side, and return them as read back."""
-    return for_each_table(target.spark, layer, lambda name: target.write(name, layer[name](source)))
+    """Overwrite all tables of the layer, and return them as read back."""
+    return in_build_order(target.spark, layer, lambda name: build_table(name, layer, source, target))
+
+
+def build_table(name: str, layer: Layer, source: Store, target: Store) -> DataFrame:
+    """Overwrite one table of the layer, and return it as read back."""
+    inputs = [(target if needed in layer else source).read(needed) for needed in layer[name].inputs]
+    return target.write(name, layer[name].derive(*inputs))
+
+
+def in_build_order(spark: SparkSession, layer: Layer, job: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """Run ``job`` side by side for the tables that need only the layer below, and then for their summaries."""
+    summaries = [name for name, table in layer.items() if layer.keys() & table.inputs]
+    done = for_each_table(spark, [name for name in layer if name not in summaries], job)
+    return done | for_each_table(spark, summaries, job)

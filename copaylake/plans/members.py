@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.gold.generic_switches import SWITCH_RATE, switches_per_transaction
-from copaylake.gold.plan_prices import (
-    PRICE_BY_PLAN,
-    PRICE_BY_PLAN_TYPE,
-    mean_price,
-    plan_columns,
-    weigh_by_members,
-)
+from copaylake.gold.plan_prices import PRICE_BY_PLAN, PRICE_BY_PLAN_TYPE, mean_price, plan_columns, weigh_by_members
 from copaylake.operators.profile import control_totals
 from copaylake.operators.rows import fill_cores, stack
 from copaylake.operators.weights import collapse

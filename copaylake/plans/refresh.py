@@ -11,10 +11,9 @@ from copaylake.operators.profile import table_size
 from copaylake.operators.rows import stack
 from copaylake.plans.bronze import ingest
 from copaylake.plans.gold import GOLD
-from copaylake.plans.layer import Layer, build_layer
+from copaylake.plans.layer import Layer, build_layer, build_table, in_build_order
 from copaylake.plans.silver import SILVER
 from copaylake.sources import filesystem
-from copaylake.sources.concurrency import for_each_table
 from copaylake.sources.landing import Landing
 from copaylake.sources.stores import FolderStore, Store
 
@@ -62,8 +61,8 @@ def _resume_layer(
             log.info("Kept %s, which run %s has finished", target.address(name), run_id)
             action, table = "kept", target.read(name)
         else:
-            action, table = "built", target.write(name, layer[name](source))
+            action, table = "built", build_table(name, layer, source, target)
             filesystem.touch(target.spark, marker)
         return table_size(name, table, F.lit(label).alias("layer"), F.lit(action).alias("action"))
 
-    return for_each_table(target.spark, layer, resume).values()
+    return in_build_order(target.spark, layer, resume).values()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from copaylake.functions import money
 from copaylake.operators.profile import column_profile, table_size
 from copaylake.operators.rows import stack
-from copaylake.plans.layer import Layer, build_layer
+from copaylake.plans.layer import Layer, Table, build_layer
 from copaylake.silver.alternatives import ALTERNATIVES_SILVER, conform_alternatives
 from copaylake.silver.quotes import QUOTES_SILVER, enrich_quotes
 from copaylake.silver.requests import REQUESTS_SILVER, conform_requests
@@ -16,10 +16,10 @@ from copaylake.sources.stores import CatalogStore, FolderStore
 
 # The part of Silver that Gold is built from.
 PRICING_SILVER: Layer = {
-    QUOTES_SILVER: lambda bronze: enrich_quotes(bronze.read(QUOTES), bronze.read(PLANS), bronze.read(DRUGS)),
-    ALTERNATIVES_SILVER: lambda bronze: conform_alternatives(bronze.read(ALTERNATIVES)),
+    QUOTES_SILVER: Table(enrich_quotes, [QUOTES, PLANS, DRUGS]),
+    ALTERNATIVES_SILVER: Table(conform_alternatives, [ALTERNATIVES]),
 }
-SILVER: Layer = {**PRICING_SILVER, REQUESTS_SILVER: lambda bronze: conform_requests(bronze.read(REQUESTS))}
+SILVER: Layer = {**PRICING_SILVER, REQUESTS_SILVER: Table(conform_requests, [REQUESTS])}
 
 
 def silver_layer_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

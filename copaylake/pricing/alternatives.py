@@ -77,9 +77,9 @@ def price_outliers(alternatives: DataFrame, min_peers: int = 20, spreads: int =
         )
         .where(F.col("peer_cnt") >= min_peers)
     )
-    low, high = money.cents("q1"), money.cents("q3")
+    low, high, offered = (F.rint(money.cents(amount)) for amount in ("q1", "q3", price))
     margin = (high - low) * spreads
-    is_usual = money.cents(price).between(low - margin, high + margin)
+    is_usual = offered.between(low - margin, high + margin)
     outliers = skew_join(offers, quartiles, peers).where(~is_usual)
     return outliers.select(*offers.columns, "peer_cnt", "q1", "q3").distinct()
 

@@ -4,11 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from copaylake.functions.times import parse_instant
-from copaylake.operators.profile import per_column
-from copaylake.operators.rows import stack
+from copaylake.operators.rows import listed_rows, stack
 from copaylake.sources.concurrency import for_each_table
 from copaylake.sources.landing import Landing
 from copaylake.sources.schemas import declared_types
@@ -16,6 +14,8 @@ from copaylake.sources.schemas import declared_types
 # The types narrower than text, in order of preference, each with its bit in a set of types.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16}
 
+_HEADER = "place int, table_name string, column_name string, declared_type string"
+
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -28,21 +28,19 @@ def schema_drift(landing: Landing, feeds: Iterable[str]) -> DataFrame:
     ``bigint`` key whose values are still small. A column that isn't declared counts as drifted.
     """
 
-    def infer(feed: str) -> DataFrame:
+    def classify(feed: str) -> DataFrame:
         text, declared = landing.read_text(feed), declared_types(feed)
-
-        def figures(column: Column, field: StructField) -> list[Column]:
-            declared_type = F.lit(declared.get(field.name.lower())).cast("string")
-            return [declared_type.alias("declared_type"), F.bit_and(_fitting_types(column)).alias("fitting")]
-
-        return per_column(feed, text, text.schema, figures)
+        fields = text.select(F.posexplode(F.array("*")).alias("place", "field"))
+        fitting = fields.groupBy("place").agg(F.bit_and(_fitting_types(F.col("field"))).alias("fitting"))
+        header = [(place, feed, name, declared.get(name.lower())) for place, name in enumerate(text.columns)]
+        return listed_rows(landing.spark, _HEADER, header).join(fitting, "place", "left")
 
     candidates = [F.when(F.col("fitting").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
     return (
-        stack(for_each_table(landing.spark, feeds, infer).values())
+        stack(for_each_table(landing.spark, feeds, classify).values())
         .withColumn("inferred_type", F.coalesce(*candidates, F.lit("string")))
         .withColumn("drifted", ~F.col("inferred_type").eqNullSafe(F.col("declared_type")))
-        .drop("fitting")
+        .drop("place", "fitting")
     )
 
 
@@ -61,8 +59,11 @@ def _fitting_types(text: Column) -> Column:
         .when(whole.isNotNull(), types("bigint", "double"))
         .otherwise(types("double"))
     )
+    # Most text gives itself away by its first character, which is far cheaper to test than the patterns.
     return (
-        F.when(text.rlike(_NUMBER), F.when(text.rlike(_WHOLE_NUMBER), whole_types).otherwise(types("double")))
+        F.when(F.ascii(text) > ord("9"), types())
+        .when(text.rlike(_WHOLE_NUMBER), whole_types)
+        .when(text.rlike(_NUMBER), types("double"))
         .when(text.rlike(_DATE) & reads_as("date"), types("date", "timestamp"))
         .when(parse_instant(text).isNotNull(), types("timestamp"))
         .when(text.isNotNull(), types())

@@ -1,0 +1,135 @@
+"""Upserts and deletes on plain Parquet, for lakes that have no table format with ``MERGE INTO``.
+
+Each version is a folder with just the rows that changed. It counts only once Spark's commit has put
+``_SUCCESS`` into it and is never touched again, so a stop at any moment leaves the table as it was
+before. A table must have only one writer at a time.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from copaylake.operators.joins import null_safe_join
+from copaylake.operators.rows import conform, no_rows, stack
+from copaylake.sources import filesystem
+
+_DELETED = "_deleted"
+_VERSION = "_version"
+# This many folders of like size are compacted into one. Both the folders that a reader opens and the
+# times that a row is rewritten thus grow only with the logarithm of the number of versions.
+_COMPACT_EVERY = 8
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key, which is the row of the newest version that has the key. Null is a key too."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return _undeleted(self._resolve(self._live_spans()))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted``, which has all or some of the key columns."""
+        spans = self._live_spans()
+        found = null_safe_join(self._scan(spans), wanted.distinct(), wanted.columns, "semi")
+        return _undeleted(self._newest(found) if len(spans) > 1 else found)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> DataFrame:
+        """Store what ``combine`` makes of ``rows`` together with the stored rows of the same keys."""
+        stored = self.lookup(rows.select(*self.keys))
+        return self.apply(combine(rows.unionByName(stored)), version=version)
+
+    def apply(self, upserts: DataFrame, deletes: DataFrame | None = None, version: int | None = None) -> DataFrame:
+        """Delete the keys of ``deletes``, store ``upserts`` (one per key), and return them as stored.
+
+        A stream passes its batch id as ``version``; a version that exists is left as it is.
+        """
+        version = self._next_version() if version is None else version
+        changes = upserts.withColumn(_DELETED, F.lit(False))
+        if deletes is not None:
+            gone = null_safe_join(deletes.select(*self.keys), upserts, self.keys, "anti")
+            changes = stack([changes, gone.withColumn(_DELETED, F.lit(True))])
+        written = range(version, version + 1)
+        self._write_once(changes, written)
+        self._compact(written.stop)
+        return _undeleted(self._scan([written]))
+
+    def has_version(self, version: int) -> bool:
+        return version < self._next_version()
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer open, for a retention policy to clear away."""
+        version_cnt = self._next_version()
+        needed = {*self._live_spans(), range(version_cnt - 1, version_cnt)}
+        return [self._folder(span) for span in self._spans() if span not in needed]
+
+    def _compact(self, version_cnt: int) -> None:
+        width = 1
+        while version_cnt % (width * _COMPACT_EVERY) == 0:
+            width *= _COMPACT_EVERY
+        if width > 1:
+            whole = range(version_cnt - width, version_cnt)
+            rows = self._resolve([span for span in self._live_spans() if span.start in whole])
+            # A deletion has to be remembered only while there are older folders.
+            self._write_once(rows if whole.start else rows.where(~F.col(_DELETED)), whole)
+
+    def _resolve(self, spans: list[range]) -> DataFrame:
+        """Each key's row, or mark of deletion, from the newest of the folders that has one."""
+        if len(spans) <= 1:
+            return self._scan(spans)
+        # The oldest folder holds most rows. It isn't shuffled while the changed keys can be broadcast.
+        oldest, changes = self._scan(spans[:1]), self._scan(spans[1:])
+        unchanged = null_safe_join(oldest, changes.select(*self.keys), self.keys, "anti")
+        return unchanged.unionByName(self._newest(changes) if len(spans) > 2 else changes)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row")).select("_row.*")
+
+    def _scan(self, spans: list[range]) -> DataFrame:
+        if not spans:
+            return no_rows(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema)
+        return stack(reader.parquet(self._folder(span)).withColumn(_VERSION, F.lit(span[-1])) for span in spans)
+
+    def _write_once(self, rows: DataFrame, span: range) -> None:
+        """Write the folder unless it is finished. What a stopped attempt left there is replaced."""
+        if not filesystem.exists(self.spark, filesystem.join(self._folder(span), "_SUCCESS")):
+            writer = conform(rows, self._stored_schema).write.mode("overwrite")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(span))
+
+    def _next_version(self) -> int:
+        return max((span.stop for span in self._spans()), default=0)
+
+    def _spans(self) -> list[range]:
+        """The versions in each finished folder; oldest first, and a compacted folder before its parts."""
+        markers = filesystem.glob(self.spark, self.path, "versions-*/_SUCCESS")
+        names = (marker.split("/")[-2].split("-") for marker in markers)
+        spans = (range(int(first), int(last) + 1) for _, first, last in names)
+        return sorted(spans, key=lambda span: (span.start, -len(span)))
+
+    def _live_spans(self) -> list[range]:
+        live = []
+        for span in self._spans():
+            if not live or span.start >= live[-1].stop:
+                live.append(span)
+        return live
+
+    def _folder(self, span: range) -> str:
+        return filesystem.join(self.path, f"versions-{span[0]:08d}-{span[-1]:08d}")
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {_DELETED} boolean"
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_DELETED, _VERSION)

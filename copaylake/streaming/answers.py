@@ -8,7 +8,8 @@ from copaylake.functions.times import millis_between, shifted, time_slot
 from copaylake.operators.joins import skew_join
 from copaylake.operators.rows import stack
 from copaylake.silver.entities import request_time
-from copaylake.sources.batches import KeyedTable, RowLog, months_of
+from copaylake.sources.history import History, months_of
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import QUOTES, REQUESTS
 from copaylake.streaming.job import StreamJob
 
@@ -30,7 +31,7 @@ class RequestOutcomes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._calls = RowLog(spark, self.path("calls"), _CALLS, "time")
+        self._calls = History(spark, self.path("calls"), _CALLS, "time")
         self._outcomes = KeyedTable(spark, self.path("outcomes"), _OUTCOMES, ["transaction_id", "request_ts"])
 
     def sink(self, requests: DataFrame, quotes: DataFrame) -> DataStreamWriter:

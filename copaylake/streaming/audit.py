@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from copaylake.functions.times import utc_date
-from copaylake.sources.batches import KeyedTable, RowLog
+from copaylake.sources.history import History
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import AUDIT_EVENTS, FEEDS
 from copaylake.streaming.job import StreamJob, add_to_totals
 
@@ -25,7 +26,7 @@ class AuditIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._bronze = RowLog(spark, self.path(AUDIT_EVENTS), f"{FEEDS[AUDIT_EVENTS]}, event_date date", _TIME)
+        self._bronze = History(spark, self.path(AUDIT_EVENTS), f"{FEEDS[AUDIT_EVENTS]}, event_date date", _TIME)
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
         return events.withColumn("event_date", utc_date(_TIME)).writeStream.foreachBatch(self.process)
@@ -50,7 +51,7 @@ class FailureAlerts(StreamJob):
         events = f"audit_event_id string, {_TIME} timestamp, source_system string, success_flag string"
         windows = "window_start timestamp, source_system string, event_cnt bigint, failed_cnt bigint"
         keys = ["window_start", "source_system"]
-        self._events = RowLog(spark, self.path("events"), events, _TIME)
+        self._events = History(spark, self.path("events"), events, _TIME)
         self._windows = KeyedTable(spark, self.path("windows"), windows, keys)
         self._alerts = KeyedTable(spark, self.path("alerts"), windows, keys)
 
@@ -66,7 +67,7 @@ class FailureAlerts(StreamJob):
         )
         changed = add_to_totals(self._windows, increments, batch_id)
         is_alarming = (F.col("failed_cnt") >= MIN_FAILURES) & (F.col("failed_cnt") * 2 > F.col("event_cnt"))
-        refuted = self._alerts.read(matching=changed.where(~is_alarming).select(*self._alerts.keys))
+        refuted = self._alerts.lookup(changed.where(~is_alarming).select(*self._alerts.keys))
         self._alerts.apply(changed.where(is_alarming), refuted, batch_id)
 
     def result(self) -> DataFrame:

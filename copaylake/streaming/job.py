@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading an inbox, checkpoints, and starting or resuming."""
 
+import logging
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -7,16 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from copaylake.session import default_settings
 from copaylake.sources import filesystem
-from copaylake.sources.batches import KeyedTable
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import FEEDS
 from copaylake.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
+# A backlog is worked off in micro-batches of at most this many bytes per feed.
+BATCH_BYTES = 2**36
+
+# Spark's default state store keeps all state on the executors' heaps; RocksDB keeps it on their disks.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, feed: str, **source_options: str | int) -> DataFrame:
     """The Parquet files at ``inbox/<feed>`` or ``inbox/<feed>.parquet`` as a stream of the declared schema."""
-    pattern = filesystem.join(filesystem.escape_glob(inbox), f"{{{feed},{feed}.parquet}}")
-    return spark.readStream.schema(FEEDS[feed]).options(**source_options).parquet(pattern)
+    if not filesystem.exists(spark, inbox):
+        raise FileNotFoundError(f"The inbox {inbox} doesn't exist")
+    places = f"{{{feed},{feed}.parquet}}"
+    if not filesystem.glob(spark, inbox, places):
+        log.warning("Nothing of %s has arrived in %s yet", feed, inbox)
+    if "maxFilesPerTrigger" not in source_options:
+        source_options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(FEEDS[feed]).options(**source_options)
+    return reader.parquet(filesystem.join(filesystem.escape_glob(inbox), places))
 
 
 class StreamJob(ABC):
@@ -44,11 +67,13 @@ class StreamJob(ABC):
     def start(self, inbox: str, every: str | None = None, **source_options: str | int) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``; without one, stop when caught up.
 
-        ``source_options`` go to the file source. ``maxBytesPerTrigger`` cuts a backlog into batches.
+        ``source_options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
         """
         streams = [read_arrivals(self.spark, inbox, feed, **source_options) for feed in self.feeds]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return self.sink(*streams).trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
+        writer = self.sink(*streams).trigger(**trigger)
+        with default_settings(self.spark, _STATE_STORE):
+            return writer.start(checkpointLocation=self.path("checkpoint"))
 
     def catch_up(self, inbox: str, **source_options: str | int) -> DataFrame:
         """Process all that has arrived, stop, and return the table."""

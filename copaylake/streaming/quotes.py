@@ -7,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from copaylake.gold.tallies import TALLY_SCHEMA, tallied_mean, tally_quotes
 from copaylake.operators.rows import no_rows
 from copaylake.silver.quotes import QUOTES_SILVER, enrich_quotes
-from copaylake.sources.batches import KeyedTable, RowLog
+from copaylake.sources.history import History
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import DRUGS, FEEDS, PLANS, QUOTES
 from copaylake.sources.stores import read_feeds
 from copaylake.streaming.job import StreamJob, add_to_totals
@@ -44,7 +45,7 @@ class HourlyQuoteKpis(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         hours = f"window_start timestamp, patient_plan_type string, {TALLY_SCHEMA}"
-        self._quotes = RowLog(spark, self.path("quotes"), FEEDS[QUOTES], _TIME)
+        self._quotes = History(spark, self.path("quotes"), FEEDS[QUOTES], _TIME)
         self._hours = KeyedTable(spark, self.path("hours"), hours, ["window_start", "patient_plan_type"])
 
     def sink(self, quotes: DataFrame) -> DataStreamWriter:

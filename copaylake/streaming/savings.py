@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from copaylake.functions.money import cents
+from copaylake.functions.money import cents, from_cents
 from copaylake.functions.times import utc_date
 from copaylake.gold.offers import compare_offers
 from copaylake.operators.joins import skew_join
 from copaylake.operators.rows import stack
-from copaylake.sources.batches import KeyedTable, RowLog
+from copaylake.sources.history import History
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import ALTERNATIVES, FEEDS, QUOTES
 from copaylake.streaming.job import StreamJob, add_to_totals
 
@@ -24,7 +25,7 @@ class DailySavings(StreamJob):
 
     Either side may come first. A micro-batch adds just the pairs that it completes: its new quotes
     with all alternatives, and the earlier quotes with its new alternatives. Alternatives carry no
-    time, so finding the partners scans the whole log, in the few columns that are compared.
+    time, so finding the partners scans the whole history, in the few columns that are compared.
     """
 
     feeds = (QUOTES, ALTERNATIVES)
@@ -32,7 +33,7 @@ class DailySavings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         rows = f"{FEEDS[QUOTES]}, alt_row_id string, alt_price_quote double"
-        self._rows = RowLog(spark, self.path("rows"), rows)
+        self._rows = History(spark, self.path("rows"), rows)
         self._days = KeyedTable(spark, self.path("days"), _DAYS, _GROUP)
 
     def sink(self, quotes: DataFrame, alternatives: DataFrame) -> DataStreamWriter:
@@ -59,7 +60,7 @@ class DailySavings(StreamJob):
         add_to_totals(self._days, increments.fillna(0), batch_id)
 
     def result(self) -> DataFrame:
-        total = F.col("savings_cents") / 100
+        total = from_cents("savings_cents")
         return self._days.read().withColumn("positive_savings_total", total).drop("savings_cents")
 
 

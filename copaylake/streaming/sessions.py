@@ -8,7 +8,8 @@ from copaylake.functions.flags import holds
 from copaylake.functions.times import shifted, time_slot
 from copaylake.operators.joins import skew_join
 from copaylake.silver.entities import request_time
-from copaylake.sources.batches import KeyedTable, RowLog, months_of
+from copaylake.sources.history import History, months_of
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import REQUESTS
 from copaylake.streaming.job import StreamJob
 
@@ -57,7 +58,7 @@ class PriceCheckSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._checks = RowLog(spark, self.path("checks"), _CHECKS, "time")
+        self._checks = History(spark, self.path("checks"), _CHECKS, "time")
         self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, ["member_sk", "session_start"])
 
     def sink(self, requests: DataFrame) -> DataStreamWriter:
@@ -79,7 +80,7 @@ class PriceCheckSessions(StreamJob):
         in_reach = (F.col("session_start") <= shifted("until", GAP_SECONDS)) & (
             F.col("session_end") >= shifted("since", -GAP_SECONDS)
         )
-        stored = self._sessions.read(matching=unseen.select("member_sk"))
+        stored = self._sessions.lookup(unseen.select("member_sk"))
         reopened = skew_join(stored, arrived, "member_sk", "semi", in_reach)
         widened = _stretches(arrived.union(reopened.select("member_sk", "session_start", "session_end")))
         history = self._checks.read(months_of(widened, "since", "until"))

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from copaylake.gold.savings import SAVINGS_DETAIL
+from copaylake.gold.savings import SAVINGS_DETAIL, SAVINGS_SUMMARY
 from copaylake.plans.gold import GOLD
 from copaylake.plans.refresh import rebuild_lake, refresh
 from copaylake.plans.silver import SILVER
@@ -69,7 +69,7 @@ def test_a_stopped_refresh_resumes_and_a_new_one_starts_over(spark, small_dir, l
     finished = _files(silver)
 
     actions = dict(rows_of(refresh(bronze, silver, gold, "2026/04/01 02:00"), "table_name", "action"))
-    assert [name for name, action in actions.items() if action == "built"] == [SAVINGS_DETAIL]
+    assert [name for name, action in actions.items() if action == "built"] == [SAVINGS_DETAIL, SAVINGS_SUMMARY]
     assert _files(silver) == finished
     for name in GOLD:
         assert_matches_sql(gold.read(name), definition(name), small_dir)

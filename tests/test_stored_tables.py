@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from copaylake.sources import filesystem
-from copaylake.sources.batches import KeyedTable, RowLog, months_of
+from copaylake.sources.history import History, months_of
+from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.scratch import scratch_folder
 from tests.support.feeds import at, rows_of, table
 
@@ -54,18 +55,18 @@ def test_an_unfinished_version_is_neither_read_nor_kept(spark, tmp_path):
     assert rows_of(stored.read()) == [("a", 1), ("b", 3)]
 
 
-def test_a_log_takes_each_row_once_and_reads_only_the_months_asked_for(spark, tmp_path):
-    log = RowLog(spark, str(tmp_path), _EVENTS, "time")
+def test_a_history_takes_each_row_once_and_reads_only_the_months_asked_for(spark, tmp_path):
+    history = History(spark, str(tmp_path), _EVENTS, "time")
     january, march, undated = (1, at("2025-01-31T23:59:59")), (2, at("2025-03-01")), (3, None)
-    assert len(rows_of(log.append_unseen(table(spark, _EVENTS, [january, january, undated]), "a/b", ["id"]))) == 2
+    assert len(rows_of(history.append_unseen(table(spark, _EVENTS, [january, january, undated]), "a/b", ["id"]))) == 2
     for _ in range(2):
-        assert rows_of(log.append_unseen(table(spark, _EVENTS, [january, march, undated]), 1, ["id"])) == [march]
+        assert rows_of(history.append_unseen(table(spark, _EVENTS, [january, march, undated]), 1, ["id"])) == [march]
 
-    assert rows_of(log.read()) == [january, march, undated]
-    assert rows_of(log.read(without="a/b")) == [march]
-    in_march = log.read(months_of(table(spark, _EVENTS, [march]), "time"))
+    assert rows_of(history.read()) == [january, march, undated]
+    assert rows_of(history.read(without="a/b")) == [march]
+    in_march = history.read(months_of(table(spark, _EVENTS, [march]), "time"))
     assert (rows_of(in_march), len(in_march.inputFiles())) == ([march], 1)
-    assert log.read([]).isEmpty()
+    assert history.read([]).isEmpty()
 
 
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
