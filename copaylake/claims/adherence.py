@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from copaylake.functions import money
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import utc_date
 from copaylake.operators.joins import skew_join
 from copaylake.silver.entities import current_drugs, standing_claims
 from copaylake.sources.schemas import CLAIMS, DRUGS
-from copaylake.sources.stores import read_feeds
+from copaylake.sources.stores import read_feed, read_feeds
 
 # A longer supply is a placeholder such as 999, not a real one.
 MAX_DAYS_SUPPLY = 365
+# Plans commonly pay for a refill once this share of the supply before has been used.
+REFILL_SHARE = 0.75
 
 
 def days_covered(claims: DataFrame, drugs: DataFrame) -> DataFrame:
@@ -20,10 +24,9 @@ def days_covered(claims: DataFrame, drugs: DataFrame) -> DataFrame:
     and aren't carried forward. Fills are merged by day first, so the calendar bounds each window.
     """
     therapy = ["member_sk", "drug_class"]
-    fills = standing_claims(claims).where(F.col("days_supply").between(1, MAX_DAYS_SUPPLY))
     supplies = (
-        skew_join(fills, current_drugs(drugs, "drug_class"), "ndc")
-        .dropna(subset=[*therapy, "fill_date_utc"])
+        skew_join(_fills(claims), current_drugs(drugs, "drug_class"), "ndc")
+        .where(not_null("drug_class"))
         .groupBy(*therapy, utc_date("fill_date_utc").alias("first_day"))
         .agg(F.count("*").alias("fill_cnt"), F.max("days_supply").alias("days"))
         .withColumn("last_day", F.date_add("first_day", F.col("days") - 1))
@@ -46,6 +49,35 @@ def days_covered(claims: DataFrame, drugs: DataFrame) -> DataFrame:
     )
 
 
+def refills_too_soon(claims: DataFrame, min_used_share: float = REFILL_SHARE) -> DataFrame:
+    """The days on which a member refilled a drug before using ``min_used_share`` of the supply before.
+
+    ``days_left`` is what remained of that supply. Fills of one day count as one, with their sums.
+    """
+    history = Window.partitionBy("member_sk", "ndc").orderBy("fill_date")
+    days_used, supplied = F.datediff("fill_date", "previous_fill_date"), F.col("previous_days_supply")
+    return (
+        _fills(claims)
+        .groupBy("member_sk", "ndc", utc_date("fill_date_utc").alias("fill_date"))
+        .agg(F.sum("days_supply").alias("days_supply"), money.total("paid_amount").alias("paid"))
+        .withColumns({f"previous_{name}": F.lag(name).over(history) for name in ("fill_date", "days_supply")})
+        .where(days_used < supplied * min_used_share)
+        .withColumns({"days_left": supplied - days_used, "paid_amount": F.col("paid")})
+        .drop("days_supply", "paid")
+    )
+
+
+def _fills(claims: DataFrame) -> DataFrame:
+    """The standing claims that say who got which drug, when, and for how long."""
+    known = standing_claims(claims).where(not_null("member_sk", "ndc", "fill_date_utc"))
+    return known.where(F.col("days_supply").between(1, MAX_DAYS_SUPPLY))
+
+
 def medication_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steadily each member fills each class of drugs."""
     return days_covered(*read_feeds(spark, data_dir, CLAIMS, DRUGS))
+
+
+def early_refills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refills that were paid too soon, which may point to waste, stockpiling or diversion."""
+    return refills_too_soon(read_feed(spark, data_dir, CLAIMS))

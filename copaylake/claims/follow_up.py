@@ -4,16 +4,16 @@ A claim names no transaction and a quote names no member. They are tied together
 the quote's request, by the drug, and by a fill that follows within a few weeks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions import money
-from copaylake.functions.flags import is_generic_offer, is_high_cost, is_set
+from copaylake.functions.flags import is_generic_offer, is_high_cost, is_set, not_null
 from copaylake.functions.times import utc_day_number
 from copaylake.operators.joins import crowded_keys, skew_join, split_by_keys
 from copaylake.operators.rows import stack
-from copaylake.silver.entities import current_quotes, live_requests, standing_claim_rows, standing_claims
-from copaylake.sources.schemas import ALTERNATIVES, CLAIMS, QUOTES, REQUESTS
+from copaylake.silver.entities import case_states, current_quotes, live_requests, standing_claim_rows, standing_claims
+from copaylake.sources.schemas import ALTERNATIVES, CLAIMS, PRIOR_AUTHS, QUOTES, REQUESTS
 from copaylake.sources.scratch import materialize
 from copaylake.sources.stores import read_feeds
 
@@ -23,29 +23,42 @@ FILL_WINDOW_DAYS = 30
 
 def requesters(requests: DataFrame) -> DataFrame:
     """The members for whom each transaction was requested."""
-    return requests.select("transaction_id", "member_sk").dropna().distinct()
+    return requests.select("transaction_id", "member_sk").where(not_null("transaction_id", "member_sk")).distinct()
 
 
 def match_fills(quoted: DataFrame, requests: DataFrame, claims: DataFrame) -> DataFrame:
     """Each quoted drug with the ``member_sk`` and ``fill_day`` of every standing fill that follows it.
 
     ``quoted`` has ``transaction_id``, ``ndc`` and the day number ``quote_day``; its other columns
-    are kept. Fills are reduced to one per member, drug and day, and joined within blocks of days,
-    so a quote meets at most two blocks' worth of them however busy its member is.
+    are kept.
     """
-    block_days = FILL_WINDOW_DAYS + 1
-    reach = [F.floor((F.col("fill_day") - days) / block_days) for days in (FILL_WINDOW_DAYS, 0)]
-    fills = (
+    fills = _fills_by_block(claims)
+    blocked = quoted.withColumn("block", _block(F.col("quote_day")))
+    return _fills_after(_with_members(blocked, requests, fills), "quote_day", fills)
+
+
+def _block(day: Column) -> Column:
+    return F.floor(day / (FILL_WINDOW_DAYS + 1))
+
+
+def _fills_by_block(claims: DataFrame) -> DataFrame:
+    """The standing fills, one per member, drug and day, in each ``block`` of days that they can follow.
+
+    Joined within a block, a row meets at most two blocks' worth of fills however busy its member is.
+    """
+    blocks = F.sequence(_block(F.col("fill_day") - FILL_WINDOW_DAYS), _block(F.col("fill_day")))
+    return (
         standing_claim_rows(claims)
+        .where(not_null("member_sk", "ndc", "fill_date_utc"))
         .select("member_sk", "ndc", utc_day_number("fill_date_utc").alias("fill_day"))
-        .dropna()
         .distinct()
-        .withColumn("block", F.explode(F.sequence(*reach)))
+        .withColumn("block", F.explode(blocks))
     )
-    blocked = quoted.withColumn("block", F.floor(F.col("quote_day") / block_days))
-    matches = skew_join(_with_members(blocked, requests, fills), fills, ["member_sk", "ndc", "block"])
-    in_time = (F.col("fill_day") - F.col("quote_day")).between(0, FILL_WINDOW_DAYS)
-    return matches.where(in_time).drop("block")
+
+
+def _fills_after(blocked: DataFrame, day: str, fills: DataFrame, how: str = "inner") -> DataFrame:
+    in_time = (F.col("fill_day") - F.col(day)).between(0, FILL_WINDOW_DAYS)
+    return skew_join(blocked, fills, ["member_sk", "ndc", "block"], how, in_time).drop("block")
 
 
 def _with_members(quoted: DataFrame, requests: DataFrame, fills: DataFrame) -> DataFrame:
@@ -69,7 +82,7 @@ def last_quoted_prices(claims: DataFrame, quotes: DataFrame, requests: DataFrame
     fill = ["member_sk", "ndc", "fill_day"]
     recency = F.struct("response_timestamp_utc", "transaction_id", "price_quote")
     last_of_day = (
-        quotes.dropna(subset=["transaction_id", "drug_ndc", "price_quote", "response_timestamp_utc"])
+        quotes.where(not_null("transaction_id", "drug_ndc", "price_quote", "response_timestamp_utc"))
         .withColumn("quote_day", utc_day_number("response_timestamp_utc"))
         .groupBy("transaction_id", F.col("drug_ndc").alias("ndc"), "quote_day")
         .agg(F.max(recency).alias("quote"))
@@ -134,11 +147,38 @@ def realized_switches(
     )
 
 
+def fills_after_cases(prior_auths: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per latest decision and channel: the prior authorisation cases whose drug was filled, and how soon.
+
+    The days run from the case's submission, which is when the patient starts to wait. Cases that
+    lack a member, a drug or that time can't be followed up.
+    """
+    outcome = ["decision_status", "request_channel"]
+    cases = (
+        case_states(prior_auths)
+        .where(not_null("member_sk", "ndc", "request_timestamp_utc"))
+        .withColumn("request_day", utc_day_number("request_timestamp_utc"))
+        .withColumn("block", _block(F.col("request_day")))
+    )
+    return (
+        _fills_after(cases, "request_day", _fills_by_block(claims), "left")
+        .groupBy("pa_request_id", *outcome)
+        .agg(F.min(F.col("fill_day") - F.col("request_day")).alias("days"))
+        .groupBy(outcome)
+        .agg(
+            F.count("*").alias("case_cnt"),
+            F.count("days").alias("filled_cnt"),
+            (F.count("days") / F.count("*")).alias("fill_rate"),
+            F.avg("days").alias("avg_days_to_fill"),
+        )
+    )
+
+
 def dated_quotes(quotes: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
     """The current quotes that can be followed up, having a ``quote_day`` and a member."""
     current = current_quotes(quotes, *columns, "response_timestamp_utc")
-    dated = current.withColumn("quote_day", utc_day_number("response_timestamp_utc")).dropna(subset="quote_day")
-    requested = requests.dropna(subset="member_sk").select("transaction_id").distinct()
+    dated = current.withColumn("quote_day", utc_day_number("response_timestamp_utc")).where(not_null("quote_day"))
+    requested = requests.where(not_null("member_sk")).select("transaction_id").distinct()
     return dated.join(requested, "transaction_id", "semi")
 
 
@@ -160,3 +200,8 @@ def quote_abandonment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def realized_generic_switch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many chances to switch to a cheaper generic were really taken."""
     return realized_switches(*read_feeds(spark, data_dir, QUOTES, REQUESTS, ALTERNATIVES, CLAIMS))
+
+
+def pa_fill_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether, and how soon, patients get their drug after a prior authorisation case."""
+    return fills_after_cases(*read_feeds(spark, data_dir, PRIOR_AUTHS, CLAIMS))

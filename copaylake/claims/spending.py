@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from copaylake.functions import money
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import utc_date, utc_month
 from copaylake.operators.joins import null_safe_join, skew_join
 from copaylake.silver.entities import enrolment_dates, standing_claims
@@ -36,7 +37,7 @@ def out_of_pocket_to_date(claims: DataFrame, plans: DataFrame) -> DataFrame:
     """
     days = (
         standing_claims(claims)
-        .dropna(subset=["member_sk", "plan_sk", "fill_date_utc"])
+        .where(not_null("member_sk", "plan_sk", "fill_date_utc"))
         .groupBy("member_sk", "plan_sk", utc_date("fill_date_utc").alias("fill_date"))
         .agg(money.sum_cents("member_oop_amount").alias("cents"))
     )
@@ -68,7 +69,7 @@ def monthly_spend_per_member(claims: DataFrame, members: DataFrame) -> DataFrame
     )
     fills = standing_claims(claims).withColumn("month_start", utc_month("fill_date_utc"))
     spend = materialize(
-        fills.dropna(subset="month_start")
+        fills.where(not_null("month_start"))
         .join(enrolments, "member_sk", "left")
         .groupBy("month_start", "segment", F.expr("month_start BETWEEN first AND last").alias("enrolled"))
         .agg(
@@ -100,7 +101,7 @@ def pharmacy_index(claims: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """Each pharmacy's claim costs over what its drugs and quantities cost at the overall unit prices."""
     sales = (
         standing_claims(claims)
-        .dropna(subset=["pharmacy_sk", "ndc", "paid_amount", "member_oop_amount"])
+        .where(not_null("pharmacy_sk", "ndc", "paid_amount", "member_oop_amount"))
         .where("quantity > 0")
         .groupBy("pharmacy_sk", "ndc")
         .agg(

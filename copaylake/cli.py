@@ -19,8 +19,9 @@ from copaylake.plans.layer import build_layer
 from copaylake.plans.members import build_member_gold, build_member_silver
 from copaylake.plans.refresh import rebuild_lake, refresh
 from copaylake.plans.silver import PRICING_SILVER, SILVER
+from copaylake.privacy.columns import PRESCRIBER_NAMES
 from copaylake.privacy.extract import write_claims_extract
-from copaylake.privacy.sweep import PRESCRIBER_NAMES, sweep
+from copaylake.privacy.sweep import sweep
 from copaylake.quality.drift import schema_drift
 from copaylake.reports import REPORTS
 from copaylake.session import build_session

@@ -7,13 +7,16 @@ no member, so a rule's limits on age and gender can't be applied to them.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from copaylake.functions.flags import holds, is_set
+from copaylake.functions.flags import holds, is_set, not_null
 from copaylake.functions.times import LAST_DATE, utc_date
 from copaylake.operators.intervals import overlay
-from copaylake.operators.joins import skew_join
+from copaylake.operators.joins import crowded_keys, left_join_many, skew_join, split_by_keys
+from copaylake.operators.rows import stack
 from copaylake.sources.schemas import QUOTES, RULES
 from copaylake.sources.stores import read_feed, read_feeds
 
+_COVERAGE = ["plan_id", "ndc"]
+
 
 def active_rules(rules: DataFrame) -> DataFrame:
     """The active rules that cover at least one day, from ``valid_from`` to ``valid_to``."""
@@ -23,15 +26,27 @@ def active_rules(rules: DataFrame) -> DataFrame:
             "valid_to": F.coalesce("effective_end_date", F.lit(LAST_DATE).cast("date")),
         }
     )
-    return dated.where(is_set("is_active")).where("valid_from <= valid_to").dropna(subset=["plan_id", "ndc"])
+    return dated.where(is_set("is_active")).where("valid_from <= valid_to").where(not_null(*_COVERAGE))
 
 
 def match_rules(quotes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each quote beside every rule in force for its plan and drug on its day, or once with nulls."""
+    """Each quote beside every rule in force for its plan and drug on its day, or once with nulls.
+
+    Where a plan and drug have a crowd of rules, those are tested once per day, not once per quote.
+    """
     of_quote = ["transaction_id", "plan_id", "drug_ndc", "response_timestamp_utc", "price_quote"]
     of_rule = ["rule_id", "rule_type", "tier", "max_quantity", "preferred_flag"]
-    periods = active_rules(rules).select("plan_id", "ndc", "valid_from", "valid_to", *of_rule).distinct()
-    return _join_periods(quotes, periods).select(*of_quote, *of_rule)
+    dated = _dated(quotes.select(of_quote))
+    periods = active_rules(rules).select(*_COVERAGE, "valid_from", "valid_to", *of_rule)
+    crowded = crowded_keys(periods, *_COVERAGE)
+    routes = []
+    if crowded is not None:
+        dated, crowded_quotes = split_by_keys(dated, crowded)
+        periods, crowded_periods = split_by_keys(periods, crowded)
+        days = crowded_quotes.select(*_COVERAGE, "quote_date").distinct()
+        routes.append(left_join_many(crowded_quotes, _in_force(days, crowded_periods.distinct()), *days.columns))
+    routes.append(_in_force(dated, periods.distinct(), "left"))
+    return stack(routes).select(*of_quote, *of_rule)
 
 
 def governing_rules(rules: DataFrame) -> DataFrame:
@@ -40,9 +55,9 @@ def governing_rules(rules: DataFrame) -> DataFrame:
     Of the rules that cover a day, the one that started last governs, and then the greatest id. An
     older rule takes over again when a newer one ends first.
     """
-    keys = ["plan_id", "ndc", "rule_type"]
+    keys = [*_COVERAGE, "rule_type"]
     precedence = F.struct("effective_start_date", "rule_id", "tier", "max_quantity")
-    periods = overlay(active_rules(rules).dropna(subset="rule_type"), keys, rule=precedence)
+    periods = overlay(active_rules(rules).where(not_null("rule_type")), keys, rule=precedence)
     in_order = Window.partitionBy(keys).orderBy("valid_from")
     takes_over = ~F.col("rule.rule_id").eqNullSafe(F.lag("rule.rule_id").over(in_order))
     return (
@@ -66,16 +81,16 @@ def flag_disagreements(quotes: DataFrame, rules: DataFrame) -> DataFrame:
 
     demands = overlay(
         active_rules(rules),
-        ["plan_id", "ndc"],
+        _COVERAGE,
         needs_pa=of_type("PA", F.lit(True)),
         needs_step=of_type("STEP_THERAPY", F.lit(True)),
         negated_limit=of_type("QUANTITY_LIMIT", -F.col("max_quantity").cast("bigint")),
     )
-    checkable = quotes.dropna(subset=["plan_id", "drug_ndc", "response_timestamp_utc"]).distinct()
+    checkable = quotes.where(not_null("plan_id", "drug_ndc", "response_timestamp_utc")).distinct()
     needs_pa, has_pa = holds(F.col("needs_pa")), is_set("prior_auth_required")
     needs_step, has_step = holds(F.col("needs_step")), is_set("step_therapy_flag")
     return (
-        _join_periods(checkable, demands)
+        _in_force(_dated(checkable), demands, "left")
         .groupBy("plan_id")
         .agg(
             F.count("*").alias("quote_cnt"),
@@ -88,11 +103,13 @@ def flag_disagreements(quotes: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _join_periods(quotes: DataFrame, periods: DataFrame) -> DataFrame:
-    dated = quotes.withColumn("quote_date", utc_date("response_timestamp_utc"))
-    in_force = F.col("quote_date").between(F.col("valid_from"), F.col("valid_to"))
-    periods = periods.withColumnRenamed("ndc", "drug_ndc")
-    return skew_join(dated, periods, ["plan_id", "drug_ndc"], "left", in_force)
+def _dated(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumns({"ndc": F.col("drug_ndc"), "quote_date": utc_date("response_timestamp_utc")})
+
+
+def _in_force(dated: DataFrame, periods: DataFrame, how: str = "inner") -> DataFrame:
+    covers = F.col("quote_date").between(F.col("valid_from"), F.col("valid_to"))
+    return skew_join(dated, periods, _COVERAGE, how, covers)
 
 
 def formulary_rule_match(spark: SparkSession, data_dir: str) -> DataFrame:

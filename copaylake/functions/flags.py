@@ -1,5 +1,8 @@
 """Tests on single values. Each is true or false, never null."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def not_null(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed down to a Parquet scan."""
+    return reduce(operator.and_, (F.col(column).isNotNull() for column in columns), F.lit(True))
+
+
 def is_set(flag: str) -> Column:
     """Whether a Y/N column holds exactly ``Y``."""
     return F.col(flag).eqNullSafe("Y")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copaylake.functions.flags import holds, is_generic_offer
+from copaylake.functions.flags import holds, is_generic_offer, not_null
 from copaylake.gold.offers import compare_offers
 from copaylake.gold.plan_prices import plan_columns, weigh_by_members
-from copaylake.operators.joins import skew_join
+from copaylake.operators.joins import left_join_many, skew_join
 from copaylake.operators.weights import copies
 from copaylake.sources.schemas import ALTERNATIVES, MEMBERS, QUOTES
 from copaylake.sources.stores import FolderStore, publish, read_feeds
@@ -23,7 +23,7 @@ def switch_flags(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
     is_cheaper = holds(F.col("alt_price_quote") < F.col("price_quote"))
     return (
         quotes.select("transaction_id", "price_quote", *plan_columns(quotes))
-        .join(offered, "transaction_id", "left")
+        .transform(left_join_many, offered, "transaction_id")
         .withColumn("is_generic_alt", is_generic_offer())
         .withColumn("is_cheaper_generic_switch", F.col("is_generic_alt") & is_cheaper)
     )
@@ -37,7 +37,7 @@ def switches_per_transaction(quotes: DataFrame, alternatives: DataFrame) -> Data
     group ``_all``.
     """
     groups = plan_columns(quotes) or ["_all"]
-    grouped = quotes.withColumn("_all", F.lit("ALL")).dropna(subset=groups)
+    grouped = quotes.withColumn("_all", F.lit("ALL")).where(not_null(*groups))
     compared = compare_offers(grouped, _generics(alternatives), how="left")
     switches = F.coalesce(F.sum(F.col("cheaper_cnt") * copies(quotes)), F.lit(0))
     return _rate(compared, groups, F.count_distinct("transaction_id"), "generic_switches", switches)
@@ -49,12 +49,9 @@ def switchable_share(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
     That is so exactly if the cheapest generic lies below the dearest quote, so no pairs are needed.
     """
     groups = plan_columns(quotes)
-    dearest = quotes.dropna(subset=groups).groupBy(*groups, "transaction_id").agg(
-        F.max("price_quote").alias("dearest")
-    )
-    cheapest = _generics(alternatives).groupBy("transaction_id").agg(
-        F.min("alt_price_quote").alias("cheapest")
-    )
+    planned = quotes.where(not_null(*groups))
+    dearest = planned.groupBy(*groups, "transaction_id").agg(F.max("price_quote").alias("dearest"))
+    cheapest = _generics(alternatives).groupBy("transaction_id").agg(F.min("alt_price_quote").alias("cheapest"))
     transactions = skew_join(dearest, cheapest, "transaction_id", "left")
     switchable = F.count_if(F.col("cheapest") < F.col("dearest"))
     return _rate(transactions, groups, F.count("transaction_id"), "switch_txn", switchable)

@@ -9,6 +9,7 @@ from copaylake.functions.money import cents
 from copaylake.operators.joins import crowded_keys, skew_join, split_by_keys
 from copaylake.operators.rows import stack
 from copaylake.operators.running import value_histogram
+from copaylake.sources.scratch import materialize
 
 _FIGURES = ["offer_cnt", "priced_cnt", "offer_cents", "cheaper_cnt", "cheaper_cents"]
 _PRICE_SLICE = 1000.0
@@ -24,16 +25,11 @@ def compare_offers(
     ``cheaper_cents`` to the same for prices strictly below the quote's. With ``how="left"`` a quote
     without alternatives stays. A null figure adds nothing.
 
-    A transaction with few quotes is simply joined. One with many could have quadratically many
-    pairs, so its figures are read off running totals over its prices.
+    A transaction with few alternatives is simply joined. One with a crowd of them could have
+    quadratically many pairs, so its figures are read off running totals over its prices.
     """
-    offers = alternatives.select(
-        "transaction_id",
-        *by,
-        "alt_price_quote",
-        F.lit(1).cast("bigint").alias("offer_cnt"),
-    )
-    crowded = crowded_keys(quotes, "transaction_id")
+    offers = alternatives.select("transaction_id", *by, "alt_price_quote", F.lit(1).cast("bigint").alias("offer_cnt"))
+    crowded = crowded_keys(offers, "transaction_id")
     if crowded is None:
         routes = [_by_pairs(quotes, offers, how)]
     else:
@@ -41,7 +37,7 @@ def compare_offers(
         usual_offers, crowded_offers = split_by_keys(offers, crowded)
         routes = [
             _by_pairs(usual_quotes, usual_offers, how),
-            _by_running_totals(crowded_quotes, crowded_offers, by, how),
+            _by_running_totals(materialize(crowded_quotes, "quotes"), materialize(crowded_offers, "offers"), by, how),
         ]
     return stack(route.select(*quotes.columns, *by, *_FIGURES) for route in routes)
 

@@ -7,6 +7,7 @@ the same figures from a fraction of the rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from copaylake.functions import money
+from copaylake.functions.flags import not_null
 from copaylake.operators.weights import copies, weigh_by_matches
 from copaylake.silver.members import find_member_key
 from copaylake.sources.schemas import MEMBERS, QUOTES
@@ -32,7 +33,7 @@ def mean_price(quotes: DataFrame, by: list[str]) -> DataFrame:
     if not by:
         raise ValueError(f"The quotes have no plan column to group by: {quotes.columns}")
     mean = money.mean("price_quote", copies(quotes))
-    return quotes.dropna(subset=by).groupBy(by).agg(mean.alias("avg_price_quote"))
+    return quotes.where(not_null(*by)).groupBy(by).agg(mean.alias("avg_price_quote"))
 
 
 def avg_oop_by_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions import money
-from copaylake.functions.flags import is_set
+from copaylake.functions.flags import is_set, not_null
 from copaylake.operators.weights import copies, count_copies
 from copaylake.silver.quotes import weigh_quotes
 from copaylake.sources.schemas import DRUGS, PLANS, QUOTES
-from copaylake.sources.stores import publish, read_feeds
+from copaylake.sources.stores import publish, read_feed, read_feeds
 
 OUT_OF_POCKET = "avg_oop_by_plan_type"
 PRIOR_AUTH = "prior_auth_rates_by_plan_type"
@@ -37,6 +37,22 @@ def step_therapy_counts(quotes: DataFrame) -> DataFrame:
     return _per_plan_type(quotes, step_therapy_cnt=count_copies(quotes, is_set("step_therapy_flag")))
 
 
+def restriction_rates(quotes: DataFrame) -> DataFrame:
+    """The shares of transactions that need prior authorisation, step therapy, and either of them.
+
+    Both sides of each ratio count transactions, so it lies from 0 to 1 however quotes repeat.
+    """
+    needs_pa, needs_step = is_set("prior_auth_required"), is_set("step_therapy_flag")
+    needs = {"pa_rate": needs_pa, "step_therapy_rate": needs_step, "restricted_rate": needs_pa | needs_step}
+    return (
+        quotes.where(not_null("transaction_id"))
+        .groupBy("patient_plan_type", "transaction_id")
+        .agg(*(F.bool_or(need).cast("int").alias(name) for name, need in needs.items()))
+        .groupBy("patient_plan_type")
+        .agg(F.count("*").alias("txn_cnt"), *(F.avg(name).alias(name) for name in needs))
+    )
+
+
 def _per_plan_type(quotes: DataFrame, **figures: Column) -> DataFrame:
     figures["txn_cnt"] = F.count_distinct("transaction_id")
     return quotes.groupBy("patient_plan_type").agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -59,3 +75,8 @@ def prior_auth_rates_by_plan_type(
 def step_therapy_rates_by_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that need step therapy, beside the transactions, per plan type."""
     return step_therapy_counts(weigh_quotes(*read_feeds(spark, data_dir, QUOTES, PLANS, DRUGS)))
+
+
+def restriction_rates_by_plan_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true shares of transactions held up by prior authorisation or step therapy, per plan type."""
+    return restriction_rates(read_feed(spark, data_dir, QUOTES))

@@ -9,6 +9,7 @@ from copaylake.operators.joins import null_safe_join
 from copaylake.sources import filesystem
 from copaylake.sources.history import History, months_of
 from copaylake.sources.keyed import KeyedTable
+from copaylake.sources.scratch import materialize
 
 _GROUP = ["quote_date", "patient_plan_type"]
 _GROUP_SCHEMA = "quote_date date, patient_plan_type string"
@@ -37,10 +38,11 @@ class DailyQuoteKpis:
             F.min("response_timestamp_utc").alias("first_quoted"), *tally_quotes()
         )
         delivered = self._deliveries.append(tallies, delivery)
+        touched = materialize(delivered.groupBy("quote_date").agg(F.min("first_quoted").alias("time")), "days")
 
-        history = self._deliveries.read(months_of(delivered, "first_quoted"))
+        history = self._deliveries.read(months_of(touched, "time"))
         days = (
-            null_safe_join(history, delivered.select("quote_date").distinct(), ["quote_date"], "semi")
+            null_safe_join(history, touched, ["quote_date"], "semi")
             .groupBy(_GROUP)
             .agg(F.count_distinct("transaction_id").alias("txn_cnt"), *sum_tallies())
         )

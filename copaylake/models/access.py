@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import time_slot, utc_hour
 from copaylake.operators.joins import null_safe_join
 from copaylake.sources.schemas import AUDIT_EVENTS
@@ -18,7 +19,7 @@ def access_spells(events: DataFrame) -> DataFrame:
     """The distinct, timed events of each role, system and network, counted per UTC clock hour."""
     hour = F.timestamp_seconds(time_slot("event_timestamp_utc", 3600) * 3600).alias("hour_start")
     return (
-        events.dropna(subset="event_timestamp_utc")
+        events.where(not_null("event_timestamp_utc"))
         .groupBy(hour, _ROLE, "source_system", "request_ip_bucket")
         .agg(F.count_distinct("audit_event_id").alias("event_cnt"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copaylake.functions.flags import is_set
+from copaylake.functions.flags import is_set, not_null
 from copaylake.functions.times import utc_date
 from copaylake.models.linear import HOLDOUT_START, Features, fit_logistic, fit_ridge, log_size
 from copaylake.operators.joins import skew_join
@@ -29,7 +29,7 @@ def paid_claims(claims: DataFrame, plans: DataFrame, drugs: DataFrame) -> DataFr
         .where("least = paid")
         .select("claim_id", "was_reversed", *(f"paid.{column}" for column in _OF_FILL))
         .withColumn("fill_date", utc_date("fill_date_utc"))
-        .dropna(subset="fill_date")
+        .where(not_null("fill_date"))
         .join(plans.select("plan_sk", "plan_type", "metal_tier"), "plan_sk", "left")
     )
     return skew_join(labelled, current_drugs(drugs, "tier"), "ndc", "left")

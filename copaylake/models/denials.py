@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import utc_date
 from copaylake.models.linear import HOLDOUT_START, Features, fit_logistic
 from copaylake.operators.joins import skew_join
@@ -17,9 +18,8 @@ def decided_cases(prior_auths: DataFrame) -> DataFrame:
 
     An approval and a denial in the same instant count as a denial.
     """
-    decisions = prior_auths.where(F.col("decision_status").isin("APPROVED", "DENIED")).dropna(
-        subset=["request_timestamp_utc", "decision_timestamp_utc"]
-    )
+    timed = prior_auths.where(not_null("request_timestamp_utc", "decision_timestamp_utc"))
+    decisions = timed.where(F.col("decision_status").isin("APPROVED", "DENIED"))
     decided = F.col("decision_timestamp_utc")
     first_denial = F.min(F.when(F.col("decision_status") == "DENIED", decided))
     return decisions.groupBy("pa_request_id").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions import money
+from copaylake.functions.flags import not_null
 from copaylake.models.linear import log_size
 from copaylake.silver.entities import standing_claims
 from copaylake.sources.schemas import CLAIMS
@@ -21,7 +22,7 @@ def segment_members(claims: DataFrame, segment_cnt: int = 5) -> DataFrame:
     """
     usage = (
         standing_claims(claims)
-        .dropna(subset="member_sk")
+        .where(not_null("member_sk"))
         .groupBy("member_sk")
         .agg(
             F.count("*").alias("claim_cnt"),

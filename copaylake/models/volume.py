@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import utc_date
 from copaylake.sources.schemas import QUOTES
 from copaylake.sources.scratch import materialize
@@ -25,7 +26,7 @@ def forecast_volume(quotes: DataFrame, start: str = FORECAST_START, days: int =
     """
     plan_type = "patient_plan_type"
     first_day = F.lit(start).cast("date")
-    dated = quotes.dropna(subset=[plan_type, "response_timestamp_utc"]).distinct()
+    dated = quotes.where(not_null(plan_type, "response_timestamp_utc")).distinct()
     daily = dated.groupBy(plan_type, utc_date("response_timestamp_utc").alias("forecast_date"))
     volumes = materialize(daily.agg(F.count("*").alias("actual_cnt")), "volumes")
 

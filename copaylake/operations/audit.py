@@ -2,11 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from copaylake.functions.flags import holds
-from copaylake.functions.times import millis_between, utc_date
+from copaylake.functions.flags import holds, not_null
+from copaylake.functions.times import millis_between, time_slot, utc_date
 from copaylake.operators.percentiles import count_histogram, nearest_rank
 from copaylake.operators.rows import stack
 from copaylake.operators.running import find_cuts, scan_in_order
@@ -37,11 +37,11 @@ def trail_gaps(requests: DataFrame, quotes: DataFrame, events: DataFrame) -> Dat
         "response_before_receipt": (has["request"] | has["quote"]) & (first["RESPONDED"] < first["RECEIVED"]),
     }
     return (
-        traces.dropna(subset="transaction_id")
+        traces.where(not_null("transaction_id"))
         .groupBy("transaction_id")
         .agg(F.array(*(F.when(found, name) for name, found in checks.items())).alias("findings"))
         .select("transaction_id", F.explode("findings").alias("finding"))
-        .dropna(subset="finding")
+        .where(not_null("finding"))
     )
 
 
@@ -53,7 +53,7 @@ def timeline(events: DataFrame) -> DataFrame:
     time = "event_timestamp_utc"
     order = [time, "audit_event_id"]
     failed = holds(F.col("success_flag") == "N").cast("int").alias("failed")
-    timed = events.dropna(subset=["transaction_id", time]).select("transaction_id", *order, "event_type", failed)
+    timed = events.where(not_null("transaction_id", time)).select("transaction_id", *order, "event_type", failed)
     cuts = find_cuts(timed, "transaction_id", order)
     steps = timed.distinct().withColumn("step", F.lit(1))
     scanned = scan_in_order(
@@ -103,6 +103,37 @@ def service_levels(events: DataFrame) -> DataFrame:
     )
 
 
+def outages(
+    events: DataFrame, slot_seconds: int = 600, min_failures: int = 3, min_failure_rate: float = 0.25
+) -> DataFrame:
+    """Each unbroken run of time slots in which many of a calling system's distinct events failed.
+
+    ``outage_end`` is exclusive. Runs are chained from one row per slot, so the calendar bounds each window.
+    """
+    failure_rate = F.col("failed_cnt") / F.col("event_cnt")
+    # Within a run, the number of a slot and its place among the failing slots rise together.
+    run = F.col("slot") - F.row_number().over(Window.partitionBy("source_system").orderBy("slot"))
+    return (
+        events.where(not_null("event_timestamp_utc"))
+        .withColumn("slot", time_slot("event_timestamp_utc", slot_seconds))
+        .select("audit_event_id", "source_system", "slot", "success_flag")
+        .distinct()
+        .groupBy("source_system", "slot")
+        .agg(F.count("*").alias("event_cnt"), F.count_if(F.col("success_flag") == "N").alias("failed_cnt"))
+        .where((F.col("failed_cnt") >= min_failures) & (failure_rate >= min_failure_rate))
+        .withColumn("run", run)
+        .groupBy("source_system", "run")
+        .agg(
+            F.timestamp_seconds(F.min("slot") * slot_seconds).alias("outage_start"),
+            F.timestamp_seconds((F.max("slot") + 1) * slot_seconds).alias("outage_end"),
+            F.sum("event_cnt").alias("event_cnt"),
+            F.sum("failed_cnt").alias("failed_cnt"),
+            F.max(failure_rate).alias("peak_failure_rate"),
+        )
+        .drop("run")
+    )
+
+
 def audit_trail_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and quotes whose audit events are missing or out of order."""
     return trail_gaps(*read_feeds(spark, data_dir, REQUESTS, QUOTES, AUDIT_EVENTS))
@@ -116,3 +147,8 @@ def audit_transaction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_daily_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How reliably and how fast each calling system was served, day by day."""
     return service_levels(read_feed(spark, data_dir, AUDIT_EVENTS))
+
+
+def audit_outage_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, for how long and how badly each calling system was failing, for incident reports."""
+    return outages(read_feed(spark, data_dir, AUDIT_EVENTS))

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from copaylake.functions.flags import is_set
+from copaylake.functions.flags import is_set, not_null
 from copaylake.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between, utc_date
 from copaylake.operators.joins import skew_join
 from copaylake.operators.percentiles import count_histogram, interpolated
@@ -68,7 +68,7 @@ def backlog(prior_auths: DataFrame) -> DataFrame:
     )
     closed = F.when(F.col("decided").isNotNull(), F.greatest("opened", "decided"))
     busy_days = (
-        cases.dropna(subset="opened")
+        cases.where(not_null("opened"))
         .select(F.posexplode(F.array("opened", closed)).alias("closes", "day"))
         .dropna()
         .groupBy("day")

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import MICROS_PER_SECOND, micros_between, utc_date, utc_month
 from copaylake.operators.joins import skew_join
 from copaylake.operators.percentiles import count_histogram, interpolated
@@ -92,7 +93,7 @@ def monthly_sketches(requests: DataFrame) -> DataFrame:
 
     sketches = [sketch(column).alias(f"{column}_sketch") for column in _REACH.values()]
     months = requests.groupBy("channel", utc_month(request_time(requests)).alias("month_start"))
-    return months.agg(F.count("*").alias("request_cnt"), *sketches).dropna(subset="month_start")
+    return months.agg(F.count("*").alias("request_cnt"), *sketches).where(not_null("month_start"))
 
 
 def estimate_reach(sketches: DataFrame, period: Column) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.functions.flags import not_null
 from copaylake.operators.rows import stack
 from copaylake.silver.entities import request_time
 from copaylake.sources.schemas import ALTERNATIVES, AUDIT_EVENTS, PRIOR_AUTHS, QUOTES, REQUESTS
@@ -28,7 +29,7 @@ def overview(
         ]
     )
     return (
-        traces.dropna(subset=key)
+        traces.where(not_null(key))
         .groupBy(key)
         .agg(
             (F.count("is_request") > 0).alias("has_request"),

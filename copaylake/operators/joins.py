@@ -10,8 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from copaylake.functions.flags import not_null
+from copaylake.sources.scratch import materialize
+
 # A key with more rows than this takes a route that doesn't pair its rows with their partners.
-CROWD_SIZE = 64
+CROWD_SIZE = 256
+# A key with more rows than this is too much for one task.
+HOT_SIZE = 200_000
+
+# A key of the size in question is expected this often in the sample that looks for it.
+_SAMPLED_ROWS = 16
 
 
 def skew_join(
@@ -34,20 +42,36 @@ def skew_join(
     return joined if forced else _forget_partitioning(joined, keys)
 
 
+def left_join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """A left join to a table that may have any number of rows per key.
+
+    Adaptive execution splits only the left side of a left join. A key that is hot on the right is
+    sure to have partners, so it goes through an inner join, of which both sides can be split.
+    """
+    hot = crowded_keys(right, *keys, size=HOT_SIZE)
+    if hot is None:
+        return skew_join(left, right, keys, "left")
+    (usual_left, hot_left), (usual_right, hot_right) = split_by_keys(left, hot), split_by_keys(right, hot)
+    return skew_join(usual_left, usual_right, keys, "left").unionByName(skew_join(hot_left, hot_right, keys))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null equals null, as it does in grouping."""
     return _join(left, right, on, how, F.equal_null, [])
 
 
-def crowded_keys(rows: DataFrame, key: str, crowd_size: int = CROWD_SIZE) -> DataFrame | None:
-    """The keys that are on more than ``crowd_size`` rows, or None if there is no such key.
+def crowded_keys(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame | None:
+    """The keys that are on more than about ``size`` rows, by default a crowd; None if there are none.
 
-    A join on any other key yields at most ``crowd_size`` rows per partner. This runs a count over
-    the key column, so that the usual case gets a plan without a second route.
+    This runs a count over a sample of the key columns, so that the usual case gets a plan without a
+    second route. The sample only chooses between routes that give the same result. It is stored, so
+    that every use sees the same keys.
     """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    crowded = sizes.where(F.col("count") > crowd_size).select(key)
-    return None if crowded.isEmpty() else crowded
+    size = size or CROWD_SIZE
+    fraction = min(1.0, _SAMPLED_ROWS / size)
+    counts = rows.select(*keys).where(not_null(*keys)).sample(fraction, seed=1).groupBy(*keys).count()
+    crowded = counts.where(F.col("count") > size * fraction).select(*keys)
+    return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

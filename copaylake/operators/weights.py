@@ -23,8 +23,11 @@ def count_copies(rows: DataFrame, condition: Column) -> Column:
 
 
 def weigh_by_matches(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Let each row stand for the rows that a left join to ``other`` would make of it."""
-    matches = other.groupBy(key).agg(F.count("*").alias("_matches"))
+    """Let each row stand for the rows that a left join to ``other`` would make of it.
+
+    One match counts like none, so only repeated keys are looked up. They are often few enough to be broadcast.
+    """
+    matches = other.groupBy(key).agg(F.count("*").alias("_matches")).where("_matches > 1")
     weight = copies(rows) * F.coalesce("_matches", F.lit(1))
     return skew_join(rows, matches, key, "left").withColumn(COPIES, weight).drop("_matches")
 

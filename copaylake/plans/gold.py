@@ -44,14 +44,25 @@ def plan_type_overview(gold: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def gold_layer_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite the four Gold folders by way of a scratch Silver, and total every numeric column."""
-    silver = FolderStore.at(spark, None)
-    build_layer(PRICING_SILVER, FolderStore(spark, data_dir), silver)
+    """Overwrite the four Gold folders, and total every numeric column.
+
+    ``data_dir`` holds Silver, or else Bronze, from which a scratch Silver is built first.
+    """
+    silver = source = FolderStore(spark, data_dir)
+    if not source.exists(QUOTES_SILVER):
+        silver = FolderStore.at(spark, None)
+        build_layer(PRICING_SILVER, source, silver)
     return control_totals(build_layer(GOLD, silver, FolderStore.at(spark, output_dir)))
 
 
-def gold_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Silver and then Gold as catalog tables, and sum Gold up per plan type."""
-    silver = CatalogStore.temporary(spark, "silver")
+def gold_catalog_build(
+    spark: SparkSession,
+    data_dir: str,
+    silver_schema: str | None = None,
+    gold_schema: str | None = None,
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Overwrite Silver and then Gold as catalog tables, from a Bronze folder, and sum Gold up per plan type."""
+    silver, gold = (CatalogStore.at(spark, schema, table_format) for schema in (silver_schema, gold_schema))
     build_layer(PRICING_SILVER, FolderStore(spark, data_dir), silver)
-    return plan_type_overview(build_layer(GOLD, silver, CatalogStore.temporary(spark, "gold")))
+    return plan_type_overview(build_layer(GOLD, silver, gold))

@@ -28,10 +28,12 @@ def silver_layer_build(spark: SparkSession, data_dir: str, output_dir: str | Non
     return column_profile(tables).select("table_name", "column_name", "row_cnt", "null_cnt")
 
 
-def silver_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Silver quotes and alternatives from one catalog schema into another, with control figures."""
+def silver_catalog_build(
+    spark: SparkSession, data_dir: str, silver_schema: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
+    """Give a Bronze folder names in the catalog, and overwrite the Silver quotes and alternatives from those."""
     folders = FolderStore(spark, data_dir)
-    bronze, silver = CatalogStore.temporary(spark, "bronze"), CatalogStore.temporary(spark, "silver")
+    bronze, silver = CatalogStore.at(spark, None), CatalogStore.at(spark, silver_schema, table_format)
     feeds = [QUOTES, ALTERNATIVES, PLANS, DRUGS]
     for_each_table(spark, feeds, lambda feed: bronze.register(feed, folders.locate(feed)))
     tables = build_layer(PRICING_SILVER, bronze, silver)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions import money
+from copaylake.functions.flags import not_null
 from copaylake.operators.joins import skew_join
 from copaylake.operators.percentiles import count_histogram, nearest_rank
 from copaylake.operators.rows import top_per_group
 from copaylake.silver.entities import current_quotes
 from copaylake.sources.schemas import ALTERNATIVES, QUOTES
+from copaylake.sources.scratch import materialize
 from copaylake.sources.stores import read_feed, read_feeds
 
 _PRICE_SLICE = 1000.0
@@ -24,7 +26,7 @@ def best_alternatives(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
     shown = ["alt_row_id", "alt_drug_ndc", "alt_drug_type"]
     merit = F.struct("alt_price_quote", F.col("alt_rank").isNull().alias("unranked"), "alt_rank", *shown)
     cheapest = (
-        alternatives.dropna(subset=["transaction_id", "alt_price_quote"])
+        alternatives.where(not_null("transaction_id", "alt_price_quote"))
         .groupBy("transaction_id")
         .agg(F.min(merit).alias("cheapest"))
     )
@@ -66,7 +68,7 @@ def price_outliers(alternatives: DataFrame, min_peers: int = 20, spreads: int =
     The quartiles are exact. Groups of fewer than ``min_peers`` offers say too little and are skipped.
     """
     peers, price = ["alt_drug_ndc", "alt_quantity"], "alt_price_quote"
-    offers = alternatives.select("alt_row_id", *peers, price).dropna(subset=[*peers, price])
+    offers = alternatives.select("alt_row_id", *peers, price).where(not_null(*peers, price))
     quartiles = (
         count_histogram(offers.distinct(), peers, price, _PRICE_SLICE)
         .groupBy(peers)
@@ -80,7 +82,8 @@ def price_outliers(alternatives: DataFrame, min_peers: int = 20, spreads: int =
     low, high, offered = (F.rint(money.cents(amount)) for amount in ("q1", "q3", price))
     margin = (high - low) * spreads
     is_usual = offered.between(low - margin, high + margin)
-    outliers = skew_join(offers, quartiles, peers).where(~is_usual)
+    # Stored, the quartiles have a known size, so the offers aren't shuffled if those can be broadcast.
+    outliers = skew_join(offers, materialize(quartiles, "quartiles"), peers).where(~is_usual)
     return outliers.select(*offers.columns, "peer_cnt", "q1", "q3").distinct()
 
 
@@ -90,7 +93,7 @@ def frequent_drugs(alternatives: DataFrame, min_share: float = 0.002) -> DataFra
     The counts are in fact exact. Each task reduces its offers to one counter per drug before the
     shuffle, which costs no more than a frequent-items sketch would.
     """
-    offers = alternatives.dropna(subset="alt_drug_ndc")
+    offers = alternatives.where(not_null("alt_drug_ndc"))
     counts = offers.groupBy("alt_drug_ndc").agg(F.count("*").alias("approx_offer_cnt"))
     counts = counts.withColumn("total_offer_cnt", counts.agg(F.sum("approx_offer_cnt")).scalar())
     return counts.where(F.col("approx_offer_cnt") >= F.col("total_offer_cnt") * min_share)

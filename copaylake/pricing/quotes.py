@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from copaylake.functions import money
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import utc_month
 from copaylake.gold.tallies import sum_tallies, tallied_mean, tally_quotes
 from copaylake.operators.joins import skew_join
@@ -32,7 +33,7 @@ def compare_plan_types(quotes: DataFrame) -> DataFrame:
 def unit_price_trend(quotes: DataFrame) -> DataFrame:
     """Each drug's price per unit by month, against the calendar month before and over three months."""
     months = (
-        _priced(quotes.dropna(subset="response_timestamp_utc"))
+        _priced(quotes.where(not_null("response_timestamp_utc")))
         .groupBy("drug_ndc", utc_month("response_timestamp_utc").alias("month_start"))
         .agg(
             F.count("*").alias("quote_cnt"),
@@ -94,7 +95,7 @@ def price_ranges(quotes: DataFrame, rank_error: float = 0.001) -> DataFrame:
     shares = {"p10_price": 0.1, "p50_price": 0.5, "p90_price": 0.9}
     estimates = F.percentile_approx("price_quote", list(shares.values()), round(1 / rank_error))
     return (
-        quotes.dropna(subset=["drug_ndc", "price_quote"])
+        quotes.where(not_null("drug_ndc", "price_quote"))
         .groupBy("drug_ndc", "patient_plan_type")
         .agg(
             F.count("*").alias("quote_cnt"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copaylake.functions.flags import is_generic_offer, is_set
+from copaylake.functions.flags import is_generic_offer, is_set, not_null
 from copaylake.operators.graph import connected_components, nearest_targets
 from copaylake.operators.joins import crowded_keys, skew_join, split_by_keys
 from copaylake.operators.rows import stack
@@ -38,7 +38,7 @@ def steps_to_generic(quotes: DataFrame, alternatives: DataFrame, drugs: DataFram
     generics = current_drugs(drugs, "is_generic").where(is_set("is_generic"))
     ways = nearest_targets(_substitutions(quotes, alternatives), generics.select(_node("ndc")))
     ways = ways.where("node.is_drug").select("node.code", "distance", "target.code")
-    quoted = quotes.select("drug_ndc").dropna().distinct()
+    quoted = quotes.select("drug_ndc").where(not_null("drug_ndc")).distinct()
     return quoted.join(ways.toDF("drug_ndc", "step_cnt", "generic_ndc"), "drug_ndc", "left")
 
 
@@ -69,11 +69,13 @@ def _node(code: str, is_drug: bool = True) -> Column:
 
 
 def _quoted(quotes: DataFrame) -> DataFrame:
-    return quotes.select("transaction_id", F.col("drug_ndc").alias("src")).dropna()
+    drugs = quotes.select("transaction_id", F.col("drug_ndc").alias("src"))
+    return drugs.where(not_null(*drugs.columns))
 
 
 def _offered(alternatives: DataFrame) -> DataFrame:
-    return alternatives.select("transaction_id", F.col("alt_drug_ndc").alias("dst")).dropna()
+    drugs = alternatives.select("transaction_id", F.col("alt_drug_ndc").alias("dst"))
+    return drugs.where(not_null(*drugs.columns))
 
 
 def generic_equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,11 @@ from pyspark.sql.types import StructField
 from copaylake.functions.flags import is_blank
 from copaylake.operators.profile import per_column
 from copaylake.operators.rows import no_rows, stack
-from copaylake.privacy.columns import deidentify, identifying_columns
+from copaylake.privacy.columns import PRESCRIBER_NAMES, deidentify, identifying_columns
 from copaylake.sources.concurrency import for_each_table
 from copaylake.sources.schemas import FEEDS
 from copaylake.sources.stores import FolderStore, Store
 
-# A provider number identifies a prescriber rather than a patient, so it isn't on the standard list.
-PRESCRIBER_NAMES = ("npi",)
-
 _REPORT = "table_name string, column_name string, row_cnt bigint, exposed_cnt bigint"
 
 
@@ -33,6 +30,8 @@ def sweep(
         fields = [table.schema[column] for column in identifying_columns(table, extra_names)]
         if not fields:
             return None
+        if cleaned.address(name) == source.address(name):
+            raise ValueError(f"The cleaned copy would overwrite its own source, {source.address(name)}")
         row_cnt = cleaned.write(name, deidentify(table, name, extra_names)).count()
 
         def figures(column: Column, _: StructField) -> list[Column]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.functions.flags import not_null
 from copaylake.operators.joins import null_safe_join
 from copaylake.operators.profile import preview
 from copaylake.operators.rows import top_per_group
@@ -17,7 +18,7 @@ def draw_transactions(quotes: DataFrame, size: int = 100) -> DataFrame:
     no seed, and can be repeated with any tool.
     """
     stratum = "patient_plan_type"
-    population = quotes.select(stratum, "transaction_id").dropna(subset="transaction_id").distinct()
+    population = quotes.select(stratum, "transaction_id").where(not_null("transaction_id")).distinct()
     drawn = top_per_group(population, stratum, [F.sha2("transaction_id", 256)], size, "draw_no")
     sizes = population.groupBy(stratum).agg(F.count("*").alias("population_cnt"))
     return null_safe_join(drawn.select(stratum, "draw_no", "transaction_id"), sizes, [stratum])

@@ -4,8 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from copaylake.claims.adherence import medication_adherence
-from copaylake.claims.follow_up import quote_abandonment_rates, quote_claim_accuracy, realized_generic_switch_rate
+from copaylake.claims.adherence import early_refills, medication_adherence
+from copaylake.claims.follow_up import (
+    pa_fill_outcomes,
+    quote_abandonment_rates,
+    quote_claim_accuracy,
+    realized_generic_switch_rate,
+)
 from copaylake.claims.spending import (
     member_oop_accumulator,
     member_oop_by_plan_and_segment,
@@ -23,6 +28,7 @@ from copaylake.gold.plan_prices import avg_oop_by_plan, dod_vs_commercial_oop
 from copaylake.gold.plan_types import (
     avg_oop_by_plan_type,
     prior_auth_rates_by_plan_type,
+    restriction_rates_by_plan_type,
     step_therapy_rates_by_plan_type,
 )
 from copaylake.gold.savings import alt_savings_detail, alt_savings_summary
@@ -32,7 +38,12 @@ from copaylake.models.denials import pa_denial_model
 from copaylake.models.ranking import alternative_ranking_model
 from copaylake.models.segments import member_cost_segments
 from copaylake.models.volume import daily_quote_volume_forecast
-from copaylake.operations.audit import audit_daily_service_levels, audit_trail_gaps, audit_transaction_timeline
+from copaylake.operations.audit import (
+    audit_daily_service_levels,
+    audit_outage_periods,
+    audit_trail_gaps,
+    audit_transaction_timeline,
+)
 from copaylake.operations.prescribers import prescriber_generic_scorecard
 from copaylake.operations.prior_auth import pa_daily_backlog, pa_turnaround_by_channel, prior_auth_rate_by_drug_class
 from copaylake.operations.requests import approx_request_reach, request_eligibility_check, request_funnel_by_channel
@@ -53,6 +64,7 @@ from copaylake.pricing.quotes import (
     quote_cost_subtotals,
 )
 from copaylake.pricing.substitutions import generic_equivalence_groups, substitution_steps_to_generic
+from copaylake.privacy.anonymity import member_reidentification_risk
 from copaylake.privacy.identity import member_identity_resolution
 from copaylake.privacy.sweep import phi_column_sweep
 from copaylake.quality.keys import key_uniqueness_report, member_key_profile, referential_integrity_report
@@ -60,6 +72,8 @@ from copaylake.quality.quarantine import quote_quarantine, request_quarantine
 from copaylake.quality.samples import audit_review_sample, quote_preview
 from copaylake.silver.alternatives import silver_alt_enriched, silver_covered_alternative
 from copaylake.silver.members import member_price_silver, silver_claims_enriched, silver_member
+from copaylake.silver.normalized import silver_quote_normalized
+from copaylake.silver.prescribers import silver_prescriber
 from copaylake.silver.quotes import silver_price_quote
 from copaylake.silver.requests import silver_benefit_request
 from copaylake.streaming.answers import stream_request_quote_match
@@ -82,6 +96,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         approx_request_reach,
         audit_access_anomalies,
         audit_daily_service_levels,
+        audit_outage_periods,
         audit_review_sample,
         audit_trail_gaps,
         audit_transaction_timeline,
@@ -93,6 +108,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         daily_quote_volume_forecast,
         dod_vs_commercial_by_drug,
         dod_vs_commercial_oop,
+        early_refills,
         formulary_flag_audit,
         formulary_rule_match,
         formulary_rule_timeline,
@@ -112,9 +128,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         member_oop_accumulator,
         member_oop_by_plan_and_segment,
         member_price_silver,
+        member_reidentification_risk,
         monthly_drug_price_trend,
         pa_daily_backlog,
         pa_denial_model,
+        pa_fill_outcomes,
         pa_turnaround_by_channel,
         pharmacy_price_index,
         phi_column_sweep,
@@ -131,6 +149,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         request_eligibility_check,
         request_funnel_by_channel,
         request_quarantine,
+        restriction_rates_by_plan_type,
         silver_alt_enriched,
         silver_benefit_request,
         silver_catalog_build,
@@ -138,7 +157,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         silver_covered_alternative,
         silver_layer_build,
         silver_member,
+        silver_prescriber,
         silver_price_quote,
+        silver_quote_normalized,
         spend_per_member_month,
         step_therapy_rates_by_plan_type,
         stream_alt_savings,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.operators.joins import left_join_many
 from copaylake.privacy.columns import deidentify
 from copaylake.silver.quotes import enrich_quotes
 from copaylake.sources.schemas import ALTERNATIVES, DRUGS, PLANS, QUOTES, declared_columns
@@ -28,8 +29,7 @@ def inherit_from_quotes(silver_alternatives: DataFrame, silver_quotes: DataFrame
         F.col("price_quote").alias("requested_price"),
         "response_timestamp_utc",
     )
-    enriched = silver_alternatives.join(inherited, "transaction_id", "left")
-    return enriched.select(*silver_alternatives.columns, *inherited.columns[1:])
+    return left_join_many(silver_alternatives, inherited, "transaction_id")
 
 
 def silver_covered_alternative(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from copaylake.functions.flags import is_set
+from copaylake.functions.flags import is_set, not_null
 from copaylake.functions.times import FIRST_DATE, LAST_DATE, as_instant
 from copaylake.operators.joins import skew_join
 from copaylake.operators.rows import greatest_per_key
@@ -19,7 +19,7 @@ def current_quotes(quotes: DataFrame, *columns: str) -> DataFrame:
     wanted = ["transaction_id", *columns] if columns else quotes.columns
     last = max(quotes.columns.index(column) for column in wanted if column != time)
     deciding = [column for place, column in enumerate(quotes.columns) if place <= last or column == time]
-    identified = quotes.select(deciding).dropna(subset="transaction_id")
+    identified = quotes.select(deciding).where(not_null("transaction_id"))
     return greatest_per_key(identified, "transaction_id", time).select(wanted)
 
 
@@ -67,7 +67,7 @@ def case_states(prior_auths: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def _latest_listings(dimension: DataFrame, key: str, surrogate: str, columns: tuple[str, ...]) -> DataFrame:
-    listings = dimension.select(key, surrogate, *columns).dropna(subset=key)
+    listings = dimension.select(key, surrogate, *columns).where(not_null(key))
     return greatest_per_key(listings, key, surrogate).drop(surrogate)
 
 

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from copaylake.operators.joins import left_join_many
 from copaylake.operators.rows import fill_cores
 from copaylake.privacy.columns import deidentify
 from copaylake.sources.schemas import ALTERNATIVES, CLAIMS, MEMBERS, PLANS, QUOTES
@@ -49,8 +50,7 @@ def add_members(fact: DataFrame, members: DataFrame, key: MemberKey) -> DataFram
     people = deidentify(members, MEMBERS)
     clashing = set(people.columns) & set(fact.columns) - {key.column}
     people = people.withColumnsRenamed({column: f"member_{column}" for column in clashing})
-    added = [column for column in people.columns if column != key.column]
-    return fact.join(people, key.column, "left").select(*fact.columns, *added)
+    return left_join_many(fact, people, key.column)
 
 
 def enrich_claims(claims: DataFrame, members: DataFrame, plans: DataFrame) -> DataFrame:

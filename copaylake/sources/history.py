@@ -39,8 +39,9 @@ class History:
         """Add a batch and return its rows as stored."""
         month = _month_label(utc_month(self.time)) if self.time else F.lit(_UNDATED)
         labelled = conform(rows, self.schema).withColumns({"month": month, "batch": F.lit(_batch_label(batch))})
-        writer = labelled.write.partitionBy("month", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        # Every later batch reads these files, so they are worth bringing to a sensible size.
+        writer = labelled.hint("rebalance", "month").write.partitionBy("month", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         return self._partitions(f"month=*/batch={_batch_label(batch)}").drop("month", "batch")
 
     def append_unseen(self, rows: DataFrame, batch: str | int, identity: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
+_ROWS_PER_PART = 250_000
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class Landing(Store):
         return self._reader().csv(self.address(name), schema=", ".join(fields))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.options(**_DIALECT).csv(
+        rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART).csv(
             self.address(name), mode="overwrite", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
         )
         return self._reader().csv(self.address(name), schema=rows.schema)

@@ -98,9 +98,11 @@ class CatalogStore(Store):
     location: str | None = None
 
     @classmethod
-    def temporary(cls, spark: SparkSession, layer: str) -> "CatalogStore":
-        """A new schema whose files last until the application ends."""
-        return cls(spark, f"{layer}_{uuid.uuid4().hex}", location=scratch_folder(spark, layer))
+    def at(cls, spark: SparkSession, schema: str | None, table_format: str = "parquet") -> "CatalogStore":
+        """The store in ``schema``; without one, a new schema whose files last until the application ends."""
+        if schema:
+            return cls(spark, schema, table_format)
+        return cls(spark, f"scratch_{uuid.uuid4().hex}", table_format, scratch_folder(spark, "schema"))
 
     def address(self, name: str) -> str:
         return f"{self.schema}.{name}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from copaylake.functions.flags import not_null
 from copaylake.functions.times import utc_date
 from copaylake.sources.history import History
 from copaylake.sources.keyed import KeyedTable
@@ -56,7 +57,7 @@ class FailureAlerts(StreamJob):
         self._alerts = KeyedTable(spark, self.path("alerts"), windows, keys)
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
-        timed = events.select("audit_event_id", _TIME, "source_system", "success_flag").dropna(subset=_TIME)
+        timed = events.select("audit_event_id", _TIME, "source_system", "success_flag").where(not_null(_TIME))
         return timed.writeStream.foreachBatch(self.process)
 
     def process(self, events: DataFrame, batch_id: int) -> None:
@@ -90,12 +91,14 @@ class ClosedDayKpis(StreamJob):
         self._grace = grace
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
+        # Repeats are dropped by grouping, which, unlike dropDuplicates, merges them ahead of the shuffle.
+        event = ["audit_event_id", "event_type", "success_flag", "latency_ms"]
         days = (
-            events.select("audit_event_id", _TIME, "event_type", "success_flag", "latency_ms")
-            .dropna(subset=_TIME)
+            events.where(not_null(_TIME))
             .withWatermark(_TIME, self._grace)
-            .dropDuplicatesWithinWatermark(["audit_event_id"])
-            .groupBy(F.window(_TIME, "1 day"), "event_type")
+            .groupBy(F.window(_TIME, "1 day"), *event)
+            .count()
+            .groupBy("window", "event_type")
             .agg(
                 F.count("*").alias("event_cnt"),
                 F.count_if(F.col("success_flag") == "N").alias("failed_cnt"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from copaylake.functions.flags import not_null
 from copaylake.gold.tallies import TALLY_SCHEMA, tallied_mean, tally_quotes
 from copaylake.operators.rows import no_rows
 from copaylake.silver.quotes import QUOTES_SILVER, enrich_quotes
@@ -49,7 +50,7 @@ class HourlyQuoteKpis(StreamJob):
         self._hours = KeyedTable(spark, self.path("hours"), hours, ["window_start", "patient_plan_type"])
 
     def sink(self, quotes: DataFrame) -> DataStreamWriter:
-        return quotes.dropna(subset=_TIME).writeStream.foreachBatch(self.process)
+        return quotes.where(not_null(_TIME)).writeStream.foreachBatch(self.process)
 
     def process(self, quotes: DataFrame, batch_id: int) -> None:
         unseen = self._quotes.append_unseen(quotes, batch_id, identity=quotes.columns)

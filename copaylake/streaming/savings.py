@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from copaylake.functions.flags import not_null
 from copaylake.functions.money import cents, from_cents
 from copaylake.functions.times import utc_date
 from copaylake.gold.offers import compare_offers
@@ -12,9 +13,12 @@ from copaylake.operators.rows import stack
 from copaylake.sources.history import History
 from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import ALTERNATIVES, FEEDS, QUOTES
+from copaylake.sources.scratch import materialize
 from copaylake.streaming.job import StreamJob, add_to_totals
 
+_TIME = "response_timestamp_utc"
 _GROUP = ["quote_date", "patient_plan_type"]
+_COMPARED = ["transaction_id", "patient_plan_type", "price_quote", _TIME, "alt_row_id", "alt_price_quote"]
 _DAYS = """
     quote_date date, patient_plan_type string, pair_cnt bigint, positive_savings_cases bigint,
     savings_cents double"""
@@ -38,19 +42,19 @@ class DailySavings(StreamJob):
 
     def sink(self, quotes: DataFrame, alternatives: DataFrame) -> DataStreamWriter:
         offers = alternatives.select("transaction_id", "alt_row_id", "alt_price_quote")
-        rows = stack([quotes.dropna(subset="response_timestamp_utc"), offers])
-        return rows.dropna(subset="transaction_id").writeStream.foreachBatch(self.process)
+        rows = stack([quotes.where(not_null(_TIME)), offers])
+        return rows.where(not_null("transaction_id")).writeStream.foreachBatch(self.process)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         unseen = self._rows.append_unseen(rows, batch_id, identity=rows.columns)
-        touched = unseen.select("transaction_id").distinct()
-        earlier = skew_join(self._rows.read(without=batch_id), touched, "transaction_id", "semi")
-        completed = stack(
-            [
-                compare_offers(_quotes(unseen), _alternatives(stack([unseen, earlier]))),
-                compare_offers(_quotes(earlier), _alternatives(unseen)),
-            ]
-        )
+        if batch_id == 0:
+            completed = compare_offers(_quotes(unseen), _alternatives(unseen))
+        else:
+            touched = unseen.select("transaction_id").distinct()
+            earlier = self._rows.read(without=batch_id).select(_COMPARED)
+            earlier = materialize(skew_join(earlier, touched, "transaction_id", "semi"), "partners")
+            of_new_quotes = compare_offers(_quotes(unseen), _alternatives(stack([unseen, earlier])))
+            completed = stack([of_new_quotes, compare_offers(_quotes(earlier), _alternatives(unseen))])
         saved = cents("price_quote") * F.col("cheaper_cnt") - F.col("cheaper_cents")
         increments = completed.groupBy(_GROUP).agg(
             F.sum("offer_cnt").alias("pair_cnt"),
@@ -65,7 +69,7 @@ class DailySavings(StreamJob):
 
 
 def _quotes(rows: DataFrame) -> DataFrame:
-    dated = rows.where("alt_row_id IS NULL").withColumn("quote_date", utc_date("response_timestamp_utc"))
+    dated = rows.where("alt_row_id IS NULL").withColumn("quote_date", utc_date(_TIME))
     return dated.select("transaction_id", "price_quote", *_GROUP)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from copaylake.functions.flags import holds
+from copaylake.functions.flags import holds, not_null
 from copaylake.functions.times import shifted, time_slot
 from copaylake.operators.joins import skew_join
 from copaylake.silver.entities import request_time
@@ -64,7 +64,7 @@ class PriceCheckSessions(StreamJob):
     def sink(self, requests: DataFrame) -> DataStreamWriter:
         needed = ["member_sk", "time", "transaction_id"]
         checks = requests.withColumn("time", request_time(requests)).select(*needed, "pharmacy_sk")
-        return checks.dropna(subset=needed).writeStream.foreachBatch(self.process)
+        return checks.where(not_null(*needed)).writeStream.foreachBatch(self.process)
 
     def process(self, checks: DataFrame, batch_id: int) -> None:
         unseen = self._checks.append_unseen(checks, batch_id, identity=checks.columns)

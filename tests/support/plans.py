@@ -11,3 +11,9 @@ def explained(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query, and return the plan that adaptive execution ended up with."""
+    rows.collect()
+    return explained(rows).partition("== Initial Plan ==")[0]
