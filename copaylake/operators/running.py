@@ -58,19 +58,21 @@ def find_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | No
     wherever the cuts fall. There is at most one cut per slice asked for, so the table can be
     broadcast. Returns None if no key is that hot.
     """
-    slice_cnt = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = slice_cnt * _SAMPLES_PER_SLICE
-    sample = rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=1)
+    slice_cnt = _slice_count(rows)
+    fraction = min(1.0, slice_cnt * _SAMPLES_PER_SLICE / max(rows.count(), 1))
+    sizes = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
+    if sizes.where(F.col("count") >= _SAMPLES_PER_SLICE).isEmpty():
+        return None
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     cuts = (
-        sample.select(key, F.struct(*order).alias("cut"), place.alias("place"))
+        rows.sample(fraction, seed=1)
+        .select(key, F.struct(*order).alias("cut"), place.alias("place"))
         .where(F.col("place") % _SAMPLES_PER_SLICE == 0)
         .limit(slice_cnt)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
     )
-    cuts = materialize(cuts, "cuts")
-    return None if cuts.isEmpty() else cuts
+    return materialize(cuts, "cuts")
 
 
 def scan_in_order(
@@ -90,8 +92,7 @@ def scan_in_order(
         return rows.withColumns(_scan_columns([key], order, sums, previous))
 
     def sliced(how: str) -> DataFrame:
-        place = F.coalesce(_bisect(F.col("_cuts"), F.struct(*order)), F.lit(0))
-        return rows.join(F.broadcast(cuts), key, how).withColumn(_SLICE, place).drop("_cuts")
+        return _number_slices(rows.join(F.broadcast(cuts), key, how), F.struct(*order))
 
     slices = (
         sliced("inner")
@@ -118,12 +119,18 @@ def _sum_before(name: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.sum(name).over(so_far) - F.col(name)
 
 
-def _bisect(ascending: Column, item: Column) -> Column:
-    """How many elements of a sorted array are below ``item``, by binary search."""
+def _slice_count(rows: DataFrame) -> int:
+    return 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def advance(below: Column, bit: Column) -> Column:
-        further = below + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) < item, further).otherwise(below)
 
-    highest_bit = F.ceil(F.log2(F.array_size(ascending))).cast("int")
-    return F.aggregate(F.sequence(highest_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+def _number_slices(rows: DataFrame, position: Column) -> DataFrame:
+    """Replace each row's sorted ``_cuts`` with the number of them that lie below its ``position``.
+
+    The binary search is written out step by step. As a higher-order function it would end the
+    generated code of the join before it, which would then copy all cuts into every row.
+    """
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(_slice_count(rows).bit_length())):
+        further = F.col(_SLICE) + 2**bit
+        rows = rows.withColumn(_SLICE, F.when(F.get("_cuts", further - 1) < position, further).otherwise(F.col(_SLICE)))
+    return rows.drop("_cuts")

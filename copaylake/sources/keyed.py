@@ -39,7 +39,9 @@ class KeyedTable:
         """The current rows that match a row of ``wanted``, which has all or some of the key columns."""
         spans = self._live_spans()
         found = null_safe_join(self._scan(spans), wanted.distinct(), wanted.columns, "semi")
-        return _undeleted(self._newest(found) if len(spans) > 1 else found)
+        if len(spans) > 1:
+            found = found.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row")).select("_row.*")
+        return _undeleted(found)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -86,13 +88,10 @@ class KeyedTable:
         """Each key's row, or mark of deletion, from the newest of the folders that has one."""
         if len(spans) <= 1:
             return self._scan(spans)
-        # The oldest folder holds most rows. It isn't shuffled while the changed keys can be broadcast.
-        oldest, changes = self._scan(spans[:1]), self._scan(spans[1:])
-        unchanged = null_safe_join(oldest, changes.select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(self._newest(changes) if len(spans) > 2 else changes)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row")).select("_row.*")
+        # Only the changed keys are aggregated. No row is shuffled while those can be broadcast.
+        changes = self._scan(spans[1:]).groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
+        rows = null_safe_join(self._scan(spans), changes, self.keys, "left")
+        return rows.where(F.col(_VERSION) == F.coalesce("_newest", _VERSION)).drop("_newest")
 
     def _scan(self, spans: list[range]) -> DataFrame:
         if not spans:
