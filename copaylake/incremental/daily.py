@@ -9,7 +9,7 @@ from copaylake.operators.joins import null_safe_join
 from copaylake.sources import filesystem
 from copaylake.sources.history import History, months_of
 from copaylake.sources.keyed import KeyedTable
-from copaylake.sources.scratch import materialize
+from copaylake.sources.scratch import materialize, short_lived_scratch
 
 _GROUP = ["quote_date", "patient_plan_type"]
 _GROUP_SCHEMA = "quote_date date, patient_plan_type string"
@@ -28,6 +28,7 @@ class DailyQuoteKpis:
         self._deliveries = History(spark, filesystem.join(path, "deliveries"), tallies, time="first_quoted")
         self._days = KeyedTable(spark, filesystem.join(path, "days"), f"{_GROUP_SCHEMA}, {_FIGURES}", _GROUP)
 
+    @short_lived_scratch()
     def apply(self, quotes: DataFrame, delivery: str) -> DataFrame:
         """Take in a delivery, and return the rows of the days that it touches.
 

@@ -1,4 +1,7 @@
-"""Finding access to patient data that is unusual for the role that made it."""
+"""Finding access to patient data that is unusual for the role that made it.
+
+What is judged is a spell: the events of one role from one system and network in one UTC clock hour.
+"""
 
 import math
 
@@ -12,50 +15,51 @@ from copaylake.sources.schemas import AUDIT_EVENTS
 from copaylake.sources.scratch import materialize
 from copaylake.sources.stores import read_feed
 
+# A spell is flagged if it has this many times the events that the habits of its role suggest.
+RARITY = 100.0
+
+_TIME = "event_timestamp_utc"
 _ROLE = "user_role"
+_ORIGIN = [_ROLE, "source_system", "request_ip_bucket"]
 
 
 def access_spells(events: DataFrame) -> DataFrame:
-    """The distinct, timed events of each role, system and network, counted per UTC clock hour."""
-    hour = F.timestamp_seconds(time_slot("event_timestamp_utc", 3600) * 3600).alias("hour_start")
-    return (
-        events.where(not_null("event_timestamp_utc"))
-        .groupBy(hour, _ROLE, "source_system", "request_ip_bucket")
-        .agg(F.count_distinct("audit_event_id").alias("event_cnt"))
-    )
+    """The distinct, timed events, counted per spell."""
+    spells = events.where(not_null(_TIME)).groupBy(_hour_start(), *_ORIGIN)
+    return spells.agg(F.count_distinct("audit_event_id").alias("event_cnt"))
 
 
 def learn_habits(spells: DataFrame) -> DataFrame:
-    """Per role, trait and value: the ``surprise`` of that value beyond what is usual for the role.
-
-    A surprise of s means that the value is e**s times rarer than a typical one. Spells are counted,
-    not events, so that a single burst can't make itself look usual.
-    """
-    traits = F.create_map(*(part for name, value in _traits().items() for part in (F.lit(name), value)))
-    counts = spells.select(_ROLE, F.explode(traits).alias("trait", "value")).groupBy(_ROLE, "trait", "value").count()
-    typical = counts.groupBy(_ROLE, "trait").agg(
-        (F.sum(F.col("count") * F.log("count")) / F.sum("count")).alias("typical")
-    )
-    surprise = (F.col("typical") - F.log("count")).alias("surprise")
-    return null_safe_join(counts, typical, [_ROLE, "trait"]).select(_ROLE, "trait", "value", surprise)
+    """Per role, trait and value: how often it was ``seen``, and the logarithm of that for a ``typical`` value."""
+    traits = F.create_map(*(part for trait, value in _traits().items() for part in (F.lit(trait), value)))
+    observed = spells.select(_ROLE, "event_cnt", F.explode(traits).alias("trait", "value"))
+    counts = observed.groupBy(_ROLE, "trait", "value").agg(F.sum("event_cnt").alias("seen"))
+    typical = (F.sum(F.col("seen") * F.log("seen")) / F.sum("seen")).alias("typical")
+    return null_safe_join(counts, counts.groupBy(_ROLE, "trait").agg(typical), [_ROLE, "trait"])
 
 
-def score_access(events: DataFrame, rarity: float = 500.0) -> DataFrame:
-    """Every spell of access with its ``anomaly_score``, the sum of the surprises of its four traits.
+def score_access(events: DataFrame, rarity: float = RARITY) -> DataFrame:
+    """Every spell with its ``anomaly_score``: s means e**s times the events that its role's habits suggest.
 
-    This is a histogram-based outlier score (Goldstein and Dengel, 2012) per role. A spell
-    ``is_anomaly`` if it is ``rarity`` times rarer than a typical one of its role, and
-    ``main_reason`` then names the trait that stands out most.
+    The score adds up how rare the spell's system, network and hour are for the role, as in a
+    histogram-based outlier score (Goldstein and Dengel, 2012), and how large the spell is. Its own
+    events are left out of the histograms, so that a burst can't make itself look usual. Where it
+    ``is_anomaly``, ``main_reason`` names the part that stands out most.
     """
     spells = materialize(access_spells(events), "spells")
     habits = materialize(learn_habits(spells), "habits")
-    scored = spells
+    sizes = spells.groupBy(_ROLE).agg(F.avg(F.log("event_cnt")).alias("usual_size"))
+    scored = null_safe_join(spells, sizes, [_ROLE]).withColumn("volume", F.log("event_cnt") - F.col("usual_size"))
+    surprise = F.col("typical") - F.log1p(F.col("seen") - F.col("event_cnt"))
     for trait, value in _traits().items():
-        surprises = habits.where(F.col("trait") == trait).select(_ROLE, "value", F.col("surprise").alias(trait))
-        scored = null_safe_join(scored.withColumn("value", value), surprises, [_ROLE, "value"])
-    score = sum(F.col(trait) for trait in _traits())
+        habit = habits.where(F.col("trait") == trait).drop("trait")
+        scored = null_safe_join(scored.withColumn("value", value), habit, [_ROLE, "value"])
+        scored = scored.withColumn(trait, surprise).drop("seen", "typical")
+
+    traits = [*_traits(), "volume"]
+    score = sum(F.col(trait) for trait in traits)
     is_anomaly = score >= math.log(rarity)
-    strongest = F.greatest(*(F.struct(F.col(trait).alias("by"), F.lit(trait).alias("trait")) for trait in _traits()))
+    strongest = F.greatest(*(F.struct(F.col(trait).alias("by"), F.lit(trait).alias("trait")) for trait in traits))
     return scored.select(
         *spells.columns,
         score.alias("anomaly_score"),
@@ -64,15 +68,29 @@ def score_access(events: DataFrame, rarity: float = 500.0) -> DataFrame:
     )
 
 
+def flag_events(events: DataFrame, rarity: float = RARITY) -> DataFrame:
+    """Each distinct event with the verdict on its spell, so that the transactions concerned can be looked into.
+
+    An event without a time is in no spell, and its verdict is null.
+    """
+    listed = events.select("audit_event_id", "transaction_id", _TIME, "event_type", *_ORIGIN).distinct()
+    verdicts = materialize(score_access(events, rarity).withColumnRenamed("event_cnt", "spell_event_cnt"), "verdicts")
+    judged = null_safe_join(listed.select("*", _hour_start()), verdicts, ["hour_start", *_ORIGIN], "left")
+    return judged.drop("hour_start")
+
+
+def _hour_start() -> Column:
+    return F.timestamp_seconds(time_slot(_TIME, 3600) * 3600).alias("hour_start")
+
+
 def _traits() -> dict[str, Column]:
     return {
         "system": F.col("source_system"),
         "network": F.col("request_ip_bucket"),
         "hour": utc_hour("hour_start").cast("string"),
-        "volume": F.floor(F.log2("event_cnt")).cast("string"),
     }
 
 
 def audit_access_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each role's usual systems, networks, hours and volumes, and flag departures from them."""
-    return score_access(read_feed(spark, data_dir, AUDIT_EVENTS))
+    """Learn each role's usual systems, networks, hours and volumes, and flag the events that depart from them."""
+    return flag_events(read_feed(spark, data_dir, AUDIT_EVENTS))

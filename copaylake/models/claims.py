@@ -63,7 +63,7 @@ def predict_out_of_pocket(
     return examples.where(~is_past).select(
         "claim_id",
         F.col("member_oop_amount").alias("actual_oop"),
-        F.greatest(F.expm1(model.value()), F.lit(0.0)).alias("predicted_oop"),
+        F.greatest(F.expm1(model.prediction()), F.lit(0.0)).alias("predicted_oop"),
     )
 
 
@@ -81,7 +81,7 @@ def predict_reversals(
     features = Features(["is_mail_order", "tier"], {"share": share, "share_squared": share * share})
     model = fit_logistic(examples.where(is_past), features, F.col("was_reversed"))
     held_out = examples.where(~is_past)
-    return held_out.select("claim_id", "was_reversed", model.probability().alias("reversal_probability"))
+    return held_out.select("claim_id", "was_reversed", model.prediction().alias("reversal_probability"))
 
 
 def claim_oop_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def predict_denials(
     features = Features(["request_channel", "reason_code", "plan_type", "tier"])
     model = fit_logistic(examples.where(is_past), features, F.col("was_denied"))
     held_out = examples.where(~is_past)
-    return held_out.select("pa_request_id", "was_denied", model.probability().alias("denial_probability"))
+    return held_out.select("pa_request_id", "was_denied", model.prediction().alias("denial_probability"))
 
 
 def pa_denial_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,11 @@ Examples with equal features are merged into one weighted row before MLlib sees
 read once however many iterations the solver takes. A fitted model is a plain column expression.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ HOLDOUT_START = "2026-01-01"
 # The most frequent values of the categories get a weight; rarer ones count like values never seen.
 _MAX_TERMS = 1000
 # The ridge penalty, as the number of examples that it takes to outweigh it.
-_PRIOR_EXAMPLES = 4.0
+_PRIOR_EXAMPLES = 20
 
 
 @dataclass(frozen=True)
@@ -58,9 +56,10 @@ class LinearModel:
     intercept: float
     slopes: Mapping[str, float] = field(default_factory=dict)
     effects: Mapping[tuple[str, str], float] = field(default_factory=dict)
+    is_logistic: bool = False
 
-    def value(self) -> Column:
-        """The weighted sum, for any rows that have the features' columns."""
+    def prediction(self) -> Column:
+        """The weighted sum, or the probability with those log-odds, for any rows that have the features."""
         values = self.features.values()
         terms = [values[name] * slope for name, slope in self.slopes.items()]
         for category, text in self.features.texts().items():
@@ -68,24 +67,18 @@ class LinearModel:
             if known:
                 effects = F.create_map(*(F.lit(part) for entry in known for part in entry))
                 terms.append(F.coalesce(F.try_element_at(effects, text), F.lit(0.0)))
-        return sum(terms, F.lit(self.intercept))
-
-    def probability(self) -> Column:
-        """The probability whose log-odds are the weighted sum."""
-        return 1 / (1 + F.exp(-self.value()))
+        total = sum(terms, F.lit(self.intercept))
+        return 1 / (1 + F.exp(-total)) if self.is_logistic else total
 
 
 def fit_logistic(training: DataFrame, features: Features, outcome: Column) -> LinearModel:
-    """A logistic regression whose ``probability`` is that of a boolean ``outcome``."""
-    cells = training.groupBy(*features.columns(), outcome.cast("double").alias("label")).count()
-    learner = LogisticRegression(tol=1e-4, maxIter=50)
-    return _fit(learner, cells, features, lambda label: float("inf" if label else "-inf"))
+    """A logistic regression that predicts the probability of a boolean ``outcome``."""
+    return _fit(training, features, outcome.cast("double"), "binomial")
 
 
 def fit_ridge(training: DataFrame, features: Features, target: Column) -> LinearModel:
-    """A ridge regression whose ``value`` estimates ``target``."""
-    cells = training.groupBy(features.columns()).agg(F.avg(target).alias("label"), F.count("*").alias("count"))
-    return _fit(LinearRegression(solver="normal"), cells, features, lambda label: label or 0.0)
+    """A ridge regression that predicts ``target``."""
+    return _fit(training, features, target, "gaussian")
 
 
 def log_size(amount: Column | str) -> Column:
@@ -93,14 +86,13 @@ def log_size(amount: Column | str) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def _fit(
-    learner: Estimator, cells: DataFrame, features: Features, constant: Callable[[float | None], float]
-) -> LinearModel:
-    """``constant`` gives the intercept where there are no examples, or where all have the same label."""
+def _fit(training: DataFrame, features: Features, label: Column, family: str) -> LinearModel:
+    cells = training.groupBy(features.columns()).agg(F.avg(label).alias("label"), F.count("*").alias("count"))
     cells = materialize(cells, "examples")
     lowest, highest, example_cnt = cells.agg(F.min("label"), F.max("label"), F.sum("count")).first()
     if lowest == highest:
-        return LinearModel(features, constant(lowest))
+        # There are no examples, or the features make no difference, which leaves nothing to learn.
+        return LinearModel(features, intercept=lowest or 0.0)
 
     cells = cells.withColumn("terms", F.array(*(F.concat(F.lit(f"{name}="), name) for name in features.categories)))
     frequencies = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").sum("count")
@@ -108,7 +100,8 @@ def _fit(
     one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="one_hot")
     assembler = VectorAssembler(inputCols=[*features.numbers, "one_hot"], outputCol="features")
 
-    learner.setParams(weightCol="count", regParam=_PRIOR_EXAMPLES / example_cnt, standardization=False)
+    penalty = _PRIOR_EXAMPLES / example_cnt
+    learner = GeneralizedLinearRegression(family=family, weightCol="count", regParam=penalty, tol=0.01)
     fitted = learner.fit(assembler.transform(one_hot.transform(cells)))
     weights, number_cnt = fitted.coefficients.toArray().tolist(), len(features.numbers)
     return LinearModel(
@@ -116,4 +109,5 @@ def _fit(
         fitted.intercept,
         slopes=dict(zip(features.numbers, weights[:number_cnt], strict=True)),
         effects=dict(zip((tuple(term.split("=", 1)) for term in vocabulary), weights[number_cnt:], strict=True)),
+        is_logistic=family == "binomial",
     )

@@ -84,7 +84,7 @@ def rank_alternatives(
 
     shown = ["transaction_id", "alt_row_id", "alt_drug_ndc", "saving", "take_probability", "expected_saving"]
     scored = (
-        offers.withColumn("take_probability", model.probability())
+        offers.withColumn("take_probability", model.prediction())
         .withColumn("expected_saving", F.col("take_probability") * F.greatest("saving", F.lit(0.0)))
         .select(*shown, "quote_day")
     )

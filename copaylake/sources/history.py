@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions.times import utc_month
-from copaylake.operators.joins import null_safe_join
+from copaylake.operators.joins import matching_rows, null_safe_join
 from copaylake.operators.rows import conform, no_rows
 from copaylake.sources import filesystem
 
@@ -39,21 +39,19 @@ class History:
         """Add a batch and return its rows as stored."""
         month = _month_label(utc_month(self.time)) if self.time else F.lit(_UNDATED)
         labelled = conform(rows, self.schema).withColumns({"month": month, "batch": F.lit(_batch_label(batch))})
-        # Every later batch reads these files, so they are worth bringing to a sensible size.
-        writer = labelled.hint("rebalance", "month").write.partitionBy("month", "batch")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer = labelled.write.partitionBy("month", "batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
         return self._partitions(f"month=*/batch={_batch_label(batch)}").drop("month", "batch")
 
     def append_unseen(self, rows: DataFrame, batch: str | int, identity: Sequence[str]) -> DataFrame:
         """Like :meth:`append`, for one of each set of copies, unless an earlier batch had its ``identity``.
 
-        The history is first narrowed to the batch's own identities. So it is only scanned, not
-        shuffled, as long as a batch is small enough for those to be broadcast.
+        A copy has the time of its original, so only the batch's own months are searched.
         """
         unseen = rows.distinct()
         if filesystem.exists(self.spark, self.path):
             earlier = self.read(months_of(rows, self.time) if self.time else None, without=batch)
-            seen = null_safe_join(earlier.select(*identity), rows.select(*identity).distinct(), identity, "semi")
+            seen = matching_rows(earlier.select(*identity), rows.select(*identity))
             unseen = null_safe_join(unseen, seen, identity, "anti")
         return self.append(unseen, batch)
 

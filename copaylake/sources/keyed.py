@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copaylake.operators.joins import null_safe_join
+from copaylake.operators.joins import matching_rows, null_safe_join
 from copaylake.operators.rows import conform, no_rows, stack
 from copaylake.sources import filesystem
 
@@ -38,7 +38,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has all or some of the key columns."""
         spans = self._live_spans()
-        found = null_safe_join(self._scan(spans), wanted.distinct(), wanted.columns, "semi")
+        found = matching_rows(self._scan(spans), wanted)
         if len(spans) > 1:
             found = found.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row")).select("_row.*")
         return _undeleted(found)

@@ -1,20 +1,38 @@
-"""Working tables in the cluster's shared checkpoint folder, where they outlive a lost executor."""
+"""Working tables in the cluster's shared checkpoint folder, where they outlive a lost executor.
+
+The only folders that the library ever removes are those that it makes here, under names of its own.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from copaylake.sources import filesystem
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach. It lasts until the application ends."""
     folder = filesystem.join(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Scratch folders made within the block last only as long as the block, so a stream piles none up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and read them back from a working table, which cuts their lineage."""
     spark = rows.sparkSession

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from copaylake.functions.times import millis_between, shifted, time_slot
-from copaylake.operators.joins import skew_join
+from copaylake.operators.joins import matching_rows
 from copaylake.operators.rows import stack
 from copaylake.silver.entities import request_time
 from copaylake.sources.history import History, months_of
@@ -45,8 +45,7 @@ class RequestOutcomes(StreamJob):
         nearby = [unseen.withColumn("is_new", F.lit(True))]
         if batch_id > 0:
             months = months_of(unseen, shifted("time", -ANSWER_SECONDS), shifted("time", ANSWER_SECONDS))
-            touched = unseen.select("transaction_id").distinct()
-            earlier = skew_join(self._calls.read(months, without=batch_id), touched, "transaction_id", "semi")
+            earlier = matching_rows(self._calls.read(months, without=batch_id), unseen.select("transaction_id"))
             nearby.append(earlier.withColumn("is_new", F.lit(False)))
         self._outcomes.apply(_changed_outcomes(stack(nearby)), version=batch_id)
 

@@ -8,12 +8,12 @@ from copaylake.functions.flags import not_null
 from copaylake.functions.money import cents, from_cents
 from copaylake.functions.times import utc_date
 from copaylake.gold.offers import compare_offers
-from copaylake.operators.joins import skew_join
+from copaylake.operators.joins import matching_rows
 from copaylake.operators.rows import stack
 from copaylake.sources.history import History
 from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import ALTERNATIVES, FEEDS, QUOTES
-from copaylake.sources.scratch import materialize
+from copaylake.sources.scratch import materialize, short_lived_scratch
 from copaylake.streaming.job import StreamJob, add_to_totals
 
 _TIME = "response_timestamp_utc"
@@ -45,14 +45,14 @@ class DailySavings(StreamJob):
         rows = stack([quotes.where(not_null(_TIME)), offers])
         return rows.where(not_null("transaction_id")).writeStream.foreachBatch(self.process)
 
+    @short_lived_scratch()
     def process(self, rows: DataFrame, batch_id: int) -> None:
         unseen = self._rows.append_unseen(rows, batch_id, identity=rows.columns)
         if batch_id == 0:
             completed = compare_offers(_quotes(unseen), _alternatives(unseen))
         else:
-            touched = unseen.select("transaction_id").distinct()
             earlier = self._rows.read(without=batch_id).select(_COMPARED)
-            earlier = materialize(skew_join(earlier, touched, "transaction_id", "semi"), "partners")
+            earlier = materialize(matching_rows(earlier, unseen.select("transaction_id")), "partners")
             of_new_quotes = compare_offers(_quotes(unseen), _alternatives(stack([unseen, earlier])))
             completed = stack([of_new_quotes, compare_offers(_quotes(earlier), _alternatives(unseen))])
         saved = cents("price_quote") * F.col("cheaper_cnt") - F.col("cheaper_cents")

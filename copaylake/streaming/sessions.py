@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from copaylake.functions.flags import holds, not_null
 from copaylake.functions.times import shifted, time_slot
-from copaylake.operators.joins import skew_join
+from copaylake.operators.joins import matching_rows, skew_join
 from copaylake.silver.entities import request_time
 from copaylake.sources.history import History, months_of
 from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import REQUESTS
+from copaylake.sources.scratch import materialize, short_lived_scratch
 from copaylake.streaming.job import StreamJob
 
 # A request that follows the one before by more than this starts a new session.
@@ -66,6 +67,7 @@ class PriceCheckSessions(StreamJob):
         checks = requests.withColumn("time", request_time(requests)).select(*needed, "pharmacy_sk")
         return checks.where(not_null(*needed)).writeStream.foreachBatch(self.process)
 
+    @short_lived_scratch()
     def process(self, checks: DataFrame, batch_id: int) -> None:
         unseen = self._checks.append_unseen(checks, batch_id, identity=checks.columns)
         affected, reopened = self._reopen(unseen) if batch_id > 0 else (unseen, None)
@@ -81,9 +83,9 @@ class PriceCheckSessions(StreamJob):
             F.col("session_end") >= shifted("since", -GAP_SECONDS)
         )
         stored = self._sessions.lookup(unseen.select("member_sk"))
-        reopened = skew_join(stored, arrived, "member_sk", "semi", in_reach)
+        reopened = materialize(skew_join(stored, arrived, "member_sk", "semi", in_reach), "sessions")
         widened = _stretches(arrived.union(reopened.select("member_sk", "session_start", "session_end")))
-        history = self._checks.read(months_of(widened, "since", "until"))
+        history = matching_rows(self._checks.read(months_of(widened, "since", "until")), unseen.select("member_sk"))
         in_stretch = F.col("time").between(F.col("since"), F.col("until"))
         return skew_join(history, widened, "member_sk", "semi", in_stretch), reopened
 

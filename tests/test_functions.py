@@ -2,7 +2,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from copaylake.functions import money, times
+from copaylake.functions import money, spelling, times
 from tests.support.feeds import at, rows_of, table
 
 
@@ -39,3 +39,20 @@ def test_money_adds_up_exactly(spark):
 def test_no_money_has_a_total_but_no_mean(spark):
     amounts = table(spark, "amount double", [(None,)])
     assert rows_of(amounts.agg(money.total("amount"), money.mean("amount"))) == [(0.0, None)]
+
+
+def test_fractions_of_a_cent_count_until_a_total_is_rounded(spark):
+    amounts = table(spark, "amount double", [(0.004,)] * 3)
+    assert rows_of(amounts.agg(money.total("amount"), F.round(money.mean("amount"), 9))) == [(0.01, 0.004)]
+
+
+def test_drug_codes_get_five_four_and_two_digits_where_that_is_unambiguous(spark):
+    # Made-up codes.
+    same_drug = ["01234-0567-08", "01234056708", "1234-0567-08", "01234-567-08", " 01234-0567-8 "]
+    unclear = ["1234056708", "1234-567-8", "ABCDE056708", "01234-0567-089", None]
+    codes = table(spark, "code string", [(code,) for code in [*same_drug, *unclear, " "]])
+    assert dict(rows_of(codes.select("code", spelling.standard_ndc("code")))) == {
+        **dict.fromkeys(same_drug, "01234-0567-08"),
+        **{code: code for code in unclear},
+        " ": None,
+    }

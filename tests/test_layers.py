@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from copaylake.gold.savings import SAVINGS_DETAIL, SAVINGS_SUMMARY
-from copaylake.plans.gold import GOLD
+from copaylake.plans.gold import GOLD, gold_layer_build
 from copaylake.plans.refresh import rebuild_lake, refresh
-from copaylake.plans.silver import SILVER
+from copaylake.plans.silver import SILVER, silver_layer_build
 from copaylake.privacy.columns import identifying_columns
 from copaylake.sources.landing import Landing
 from copaylake.sources.schemas import FEEDS, REQUESTS
@@ -75,3 +75,9 @@ def test_a_stopped_refresh_resumes_and_a_new_one_starts_over(spark, small_dir, l
         assert_matches_sql(gold.read(name), definition(name), small_dir)
 
     assert set(rows_of(refresh(bronze, silver, gold, "2026/04/02 02:00"), "action")) == {("built",)}
+
+
+def test_gold_is_the_same_from_stored_silver_as_from_bronze(spark, small_dir, lake):
+    _, silver, gold = lake
+    silver_layer_build(spark, small_dir, silver.root)
+    assert_matches_sql(gold_layer_build(spark, silver.root, gold.root), definition("gold_layer_build"), small_dir)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from copaylake.functions.times import utc_date
-from copaylake.models.access import score_access
+from copaylake.models.access import flag_events, score_access
 from copaylake.models.claims import predict_out_of_pocket, predict_reversals
 from copaylake.models.denials import predict_denials
 from copaylake.models.linear import HOLDOUT_START
@@ -160,3 +160,12 @@ def test_planted_oddities_are_flagged_with_their_reason(spark):
     assert scored.agg(F.sum("event_cnt")).first()[0] == len(rows) - 1
     flagged = rows_of(scored.where("is_anomaly"), "user_role", "main_reason")
     assert flagged == [("nurse", "hour"), ("nurse", "network"), ("nurse", "volume")]
+
+    planted = sorted((str(number),) for number in range(2 * len(usual), len(rows) - 1))
+    assert rows_of(flag_events(events.union(events)).where("is_anomaly"), "audit_event_id") == planted
+
+
+def test_every_odd_event_is_listed_once_and_judged_if_it_has_a_time(spark, messy_dir):
+    judged = REPORTS["audit_access_anomalies"](spark, messy_dir)
+    timed = "SELECT DISTINCT audit_event_id, event_timestamp_utc IS NOT NULL AS judged FROM audit_event"
+    assert_matches_sql(judged.selectExpr("audit_event_id", "is_anomaly IS NOT NULL AS judged"), timed, messy_dir)

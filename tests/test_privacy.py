@@ -49,6 +49,14 @@ def test_sweep_of_clean_tables_reports_nothing(spark, small_dir, tmp_path):
     assert sweep(FolderStore(spark, small_dir), FolderStore(spark, str(tmp_path)), tables=[PLANS]).isEmpty()
 
 
+def test_sweep_never_overwrites_its_source(spark, tmp_path):
+    store = FolderStore(spark, str(tmp_path))
+    store.write(MEMBERS, table(spark, "member_sk bigint, ssn string", [(1, "000-00")]))
+    with pytest.raises(ValueError, match="its own source"):
+        sweep(store, store, tables=[MEMBERS])
+    assert rows_of(store.read(MEMBERS)) == [(1, "000-00")]
+
+
 @pytest.mark.parametrize("secret", [_SECRET, bytes(range(64)), bytes(range(200))])
 def test_tokens_are_standard_hmacs(spark, secret):
     identifiers = ["a", "A", "a ", "", "水", None]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from copaylake.gold.offers import compare_offers
 from copaylake.operators import joins
-from copaylake.operators.joins import crowded_keys, left_join_many, skew_join
+from copaylake.operators.joins import crowded_keys, left_join_many, matching_rows, null_safe_join, skew_join
 from copaylake.reports import REPORTS
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -57,6 +57,18 @@ def test_a_left_join_splits_a_key_that_is_hot_on_the_right(spark, nothing_is_sma
     assert max(task.rows for task in tasks.collect()) < _ROWS / 6
 
 
+@pytest.mark.parametrize("words", [4, 2**21])
+def test_a_lookup_is_exact_however_full_its_filter_is(spark, nothing_is_small, skewed, monkeypatch, words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
+    wanted = spark.range(-300, 600, 3).select(F.nullif("id", F.lit(9)).cast("int").alias("key"))
+    assert_same_rows(matching_rows(skewed, wanted.union(wanted)), null_safe_join(skewed, wanted, ["key"], "semi"))
+
+
+def test_a_lookup_thins_the_table_out_before_its_shuffle(spark, nothing_is_small, skewed):
+    plan = explained(matching_rows(skewed, spark.range(9).toDF("key")))
+    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+
+
 def test_only_crowded_keys_are_found(skewed):
     assert rows_of(crowded_keys(skewed, "key")) == [(0,)]
     assert crowded_keys(skewed.where("key IS DISTINCT FROM 0"), "key") is None

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from copaylake.sources import filesystem
 from copaylake.sources.history import History, months_of
 from copaylake.sources.keyed import KeyedTable
-from copaylake.sources.scratch import scratch_folder
+from copaylake.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.support.feeds import at, rows_of, table
 
 _PAIRS = "key string, value int"
 _EVENTS = "id int, time timestamp"
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_a_fold(spark, tmp_path):
+def test_a_keyed_table_behaves_like_a_dictionary_across_a_compaction(spark, tmp_path):
     rng = random.Random(5)
     stored, model = KeyedTable(spark, str(tmp_path), _PAIRS, ["key"]), {}
     assert stored.read().isEmpty()
@@ -75,6 +75,17 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert folder.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_within_it(spark):
+    before = materialize(spark.range(3), "before")
+    with pytest.raises(ConnectionError), short_lived_scratch():
+        within = Path(urlparse(scratch_folder(spark, "within")).path)
+        assert within.is_dir()
+        raise ConnectionError("the batch failed")
+    after = materialize(before, "after")
+    assert not within.exists()
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

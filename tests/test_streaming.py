@@ -139,3 +139,12 @@ def test_a_running_job_takes_a_backlog_file_by_file(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(job.result(), "audit_event_id") == [("a",), ("b",)]
+
+
+def test_a_mistyped_inbox_fails_and_an_empty_one_warns(spark, tmp_path, caplog):
+    job = AuditIngest(spark, str(tmp_path / "job"))
+    with pytest.raises(FileNotFoundError, match="inbox"):
+        job.catch_up(str(tmp_path / "inbox"))
+    (tmp_path / "inbox").mkdir()
+    assert job.catch_up(str(tmp_path / "inbox")).isEmpty()
+    assert f"Nothing of {AUDIT_EVENTS} has arrived" in caplog.text
