@@ -25,6 +25,8 @@ from copaylake.privacy.sweep import sweep
 from copaylake.quality.drift import schema_drift
 from copaylake.reports import REPORTS
 from copaylake.session import build_session
+from copaylake.sources import filesystem
+from copaylake.sources.keyed import superseded_folders
 from copaylake.sources.landing import Landing
 from copaylake.sources.schemas import DRUGS, FEEDS, PLANS
 from copaylake.sources.stores import CatalogStore, FolderStore, Store, publish, read_feeds
@@ -38,6 +40,7 @@ from copaylake.streaming.sessions import PriceCheckSessions
 
 _CATALOG_PREFIX = "catalog:"
 
+_MERGED = {"claim-ledger": ClaimLedger, "current-quotes": CurrentQuotes, "daily-kpis": DailyQuoteKpis}
 _STREAMS = {
     "audit-ingest": AuditIngest,
     "case-status": CaseStatus,
@@ -126,13 +129,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one Parquet delivery into a stored table. Repeating it changes nothing."""
-    rows = spark.read.parquet(args.delivery)
-    if args.table == "daily-kpis":
-        DailyQuoteKpis(spark, args.folder).apply(rows, args.name or args.delivery)
-    elif args.table == "claim-ledger":
-        ClaimLedger(spark, args.folder).merge(rows)
+    table, rows = _MERGED[args.table](spark, args.folder), spark.read.parquet(args.delivery)
+    if isinstance(table, DailyQuoteKpis):
+        table.apply(rows, args.name or args.delivery)
     else:
-        CurrentQuotes(spark, args.folder).merge(rows)
+        table.merge(rows)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,19 +144,38 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     query.awaitTermination()
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Write the current rows of a merged or streamed table as plain Parquet, for other tools to read."""
+    if not filesystem.exists(spark, args.folder):
+        raise FileNotFoundError(f"There is no table at {args.folder}")
+    if args.table in _MERGED:
+        rows = _MERGED[args.table](spark, args.folder).read()
+    else:
+        rows = _STREAMS[args.table](spark, args.folder).result()
+    name = args.table.replace("-", "_")
+    return _sizes({name: publish(name, rows, args.output)})
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a merged or streamed table that were compacted and may be cleared away."""
+    for table in [args.folder, *filesystem.glob(spark, args.folder, "*")]:
+        for folder in superseded_folders(spark, table):
+            print(folder)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a table, check, analysis or model over a Bronze folder."""
-    report = REPORTS[args.name]
+    report, options = REPORTS[args.name], dict(args.option)
     if "output_dir" in inspect.signature(report).parameters:
-        return report(spark, args.data, output_dir=args.output)
-    result = report(spark, args.data)
+        return report(spark, args.data, output_dir=args.output, **options)
+    result = report(spark, args.data, **options)
     return publish(args.name, result, args.output) if args.output else result
 
 
 def _store(spark: SparkSession, args: argparse.Namespace, option: str) -> Store:
     place = getattr(args, option)
     if place.startswith(_CATALOG_PREFIX):
-        return CatalogStore(spark, place.removeprefix(_CATALOG_PREFIX), args.table_format)
+        return CatalogStore(spark, place.removeprefix(_CATALOG_PREFIX), args.table_format, buckets=args.buckets)
     return FolderStore(spark, place)
 
 
@@ -194,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{layer}", required=True, help=f"a folder, or {_CATALOG_PREFIX}SCHEMA")
         if layers:
             command.add_argument("--table-format", default="parquet", help="format of catalog tables")
+            command.add_argument("--buckets", type=int, help="bucket catalog tables by transaction")
         return command
 
     command = add(_ingest, "bronze", shared=[landing, feeds])
@@ -222,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--secret-file", required=True, type=Path, help="a local file that holds the secret")
 
     command = add(_merge)
-    command.add_argument("table", choices=["current-quotes", "claim-ledger", "daily-kpis"])
+    command.add_argument("table", choices=_MERGED)
     command.add_argument("--folder", required=True, help="where the table is stored")
     command.add_argument("--delivery", required=True, help="the Parquet files to merge")
     command.add_argument("--name", help="what daily-kpis knows the delivery by; by default its path")
@@ -235,8 +256,18 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help='an interval such as "1 minute"; by default stop when caught up')
     command.add_argument("--max-bytes", type=int, default=BATCH_BYTES, help="input per feed and micro-batch")
 
+    command = add(_export)
+    # The streamed Silver quotes are plain Parquet already.
+    command.add_argument("table", choices=sorted({*_MERGED, *_STREAMS} - {"silver-quotes"}))
+    command.add_argument("--folder", required=True, help="as given to merge or stream")
+    command.add_argument("--output", required=True, help="a folder")
+    add(_superseded).add_argument("--folder", required=True, help="as given to merge or stream")
+
     command = add(_report)
     command.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     command.add_argument("--data", required=True, help="the Bronze folder")
     command.add_argument("--output", help="a folder for the tables; without one, nothing is kept")
+    command.add_argument(
+        "--option", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="an argument of the report"
+    )
     return parser

@@ -1,13 +1,14 @@
 """How often a quote came with a generic that costs less."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions.flags import holds, is_generic_offer, not_null
 from copaylake.gold.offers import compare_offers
-from copaylake.gold.plan_prices import plan_columns, weigh_by_members
+from copaylake.gold.plan_prices import plan_columns
 from copaylake.operators.joins import left_join_many, skew_join
-from copaylake.operators.weights import copies
+from copaylake.operators.weights import copies, weigh_by_matches
+from copaylake.silver.members import find_member_key
 from copaylake.sources.schemas import ALTERNATIVES, MEMBERS, QUOTES
 from copaylake.sources.stores import FolderStore, publish, read_feeds
 
@@ -29,18 +30,28 @@ def switch_flags(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
     )
 
 
-def switches_per_transaction(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
-    """Pairs of a quote and a cheaper generic over distinct transactions, per plan.
+def switches_per_transaction(quotes: DataFrame, alternatives: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """Pairs of a quote and a cheaper generic over distinct transactions, per plan. ``quotes`` may be weighed.
 
-    The rate can exceed 1: a transaction may have several such offers, and member-enriched or
-    weighed quotes count each of them once per member. Quotes without any plan column form the one
-    group ``_all``.
+    The rate can exceed 1: a transaction may have several such offers, and each counts once for every
+    one of ``members`` that enrichment would add. Quotes without any plan column form the one group ``_all``.
     """
     groups = plan_columns(quotes) or ["_all"]
+    key = None if members is None else find_member_key(quotes, members)
+    if key and key.column not in groups:
+        quotes = weigh_by_matches(quotes, members, key.column)
     grouped = quotes.withColumn("_all", F.lit("ALL")).where(not_null(*groups))
-    compared = compare_offers(grouped, _generics(alternatives), how="left")
-    switches = F.coalesce(F.sum(F.col("cheaper_cnt") * copies(quotes)), F.lit(0))
-    return _rate(compared, groups, F.count_distinct("transaction_id"), "generic_switches", switches)
+    pairs = F.coalesce(F.sum(F.col("cheaper_cnt") * copies(quotes)), F.lit(0))
+    counts = (
+        compare_offers(grouped, _generics(alternatives), how="left")
+        .groupBy(groups)
+        .agg(F.count_distinct("transaction_id").alias("total_txn"), pairs.alias("pairs"))
+    )
+    if key and key.column in groups:
+        # All quotes of a group have the same members, so it is enough to weigh the groups.
+        counts = weigh_by_matches(counts, members, key.column)
+    switches = (F.col("pairs") * copies(counts)).alias("generic_switches")
+    return _with_rate(counts.select(*groups, "total_txn", switches), "generic_switches")
 
 
 def switchable_share(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
@@ -53,8 +64,9 @@ def switchable_share(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:
     dearest = planned.groupBy(*groups, "transaction_id").agg(F.max("price_quote").alias("dearest"))
     cheapest = _generics(alternatives).groupBy("transaction_id").agg(F.min("alt_price_quote").alias("cheapest"))
     transactions = skew_join(dearest, cheapest, "transaction_id", "left")
-    switchable = F.count_if(F.col("cheapest") < F.col("dearest"))
-    return _rate(transactions, groups, F.count("transaction_id"), "switch_txn", switchable)
+    switchable = F.count_if(F.col("cheapest") < F.col("dearest")).alias("switch_txn")
+    counts = transactions.groupBy(groups).agg(F.count("transaction_id").alias("total_txn"), switchable)
+    return _with_rate(counts, "switch_txn")
 
 
 def _with_offer_type(alternatives: DataFrame) -> DataFrame:
@@ -68,9 +80,8 @@ def _generics(alternatives: DataFrame) -> DataFrame:
     return _with_offer_type(alternatives).where(is_generic_offer())
 
 
-def _rate(rows: DataFrame, groups: list[str], transactions: Column, name: str, switches: Column) -> DataFrame:
-    counts = rows.groupBy(groups).agg(transactions.alias("total_txn"), switches.alias(name))
-    return counts.withColumn("generic_switch_rate", F.try_divide(name, "total_txn"))
+def _with_rate(counts: DataFrame, switches: str) -> DataFrame:
+    return counts.withColumn("generic_switch_rate", F.try_divide(switches, "total_txn"))
 
 
 def generic_switch_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +94,7 @@ def generic_switch_rate_by_plan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Overwrite the cheaper generic offers per transaction and plan, counted once per member."""
-    quotes, alternatives, members = read_feeds(spark, data_dir, QUOTES, ALTERNATIVES, MEMBERS)
-    rates = switches_per_transaction(weigh_by_members(quotes, members), alternatives)
+    rates = switches_per_transaction(*read_feeds(spark, data_dir, QUOTES, ALTERNATIVES, MEMBERS))
     return publish(SWITCH_RATE, rates, output_dir)
 
 

@@ -1,10 +1,11 @@
 """Mean quoted prices over member-enriched quotes.
 
-Those repeat each quote for every member of its plan. Plain quotes that are weighed by members give
-the same figures from a fraction of the rows.
+Those repeat each quote for every member of its plan. Totalling the plain quotes per plan, and then
+weighing each total by the plan's members, gives the same figures without joining a single quote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from copaylake.functions import money
 from copaylake.functions.flags import not_null
@@ -22,27 +23,36 @@ def plan_columns(quotes: DataFrame) -> list[str]:
     return [column for column in ("plan_id", "patient_plan_type") if column in quotes.columns]
 
 
-def weigh_by_members(quotes: DataFrame, members: DataFrame) -> DataFrame:
-    """Let each quote stand for its member-enriched rows. Without a shared key it stands for itself."""
-    key = find_member_key(quotes, members)
-    return weigh_by_matches(quotes, members, key.column) if key else quotes
+def price_totals(quotes: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """The sum and the number of each plan's prices, weighed by the ``members`` that enrichment would add.
 
+    Without members, or without a key to them, every quote counts once.
+    """
+    key = None if members is None else find_member_key(quotes, members)
+    grain = plan_columns(quotes)
+    if key and key.column not in grain:
+        grain.append(key.column)
+    totals = quotes.groupBy(grain).agg(
+        money.sum_cents("price_quote").alias("price_cents"), F.count("price_quote").alias("priced_cnt")
+    )
+    return weigh_by_matches(totals, members, key.column) if key else totals
 
-def mean_price(quotes: DataFrame, by: list[str]) -> DataFrame:
-    """The mean quoted price per group. Quotes with a null in any of ``by`` are left out."""
+
+def mean_price(totals: DataFrame, by: list[str]) -> DataFrame:
+    """The mean price per group, from :func:`price_totals`. Groups with a null in any of ``by`` are left out."""
     if not by:
-        raise ValueError(f"The quotes have no plan column to group by: {quotes.columns}")
-    mean = money.mean("price_quote", copies(quotes))
-    return quotes.where(not_null(*by)).groupBy(by).agg(mean.alias("avg_price_quote"))
+        raise ValueError("The quotes have no plan column to group by")
+    cents, prices = (F.sum(F.col(figure) * copies(totals)) for figure in ("price_cents", "priced_cnt"))
+    return totals.where(not_null(*by)).groupBy(by).agg(F.try_divide(cents, prices * 100.0).alias("avg_price_quote"))
 
 
 def avg_oop_by_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the mean quoted price per plan. All quotes of a plan weigh the same, so members drop out."""
-    quotes = FolderStore(spark, data_dir).read(QUOTES)
-    return publish(PRICE_BY_PLAN, mean_price(quotes, plan_columns(quotes)), output_dir)
+    totals = price_totals(FolderStore(spark, data_dir).read(QUOTES))
+    return publish(PRICE_BY_PLAN, mean_price(totals, plan_columns(totals)), output_dir)
 
 
 def dod_vs_commercial_oop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the mean quoted price per plan type, with plans weighted by their members."""
-    quotes = weigh_by_members(*read_feeds(spark, data_dir, QUOTES, MEMBERS))
-    return publish(PRICE_BY_PLAN_TYPE, mean_price(quotes, ["patient_plan_type"]), output_dir)
+    totals = price_totals(*read_feeds(spark, data_dir, QUOTES, MEMBERS))
+    return publish(PRICE_BY_PLAN_TYPE, mean_price(totals, ["patient_plan_type"]), output_dir)

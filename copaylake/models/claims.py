@@ -84,11 +84,11 @@ def predict_reversals(
     return held_out.select("claim_id", "was_reversed", model.prediction().alias("reversal_probability"))
 
 
-def claim_oop_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_oop_model(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Learn from past claims what a member will pay, and predict it for the later ones."""
-    return predict_out_of_pocket(*read_feeds(spark, data_dir, CLAIMS, PLANS, DRUGS))
+    return predict_out_of_pocket(*read_feeds(spark, data_dir, CLAIMS, PLANS, DRUGS), holdout_start)
 
 
-def claim_reversal_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_reversal_model(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Learn from past claims which get reversed, and predict it for the later ones."""
-    return predict_reversals(*read_feeds(spark, data_dir, CLAIMS, PLANS, DRUGS))
+    return predict_reversals(*read_feeds(spark, data_dir, CLAIMS, PLANS, DRUGS), holdout_start)

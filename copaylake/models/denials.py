@@ -42,6 +42,6 @@ def predict_denials(
     return held_out.select("pa_request_id", "was_denied", model.prediction().alias("denial_probability"))
 
 
-def pa_denial_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def pa_denial_model(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Learn from past cases which get denied, and predict it for the later ones."""
-    return predict_denials(*read_feeds(spark, data_dir, PRIOR_AUTHS, PLANS, DRUGS))
+    return predict_denials(*read_feeds(spark, data_dir, PRIOR_AUTHS, PLANS, DRUGS), holdout_start)

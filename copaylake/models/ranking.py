@@ -104,6 +104,7 @@ def _number_by_merit(scored: DataFrame) -> DataFrame:
     return scanned.select(*scored.columns, (F.col("offers_before") + 1).alias("saving_rank"))
 
 
-def alternative_ranking_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def alternative_ranking_model(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:
     """Learn from later fills which alternatives patients take, and order each quote's by expected saving."""
-    return rank_alternatives(*read_feeds(spark, data_dir, QUOTES, ALTERNATIVES, REQUESTS, CLAIMS, PRESCRIBERS))
+    feeds = read_feeds(spark, data_dir, QUOTES, ALTERNATIVES, REQUESTS, CLAIMS, PRESCRIBERS)
+    return rank_alternatives(*feeds, holdout_start)

@@ -57,6 +57,6 @@ def forecast_volume(quotes: DataFrame, start: str = FORECAST_START, days: int =
     )
 
 
-def daily_quote_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_quote_volume_forecast(spark: SparkSession, data_dir: str, start: str = FORECAST_START) -> DataFrame:
     """Four weeks of forecast daily quote volume per plan type, beside what really came."""
-    return forecast_volume(read_feed(spark, data_dir, QUOTES))
+    return forecast_volume(read_feed(spark, data_dir, QUOTES), start)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.gold.generic_switches import SWITCH_RATE, switches_per_transaction
-from copaylake.gold.plan_prices import PRICE_BY_PLAN, PRICE_BY_PLAN_TYPE, mean_price, plan_columns, weigh_by_members
+from copaylake.gold.plan_prices import PRICE_BY_PLAN, PRICE_BY_PLAN_TYPE, mean_price, plan_columns, price_totals
 from copaylake.operators.profile import control_totals
 from copaylake.operators.rows import fill_cores, stack
 from copaylake.operators.weights import collapse
@@ -20,6 +20,7 @@ from copaylake.silver.members import MEMBER_SILVER, add_members, require_member_
 from copaylake.sources.concurrency import for_each_table
 from copaylake.sources.landing import Landing
 from copaylake.sources.schemas import ALTERNATIVES, FEEDS, MEMBERS, QUOTES
+from copaylake.sources.scratch import materialize
 from copaylake.sources.stores import FolderStore, Store
 
 log = logging.getLogger(__name__)
@@ -80,21 +81,24 @@ def build_member_gold(source: Store, gold: Store) -> dict[str, DataFrame]:
     same; from Bronze they cost less, since no quote is repeated per member. Only the quotes are
     required. Claims feed no KPI, so whether they are there changes nothing.
     """
-    quotes, alternatives = _member_inputs(source)
+    quotes, alternatives, members = _member_inputs(source)
     tables = {}
     if plan_columns(quotes):
-        tables[PRICE_BY_PLAN] = mean_price(quotes, plan_columns(quotes))
-    if "patient_plan_type" in quotes.columns:
-        tables[PRICE_BY_PLAN_TYPE] = mean_price(quotes, ["patient_plan_type"])
+        totals = materialize(price_totals(quotes, members), "price-totals")
+        tables[PRICE_BY_PLAN] = mean_price(totals, plan_columns(totals))
+        if "patient_plan_type" in totals.columns:
+            tables[PRICE_BY_PLAN_TYPE] = mean_price(totals, ["patient_plan_type"])
     if "transaction_id" in quotes.columns and _has_offers(alternatives):
-        tables[SWITCH_RATE] = switches_per_transaction(quotes, alternatives)
+        if members is None:
+            quotes = collapse(quotes.select("transaction_id", "price_quote", *plan_columns(quotes)))
+        tables[SWITCH_RATE] = switches_per_transaction(quotes, alternatives, members)
     for name in sorted({PRICE_BY_PLAN, PRICE_BY_PLAN_TYPE, SWITCH_RATE} - tables.keys()):
         log.warning("Skipped %s: a table or column that it needs is missing or empty", name)
     return gold.write_all(tables)
 
 
-def _member_inputs(source: Store) -> tuple[DataFrame, DataFrame]:
-    """Quotes that stand for their member-enriched rows, and the alternatives."""
+def _member_inputs(source: Store) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The quotes, the alternatives, and the members unless the quotes are enriched with them already."""
     is_silver = source.exists(MEMBER_SILVER[QUOTES])
 
     def read(feed: str) -> DataFrame:
@@ -103,12 +107,7 @@ def _member_inputs(source: Store) -> tuple[DataFrame, DataFrame]:
     quotes = read(QUOTES)
     if "price_quote" not in quotes.columns or quotes.isEmpty():
         raise ValueError("The quotes are missing, empty or without prices, so no KPI can be computed")
-    if is_silver:
-        used = {"transaction_id", "price_quote", *plan_columns(quotes)}
-        quotes = collapse(quotes.select([column for column in quotes.columns if column in used]))
-    else:
-        quotes = weigh_by_members(quotes, read(MEMBERS))
-    return quotes, read(ALTERNATIVES)
+    return quotes, read(ALTERNATIVES), None if is_silver else read(MEMBERS)
 
 
 def _has_offers(alternatives: DataFrame) -> bool:

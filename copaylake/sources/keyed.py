@@ -33,11 +33,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return _undeleted(self._resolve(self._live_spans()))
+        return _undeleted(self._resolve(_live_spans(self.spark, self.path)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has all or some of the key columns."""
-        spans = self._live_spans()
+        spans = _live_spans(self.spark, self.path)
         found = matching_rows(self._scan(spans), wanted)
         if len(spans) > 1:
             found = found.groupBy(*self.keys).agg(F.max_by(F.struct("*"), _VERSION).alias("_row")).select("_row.*")
@@ -55,7 +55,7 @@ class KeyedTable:
 
         A stream passes its batch id as ``version``; a version that exists is left as it is.
         """
-        version = self._next_version() if version is None else version
+        version = _version_count(self.spark, self.path) if version is None else version
         changes = upserts.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             gone = null_safe_join(deletes.select(*self.keys), upserts, self.keys, "anti")
@@ -66,13 +66,7 @@ class KeyedTable:
         return _undeleted(self._scan([written]))
 
     def has_version(self, version: int) -> bool:
-        return version < self._next_version()
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer open, for a retention policy to clear away."""
-        version_cnt = self._next_version()
-        needed = {*self._live_spans(), range(version_cnt - 1, version_cnt)}
-        return [self._folder(span) for span in self._spans() if span not in needed]
+        return version < _version_count(self.spark, self.path)
 
     def _compact(self, version_cnt: int) -> None:
         width = 1
@@ -80,7 +74,7 @@ class KeyedTable:
             width *= _COMPACT_EVERY
         if width > 1:
             whole = range(version_cnt - width, version_cnt)
-            rows = self._resolve([span for span in self._live_spans() if span.start in whole])
+            rows = self._resolve([span for span in _live_spans(self.spark, self.path) if span.start in whole])
             # A deletion has to be remembered only while there are older folders.
             self._write_once(rows if whole.start else rows.where(~F.col(_DELETED)), whole)
 
@@ -97,37 +91,49 @@ class KeyedTable:
         if not spans:
             return no_rows(self.spark, self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema)
-        return stack(reader.parquet(self._folder(span)).withColumn(_VERSION, F.lit(span[-1])) for span in spans)
+        return stack(reader.parquet(_folder(self.path, span)).withColumn(_VERSION, F.lit(span[-1])) for span in spans)
 
     def _write_once(self, rows: DataFrame, span: range) -> None:
         """Write the folder unless it is finished. What a stopped attempt left there is replaced."""
-        if not filesystem.exists(self.spark, filesystem.join(self._folder(span), "_SUCCESS")):
+        folder = _folder(self.path, span)
+        if not filesystem.exists(self.spark, filesystem.join(folder, "_SUCCESS")):
             writer = conform(rows, self._stored_schema).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(span))
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _next_version(self) -> int:
-        return max((span.stop for span in self._spans()), default=0)
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {_DELETED} boolean"
 
-    def _spans(self) -> list[range]:
-        """The versions in each finished folder; oldest first, and a compacted folder before its parts."""
-        markers = filesystem.glob(self.spark, self.path, "versions-*/_SUCCESS")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        spans = (range(int(first), int(last) + 1) for _, first, last in names)
-        return sorted(spans, key=lambda span: (span.start, -len(span)))
 
-    def _live_spans(self) -> list[range]:
-        live = []
-        for span in self._spans():
-            if not live or span.start >= live[-1].stop:
-                live.append(span)
-        return live
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a keyed table that new readers no longer open, for a retention policy to clear away."""
+    version_cnt = _version_count(spark, path)
+    # The newest version is needed as it was written, in case its batch is replayed.
+    needed = {*_live_spans(spark, path), range(version_cnt - 1, version_cnt)}
+    return [_folder(path, span) for span in _spans(spark, path) if span not in needed]
 
-    def _folder(self, span: range) -> str:
-        return filesystem.join(self.path, f"versions-{span[0]:08d}-{span[-1]:08d}")
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {_DELETED} boolean"
+def _folder(path: str, span: range) -> str:
+    return filesystem.join(path, f"versions-{span[0]:08d}-{span[-1]:08d}")
+
+
+def _spans(spark: SparkSession, path: str) -> list[range]:
+    """The versions in each finished folder; oldest first, and a compacted folder before its parts."""
+    names = (marker.split("/")[-2].split("-") for marker in filesystem.glob(spark, path, "versions-*/_SUCCESS"))
+    spans = (range(int(first), int(last) + 1) for _, first, last in names)
+    return sorted(spans, key=lambda span: (span.start, -len(span)))
+
+
+def _live_spans(spark: SparkSession, path: str) -> list[range]:
+    live = []
+    for span in _spans(spark, path):
+        if not live or span.start >= live[-1].stop:
+            live.append(span)
+    return live
+
+
+def _version_count(spark: SparkSession, path: str) -> int:
+    return max((span.stop for span in _spans(spark, path)), default=0)
 
 
 def _undeleted(rows: DataFrame) -> DataFrame:

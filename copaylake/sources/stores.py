@@ -16,6 +16,8 @@ from copaylake.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_BUCKET_KEY = "transaction_id"
+
 
 @dataclass(frozen=True)
 class Store(ABC):
@@ -91,11 +93,15 @@ class CatalogStore(Store):
 
     ``table_format`` is any data source that the session has, such as parquet, orc or delta. With a
     ``location`` the tables are external and lie below it; without, the catalog manages them.
+
+    With ``buckets``, tables that have a ``transaction_id`` are bucketed by it, and are later joined and
+    grouped by it without a shuffle. A bucket can't be split, so this doesn't suit a hot transaction.
     """
 
     schema: str
     table_format: str = "parquet"
     location: str | None = None
+    buckets: int | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, schema: str | None, table_format: str = "parquet") -> "CatalogStore":
@@ -116,7 +122,11 @@ class CatalogStore(Store):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         self._create_schema()
         options = {"path": filesystem.join(self.location, name)} if self.location else {}
-        rows.write.saveAsTable(self.address(name), self.table_format, "overwrite", **options)
+        writer = rows.write
+        if self.buckets and _BUCKET_KEY in rows.columns:
+            # Without the repartitioning, every task would write a file into every bucket.
+            writer = rows.repartition(self.buckets, _BUCKET_KEY).write.bucketBy(self.buckets, _BUCKET_KEY)
+        writer.saveAsTable(self.address(name), self.table_format, "overwrite", **options)
         log.info("Wrote %s", self.address(name))
         return self.read(name)
 

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from copaylake.cli import main
@@ -9,6 +11,7 @@ from copaylake.sources.schemas import ALTERNATIVES, DRUGS, PLANS, QUOTES
 from copaylake.sources.stores import FolderStore, read_feed
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql
+from tests.support.feeds import rows_of
 
 
 @pytest.fixture
@@ -58,3 +61,27 @@ def test_the_extract_takes_its_secret_from_a_file_and_prints_nothing(run, small_
     (tmp_path / "secret").write_text("a made-up secret for the tests\n")
     assert run(f"extract --data {small_dir} --output {tmp_path} --secret-file {tmp_path}/secret") == ""
     assert (tmp_path / "claims_extract" / "_SUCCESS").exists()
+
+
+def test_a_report_takes_options(spark, run, small_dir, tmp_path):
+    run(f"report daily_quote_volume_forecast --data {small_dir} --output {tmp_path} --option start=2025-07-01")
+    forecast = FolderStore(spark, str(tmp_path)).read("daily_quote_volume_forecast")
+    assert min(rows_of(forecast, "forecast_date")) == (date(2025, 7, 1),)
+
+
+def test_a_merged_table_is_exported_as_plain_parquet(spark, run, small_dir, tmp_path):
+    export = f"export current-quotes --folder {tmp_path}/table --output {tmp_path}"
+    with pytest.raises(FileNotFoundError):
+        run(export)
+    run(f"merge current-quotes --folder {tmp_path}/table --delivery {small_dir}/{QUOTES}.parquet")
+    run(export)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/current_quotes"), definition("current_quotes"), small_dir)
+
+
+def test_compacted_folders_are_listed_but_left_in_place(run, tmp_path):
+    folders = [tmp_path / "hours" / f"versions-{first:08d}-{last:08d}" for first, last in [(0, 0), (0, 7), (7, 7)]]
+    for folder in folders:
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    assert run(f"superseded --folder {tmp_path}").split() == [f"file:{folders[0]}"]
+    assert folders[0].exists()

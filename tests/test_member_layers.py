@@ -98,3 +98,19 @@ def test_without_quotes_nothing_is_written(spark, lake, has_table):
     with pytest.raises(ValueError, match="quotes are missing"):
         build_member_gold(bronze, gold)
     assert not Path(gold.root).exists()
+
+
+def test_with_a_member_key_bronze_gives_the_kpis_that_silver_gives(spark, lake):
+    bronze, silver, gold = lake
+    quotes = feed(spark, QUOTES, _QUOTE, _QUOTE | {"transaction_id": "u", "price_quote": 3.0})
+    members = [{"member_sk": number, "member_id": person} for number, person in enumerate("ttu")]
+    bronze.write(QUOTES, quotes.selectExpr("*", "transaction_id AS member_id"))
+    bronze.write(ALTERNATIVES, feed(spark, ALTERNATIVES, _OFFER))
+    bronze.write_all({MEMBERS: feed(spark, MEMBERS, *members), CLAIMS: feed(spark, CLAIMS)})
+    build_member_silver([], bronze, silver)
+    for source in (bronze, silver):
+        assert {name: rows_of(kpi) for name, kpi in build_member_gold(source, gold).items()} == {
+            PRICE_BY_PLAN: [("p", "DoD", 7.0)],
+            PRICE_BY_PLAN_TYPE: [("DoD", 7.0)],
+            SWITCH_RATE: [("p", "DoD", 2, 2, 1.0)],
+        }

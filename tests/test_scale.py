@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from copaylake.gold.offers import compare_offers
+from copaylake.gold.savings import savings_detail
 from copaylake.operators import joins
 from copaylake.operators.joins import crowded_keys, left_join_many, matching_rows, null_safe_join, skew_join
+from copaylake.plans.layer import build_layer
+from copaylake.plans.silver import PRICING_SILVER
 from copaylake.reports import REPORTS
+from copaylake.sources.stores import CatalogStore, FolderStore
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.feeds import rows_of
@@ -69,6 +73,13 @@ def test_a_lookup_thins_the_table_out_before_its_shuffle(spark, nothing_is_small
     assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .*LeftSemi", plan)
 
 
+def test_bucketed_silver_is_joined_without_a_shuffle(spark, nothing_is_small, small_dir):
+    silver = CatalogStore(spark, "bucketed_silver", buckets=4)
+    detail = savings_detail(*build_layer(PRICING_SILVER, FolderStore(spark, small_dir), silver).values())
+    assert "Exchange" not in explained(detail)
+    assert_matches_sql(detail, definition("alt_savings_detail"), small_dir)
+
+
 def test_only_crowded_keys_are_found(skewed):
     assert rows_of(crowded_keys(skewed, "key")) == [(0,)]
     assert crowded_keys(skewed.where("key IS DISTINCT FROM 0"), "key") is None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from copaylake.sources import filesystem
 from copaylake.sources.history import History, months_of
-from copaylake.sources.keyed import KeyedTable
+from copaylake.sources.keyed import KeyedTable, superseded_folders
 from copaylake.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from tests.support.feeds import at, rows_of, table
 
@@ -30,7 +30,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_a_compaction(spark, tmp_
         assert sorted(rows_of(stored.read()), key=repr) == sorted(model.items(), key=repr)
 
     opened = {Path(file).parent.name for file in stored.read().inputFiles()}
-    superseded = {Path(folder).name for folder in stored.superseded_folders()}
+    superseded = {Path(folder).name for folder in superseded_folders(spark, stored.path)}
     assert (len(opened), len(superseded), opened & superseded) == (3, 8, set())
 
 
