@@ -26,15 +26,22 @@ def requesters(requests: DataFrame) -> DataFrame:
     return requests.select("transaction_id", "member_sk").where(not_null("transaction_id", "member_sk")).distinct()
 
 
-def match_fills(quoted: DataFrame, requests: DataFrame, claims: DataFrame) -> DataFrame:
+def match_fills(quoted: DataFrame, requests: DataFrame, claims: DataFrame, how: str = "inner") -> DataFrame:
     """Each quoted drug with the ``member_sk`` and ``fill_day`` of every standing fill that follows it.
 
-    ``quoted`` has ``transaction_id``, ``ndc`` and the day number ``quote_day``; its other columns
-    are kept.
+    ``quoted`` has one row per ``transaction_id``, ``ndc`` and day number ``quote_day``; its other columns
+    are kept. With ``how="semi"`` there is no ``fill_day``, and just one row per member who filled it.
     """
     fills = _fills_by_block(claims)
     blocked = quoted.withColumn("block", _block(F.col("quote_day")))
-    return _fills_after(_with_members(blocked, requests, fills), "quote_day", fills)
+    return _fills_after(_with_members(blocked, requests, fills), "quote_day", fills, how)
+
+
+def filled_drugs(offered: DataFrame, requests: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each ``transaction_id`` and ``ndc`` of ``offered`` that a fill followed, once, marked as ``filled``."""
+    drugs = offered.select("transaction_id", "ndc", "quote_day").distinct()
+    matches = match_fills(drugs, requests, claims, "semi")
+    return matches.select("transaction_id", "ndc", F.lit(True).alias("filled")).distinct()
 
 
 def _block(day: Column) -> Column:
@@ -56,7 +63,7 @@ def _fills_by_block(claims: DataFrame) -> DataFrame:
     )
 
 
-def _fills_after(blocked: DataFrame, day: str, fills: DataFrame, how: str = "inner") -> DataFrame:
+def _fills_after(blocked: DataFrame, day: str, fills: DataFrame, how: str) -> DataFrame:
     in_time = (F.col("fill_day") - F.col(day)).between(0, FILL_WINDOW_DAYS)
     return skew_join(blocked, fills, ["member_sk", "ndc", "block"], how, in_time).drop("block")
 
@@ -111,7 +118,7 @@ def abandonment(
         rows.select("transaction_id", F.col(drug).alias("ndc"), "quote_day")
         for rows, drug in ((current, "drug_ndc"), (offered, "alt_drug_ndc"))
     )
-    filled = _filled_transactions(drugs, requests, claims)
+    filled = filled_drugs(drugs, requests, claims).drop("ndc").distinct()
     return (
         current.join(filled, "transaction_id", "left")
         .groupBy(is_high_cost().alias("high_cost"), is_set("prior_auth_required").alias("pa_required"))
@@ -136,13 +143,12 @@ def realized_switches(
         .select("transaction_id", "patient_plan_type", "ndc", "quote_day")
     )
     offers = materialize(offers, "offers")
-    taken = match_fills(offers, requests, claims)
     return (
-        stack([offers, taken])
+        skew_join(offers, filled_drugs(offers, requests, claims), ["transaction_id", "ndc"], "left")
         .groupBy("patient_plan_type", "transaction_id")
-        .agg(F.max("fill_day").alias("fill_day"))
+        .agg(F.bool_or("filled").alias("filled"))
         .groupBy("patient_plan_type")
-        .agg(F.count("*").alias("opportunity_cnt"), F.count("fill_day").alias("realized_cnt"))
+        .agg(F.count("*").alias("opportunity_cnt"), F.count_if("filled").alias("realized_cnt"))
         .withColumn("realized_rate", F.col("realized_cnt") / F.col("opportunity_cnt"))
     )
 
@@ -182,11 +188,6 @@ def dated_quotes(quotes: DataFrame, requests: DataFrame, *columns: str) -> DataF
     return dated.join(requested, "transaction_id", "semi")
 
 
-def _filled_transactions(drugs: DataFrame, requests: DataFrame, claims: DataFrame) -> DataFrame:
-    matches = match_fills(drugs.distinct(), requests, claims)
-    return matches.select("transaction_id", F.lit(True).alias("filled")).distinct()
-
-
 def quote_claim_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How close the quotes came to what members then paid."""
     return last_quoted_prices(*read_feeds(spark, data_dir, CLAIMS, QUOTES, REQUESTS))

@@ -12,7 +12,7 @@ from copaylake.operators.running import value_histogram
 from copaylake.sources.scratch import materialize
 
 _FIGURES = ["offer_cnt", "priced_cnt", "offer_cents", "cheaper_cnt", "cheaper_cents"]
-_PRICE_SLICE = 1000.0
+_PRICE_SLICE = 50.0
 
 
 def compare_offers(

@@ -1,6 +1,6 @@
 """Finding access to patient data that is unusual for the role that made it.
 
-What is judged is a spell: the events of one role from one system and network in one UTC clock hour.
+What is scored is a spell: the events of one role from one system and network in one UTC clock hour.
 """
 
 import math
@@ -69,14 +69,14 @@ def score_access(events: DataFrame, rarity: float = RARITY) -> DataFrame:
 
 
 def flag_events(events: DataFrame, rarity: float = RARITY) -> DataFrame:
-    """Each distinct event with the verdict on its spell, so that the transactions concerned can be looked into.
+    """Each distinct event with the score of its spell, so that the transactions concerned can be looked into.
 
-    An event without a time is in no spell, and its verdict is null.
+    An event without a time is in no spell, and its score is null.
     """
     listed = events.select("audit_event_id", "transaction_id", _TIME, "event_type", *_ORIGIN).distinct()
-    verdicts = materialize(score_access(events, rarity).withColumnRenamed("event_cnt", "spell_event_cnt"), "verdicts")
-    judged = null_safe_join(listed.select("*", _hour_start()), verdicts, ["hour_start", *_ORIGIN], "left")
-    return judged.drop("hour_start")
+    scores = materialize(score_access(events, rarity).withColumnRenamed("event_cnt", "spell_event_cnt"), "scores")
+    flagged = null_safe_join(listed.select("*", _hour_start()), scores, ["hour_start", *_ORIGIN], "left")
+    return flagged.drop("hour_start")
 
 
 def _hour_start() -> Column:

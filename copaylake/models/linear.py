@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from copaylake.sources.scratch import materialize
 
-# Models learn from what happened before this UTC day and are judged on what happened from then on.
+# Models learn from what happened before this UTC day and are tested on what happened from then on.
 HOLDOUT_START = "2026-01-01"
 
 # The most frequent values of the categories get a weight; rarer ones count like values never seen.

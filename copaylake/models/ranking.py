@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copaylake.claims.follow_up import FILL_WINDOW_DAYS, match_fills
+from copaylake.claims.follow_up import FILL_WINDOW_DAYS, filled_drugs
 from copaylake.functions import money
 from copaylake.functions.flags import holds
 from copaylake.functions.times import utc_day_number
@@ -63,9 +63,9 @@ def rank_alternatives(
     the rows marked ``is_holdout`` give an honest test of it.
     """
     offers = materialize(describe_offers(quotes, alternatives, requests, prescribers), "offers")
-    followed = offers.select("transaction_id", "alt_row_id", F.col("alt_drug_ndc").alias("ndc"), "quote_day")
-    taken = match_fills(followed, requests, claims).select("alt_row_id", F.lit(True).alias("filled"))
-    taken = materialize(taken.distinct(), "taken")
+    drug = ["transaction_id", "alt_drug_ndc"]
+    taken = filled_drugs(offers.withColumnRenamed("alt_drug_ndc", "ndc"), requests, claims)
+    taken = materialize(taken.withColumnRenamed("ndc", "alt_drug_ndc"), "taken")
     was_taken = F.when(F.col("quote_day").isNotNull(), holds(F.col("filled")))
 
     features = Features(
@@ -79,7 +79,7 @@ def rank_alternatives(
         step=0.5,
     )
     days_into_holdout = F.col("quote_day") - F.unix_date(F.lit(holdout_start).cast("date"))
-    settled = offers.where(days_into_holdout < -FILL_WINDOW_DAYS).join(taken, "alt_row_id", "left")
+    settled = skew_join(offers.where(days_into_holdout < -FILL_WINDOW_DAYS), taken, drug, "left")
     model = fit_logistic(settled, features, was_taken)
 
     shown = ["transaction_id", "alt_row_id", "alt_drug_ndc", "saving", "take_probability", "expected_saving"]
@@ -90,7 +90,7 @@ def rank_alternatives(
     )
     return (
         _number_by_merit(scored)
-        .join(taken, "alt_row_id", "left")
+        .transform(skew_join, taken, drug, "left")
         .select(*shown, was_taken.alias("was_taken"), holds(days_into_holdout >= 0).alias("is_holdout"), "saving_rank")
     )
 

@@ -13,7 +13,7 @@ from copaylake.operators.running import find_cuts, scan_in_order
 from copaylake.sources.schemas import AUDIT_EVENTS, QUOTES, REQUESTS
 from copaylake.sources.stores import read_feed, read_feeds
 
-_LATENCY_SLICE_MS = 100_000
+_LATENCY_SLICE_MS = 5000
 
 
 def trail_gaps(requests: DataFrame, quotes: DataFrame, events: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from copaylake.sources.schemas import ALTERNATIVES, QUOTES
 from copaylake.sources.scratch import materialize
 from copaylake.sources.stores import read_feed, read_feeds
 
-_PRICE_SLICE = 1000.0
+_PRICE_SLICE = 50.0
 
 
 def best_alternatives(quotes: DataFrame, alternatives: DataFrame) -> DataFrame:

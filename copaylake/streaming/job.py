@@ -36,6 +36,8 @@ def read_arrivals(spark: SparkSession, inbox: str, feed: str, **source_options:
     places = f"{{{feed},{feed}.parquet}}"
     if not filesystem.glob(spark, inbox, places):
         log.warning("Nothing of %s has arrived in %s yet", feed, inbox)
+    # Left to itself, Spark ignores a file that was last modified a week before the newest one.
+    source_options.setdefault("maxFileAge", "36500d")
     if "maxFilesPerTrigger" not in source_options:
         source_options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
     reader = spark.readStream.schema(FEEDS[feed]).options(**source_options)
@@ -62,7 +64,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The stored table as of the last finished micro-batch."""
+        """The stored table as it stands."""
 
     def start(self, inbox: str, every: str | None = None, **source_options: str | int) -> StreamingQuery:
         """Look for new files at an interval such as ``"1 minute"``; without one, stop when caught up.

@@ -2,10 +2,14 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from copaylake.incremental.daily import DailyQuoteKpis
 from copaylake.incremental.ledger import ClaimLedger
 from copaylake.incremental.quotes import CurrentQuotes
 from copaylake.sources.schemas import CLAIMS, QUOTES
+from copaylake.sources.scratch import materialize
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql
 from tests.support.feeds import at, feed, rows_of
@@ -36,6 +40,18 @@ def test_ledger_inserts_updates_and_deletes_for_good(spark, tmp_path):
         assert rows_of(ledger.read(), "claim_id", "quantity") == standing
 
 
+def test_a_merge_that_dies_leaves_the_ledger_as_it_was_and_can_be_repeated(spark, tmp_path):
+    ledger = ClaimLedger(spark, str(tmp_path))
+    ledger.merge(feed(spark, CLAIMS, {"claim_id": "a", "claim_status": "PAID"}))
+    batch = feed(spark, CLAIMS, {"claim_id": "a", "reversal_flag": "Y"}, {"claim_id": "b", "claim_status": "PAID"})
+    unreadable = F.when(F.col("claim_id") == "b", F.raise_error("the disk went away")).cast("string")
+    with pytest.raises(Exception, match="the disk went away"):
+        ledger.merge(materialize(batch, "delivery").withColumn("ndc", unreadable))
+    assert rows_of(ledger.read(), "claim_id") == [("a",)]
+    ledger.merge(batch)
+    assert rows_of(ledger.read(), "claim_id") == [("b",)]
+
+
 def test_a_delivery_refreshes_only_its_own_days_and_only_once(spark, tmp_path):
     def quote(transaction_id, time, price):
         return {"transaction_id": transaction_id, "response_timestamp_utc": time and at(time), "price_quote": price}

@@ -165,7 +165,7 @@ def test_planted_oddities_are_flagged_with_their_reason(spark):
     assert rows_of(flag_events(events.union(events)).where("is_anomaly"), "audit_event_id") == planted
 
 
-def test_every_odd_event_is_listed_once_and_judged_if_it_has_a_time(spark, messy_dir):
-    judged = REPORTS["audit_access_anomalies"](spark, messy_dir)
-    timed = "SELECT DISTINCT audit_event_id, event_timestamp_utc IS NOT NULL AS judged FROM audit_event"
-    assert_matches_sql(judged.selectExpr("audit_event_id", "is_anomaly IS NOT NULL AS judged"), timed, messy_dir)
+def test_every_odd_event_is_listed_once_and_scored_if_it_has_a_time(spark, messy_dir):
+    scored = REPORTS["audit_access_anomalies"](spark, messy_dir)
+    timed = "SELECT DISTINCT audit_event_id, event_timestamp_utc IS NOT NULL AS scored FROM audit_event"
+    assert_matches_sql(scored.selectExpr("audit_event_id", "is_anomaly IS NOT NULL AS scored"), timed, messy_dir)

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from copaylake.claims.follow_up import filled_drugs
 from copaylake.gold.offers import compare_offers
 from copaylake.gold.savings import savings_detail
 from copaylake.operators import joins
@@ -92,6 +93,14 @@ def test_a_crowded_transaction_is_compared_without_its_pairs(spark):
     assert rows_of(figures) == [(_ROWS, _ROWS**2, _ROWS * (_ROWS - 1) // 2)]
 
 
+def test_a_crowded_transaction_is_followed_up_without_pairing_offers_and_members(spark):
+    members = spark.range(_ROWS).selectExpr("'t' AS transaction_id", "'d' AS ndc", "id AS member_sk")
+    offers = members.selectExpr("transaction_id", "ndc", "member_sk AS alt_row_id", "0 AS quote_day")
+    paid = ["'PAID' AS claim_status", "'N' AS reversal_flag", "timestamp_seconds(0) AS fill_date_utc"]
+    claims = members.selectExpr("member_sk AS claim_id", "member_sk", "ndc", *paid)
+    assert rows_of(filled_drugs(offers, members, claims)) == [("t", "d", True)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -1,5 +1,6 @@
 """Streams under late, repeated and out-of-order rows, stops and replays."""
 
+import os
 import uuid
 from datetime import date
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from copaylake.functions.times import utc_date
+from copaylake.functions.times import SECONDS_PER_DAY, utc_date
 from copaylake.sources.schemas import AUDIT_EVENTS, DRUGS, FEEDS, PLANS, QUOTES, REQUESTS
 from copaylake.sources.stores import read_feed, read_feeds
 from copaylake.sql import definition
@@ -148,3 +149,13 @@ def test_a_mistyped_inbox_fails_and_an_empty_one_warns(spark, tmp_path, caplog):
     (tmp_path / "inbox").mkdir()
     assert job.catch_up(str(tmp_path / "inbox")).isEmpty()
     assert f"Nothing of {AUDIT_EVENTS} has arrived" in caplog.text
+
+
+def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_path):
+    run = Run(spark, tmp_path, AuditIngest)
+    run.deliver(_events("2025-01-01", {"prompt": "Y"}))
+    taken = set(run.inbox.rglob("*.parquet"))
+    run.drop_off(_events("2025-01-01", {"restored": "Y"}))
+    (restored,) = set(run.inbox.rglob("*.parquet")) - taken
+    os.utime(restored, (restored.stat().st_mtime - 90 * SECONDS_PER_DAY,) * 2)
+    assert rows_of(run.deliver({}), "audit_event_id") == [("prompt",), ("restored",)]
