@@ -25,7 +25,7 @@ def compare_offers(
     ``cheaper_cents`` to the same for prices strictly below the quote's. With ``how="left"`` a quote
     without alternatives stays. A null figure adds nothing.
 
-    A transaction with few alternatives is simply joined. One with a crowd of them could have
+    A transaction with few quotes or few alternatives is simply joined. One with a crowd of both has
     quadratically many pairs, so its figures are read off running totals over its prices.
     """
     offers = alternatives.select("transaction_id", *by, "alt_price_quote", F.lit(1).cast("bigint").alias("offer_cnt"))
@@ -35,13 +35,18 @@ def compare_offers(
     else:
         usual_quotes, crowded_quotes = split_by_keys(quotes, crowded)
         usual_offers, crowded_offers = split_by_keys(offers, crowded)
-        routes = [
-            _by_pairs(usual_quotes, usual_offers, how),
-            _by_running_totals(materialize(crowded_quotes, "quotes"), materialize(crowded_offers, "offers"), by, how),
-        ]
+        routes = [_by_pairs(usual_quotes, usual_offers, how), _crowded(crowded_quotes, crowded_offers, by)]
     return stack(route.select(*quotes.columns, *by, *_FIGURES) for route in routes)
 
 
+def _crowded(quotes: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All these quotes have offers. So an inner join loses none, and unlike a left join it can split the offers."""
+    quotes = materialize(quotes, "quotes")
+    if crowded_keys(quotes, "transaction_id") is None:
+        return _by_pairs(quotes, offers, "inner")
+    return _by_running_totals(quotes, materialize(offers, "offers"), by)
+
+
 def _own_figures() -> dict[str, Column]:
     return {
         "offer_cnt": F.col("offer_cnt"),
@@ -59,7 +64,7 @@ def _by_pairs(quotes: DataFrame, offers: DataFrame, how: str) -> DataFrame:
     return skew_join(quotes, offers, "transaction_id", how).withColumns(_own_figures() | cheaper)
 
 
-def _by_running_totals(quotes: DataFrame, offers: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+def _by_running_totals(quotes: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
     # Without a price, a quote stands below every offer and an offer above every quote.
     quotes = quotes.withColumn("price", F.coalesce("price_quote", F.lit(float("-inf"))))
     offers = offers.withColumn("price", F.coalesce("alt_price_quote", F.lit(float("inf"))))
@@ -75,4 +80,4 @@ def _by_running_totals(quotes: DataFrame, offers: DataFrame, by: Sequence[str],
         F.col("priced_cnt_before").alias("cheaper_cnt"),
         F.col("offer_cents_before").alias("cheaper_cents"),
     )
-    return skew_join(quotes, figures, ["transaction_id", "price"], how)
+    return skew_join(quotes, figures, ["transaction_id", "price"])

@@ -16,7 +16,7 @@ from copaylake.reports import REPORTS
 from copaylake.sources.stores import CatalogStore, FolderStore
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.feeds import rows_of
+from tests.support.feeds import rows_of, table
 from tests.support.plans import explained, final_plan
 
 _ROWS = 60_000
@@ -93,6 +93,13 @@ def test_a_crowded_transaction_is_compared_without_its_pairs(spark):
     assert rows_of(figures) == [(_ROWS, _ROWS**2, _ROWS * (_ROWS - 1) // 2)]
 
 
+def test_a_crowd_of_offers_for_one_quote_loses_no_other_quote(spark):
+    quotes = table(spark, "transaction_id string, price_quote double", [("t", 100.0), ("u", 1.0), (None, 1.0)])
+    offers = spark.range(_ROWS).selectExpr("'t' AS transaction_id", "id / 4 AS alt_price_quote")
+    figures = compare_offers(quotes, offers, how="left").groupBy("transaction_id").sum("offer_cnt", "cheaper_cnt")
+    assert rows_of(figures) == [(None, None, None), ("t", _ROWS, 400), ("u", None, None)]
+
+
 def test_a_crowded_transaction_is_followed_up_without_pairing_offers_and_members(spark):
     members = spark.range(_ROWS).selectExpr("'t' AS transaction_id", "'d' AS ndc", "id AS member_sk")
     offers = members.selectExpr("transaction_id", "ndc", "member_sk AS alt_row_id", "0 AS quote_day")
