@@ -1,56 +1,55 @@
-"""Control figures of tables, each from a single pass, for reconciling one layer with another."""
+"""Control figures of tables, each from a single pass, for reconciling one layer with another.
 
-from collections.abc import Callable, Iterable, Mapping
+Figures that are taken of every column are written as SQL text. For a wide table, building them from
+``Column`` objects takes thousands of calls into the JVM.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType
 
+from copaylake.functions.names import quoted
 from copaylake.operators.rows import stack
 
 
 def per_column(
-    name: str,
-    table: DataFrame,
-    fields: Iterable[StructField],
-    figures: Callable[[Column, StructField], list[Column]],
+    name: str, table: DataFrame, columns: Sequence[str], figures: Callable[[str, DataType], str]
 ) -> DataFrame:
-    """One row per field: ``table_name``, ``column_name`` and the named aggregates from ``figures``."""
-    rows = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            *figures(_column(field.name), field),
-        )
-        for field in fields
-    ]
-    return table.agg(F.array(*rows).alias("figures")).select(F.inline("figures"))
+    """One row for each of ``columns``: ``table_name``, ``column_name`` and its figures.
+
+    ``figures`` gets a column's quoted name and its type, and returns a select list of aggregates.
+    """
+    structs = ", ".join(f"struct({figures(quoted(column), table.schema[column].dataType)})" for column in columns)
+    rows = table.selectExpr(f"array({structs}) AS figures").selectExpr("posexplode(figures) AS (place, figures)")
+    column_name = F.lit(list(columns))[F.col("place")]
+    return rows.select(F.lit(name).alias("table_name"), column_name.alias("column_name"), "figures.*")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its type, the rows, the nulls and, for text, the characters."""
 
-    def figures(column: Column, field: StructField) -> list[Column]:
-        is_text = isinstance(field.dataType, StringType)
-        characters = F.coalesce(F.sum(F.length(column)), F.lit(0)) if is_text else F.lit(None)
-        return [
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("row_cnt"),
-            (F.count("*") - F.count(column)).alias("null_cnt"),
-            characters.cast("bigint").alias("char_cnt"),
-        ]
+    def figures(column: str, kind: DataType) -> str:
+        characters = f"coalesce(sum(length({column})), 0)" if isinstance(kind, StringType) else "bigint(NULL)"
+        return f"{kind.simpleString()!r} AS data_type, {_null_figures(column, kind)}, {characters} AS char_cnt"
+
+    return stack(per_column(name, table, table.columns, figures) for name, table in tables.items())
+
 
-    return stack(per_column(name, table, table.schema, figures) for name, table in tables.items())
+def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: the rows and the nulls."""
+    return stack(per_column(name, table, table.columns, _null_figures) for name, table in tables.items())
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and numeric column: the rows of the table and the total of the column."""
 
-    def figures(column: Column, _: StructField) -> list[Column]:
-        return [F.count("*").alias("row_cnt"), F.sum(column.cast("double")).alias("total")]
+    def figures(column: str, _: DataType) -> str:
+        return f"count(*) AS row_cnt, sum(double({column})) AS total"
 
-    def numeric(table: DataFrame) -> list[StructField]:
-        return [field for field in table.schema if isinstance(field.dataType, NumericType)]
+    def numeric(table: DataFrame) -> list[str]:
+        return [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
 
     return stack(per_column(name, table, numeric(table), figures) for name, table in tables.items())
 
@@ -69,23 +68,17 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: its size, the distinct values of its first column and its null cells."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        columns = [_column(column) for column in table.columns]
-        null_cells = F.sum(sum(column.isNull().cast("int") for column in columns))
-        return table_size(
-            name,
-            table,
-            F.count_distinct(columns[0]).alias("key_cnt"),
-            F.coalesce(null_cells, F.lit(0)).alias("null_cell_cnt"),
-        )
+        null_cells = " + ".join(f"int({quoted(column)} IS NULL)" for column in table.columns)
+        keys = F.count_distinct(quoted(table.columns[0])).alias("key_cnt")
+        return table_size(name, table, keys, F.expr(f"coalesce(sum({null_cells}), 0) AS null_cell_cnt"))
 
     return stack(profile(name, table) for name, table in tables.items())
 
 
 def preview(table: DataFrame, size: int = 5) -> DataFrame:
     """The first rows in the order of all columns, nulls last: the same however the table is stored."""
-    return table.orderBy(*(_column(column).asc_nulls_last() for column in table.columns)).limit(size)
+    return table.orderBy(*(F.asc_nulls_last(quoted(column)) for column in table.columns)).limit(size)
 
 
-def _column(name: str) -> Column:
-    """The column of exactly this name, even if it holds a dot."""
-    return F.col(f"`{name.replace('`', '``')}`")
+def _null_figures(column: str, _: DataType) -> str:
+    return f"count(*) AS row_cnt, count(*) - count({column}) AS null_cnt"

@@ -23,7 +23,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The rows with exactly the columns and types of ``schema``."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+    columns = StructType.fromDDL(schema)
+    return rows.selectExpr(*columns.names).to(columns)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions import money
-from copaylake.operators.profile import column_profile, table_size
+from copaylake.operators.profile import null_counts, table_size
 from copaylake.operators.rows import stack
 from copaylake.plans.layer import Layer, Table, build_layer
 from copaylake.silver.alternatives import ALTERNATIVES_SILVER, conform_alternatives
@@ -25,7 +25,7 @@ SILVER: Layer = {**PRICING_SILVER, REQUESTS_SILVER: Table(conform_requests, [REQ
 def silver_layer_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Overwrite the three Silver folders, and count the rows and nulls of every column."""
     tables = build_layer(SILVER, FolderStore(spark, data_dir), FolderStore.at(spark, output_dir))
-    return column_profile(tables).select("table_name", "column_name", "row_cnt", "null_cnt")
+    return null_counts(tables)
 
 
 def silver_catalog_build(

@@ -2,11 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
-from copaylake.functions.flags import is_blank
 from copaylake.operators.profile import per_column
 from copaylake.operators.rows import no_rows, stack
 from copaylake.privacy.columns import PRESCRIBER_NAMES, deidentify, identifying_columns
@@ -27,18 +25,17 @@ def sweep(
 
     def clean(name: str) -> DataFrame | None:
         table = source.read(name)
-        fields = [table.schema[column] for column in identifying_columns(table, extra_names)]
-        if not fields:
+        columns = identifying_columns(table, extra_names)
+        if not columns:
             return None
         if cleaned.address(name) == source.address(name):
             raise ValueError(f"The cleaned copy would overwrite its own source, {source.address(name)}")
         row_cnt = cleaned.write(name, deidentify(table, name, extra_names)).count()
 
-        def figures(column: Column, _: StructField) -> list[Column]:
-            exposed = F.count_if(~is_blank(column.cast("string")))
-            return [F.lit(row_cnt).cast("bigint").alias("row_cnt"), exposed.alias("exposed_cnt")]
+        def figures(column: str, _: DataType) -> str:
+            return f"bigint({row_cnt}) AS row_cnt, count_if(trim(string({column})) != '') AS exposed_cnt"
 
-        return per_column(name, table, fields, figures)
+        return per_column(name, table, columns, figures)
 
     outcomes = for_each_table(source.spark, tables, clean).values()
     reports = [report for report in outcomes if report is not None]

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.functions.names import quoted
 from copaylake.operators.rows import stack
 from copaylake.silver.members import find_member_key
 from copaylake.sources import schemas as feeds
@@ -56,9 +57,9 @@ def key_uniqueness(name: str, table: DataFrame, key: str) -> DataFrame:
     three numbers are shuffled however wide the table is.
     """
     # The hash skips nulls, so it is told where they are.
-    row_hash = F.xxhash64(*table.columns, *(F.col(column).isNull() for column in table.columns))
+    cells = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, table.columns))
     keys = (
-        table.select(F.col(key).alias("key"), row_hash.alias("row_hash"))
+        table.selectExpr(f"{quoted(key)} AS key", f"xxhash64({cells}) AS row_hash")
         .groupBy("key")
         .agg(F.count("*").alias("rows"), (F.min("row_hash") != F.max("row_hash")).alias("differs"))
     )

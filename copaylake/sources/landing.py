@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from copaylake.functions.names import quoted
 from copaylake.sources import filesystem
 from copaylake.sources.schemas import FEEDS, declared_types
 from copaylake.sources.stores import Store
@@ -60,7 +61,7 @@ class Landing(Store):
             return self._reader().csv(self.address(name), inferSchema=True)
         types = declared_types(name)
         header = self.read_text(name).columns
-        fields = [f"`{column.replace('`', '``')}` {types.get(column.lower(), 'string')}" for column in header]
+        fields = [f"{quoted(column)} {types.get(column.lower(), 'string')}" for column in header]
         return self._reader().csv(self.address(name), schema=", ".join(fields))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
