@@ -63,7 +63,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a large table that equal a row of ``wanted`` in the columns of that. Null equals null.
+    """The rows of a large table that match a row of ``wanted`` on all of its columns. Null equals null.
 
     A Bloom filter of the wanted rows thins the table out as it is scanned. So little more than the
     matches is shuffled, even where ``wanted`` itself is far too large to be broadcast.

@@ -20,7 +20,8 @@ _TIME = "response_timestamp_utc"
 class SilverQuotes(StreamJob):
     """Appends arriving quotes to Silver, by the very transformation that the batch job uses.
 
-    It needs no state, and Spark's file sink commits each micro-batch exactly once.
+    It needs no state, and Spark's file sink commits each micro-batch exactly once. The files of the
+    plans and drugs are listed at the start, so restart the job when those are loaded again.
     """
 
     feeds = (QUOTES,)

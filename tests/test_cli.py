@@ -1,10 +1,12 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from copaylake.cli import main
 from copaylake.incremental.daily import DailyQuoteKpis
 from copaylake.plans.gold import GOLD
+from copaylake.reports import REPORTS
 from copaylake.silver.quotes import QUOTES_SILVER
 from copaylake.sources.landing import Landing
 from copaylake.sources.schemas import ALTERNATIVES, DRUGS, PLANS, QUOTES
@@ -85,3 +87,8 @@ def test_compacted_folders_are_listed_but_left_in_place(run, tmp_path):
         (folder / "_SUCCESS").touch()
     assert run(f"superseded --folder {tmp_path}").split() == [f"file:{folders[0]}"]
     assert folders[0].exists()
+
+
+def test_the_readme_lists_every_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in REPORTS if f"`{name}`" not in readme] == []

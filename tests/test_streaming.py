@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from copaylake.functions.times import SECONDS_PER_DAY, utc_date
-from copaylake.sources.schemas import AUDIT_EVENTS, DRUGS, FEEDS, PLANS, QUOTES, REQUESTS
+from copaylake.sources.keyed import superseded_folders
+from copaylake.sources.schemas import AUDIT_EVENTS, DRUGS, FEEDS, PLANS, PRIOR_AUTHS, QUOTES, REQUESTS
 from copaylake.sources.stores import read_feed, read_feeds
 from copaylake.sql import definition
 from copaylake.streaming.answers import RequestOutcomes
@@ -159,3 +160,20 @@ def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_
     (restored,) = set(run.inbox.rglob("*.parquet")) - taken
     os.utime(restored, (restored.stat().st_mtime - 90 * SECONDS_PER_DAY,) * 2)
     assert rows_of(run.deliver({}), "audit_event_id") == [("prompt",), ("restored",)]
+
+
+def test_totals_survive_a_replay_of_the_batch_that_compacts_them(spark, tmp_path):
+    run = Run(spark, tmp_path, HourlyQuoteKpis)
+    quotes = [{"transaction_id": str(number), "response_timestamp_utc": at("2025-01-01")} for number in range(9)]
+    for quote in quotes[:8]:
+        run.drop_off({QUOTES: [quote, quotes[0]]})
+    run.new_job().catch_up(str(run.inbox), maxFilesPerTrigger=1)
+    run.forget_last_commit()
+    assert rows_of(run.deliver({QUOTES: quotes}), "quote_cnt") == [(9,)]
+    assert len(superseded_folders(spark, str(run.folder / "hours"))) == 8
+
+
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, tmp_path):
+    before = spark.conf.getAll
+    Run(spark, tmp_path, CaseStatus).deliver({PRIOR_AUTHS: [{"pa_request_id": "a"}]})
+    assert spark.conf.getAll == before
