@@ -24,11 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
-    return file_system.isFile(location)
-
-
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, sorted."""
     file_system, location = _resolve(spark, join(escape_glob(folder), pattern))
