@@ -1,18 +1,27 @@
 """Graph algorithms as repeated joins and aggregations over an edge table (``src``, ``dst``).
 
 A node's neighbours are only ever reduced to a minimum, never gathered, so hubs are harmless. Every
-pass is written to the shared checkpoint folder, which keeps plans short and survives lost executors.
+pass is written to the shared checkpoint folder, which keeps plans short and survives lost executors,
+and is removed once the next one is written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copaylake.operators.joins import skew_join
-from copaylake.sources.scratch import materialize
+from copaylake.sources.scratch import Passes, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` that is linked to another, with its ``component``'s least node and ``size``.
+    """Every ``node`` that is linked to another, with its ``component``'s least node and ``size``."""
+    leaves = component_leaves(edges)
+    sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    members = skew_join(leaves, sizes, "component").select("node", "component", "size")
+    return members.union(sizes.select("component", "component", "size"))
+
+
+def component_leaves(edges: DataFrame) -> DataFrame:
+    """Every ``node`` from which a lesser one can be reached, with the least of those as its ``component``.
 
     Large-star and small-star steps alternate until each component is a star around its least node
     (Kiveris et al., Connected Components in MapReduce and Beyond, 2014). The number of passes grows
@@ -21,13 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    links = materialize(links.distinct(), "links")
+    passes = Passes("links")
+    links = passes.store(links.distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
-
-    sizes = links.groupBy("low").agg((F.count("*") + 1).alias("size"))
-    leaves = skew_join(links, sizes, "low").select("high", "low", "size")
-    return leaves.union(sizes.select("low", "low", "size")).toDF("node", "component", "size")
+        links = passes.store(_small_star(_large_star(links)).distinct())
+    return links.toDF("node", "component")
 
 
 def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -42,12 +49,13 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     to_itself = F.struct(F.lit(0).alias("distance"), F.col("node").alias("target"))
     reached = targets.toDF("node").select("node", to_itself.alias("way"), F.lit(True).alias("improved"))
     longer = F.struct((F.col("way.distance") + F.col("length")).alias("distance"), "way.target")
+    passes = Passes("reached")
     while True:
         frontier = reached.where("improved").withColumnRenamed("node", "dst")
         proposed = useful.join(frontier, "dst").select("src", longer, "improved")
         candidates = reached.withColumn("improved", F.lit(False)).union(proposed)
         best = candidates.groupBy("node").agg(F.min(F.struct("way", "improved")).alias("best"))
-        reached = materialize(best.select("node", "best.*"), "reached")
+        reached = passes.store(best.select("node", "best.*"))
         if reached.where("improved").isEmpty():
             return reached.select("node", "way.*")
 

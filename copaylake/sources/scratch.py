@@ -5,7 +5,7 @@ The only folders that the library ever removes are those that it makes here, und
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -18,11 +18,7 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that every executor can reach. It lasts until the application ends."""
-    folder = filesystem.join(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    remove = filesystem.make_temporary_folder(spark, folder)
-    if cleanup := _cleanup.get():
-        cleanup.callback(remove)
-    return folder
+    return _new_folder(spark, label)[0]
 
 
 @contextmanager
@@ -35,10 +31,37 @@ def short_lived_scratch() -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and read them back from a working table, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = filesystem.join(scratch_folder(spark, label), "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Passes:
+    """The working tables of an iteration, of which only the latest is kept."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._remove_latest: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize a pass. Once it is written, the pass before can no longer be read."""
+        folder, remove = _new_folder(rows.sparkSession, self._label)
+        stored = _write_and_read(rows, folder)
+        self._remove_latest()
+        self._remove_latest = remove
+        return stored
+
+
+def _new_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
+    folder = filesystem.join(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
+    return folder, remove
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = filesystem.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:
