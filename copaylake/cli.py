@@ -26,12 +26,11 @@ from copaylake.quality.drift import schema_drift
 from copaylake.reports import REPORTS
 from copaylake.session import build_session
 from copaylake.sources import filesystem
-from copaylake.sources.keyed import superseded_folders
 from copaylake.sources.landing import Landing
 from copaylake.sources.schemas import DRUGS, FEEDS, PLANS
 from copaylake.sources.stores import CatalogStore, FolderStore, Store, publish, read_feeds
 from copaylake.streaming.answers import RequestOutcomes
-from copaylake.streaming.audit import AuditIngest, ClosedDayKpis, FailureAlerts
+from copaylake.streaming.audit import AuditIngest, DailyEventKpis, FailureAlerts
 from copaylake.streaming.cases import CaseStatus
 from copaylake.streaming.job import BATCH_BYTES
 from copaylake.streaming.quotes import HourlyQuoteKpis, SilverQuotes
@@ -44,7 +43,7 @@ _MERGED = {"claim-ledger": ClaimLedger, "current-quotes": CurrentQuotes, "daily-
 _STREAMS = {
     "audit-ingest": AuditIngest,
     "case-status": CaseStatus,
-    "closed-days": ClosedDayKpis,
+    "daily-events": DailyEventKpis,
     "daily-savings": DailySavings,
     "failure-alerts": FailureAlerts,
     "hourly-kpis": HourlyQuoteKpis,
@@ -145,7 +144,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    """Write the current rows of a merged or streamed table as plain Parquet, for other tools to read."""
+    """Write the current rows of a merged or streamed table as one plain Parquet folder."""
     if not filesystem.exists(spark, args.folder):
         raise FileNotFoundError(f"There is no table at {args.folder}")
     if args.table in _MERGED:
@@ -156,13 +155,6 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return _sizes({name: publish(name, rows, args.output)})
 
 
-def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of a merged or streamed table that were compacted and may be cleared away."""
-    for table in [args.folder, *filesystem.glob(spark, args.folder, "*")]:
-        for folder in superseded_folders(spark, table):
-            print(folder)
-
-
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a table, check, analysis or model over a Bronze folder."""
     report, options = REPORTS[args.name], dict(args.option)
@@ -261,7 +253,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=sorted({*_MERGED, *_STREAMS} - {"silver-quotes"}))
     command.add_argument("--folder", required=True, help="as given to merge or stream")
     command.add_argument("--output", required=True, help="a folder")
-    add(_superseded).add_argument("--folder", required=True, help="as given to merge or stream")
 
     command = add(_report)
     command.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from copaylake.functions.times import utc_date
 from copaylake.gold.tallies import TALLY_SCHEMA, sum_tallies, tallied_mean, tally_quotes
-from copaylake.operators.joins import null_safe_join
 from copaylake.sources import filesystem
-from copaylake.sources.history import History, months_of
-from copaylake.sources.keyed import KeyedTable
-from copaylake.sources.scratch import materialize, short_lived_scratch
+from copaylake.sources.history import DailyTable, History, days_of
 
 _GROUP = ["quote_date", "patient_plan_type"]
 _GROUP_SCHEMA = "quote_date date, patient_plan_type string"
@@ -24,31 +21,22 @@ class DailyQuoteKpis:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        tallies = f"{_GROUP_SCHEMA}, transaction_id string, first_quoted timestamp, {TALLY_SCHEMA}"
-        self._deliveries = History(spark, filesystem.join(path, "deliveries"), tallies, time="first_quoted")
-        self._days = KeyedTable(spark, filesystem.join(path, "days"), f"{_GROUP_SCHEMA}, {_FIGURES}", _GROUP)
+        tallies, day = f"{_GROUP_SCHEMA}, transaction_id string, {TALLY_SCHEMA}", F.col("quote_date")
+        self._deliveries = History(spark, filesystem.join(path, "deliveries"), tallies, day)
+        self._days = DailyTable(spark, filesystem.join(path, "days"), f"{_GROUP_SCHEMA}, {_FIGURES}", day)
 
-    @short_lived_scratch()
     def apply(self, quotes: DataFrame, delivery: str) -> DataFrame:
         """Take in a delivery, and return the rows of the days that it touches.
 
         Equal quotes all count, so only its name tells that a delivery has been applied before.
         """
         dated = quotes.withColumn("quote_date", utc_date("response_timestamp_utc"))
-        tallies = dated.groupBy(*_GROUP, "transaction_id").agg(
-            F.min("response_timestamp_utc").alias("first_quoted"), *tally_quotes()
-        )
-        delivered = self._deliveries.append(tallies, delivery)
-        touched = materialize(delivered.groupBy("quote_date").agg(F.min("first_quoted").alias("time")), "days")
-
-        history = self._deliveries.read(months_of(touched, "time"))
-        days = (
-            null_safe_join(history, touched, ["quote_date"], "semi")
-            .groupBy(_GROUP)
-            .agg(F.count_distinct("transaction_id").alias("txn_cnt"), *sum_tallies())
-        )
-        figures = ["quote_cnt", "txn_cnt", "high_cost_cnt", "pa_required_cnt", tallied_mean()]
-        return self._days.apply(days.select(*_GROUP, *figures))
+        self._deliveries.append(dated.groupBy(*_GROUP, "transaction_id").agg(*tally_quotes()), delivery)
+        touched = days_of(dated, F.col("quote_date"))
+        groups = self._deliveries.read(touched).groupBy(_GROUP)
+        totals = groups.agg(F.count_distinct("transaction_id").alias("txn_cnt"), *sum_tallies())
+        self._days.overwrite(totals.select("*", tallied_mean()))
+        return self._days.read(touched)
 
     def read(self) -> DataFrame:
         return self._days.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from copaylake.functions.flags import is_set
 from copaylake.operators.rows import greatest_per_key
-from copaylake.sources.keyed import KeyedTable
+from copaylake.sources.bucketed import BucketedTable
 from copaylake.sources.schemas import CLAIMS, FEEDS, declared_columns
 
 
@@ -14,18 +14,19 @@ class ClaimLedger:
 
     A reversal deletes the payment but leaves the claim's id behind, so that a payment which comes
     after its reversal, or comes again, stays out. Batches may thus come in any order and more than once.
+    A merge stores its own outcome and reads nothing; reading settles the batches, bucket by bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"{FEEDS[CLAIMS]}, reversed boolean", ["claim_id"])
+        self._table = BucketedTable(spark, path, f"{FEEDS[CLAIMS]}, reversed boolean", "claim_id")
 
     def merge(self, claims: DataFrame) -> None:
         """Insert and update the batch's payments, and delete the claims that it reverses."""
         entries = claims.select(*declared_columns(CLAIMS), is_set("reversal_flag").alias("reversed"))
-        self._table.merge(entries.where("claim_status = 'PAID' OR reversed"), _settle)
+        self._table.append(_settle(entries.where("claim_status = 'PAID' OR reversed")))
 
     def read(self) -> DataFrame:
-        return self._table.read().where("NOT reversed").drop("reversed")
+        return _settle(self._table.read()).where("NOT reversed").drop("reversed")
 
 
 def _settle(entries: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from copaylake.silver.entities import current_quotes
-from copaylake.sources.keyed import KeyedTable
+from copaylake.sources.bucketed import BucketedTable
 from copaylake.sources.schemas import FEEDS, QUOTES, declared_columns
 
 
@@ -11,15 +11,16 @@ class CurrentQuotes:
     """A stored table with one quote per transaction, kept current as quotes arrive.
 
     The latest quote wins by its own time, not by its arrival. So batches may come in any order and
-    more than once, and a merge that was stopped is simply run again.
+    more than once, and a merge that was stopped is simply run again. A merge stores its own latest quotes
+    and reads nothing; reading picks the latest of those, bucket by bucket.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, FEEDS[QUOTES], ["transaction_id"])
+        self._table = BucketedTable(spark, path, FEEDS[QUOTES], "transaction_id")
 
     def merge(self, quotes: DataFrame) -> None:
         """Insert new transactions and update repriced ones. Quotes without a transaction are left out."""
-        self._table.merge(quotes.select(declared_columns(QUOTES)), current_quotes)
+        self._table.append(current_quotes(quotes.select(declared_columns(QUOTES))))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return current_quotes(self._table.read())

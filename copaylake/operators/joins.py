@@ -1,7 +1,7 @@
 """Joins that stay parallel when one key holds much of the data.
 
 Spark broadcasts a side that it finds to be below ``spark.sql.autoBroadcastJoinThreshold`` and
-shuffles both sides otherwise. The only broadcast that is forced here is of a filter of fixed size.
+shuffles both sides otherwise. No broadcast is forced here.
 """
 
 import operator
@@ -20,8 +20,6 @@ HOT_SIZE = 200_000
 
 # A key of the size in question is expected this often in the sample that looks for it.
 _SAMPLED_ROWS = 16
-# The 64-bit words of a Bloom filter. With ten million keys in it, about 1% of other keys get through.
-_FILTER_WORDS = 2**21
 
 
 def skew_join(
@@ -62,24 +60,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return _join(left, right, on, how, F.equal_null, [])
 
 
-def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a large table that match a row of ``wanted`` on all of its columns. Null equals null.
-
-    A Bloom filter of the wanted rows thins the table out as it is scanned. So little more than the
-    matches is shuffled, even where ``wanted`` itself is far too large to be broadcast.
-    """
-    keys = wanted.columns
-    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    # Three groups of six bits choose the bits within a word, and the next ones choose the word.
-    places = (F.shiftright(digest, offset).bitwiseAND(63).cast("int") for offset in (0, 6, 12))
-    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    word = F.shiftright(digest, 18).bitwiseAND(_FILTER_WORDS - 1)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return null_safe_join(rows.join(F.broadcast(words), may_match, "semi"), wanted.distinct(), keys, "semi")
-
-
 def crowded_keys(rows: DataFrame, *keys: str, size: int | None = None) -> DataFrame | None:
     """The keys that are on more than about ``size`` rows, by default a crowd; None if there are none.
 

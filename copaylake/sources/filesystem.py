@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, sorted."""
     file_system, location = _resolve(spark, join(escape_glob(folder), pattern))

@@ -1,78 +1,119 @@
-"""The rows that a job has taken in so far, as an ordinary partitioned Parquet table."""
+"""Ordinary Parquet tables, partitioned by UTC day, of which a batch reads and writes only the days that it touches."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from copaylake.functions.times import utc_month
-from copaylake.operators.joins import matching_rows, null_safe_join
+from copaylake.operators.joins import null_safe_join
 from copaylake.operators.rows import conform, no_rows
+from copaylake.session import default_settings
 from copaylake.sources import filesystem
 
+# Days as they are named in folders, such as 2025-01-31.
+Days = Collection[str]
+
 _UNDATED = "undated"
+# For a batch that is small but touches many days: use all cores to write, and not a task per folder to list.
+_MANY_SMALL_DAYS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 
 @dataclass(frozen=True)
-class History:
-    """Rows that are added in named batches, partitioned by the UTC ``month`` of ``time`` and by ``batch``.
-
-    Looking something up lists and reads only the months in question, however long the history is.
-    A batch that is run again, after a stop or by mistake, overwrites its own partitions and no others.
-    """
+class _ByDay:
+    """A table with the columns of ``schema``, partitioned by the date that the expression ``day`` gives."""
 
     spark: SparkSession
     path: str
     schema: str
-    time: str | None = None
-
-    def read(self, months: Collection[str] | None = None, without: str | int | None = None) -> DataFrame:
-        """The rows of all batches but ``without``; of the ``months`` from :func:`months_of`, if given."""
-        rows = self._partitions("month=*" if months is None else f"month={{{','.join(months)}}}")
-        if without is not None:
-            rows = rows.where(F.col("batch") != _batch_label(without))
-        return rows.drop("month", "batch")
-
-    def append(self, rows: DataFrame, batch: str | int) -> DataFrame:
-        """Add a batch and return its rows as stored."""
-        month = _month_label(utc_month(self.time)) if self.time else F.lit(_UNDATED)
-        labelled = conform(rows, self.schema).withColumns({"month": month, "batch": F.lit(_batch_label(batch))})
-        writer = labelled.write.partitionBy("month", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-        return self._partitions(f"month=*/batch={_batch_label(batch)}").drop("month", "batch")
+    day: Column
+
+    def days(self) -> set[str]:
+        """The days that are stored."""
+        return {filesystem.base_name(folder).removeprefix("day=") for folder in self._folders(None)}
+
+    def _folders(self, days: Days | None, below: str = "") -> list[str]:
+        named = "*" if days is None else f"{{{','.join(days)}}}"
+        return filesystem.glob(self.spark, self.path, f"day={named}{below}")
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        with default_settings(self.spark, _MANY_SMALL_DAYS):
+            return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, **labels: str) -> None:
+        """Replace the partitions that get rows. Rebalancing gives a small day one file and splits a large one."""
+        dated = conform(rows, self.schema).withColumn("day", day_label(self.day)).hint("rebalance", "day")
+        writer = dated.select("*", *(F.lit(label).alias(name) for name, label in labels.items())).write
+        with default_settings(rows.sparkSession, _MANY_SMALL_DAYS):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["day", *labels])
+
+
+class DailyTable(_ByDay):
+    """A result whose days are computed anew from a :class:`History`, so a stopped write is simply repeated."""
+
+    def read(self, days: Days | None = None) -> DataFrame:
+        return self._read(self._folders(days))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace each day that ``rows`` have, and leave the others alone."""
+        self._write(rows)
+
+    def clear(self, days: Days) -> None:
+        """Replace those of the days that are stored with no rows."""
+        for folder in self._folders(days):
+            no_rows(self.spark, self.schema).write.parquet(folder, mode="overwrite")
+
+
+class History(_ByDay):
+    """The rows that a job has taken in, in a folder per day and named batch.
+
+    A batch that is run again, after a stop or by mistake, overwrites its own folders and no others.
+    """
+
+    def read(self, days: Days | None = None, without: str | int | None = None) -> DataFrame:
+        """The rows of all batches but ``without``."""
+        skipped = None if without is None else f"batch={_batch_label(without)}"
+        return self._read([path for path in self._folders(days, "/batch=*") if filesystem.base_name(path) != skipped])
+
+    def append(self, rows: DataFrame, batch: str | int) -> None:
+        self._write(rows, batch=_batch_label(batch))
 
     def append_unseen(self, rows: DataFrame, batch: str | int, identity: Sequence[str]) -> DataFrame:
-        """Like :meth:`append`, for one of each set of copies, unless an earlier batch had its ``identity``.
+        """Add one of each set of copies, unless an earlier batch had its ``identity``, and return those as stored.
 
-        A copy has the time of its original, so only the batch's own months are searched.
+        A copy has the time of its original, so only the batch's own days are searched.
         """
-        unseen = rows.distinct()
-        if filesystem.exists(self.spark, self.path):
-            earlier = self.read(months_of(rows, self.time) if self.time else None, without=batch)
-            seen = matching_rows(earlier.select(*identity), rows.select(*identity))
-            unseen = null_safe_join(unseen, seen, identity, "anti")
-        return self.append(unseen, batch)
-
-    def _partitions(self, pattern: str) -> DataFrame:
-        schema = f"{self.schema}, month string, batch string"
-        folders = filesystem.glob(self.spark, self.path, pattern)
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        days = days_of(rows, self.day)
+        earlier = self.read(days, without=batch).select(*identity)
+        # In this order, a batch that is small enough to be broadcast spares the stored days a shuffle.
+        seen = null_safe_join(earlier, rows.select(*identity).distinct(), identity, "semi")
+        self.append(null_safe_join(rows.distinct(), seen, identity, "anti"), batch)
+        return self._read(self._folders(days, f"/batch={_batch_label(batch)}"))
+
+
+def days_of(rows: DataFrame, first: Column, last: Column | None = None) -> set[str]:
+    """The days of the rows, or of their stretches of dates from ``first`` to ``last``. The calendar bounds them."""
+    day = first if last is None else F.explode_outer(F.sequence(first, last))
+    days = rows.select(day.alias("day")).distinct()
+    return {label for (label,) in days.select(day_label(F.col("day"))).collect()}
 
 
-def months_of(rows: DataFrame, start: Column | str, end: Column | str | None = None) -> list[str]:
-    """The partitions that hold the rows' instants, or their stretches from ``start`` to ``end``."""
-    first, last = utc_month(start), utc_month(start if end is None else end)
-    stretches = rows.select(first.alias("first"), last.alias("last"))
-    months = stretches.select(F.explode_outer(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
-    return [label for (label,) in months.distinct().select(_month_label(F.col("month"))).collect()]
+def with_neighbours(days: Days, before: int, after: int) -> set[str]:
+    """The days together with so many before and after each."""
+    steps = [timedelta(days=step) for step in range(-before, after + 1)]
+    dates = [date.fromisoformat(day) for day in days if str(date.min) <= day <= str(date.max)]
+    return {*days, *(str(day + step) for day in dates for step in steps if date.min - day <= step <= date.max - day)}
 
 
-def _month_label(month_start: Column) -> Column:
-    return F.coalesce(month_start.cast("string"), F.lit(_UNDATED))
+def day_label(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(_UNDATED))
 
 
 def _batch_label(batch: str | int) -> str:

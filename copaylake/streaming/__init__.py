@@ -1,8 +1,8 @@
 """Structured Streaming jobs over folders in which feed files keep arriving.
 
-Rows come weeks late and must still count, so most jobs can't have a watermark. Where a job has to
-remember every single row, it doesn't let the state store grow to the size of the feed: it keeps a
-Parquet history, and each micro-batch looks up and rewrites only what it touches. That also lets
-adaptive execution split a hot key, which it can't do for a stateful operator. Every write is tied to
-the batch id, which makes a replayed batch harmless.
+Rows come weeks late and must still count, so no job can drop them at a watermark, and a state store
+would grow to the size of the feed. The jobs keep Parquet tables instead, partitioned by day or bucketed
+by key, and each micro-batch rewrites only what it touches. That also lets adaptive execution split a
+hot key, which it can't do for a stateful operator. Every write is either tied to the batch id or
+derived from those that are, which makes a replayed batch harmless.
 """

@@ -1,15 +1,12 @@
 """Matching requests with their quotes, to show those that went unanswered."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from copaylake.functions.times import millis_between, shifted, time_slot
-from copaylake.operators.joins import matching_rows
-from copaylake.operators.rows import stack
+from copaylake.functions.times import millis_between, shifted, time_slot, utc_date
 from copaylake.silver.entities import request_time
-from copaylake.sources.history import History, months_of
-from copaylake.sources.keyed import KeyedTable
+from copaylake.sources.history import DailyTable, History, day_label, days_of, with_neighbours
 from copaylake.sources.schemas import QUOTES, REQUESTS
 from copaylake.streaming.job import StreamJob
 
@@ -31,8 +28,8 @@ class RequestOutcomes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._calls = History(spark, self.path("calls"), _CALLS, "time")
-        self._outcomes = KeyedTable(spark, self.path("outcomes"), _OUTCOMES, ["transaction_id", "request_ts"])
+        self._calls = History(spark, self.path("calls"), _CALLS, utc_date("time"))
+        self._outcomes = DailyTable(spark, self.path("outcomes"), _OUTCOMES, utc_date("request_ts"))
 
     def sink(self, requests: DataFrame, quotes: DataFrame) -> DataStreamWriter:
         asked = requests.select("transaction_id", request_time(requests), F.lit(False))
@@ -41,35 +38,35 @@ class RequestOutcomes(StreamJob):
         return calls.dropna().writeStream.foreachBatch(self.process)
 
     def process(self, calls: DataFrame, batch_id: int) -> None:
-        unseen = self._calls.append_unseen(calls, batch_id, identity=calls.columns)
-        nearby = [unseen.withColumn("is_new", F.lit(True))]
-        if batch_id > 0:
-            months = months_of(unseen, shifted("time", -ANSWER_SECONDS), shifted("time", ANSWER_SECONDS))
-            earlier = matching_rows(self._calls.read(months, without=batch_id), unseen.select("transaction_id"))
-            nearby.append(earlier.withColumn("is_new", F.lit(False)))
-        self._outcomes.apply(_changed_outcomes(stack(nearby)), version=batch_id)
+        self._calls.append(calls.distinct(), batch_id)
+        touched = days_of(calls, utc_date(_earliest_request()), utc_date("time"))
+        outcomes = _outcomes(self._calls.read(with_neighbours(touched, before=0, after=1)).distinct())
+        self._outcomes.overwrite(outcomes.where(day_label(self._outcomes.day).isin(touched)))
 
     def result(self) -> DataFrame:
         return self._outcomes.read()
 
 
-def _changed_outcomes(calls: DataFrame) -> DataFrame:
-    """The outcomes of the requests that are new, or whose first answer is.
+def _earliest_request() -> Column:
+    """The time of the earliest request that a call bears on."""
+    return F.when(F.col("is_quote"), shifted("time", -ANSWER_SECONDS)).otherwise(F.col("time"))
+
+
+def _outcomes(calls: DataFrame) -> DataFrame:
+    """The outcome of each request among distinct calls.
 
     Reading a transaction's calls backwards in time gives each request the next quote without
     pairing them. That is done per slot of time, so a hot transaction is spread out; a quote just
     after a slot's end is lent to that slot too.
     """
-    earliest_request = F.when(F.col("is_quote"), shifted("time", -ANSWER_SECONDS)).otherwise(F.col("time"))
-    slots = F.sequence(time_slot(earliest_request, _SLOT_SECONDS), time_slot("time", _SLOT_SECONDS))
+    slots = F.sequence(time_slot(_earliest_request(), _SLOT_SECONDS), time_slot("time", _SLOT_SECONDS))
     from_now_on = Window.partitionBy("transaction_id", "slot").orderBy(F.desc("time"))
     quote_time = F.when(F.col("is_quote"), F.col("time"))
     answer = F.when(F.col("next_quote") <= shifted("time", ANSWER_SECONDS), F.col("next_quote"))
     return (
         calls.withColumn("slot", F.explode(slots))
         .withColumn("next_quote", F.min(quote_time).over(from_now_on))
-        .withColumn("next_new_quote", F.min(F.when(F.col("is_new"), quote_time)).over(from_now_on))
-        .where(~F.col("is_quote") & (F.col("is_new") | (answer == F.col("next_new_quote"))))
+        .where(~F.col("is_quote"))
         .select(
             "transaction_id",
             F.col("time").alias("request_ts"),

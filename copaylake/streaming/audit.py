@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from copaylake.functions.flags import not_null
 from copaylake.functions.times import utc_date
 from copaylake.sources.history import History
-from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import AUDIT_EVENTS, FEEDS
-from copaylake.streaming.job import StreamJob, add_to_totals
+from copaylake.streaming.job import StreamJob
+from copaylake.streaming.totals import DailyTotals
 
 # An alert needs at least this many failures, and more failures than other events.
 MIN_FAILURES = 3
@@ -20,14 +20,15 @@ _TIME = "event_timestamp_utc"
 class AuditIngest(StreamJob):
     """Lands each audit event in Bronze exactly once, however late it or a repeat of it comes.
 
-    Bronze is its own memory. A repeat has the time of its original, so only that month is searched.
+    Bronze is its own memory. A repeat has the time of its original, so only that day is searched.
     """
 
     feeds = (AUDIT_EVENTS,)
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._bronze = History(spark, self.path(AUDIT_EVENTS), f"{FEEDS[AUDIT_EVENTS]}, event_date date", _TIME)
+        columns = f"{FEEDS[AUDIT_EVENTS]}, event_date date"
+        self._bronze = History(spark, self.path(AUDIT_EVENTS), columns, F.col("event_date"))
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
         return events.withColumn("event_date", utc_date(_TIME)).writeStream.foreachBatch(self.process)
@@ -50,11 +51,9 @@ class FailureAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         events = f"audit_event_id string, {_TIME} timestamp, source_system string, success_flag string"
-        windows = "window_start timestamp, source_system string, event_cnt bigint, failed_cnt bigint"
-        keys = ["window_start", "source_system"]
-        self._events = History(spark, self.path("events"), events, _TIME)
-        self._windows = KeyedTable(spark, self.path("windows"), windows, keys)
-        self._alerts = KeyedTable(spark, self.path("alerts"), windows, keys)
+        window, counts = "window_start timestamp, source_system string", "event_cnt bigint, failed_cnt bigint"
+        self._events = History(spark, self.path("events"), events, utc_date(_TIME))
+        self._windows = DailyTotals(spark, self.path("windows"), window, counts, utc_date("window_start"), _judged)
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
         timed = events.select("audit_event_id", _TIME, "source_system", "success_flag").where(not_null(_TIME))
@@ -66,50 +65,62 @@ class FailureAlerts(StreamJob):
             .groupBy(F.window(_TIME, "15 minutes", "5 minutes").start.alias("window_start"), "source_system")
             .agg(F.count("*").alias("event_cnt"), F.count_if(F.col("success_flag") == "N").alias("failed_cnt"))
         )
-        changed = add_to_totals(self._windows, increments, batch_id)
-        is_alarming = (F.col("failed_cnt") >= MIN_FAILURES) & (F.col("failed_cnt") * 2 > F.col("event_cnt"))
-        refuted = self._alerts.lookup(changed.where(~is_alarming).select(*self._alerts.keys))
-        self._alerts.apply(changed.where(is_alarming), refuted, batch_id)
+        self._windows.add(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._windows.read().where("is_alert").drop("is_alert")
 
 
-class ClosedDayKpis(StreamJob):
-    """Appends each UTC day's figures per event type once, when the day is closed, and never revises them.
+class DailyEventKpis(StreamJob):
+    """Keeps each UTC day's figures per event type. Every distinct event with a time counts exactly once.
 
-    This suits consumers that can't take corrections. A day closes when events from ``grace`` after
-    its end have been seen, and stragglers that come later still are left out. In return the
-    watermark keeps Spark's state down to the open days.
+    A day ``is_closed`` once the watermark has passed it, that is, when events from ``grace_days`` after
+    its end have been seen. That only tells readers that the day has settled: an event that comes later
+    still is appended as a correction and revises its day.
     """
 
     feeds = (AUDIT_EVENTS,)
-    _SCHEMA = "event_date date, event_type string, event_cnt bigint, failed_cnt bigint, avg_latency_ms double"
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, grace: str = "2 days"):
+    def __init__(self, spark: SparkSession, folder: str | None = None, grace_days: int = 2):
         super().__init__(spark, folder)
-        self._grace = grace
+        events = f"audit_event_id string, {_TIME} timestamp, event_type string, success_flag string, latency_ms int"
+        group = "event_date date, event_type string"
+        sums = "event_cnt bigint, failed_cnt bigint, measured_cnt bigint, total_ms bigint"
+        self._events = History(spark, self.path("events"), events, utc_date(_TIME))
+        self._days = DailyTotals(spark, self.path("days"), group, sums, F.col("event_date"), _with_mean_latency)
+        self._grace_days = grace_days
 
     def sink(self, events: DataFrame) -> DataStreamWriter:
-        # Repeats are dropped by grouping, which, unlike dropDuplicates, merges them ahead of the shuffle.
-        event = ["audit_event_id", "event_type", "success_flag", "latency_ms"]
-        days = (
-            events.where(not_null(_TIME))
-            .withWatermark(_TIME, self._grace)
-            .groupBy(F.window(_TIME, "1 day"), *event)
-            .count()
-            .groupBy("window", "event_type")
+        needed = events.select("audit_event_id", _TIME, "event_type", "success_flag", "latency_ms")
+        return needed.where(not_null(_TIME)).writeStream.foreachBatch(self.process)
+
+    def process(self, events: DataFrame, batch_id: int) -> None:
+        latency = F.when(F.col("latency_ms") >= 0, F.col("latency_ms"))
+        increments = (
+            self._events.append_unseen(events, batch_id, ["audit_event_id"])
+            .groupBy(utc_date(_TIME).alias("event_date"), "event_type")
             .agg(
                 F.count("*").alias("event_cnt"),
                 F.count_if(F.col("success_flag") == "N").alias("failed_cnt"),
-                F.avg(F.when(F.col("latency_ms") >= 0, F.col("latency_ms"))).alias("avg_latency_ms"),
+                F.count(latency).alias("measured_cnt"),
+                F.sum(latency).alias("total_ms"),
             )
         )
-        closed = days.select(utc_date("window.start").alias("event_date"), *days.columns[1:])
-        return closed.writeStream.format("parquet").option("path", self.path("days"))
+        self._days.add(increments, batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self.path("days"))
+        days = self._days.read()
+        watermark = days.agg(F.date_sub(F.max("event_date"), self._grace_days)).scalar()
+        return days.withColumn("is_closed", F.col("event_date") < watermark)
+
+
+def _judged(windows: DataFrame) -> DataFrame:
+    failed = F.col("failed_cnt")
+    return windows.withColumn("is_alert", (failed >= MIN_FAILURES) & (failed * 2 > F.col("event_cnt")))
+
+
+def _with_mean_latency(days: DataFrame) -> DataFrame:
+    return days.withColumn("avg_latency_ms", F.try_divide("total_ms", "measured_cnt")).drop("total_ms", "measured_cnt")
 
 
 def stream_audit_failure_alerts(
@@ -120,5 +131,5 @@ def stream_audit_failure_alerts(
 
 
 def stream_event_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the audit events that have arrived, and return the figures of the days that are closed."""
-    return ClosedDayKpis(spark, output_dir).catch_up(data_dir)
+    """Stream the audit events that have arrived, and return each day's figures per event type."""
+    return DailyEventKpis(spark, output_dir).catch_up(data_dir)

@@ -5,45 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from copaylake.silver.entities import case_states
-from copaylake.sources.keyed import KeyedTable
-from copaylake.sources.schemas import PRIOR_AUTHS
+from copaylake.sources.bucketed import BucketedTable
+from copaylake.sources.schemas import FEEDS, PRIOR_AUTHS
 from copaylake.streaming.job import StreamJob
 
-_CASES = """
-    pa_request_id string, transaction_id string, request_timestamp_utc timestamp, decision_status string,
-    decision_timestamp_utc timestamp, first_decision_ts timestamp, ever_denied boolean"""
+_SHOWN = ["pa_request_id", "transaction_id", "request_timestamp_utc", "decision_status", "decision_timestamp_utc"]
 
 
 class CaseStatus(StreamJob):
     """Keeps each case's latest decision, the time of its first one, and whether it was ever denied.
 
-    Decisions rank by their own time, so a pending row that comes late undoes nothing. Spark's state
-    store has one row per case, which never expires because an appeal may come at any time. A
-    micro-batch hands on only the cases that it has news of, and never reads the stored table.
+    Decisions rank by their own time, so a pending row that comes late undoes nothing. A micro-batch
+    stores what it knows of its own cases, without state and without reading the table. Reading combines
+    the batches, bucket by bucket.
     """
 
     feeds = (PRIOR_AUTHS,)
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._cases = KeyedTable(spark, self.path("cases"), _CASES, ["pa_request_id"])
+        columns = f"{FEEDS[PRIOR_AUTHS]}, first_decision_ts timestamp, ever_denied boolean"
+        self._cases = BucketedTable(spark, self.path("cases"), columns, "pa_request_id")
 
     def sink(self, reports: DataFrame) -> DataStreamWriter:
-        cases = case_states(
-            reports,
-            first_decision_ts=F.min("decision_timestamp_utc"),
-            ever_denied=F.bool_or(F.col("decision_status").eqNullSafe("DENIED")),
-        )
-        return cases.writeStream.outputMode("update").foreachBatch(self.process)
-
-    def process(self, cases: DataFrame, batch_id: int) -> None:
-        if self._cases.has_version(batch_id):
-            # Spark saves the state of a replayed batch only if its rows are consumed.
-            cases.write.format("noop").mode("append").save()
-        self._cases.apply(cases, version=batch_id)
+        so_far = {
+            "first_decision_ts": F.col("decision_timestamp_utc"),
+            "ever_denied": F.col("decision_status").eqNullSafe("DENIED"),
+        }
+        return reports.withColumns(so_far).writeStream.foreachBatch(self.process)
+
+    def process(self, reports: DataFrame, batch_id: int) -> None:
+        self._cases.append(_combine(reports), batch_id)
 
     def result(self) -> DataFrame:
-        return self._cases.read()
+        return _combine(self._cases.read()).select(*_SHOWN, "first_decision_ts", "ever_denied")
+
+
+def _combine(states: DataFrame) -> DataFrame:
+    return case_states(states, first_decision_ts=F.min("first_decision_ts"), ever_denied=F.bool_or("ever_denied"))
 
 
 def stream_pa_case_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from copaylake.functions.flags import not_null
+from copaylake.functions.times import utc_date
 from copaylake.gold.tallies import TALLY_SCHEMA, tallied_mean, tally_quotes
 from copaylake.operators.rows import no_rows
 from copaylake.silver.quotes import QUOTES_SILVER, enrich_quotes
 from copaylake.sources.history import History
-from copaylake.sources.keyed import KeyedTable
 from copaylake.sources.schemas import DRUGS, FEEDS, PLANS, QUOTES
 from copaylake.sources.stores import read_feeds
-from copaylake.streaming.job import StreamJob, add_to_totals
+from copaylake.streaming.job import StreamJob
+from copaylake.streaming.totals import DailyTotals
 
 _TIME = "response_timestamp_utc"
 
@@ -46,9 +47,9 @@ class HourlyQuoteKpis(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        hours = f"window_start timestamp, patient_plan_type string, {TALLY_SCHEMA}"
-        self._quotes = History(spark, self.path("quotes"), FEEDS[QUOTES], _TIME)
-        self._hours = KeyedTable(spark, self.path("hours"), hours, ["window_start", "patient_plan_type"])
+        hour = "window_start timestamp, patient_plan_type string"
+        self._quotes = History(spark, self.path("quotes"), FEEDS[QUOTES], utc_date(_TIME))
+        self._hours = DailyTotals(spark, self.path("hours"), hour, TALLY_SCHEMA, utc_date("window_start"), _with_mean)
 
     def sink(self, quotes: DataFrame) -> DataStreamWriter:
         return quotes.where(not_null(_TIME)).writeStream.foreachBatch(self.process)
@@ -56,11 +57,14 @@ class HourlyQuoteKpis(StreamJob):
     def process(self, quotes: DataFrame, batch_id: int) -> None:
         unseen = self._quotes.append_unseen(quotes, batch_id, identity=quotes.columns)
         hours = unseen.groupBy(F.window(_TIME, "1 hour").start.alias("window_start"), "patient_plan_type")
-        add_to_totals(self._hours, hours.agg(*tally_quotes()), batch_id)
+        self._hours.add(hours.agg(*tally_quotes()), batch_id)
 
     def result(self) -> DataFrame:
-        counts = ["quote_cnt", "high_cost_cnt", "pa_required_cnt", "step_therapy_cnt"]
-        return self._hours.read().select(*self._hours.keys, *counts, tallied_mean())
+        return self._hours.read()
+
+
+def _with_mean(tallies: DataFrame) -> DataFrame:
+    return tallies.select("*", tallied_mean()).drop("priced_cnt", "price_cents")
 
 
 def stream_silver_price_quote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,20 +8,20 @@ from copaylake.functions.flags import not_null
 from copaylake.functions.money import cents, from_cents
 from copaylake.functions.times import utc_date
 from copaylake.gold.offers import compare_offers
-from copaylake.operators.joins import matching_rows
+from copaylake.operators.joins import null_safe_join
 from copaylake.operators.rows import stack
-from copaylake.sources.history import History
-from copaylake.sources.keyed import KeyedTable
-from copaylake.sources.schemas import ALTERNATIVES, FEEDS, QUOTES
+from copaylake.sources.bucketed import BucketedTable
+from copaylake.sources.schemas import ALTERNATIVES, QUOTES
 from copaylake.sources.scratch import materialize, short_lived_scratch
-from copaylake.streaming.job import StreamJob, add_to_totals
+from copaylake.streaming.job import StreamJob
+from copaylake.streaming.totals import DailyTotals
 
 _TIME = "response_timestamp_utc"
 _GROUP = ["quote_date", "patient_plan_type"]
-_COMPARED = ["transaction_id", "patient_plan_type", "price_quote", _TIME, "alt_row_id", "alt_price_quote"]
-_DAYS = """
-    quote_date date, patient_plan_type string, pair_cnt bigint, positive_savings_cases bigint,
-    savings_cents double"""
+_GROUP_SCHEMA = "quote_date date, patient_plan_type string"
+# A quote, or an alternative if it has no date. Copies have the same row_id.
+_PRICES = f"transaction_id string, row_id string, price double, {_GROUP_SCHEMA}"
+_SUMS = "pair_cnt bigint, positive_savings_cases bigint, savings_cents double"
 
 
 class DailySavings(StreamJob):
@@ -29,52 +29,59 @@ class DailySavings(StreamJob):
 
     Either side may come first. A micro-batch adds just the pairs that it completes: its new quotes
     with all alternatives, and the earlier quotes with its new alternatives. Alternatives carry no
-    time, so finding the partners scans the whole history, in the few columns that are compared.
+    time, so the prices seen so far are bucketed by transaction. One lookup in that narrow table,
+    which isn't shuffled, finds both the repeats and the partners.
     """
 
     feeds = (QUOTES, ALTERNATIVES)
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        rows = f"{FEEDS[QUOTES]}, alt_row_id string, alt_price_quote double"
-        self._rows = History(spark, self.path("rows"), rows)
-        self._days = KeyedTable(spark, self.path("days"), _DAYS, _GROUP)
+        self._prices = BucketedTable(spark, self.path("prices"), _PRICES, "transaction_id")
+        self._days = DailyTotals(spark, self.path("days"), _GROUP_SCHEMA, _SUMS, F.col("quote_date"), _in_money)
 
     def sink(self, quotes: DataFrame, alternatives: DataFrame) -> DataStreamWriter:
-        offers = alternatives.select("transaction_id", "alt_row_id", "alt_price_quote")
-        rows = stack([quotes.where(not_null(_TIME)), offers])
-        return rows.where(not_null("transaction_id")).writeStream.foreachBatch(self.process)
+        # A quote has no id of its own. JSON alone would cut its time to milliseconds.
+        digest = F.md5(F.to_json(F.struct("*", F.unix_micros(_TIME))))
+        quoted = quotes.where(not_null(_TIME)).select(
+            "transaction_id", digest, "price_quote", utc_date(_TIME), "patient_plan_type"
+        )
+        offered = alternatives.select("transaction_id", "alt_row_id", "alt_price_quote", F.lit(None), F.lit(None))
+        prices = quoted.union(offered).toDF("transaction_id", "row_id", "price", *_GROUP)
+        return prices.where(not_null("transaction_id")).writeStream.foreachBatch(self.process)
 
     @short_lived_scratch()
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        unseen = self._rows.append_unseen(rows, batch_id, identity=rows.columns)
-        if batch_id == 0:
-            completed = compare_offers(_quotes(unseen), _alternatives(unseen))
-        else:
-            earlier = self._rows.read(without=batch_id).select(_COMPARED)
-            earlier = materialize(matching_rows(earlier, unseen.select("transaction_id")), "partners")
-            of_new_quotes = compare_offers(_quotes(unseen), _alternatives(stack([unseen, earlier])))
-            completed = stack([of_new_quotes, compare_offers(_quotes(earlier), _alternatives(unseen))])
+    def process(self, prices: DataFrame, batch_id: int) -> None:
+        earlier = materialize(self._prices.look_up(prices, range(batch_id)), "partners")
+        identity = ["transaction_id", "row_id", "quote_date"]
+        self._prices.append(null_safe_join(prices.distinct(), earlier, identity, "anti"), batch_id)
+        unseen = self._prices.read(range(batch_id, batch_id + 1))
+
+        completed = compare_offers(_quotes(unseen), _alternatives(stack([unseen, earlier])))
+        if batch_id > 0:
+            completed = stack([completed, compare_offers(_quotes(earlier), _alternatives(unseen))])
         saved = cents("price_quote") * F.col("cheaper_cnt") - F.col("cheaper_cents")
         increments = completed.groupBy(_GROUP).agg(
             F.sum("offer_cnt").alias("pair_cnt"),
             F.sum("cheaper_cnt").alias("positive_savings_cases"),
             F.sum(saved).alias("savings_cents"),
         )
-        add_to_totals(self._days, increments.fillna(0), batch_id)
+        self._days.add(increments.fillna(0), batch_id)
 
     def result(self) -> DataFrame:
-        total = from_cents("savings_cents")
-        return self._days.read().withColumn("positive_savings_total", total).drop("savings_cents")
+        return self._days.read()
+
+
+def _quotes(prices: DataFrame) -> DataFrame:
+    return prices.where("quote_date IS NOT NULL").selectExpr("transaction_id", "price AS price_quote", *_GROUP)
 
 
-def _quotes(rows: DataFrame) -> DataFrame:
-    dated = rows.where("alt_row_id IS NULL").withColumn("quote_date", utc_date(_TIME))
-    return dated.select("transaction_id", "price_quote", *_GROUP)
+def _alternatives(prices: DataFrame) -> DataFrame:
+    return prices.where("quote_date IS NULL").selectExpr("transaction_id", "price AS alt_price_quote")
 
 
-def _alternatives(rows: DataFrame) -> DataFrame:
-    return rows.where("alt_row_id IS NOT NULL")
+def _in_money(days: DataFrame) -> DataFrame:
+    return days.withColumn("positive_savings_total", from_cents("savings_cents")).drop("savings_cents")
 
 
 def stream_alt_savings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,15 +1,14 @@
 """Sessions of price checks: the requests that were made for one member at one visit."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from copaylake.functions.flags import holds, not_null
-from copaylake.functions.times import shifted, time_slot
-from copaylake.operators.joins import matching_rows, skew_join
+from copaylake.functions.times import shifted, time_slot, utc_date
+from copaylake.operators.joins import skew_join
 from copaylake.silver.entities import request_time
-from copaylake.sources.history import History, months_of
-from copaylake.sources.keyed import KeyedTable
+from copaylake.sources.history import DailyTable, Days, History, day_label, days_of, with_neighbours
 from copaylake.sources.schemas import REQUESTS
 from copaylake.sources.scratch import materialize, short_lived_scratch
 from copaylake.streaming.job import StreamJob
@@ -51,16 +50,16 @@ def sessionize(checks: DataFrame) -> DataFrame:
 class PriceCheckSessions(StreamJob):
     """Keeps the sessions of all members. A late request may extend a session or fuse two.
 
-    A micro-batch reopens only the sessions within reach of its requests, and forms the sessions of
-    that stretch of the member's time anew.
+    Sessions are stored by the day on which they start. A micro-batch forms those of its own days and
+    their neighbours anew, and looks further only if a session runs on beyond these.
     """
 
     feeds = (REQUESTS,)
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
-        self._checks = History(spark, self.path("checks"), _CHECKS, "time")
-        self._sessions = KeyedTable(spark, self.path("sessions"), _SESSIONS, ["member_sk", "session_start"])
+        self._checks = History(spark, self.path("checks"), _CHECKS, utc_date("time"))
+        self._sessions = DailyTable(spark, self.path("sessions"), _SESSIONS, utc_date("session_start"))
 
     def sink(self, requests: DataFrame) -> DataStreamWriter:
         needed = ["member_sk", "time", "transaction_id"]
@@ -69,31 +68,31 @@ class PriceCheckSessions(StreamJob):
 
     @short_lived_scratch()
     def process(self, checks: DataFrame, batch_id: int) -> None:
-        unseen = self._checks.append_unseen(checks, batch_id, identity=checks.columns)
-        affected, reopened = self._reopen(unseen) if batch_id > 0 else (unseen, None)
-        self._sessions.apply(sessionize(affected), reopened, batch_id)
+        self._checks.append(checks.distinct(), batch_id)
+        sessions, rewritten = self._reform(days_of(checks, *_reach("time", "time")))
+        self._sessions.overwrite(sessions)
+        # A day loses its last session if that is fused with one from the day before.
+        self._sessions.clear(rewritten - days_of(sessions, self._sessions.day))
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
-    def _reopen(self, unseen: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The checks whose sessions have to be formed anew, and the stored sessions that those replace."""
-        arrived = _stretches(unseen.select("member_sk", "time", "time"))
-        in_reach = (F.col("session_start") <= shifted("until", GAP_SECONDS)) & (
-            F.col("session_end") >= shifted("since", -GAP_SECONDS)
-        )
-        stored = self._sessions.lookup(unseen.select("member_sk"))
-        reopened = materialize(skew_join(stored, arrived, "member_sk", "semi", in_reach), "sessions")
-        widened = _stretches(arrived.union(reopened.select("member_sk", "session_start", "session_end")))
-        history = matching_rows(self._checks.read(months_of(widened, "since", "until")), unseen.select("member_sk"))
-        in_stretch = F.col("time").between(F.col("since"), F.col("until"))
-        return skew_join(history, widened, "member_sk", "semi", in_stretch), reopened
-
-
-def _stretches(periods: DataFrame) -> DataFrame:
-    """Per member, the stretch of time that spans all of the member's periods (member, start, end)."""
-    named = periods.toDF("member_sk", "since", "until")
-    return named.groupBy("member_sk").agg(F.min("since").alias("since"), F.max("until").alias("until"))
+    def _reform(self, touched: Days, margin: int = 2) -> tuple[DataFrame, set[str]]:
+        """All sessions of each day on which one that overlaps a ``touched`` day can start, and those days."""
+        opened = with_neighbours(touched, before=margin, after=margin)
+        sessions = materialize(sessionize(self._checks.read(opened)), "sessions")
+        start, end = utc_date("session_start"), utc_date("session_end")
+        overlapping = sessions.where(F.exists(F.sequence(start, end), lambda day: day_label(day).isin(*touched)))
+        rewritten = {*touched, *days_of(overlapping, start)}
+        sessions = sessions.where(day_label(start).isin(rewritten))
+        if days_of(sessions, *_reach("session_start", "session_end")) & self._checks.days() <= opened:
+            return sessions, rewritten
+        return self._reform(touched, 2 * margin)
+
+
+def _reach(start: str, end: str) -> tuple[Column, Column]:
+    """The first and the last day on which a request could still belong to a stretch of time."""
+    return utc_date(shifted(start, -GAP_SECONDS)), utc_date(shifted(end, GAP_SECONDS))
 
 
 def stream_price_check_sessions(

@@ -80,15 +80,6 @@ def test_a_merged_table_is_exported_as_plain_parquet(spark, run, small_dir, tmp_
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/current_quotes"), definition("current_quotes"), small_dir)
 
 
-def test_compacted_folders_are_listed_but_left_in_place(run, tmp_path):
-    folders = [tmp_path / "hours" / f"versions-{first:08d}-{last:08d}" for first, last in [(0, 0), (0, 7), (7, 7)]]
-    for folder in folders:
-        folder.mkdir(parents=True)
-        (folder / "_SUCCESS").touch()
-    assert run(f"superseded --folder {tmp_path}").split() == [f"file:{folders[0]}"]
-    assert folders[0].exists()
-
-
 def test_the_readme_lists_every_report():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in REPORTS if f"`{name}`" not in readme] == []

@@ -21,6 +21,19 @@ def test_current_quotes_ignore_the_order_of_arrival(spark, messy, messy_dir, tmp
     assert_matches_sql(CurrentQuotes(spark, str(tmp_path)).read(), definition("current_quotes"), messy_dir)
 
 
+def test_a_merge_reads_nothing_of_the_stored_table(spark, messy, tmp_path):
+    table = CurrentQuotes(spark, str(tmp_path))
+    table.merge(feed(spark, QUOTES, *messy[QUOTES]))
+    stored = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file in stored:
+        # Broken on purpose, so that reading it would fail.
+        file.write_text("broken")
+    table.merge(feed(spark, QUOTES, {"transaction_id": "T0", "response_timestamp_utc": at("2030-01-01")}))
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert rows_of(table.read().where("transaction_id = 'T0'"), "response_timestamp_utc") == [(at("2030-01-01"),)]
+
+
 def test_ledger_inserts_updates_and_deletes_for_good(spark, tmp_path):
     def paid(claim_id, day):
         return {"claim_id": claim_id, "claim_status": "PAID", "fill_date_utc": at(f"2025-01-0{day}"), "quantity": day}

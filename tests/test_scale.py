@@ -9,10 +9,11 @@ from copaylake.claims.follow_up import filled_drugs
 from copaylake.gold.offers import compare_offers
 from copaylake.gold.savings import savings_detail
 from copaylake.operators import joins
-from copaylake.operators.joins import crowded_keys, left_join_many, matching_rows, null_safe_join, skew_join
+from copaylake.operators.joins import crowded_keys, left_join_many, skew_join
 from copaylake.plans.layer import build_layer
 from copaylake.plans.silver import PRICING_SILVER
 from copaylake.reports import REPORTS
+from copaylake.sources.bucketed import BucketedTable
 from copaylake.sources.stores import CatalogStore, FolderStore
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -62,16 +63,15 @@ def test_a_left_join_splits_a_key_that_is_hot_on_the_right(spark, nothing_is_sma
     assert max(task.rows for task in tasks.collect()) < _ROWS / 6
 
 
-@pytest.mark.parametrize("words", [4, 2**21])
-def test_a_lookup_is_exact_however_full_its_filter_is(spark, nothing_is_small, skewed, monkeypatch, words):
-    monkeypatch.setattr(joins, "_FILTER_WORDS", words)
-    wanted = spark.range(-300, 600, 3).select(F.nullif("id", F.lit(9)).cast("int").alias("key"))
-    assert_same_rows(matching_rows(skewed, wanted.union(wanted)), null_safe_join(skewed, wanted, ["key"], "semi"))
-
-
-def test_a_lookup_thins_the_table_out_before_its_shuffle(spark, nothing_is_small, skewed):
-    plan = explained(matching_rows(skewed, spark.range(9).toDF("key")))
-    assert re.search(r"Exchange hashpartitioning.*\n.*BroadcastHashJoin .*LeftSemi", plan)
+def test_a_bucketed_table_is_searched_and_grouped_without_being_shuffled(nothing_is_small, spark, skewed, tmp_path):
+    stored = BucketedTable(spark, str(tmp_path), "key bigint, payload bigint", "key")
+    stored.append(skewed.where("payload < 0"))
+    stored.append(skewed.where("payload >= 0"))
+    wanted = spark.range(-300, 600, 3).toDF("key")
+    found = stored.look_up(wanted.union(wanted))
+    assert_same_rows(found, skewed.join(wanted, "key", "semi"))
+    assert "Bucketed: true" in explained(found) and "Exchange" not in explained(found).partition("FileScan")[0]
+    assert "Exchange" not in explained(stored.read().groupBy("key").max())
 
 
 def test_bucketed_silver_is_joined_without_a_shuffle(spark, nothing_is_small, small_dir):

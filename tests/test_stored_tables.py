@@ -1,74 +1,73 @@
 """Tables that grow by batches, and the scratch space."""
 
-import random
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
+from copaylake.functions.times import utc_date
 from copaylake.sources import filesystem
-from copaylake.sources.history import History, months_of
-from copaylake.sources.keyed import KeyedTable, superseded_folders
-from copaylake.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from copaylake.sources.bucketed import BucketedTable
+from copaylake.sources.history import History, days_of
+from copaylake.sources.scratch import Passes, materialize, scratch_folder, short_lived_scratch
 from tests.support.feeds import at, rows_of, table
 
 _PAIRS = "key string, value int"
 _EVENTS = "id int, time timestamp"
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_a_compaction(spark, tmp_path):
-    rng = random.Random(5)
-    stored, model = KeyedTable(spark, str(tmp_path), _PAIRS, ["key"]), {}
+def test_a_numbered_batch_is_written_once(spark, tmp_path):
+    stored = BucketedTable(spark, str(tmp_path), _PAIRS, "key")
     assert stored.read().isEmpty()
-    keys = [None, "", *"abcdefgh"]
-    for version in range(10):
-        deleted, written = rng.sample(keys, 2), dict.fromkeys(rng.sample(keys, 3), version)
-        stored.apply(table(spark, _PAIRS, list(written.items())), table(spark, _PAIRS, [(key, 0) for key in deleted]))
-        model = {key: value for key, value in model.items() if key not in deleted} | written
-        assert sorted(rows_of(stored.read()), key=repr) == sorted(model.items(), key=repr)
+    for batch, rows in [(0, [("a", 1), (None, 1)]), (1, []), (2, [("a", 5)]), (2, [("a", 5)])]:
+        stored.append(table(spark, _PAIRS, rows), batch)
+    assert rows_of(stored.read()) == [(None, 1), ("a", 1), ("a", 5)]
+    assert rows_of(spark.read.parquet(stored.path), "key", "value") == rows_of(stored.read())
 
-    opened = {Path(file).parent.name for file in stored.read().inputFiles()}
-    superseded = {Path(folder).name for folder in superseded_folders(spark, stored.path)}
-    assert (len(opened), len(superseded), opened & superseded) == (3, 8, set())
 
-
-def test_a_version_holds_only_what_changed_and_is_written_once(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), _PAIRS, ["key"])
-    stored.apply(table(spark, _PAIRS, [("a", 1), ("b", 1)]), version=0)
-    for _ in range(2):
-        changed = stored.merge(
-            table(spark, _PAIRS, [("a", 5)]), lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")), 1
-        )
-        assert rows_of(changed) == [("a", 6)]
-    assert rows_of(stored.read()) == [("a", 6), ("b", 1)]
-
-
-def test_an_unfinished_version_is_neither_read_nor_kept(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), _PAIRS, ["key"])
-    stored.apply(table(spark, _PAIRS, [("a", 1)]))
-    stored.apply(table(spark, _PAIRS, [("a", 2), ("half", 2)]))
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+def test_an_unfinished_batch_is_neither_read_nor_kept(spark, tmp_path):
+    stored = BucketedTable(spark, str(tmp_path), _PAIRS, "key")
+    stored.append(table(spark, _PAIRS, [("a", 1)]))
+    stored.append(table(spark, _PAIRS, [("a", 2), ("half", 2)]))
+    max(tmp_path.rglob("_COMMITTED")).unlink()
     assert rows_of(stored.read()) == [("a", 1)]
-    stored.apply(table(spark, _PAIRS, [("b", 3)]))
+    stored.append(table(spark, _PAIRS, [("b", 3)]))
     assert rows_of(stored.read()) == [("a", 1), ("b", 3)]
 
 
-def test_a_history_takes_each_row_once_and_reads_only_the_months_asked_for(spark, tmp_path):
-    history = History(spark, str(tmp_path), _EVENTS, "time")
-    january, march, undated = (1, at("2025-01-31T23:59:59")), (2, at("2025-03-01")), (3, None)
-    assert len(rows_of(history.append_unseen(table(spark, _EVENTS, [january, january, undated]), "a/b", ["id"]))) == 2
+def test_a_table_that_the_catalog_has_never_seen_keeps_its_buckets(spark, configure, tmp_path):
+    BucketedTable(spark, str(tmp_path / "old"), _PAIRS, "key").append(table(spark, _PAIRS, [("a", 1)]))
+    shutil.copytree(tmp_path / "old", tmp_path / "new")
+    configure({"spark.sql.shuffle.partitions": "3"})
+    stored = BucketedTable(spark, str(tmp_path / "new"), _PAIRS, "key")
+    stored.append(table(spark, _PAIRS, [("a", 2)]))
+    assert rows_of(stored.read().groupBy("key").sum()) == [("a", 3)]
+
+
+def test_a_history_takes_each_row_once_and_reads_only_the_days_asked_for(spark, tmp_path):
+    history = History(spark, str(tmp_path), _EVENTS, utc_date("time"))
+    monday, tuesday, undated = (1, at("2025-01-06T23:59:59")), (2, at("2025-01-07")), (3, None)
+    assert len(rows_of(history.append_unseen(table(spark, _EVENTS, [monday, monday, undated]), "a/b", ["id"]))) == 2
     for _ in range(2):
-        assert rows_of(history.append_unseen(table(spark, _EVENTS, [january, march, undated]), 1, ["id"])) == [march]
+        assert rows_of(history.append_unseen(table(spark, _EVENTS, [monday, tuesday, undated]), 1, ["id"])) == [tuesday]
 
-    assert rows_of(history.read()) == [january, march, undated]
-    assert rows_of(history.read(without="a/b")) == [march]
-    in_march = history.read(months_of(table(spark, _EVENTS, [march]), "time"))
-    assert (rows_of(in_march), len(in_march.inputFiles())) == ([march], 1)
+    assert rows_of(history.read()) == [monday, tuesday, undated]
+    assert rows_of(history.read(without="a/b")) == [tuesday]
+    on_tuesday = history.read(days_of(table(spark, _EVENTS, [tuesday]), history.day))
+    assert (rows_of(on_tuesday), len(on_tuesday.inputFiles())) == ([tuesday], 1)
     assert history.read([]).isEmpty()
 
 
+def test_only_the_latest_pass_is_kept(spark):
+    passes = Passes("counting")
+    first = passes.store(spark.range(3))
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert rows_of(second) == [(1,), (2,), (3,)]
+    assert not any(Path(urlparse(file).path).exists() for file in first.inputFiles())
+
+
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "test")
     assert Path(urlparse(folder).path).is_dir()

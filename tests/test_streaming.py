@@ -9,12 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from copaylake.functions.times import SECONDS_PER_DAY, utc_date
-from copaylake.sources.keyed import superseded_folders
-from copaylake.sources.schemas import AUDIT_EVENTS, DRUGS, FEEDS, PLANS, PRIOR_AUTHS, QUOTES, REQUESTS
+from copaylake.sources.schemas import AUDIT_EVENTS, DRUGS, FEEDS, PLANS, QUOTES, REQUESTS
 from copaylake.sources.stores import read_feed, read_feeds
 from copaylake.sql import definition
 from copaylake.streaming.answers import RequestOutcomes
-from copaylake.streaming.audit import AuditIngest, ClosedDayKpis, FailureAlerts
+from copaylake.streaming.audit import AuditIngest, DailyEventKpis, FailureAlerts
 from copaylake.streaming.cases import CaseStatus
 from copaylake.streaming.quotes import HourlyQuoteKpis, SilverQuotes
 from copaylake.streaming.savings import DailySavings
@@ -63,6 +62,7 @@ class Run:
         (RequestOutcomes, "stream_request_quote_match"),
         (DailySavings, "stream_alt_savings"),
         (FailureAlerts, "stream_audit_failure_alerts"),
+        (DailyEventKpis, "stream_event_kpis"),
         (CaseStatus, "stream_pa_case_status"),
         (PriceCheckSessions, "stream_price_check_sessions"),
     ],
@@ -95,13 +95,35 @@ def test_late_events_withdraw_an_alert_and_can_raise_it_again(spark, tmp_path):
     assert rows_of(run.deliver(_events(time, {"d": "N"})), "event_cnt", "failed_cnt") == [(7, 4)] * 3
 
 
-def test_a_day_is_written_once_when_it_closes(spark, tmp_path):
-    run = Run(spark, tmp_path, ClosedDayKpis, "1 hour")
-    assert run.deliver(_events("2025-01-01T12:00", {"a": "N", "b": "Y"})).isEmpty()
-    run.drop_off(_events("2025-01-01T12:00", {"a": "N"}))
-    closed = [(date(2025, 1, 1), None, 2, 1, None)]
-    assert rows_of(run.deliver(_events("2025-01-02T01:00", {"c": "Y"}))) == closed
-    assert rows_of(run.deliver(_events("2025-01-01T13:00", {"straggler": "N"}))) == closed
+def test_an_event_that_comes_after_its_day_has_closed_still_counts(spark, tmp_path):
+    run = Run(spark, tmp_path, DailyEventKpis)
+    run.drop_off(_events("2025-01-01T12:00", {"a": "N", "b": "Y"}))
+    still_open = (date(2025, 1, 4), None, 1, 0, None, False)
+    closed = run.deliver(_events("2025-01-04", {"c": "Y"}))
+    assert rows_of(closed) == [(date(2025, 1, 1), None, 2, 1, None, True), still_open]
+    corrected = run.deliver(_events("2025-01-01T12:00", {"a": "N", "straggler": "N"}))
+    assert rows_of(corrected) == [(date(2025, 1, 1), None, 3, 2, None, True), still_open]
+
+
+@pytest.mark.parametrize("job", [AuditIngest, FailureAlerts, HourlyQuoteKpis, RequestOutcomes, PriceCheckSessions])
+def test_a_batch_opens_and_writes_only_its_own_days_and_their_neighbours(spark, tmp_path, job):
+    def rows_on(*days):
+        times = [f"2025-01-{day} 12:00:00" for day in days]
+        feeds = {
+            AUDIT_EVENTS: [{"audit_event_id": time, "event_timestamp_utc": at(time)} for time in times],
+            QUOTES: [{"transaction_id": time, "response_timestamp_utc": at(time)} for time in times],
+            REQUESTS: [{"transaction_id": time, "member_sk": 1, "ts_request_utc": time} for time in times],
+        }
+        return {name: feeds[name] for name in job.feeds}
+
+    run = Run(spark, tmp_path, job)
+    run.deliver(rows_on(10, 15, 20))
+    distant = [file for day in (10, 20) for file in run.folder.glob(f"*/day=2025-01-{day}/**/*.parquet")]
+    for file in distant:
+        # Broken on purpose: reading it would fail, and writing its day would replace it.
+        file.write_text("broken")
+    run.deliver(rows_on(15))
+    assert distant and all(file.read_text() == "broken" for file in distant)
 
 
 def test_a_late_request_fuses_two_sessions_across_a_month_end(spark, tmp_path):
@@ -162,18 +184,17 @@ def test_a_file_that_was_written_long_before_it_arrived_still_counts(spark, tmp_
     assert rows_of(run.deliver({}), "audit_event_id") == [("prompt",), ("restored",)]
 
 
-def test_totals_survive_a_replay_of_the_batch_that_compacts_them(spark, tmp_path):
+def test_totals_survive_a_backlog_taken_file_by_file_and_a_replay(spark, tmp_path):
     run = Run(spark, tmp_path, HourlyQuoteKpis)
-    quotes = [{"transaction_id": str(number), "response_timestamp_utc": at("2025-01-01")} for number in range(9)]
-    for quote in quotes[:8]:
+    quotes = [{"transaction_id": str(number), "response_timestamp_utc": at("2025-01-01")} for number in range(4)]
+    for quote in quotes[:3]:
         run.drop_off({QUOTES: [quote, quotes[0]]})
     run.new_job().catch_up(str(run.inbox), maxFilesPerTrigger=1)
     run.forget_last_commit()
-    assert rows_of(run.deliver({QUOTES: quotes}), "quote_cnt") == [(9,)]
-    assert len(superseded_folders(spark, str(run.folder / "hours"))) == 8
+    assert rows_of(run.deliver({QUOTES: quotes}), "quote_cnt") == [(4,)]
 
 
 def test_a_stream_leaves_the_settings_of_its_session_alone(spark, tmp_path):
     before = spark.conf.getAll
-    Run(spark, tmp_path, CaseStatus).deliver({PRIOR_AUTHS: [{"pa_request_id": "a"}]})
+    Run(spark, tmp_path, AuditIngest).deliver(_events("2025-01-01", {"a": "Y"}))
     assert spark.conf.getAll == before
