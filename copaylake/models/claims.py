@@ -60,10 +60,10 @@ def predict_out_of_pocket(
     examples = skew_join(fills, materialize(prices, "prices"), "ndc", "left").withColumns(terms)
     features = Features([*terms, "is_mail_order"], {"price": F.col("log_unit_price"), "quantity": log_quantity})
     model = fit_ridge(examples.where(is_past), features, log_size("member_oop_amount"))
-    return examples.where(~is_past).select(
+    return model.predict(examples.where(~is_past), "log_oop").select(
         "claim_id",
         F.col("member_oop_amount").alias("actual_oop"),
-        F.greatest(F.expm1(model.prediction()), F.lit(0.0)).alias("predicted_oop"),
+        F.greatest(F.expm1("log_oop"), F.lit(0.0)).alias("predicted_oop"),
     )
 
 
@@ -80,8 +80,8 @@ def predict_reversals(
     share = log_size("member_oop_amount")
     features = Features(["is_mail_order", "tier"], {"share": share, "share_squared": share * share})
     model = fit_logistic(examples.where(is_past), features, F.col("was_reversed"))
-    held_out = examples.where(~is_past)
-    return held_out.select("claim_id", "was_reversed", model.prediction().alias("reversal_probability"))
+    held_out = model.predict(examples.where(~is_past), "reversal_probability")
+    return held_out.select("claim_id", "was_reversed", "reversal_probability")
 
 
 def claim_oop_model(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:

@@ -38,8 +38,8 @@ def predict_denials(
     is_past = F.col("submitted") < holdout_start
     features = Features(["request_channel", "reason_code", "plan_type", "tier"])
     model = fit_logistic(examples.where(is_past), features, F.col("was_denied"))
-    held_out = examples.where(~is_past)
-    return held_out.select("pa_request_id", "was_denied", model.prediction().alias("denial_probability"))
+    held_out = model.predict(examples.where(~is_past), "denial_probability")
+    return held_out.select("pa_request_id", "was_denied", "denial_probability")
 
 
 def pa_denial_model(spark: SparkSession, data_dir: str, holdout_start: str = HOLDOUT_START) -> DataFrame:

@@ -1,14 +1,17 @@
 """Linear and logistic models over named columns, for feeds in which any value may be missing or new.
 
-Examples with equal features are merged into one weighted row before MLlib sees them, so the feed is
-read once however many iterations the solver takes. A fitted model is a plain column expression.
+The values of categories are hashed, so each of them gets a weight, however many there are, and no
+vocabulary is gathered. Equal examples are merged into one weighted row before MLlib sees them.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,68 +20,62 @@ from copaylake.sources.scratch import materialize
 # Models learn from what happened before this UTC day and are tested on what happened from then on.
 HOLDOUT_START = "2026-01-01"
 
-# The most frequent values of the categories get a weight; rarer ones count like values never seen.
-_MAX_TERMS = 1000
+# The hash space is large enough that two values are unlikely to share a weight, up to this many bits.
+_HASH_BITS = 18
 # The ridge penalty, as the number of examples that it takes to outweigh it.
-_PRIOR_EXAMPLES = 20
+_PRIOR_EXAMPLES = 1.0
+_COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "weightCol": "count", "predictionCol": "_prediction"}
 
 
 @dataclass(frozen=True)
 class Features:
     """A model's inputs: columns that are ``categories``, and expressions that are ``numbers``.
 
-    Categories ignore case and outer spaces, and null is a value like any other. Numbers are rounded
-    to multiples of ``step``, and a missing one counts as 0.
+    Categories ignore case and outer spaces, and null is a value like any other. A missing number counts as 0.
     """
 
     categories: Sequence[str]
     numbers: Mapping[str, Column] = field(default_factory=dict)
-    step: float = 1 / 16
 
     def texts(self) -> dict[str, Column]:
-        return {name: F.coalesce(F.lower(F.trim(F.col(name).cast("string"))), F.lit("")) for name in self.categories}
+        spelled = {name: F.lower(F.trim(F.col(name).cast("string"))) for name in self.categories}
+        return {f"_{name}": F.coalesce(text, F.lit("")) for name, text in spelled.items()}
 
     def values(self) -> dict[str, Column]:
-        return {
-            name: F.rint(F.coalesce(number.cast("double"), F.lit(0.0)) / self.step) * self.step
-            for name, number in self.numbers.items()
-        }
+        return {f"_{name}": F.coalesce(number.cast("double"), F.lit(0.0)) for name, number in self.numbers.items()}
 
-    def columns(self) -> list[Column]:
-        return [column.alias(name) for name, column in (self.texts() | self.values()).items()]
+    def vectorize(self, inputs: DataFrame, hash_size: int) -> DataFrame:
+        """Add the feature vector to rows that have the columns of :meth:`texts` and :meth:`values`."""
+        columns = [*self.texts(), *self.values()]
+        return FeatureHasher(numFeatures=hash_size, inputCols=columns, outputCol="_features").transform(inputs)
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, a weight for each number, and a weight for each (category, value)."""
+    """A fitted MLlib model, or the one value that all examples had."""
 
     features: Features
-    intercept: float
-    slopes: Mapping[str, float] = field(default_factory=dict)
-    effects: Mapping[tuple[str, str], float] = field(default_factory=dict)
-    is_logistic: bool = False
-
-    def prediction(self) -> Column:
-        """The weighted sum, or the probability with those log-odds, for any rows that have the features."""
-        values = self.features.values()
-        terms = [values[name] * slope for name, slope in self.slopes.items()]
-        for category, text in self.features.texts().items():
-            known = [(value, effect) for (name, value), effect in self.effects.items() if name == category]
-            if known:
-                effects = F.create_map(*(F.lit(part) for entry in known for part in entry))
-                terms.append(F.coalesce(F.try_element_at(effects, text), F.lit(0.0)))
-        total = sum(terms, F.lit(self.intercept))
-        return 1 / (1 + F.exp(-total)) if self.is_logistic else total
+    hash_size: int
+    fitted: Model | float
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: the predicted value, or for a logistic model the probability."""
+        if isinstance(self.fitted, float):
+            return rows.withColumn(name, F.lit(self.fitted))
+        inputs = rows.withColumns(self.features.texts() | self.features.values())
+        scored = self.fitted.transform(self.features.vectorize(inputs, self.hash_size))
+        prediction = vector_to_array("_chances")[1] if "_chances" in scored.columns else F.col("_prediction")
+        return scored.select(*rows.columns, prediction.alias(name))
 
 
 def fit_logistic(training: DataFrame, features: Features, outcome: Column) -> LinearModel:
-    """A logistic regression that predicts the probability of a boolean ``outcome``."""
-    return _fit(training, features, outcome.cast("double"), "binomial")
+    """A logistic regression that predicts the probability of a boolean ``outcome``. Null outcomes are left out."""
+    return _fit(training, features, outcome, LogisticRegression(**_COLUMNS, probabilityCol="_chances"))
 
 
 def fit_ridge(training: DataFrame, features: Features, target: Column) -> LinearModel:
-    """A ridge regression that predicts ``target``."""
-    return _fit(training, features, target, "gaussian")
+    """A ridge regression that predicts ``target``. Null targets are left out."""
+    return _fit(training, features, target, LinearRegression(**_COLUMNS, solver="l-bfgs"))
 
 
 def log_size(amount: Column | str) -> Column:
@@ -86,28 +83,17 @@ def log_size(amount: Column | str) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def _fit(training: DataFrame, features: Features, label: Column, family: str) -> LinearModel:
-    cells = training.groupBy(features.columns()).agg(F.avg(label).alias("label"), F.count("*").alias("count"))
-    cells = materialize(cells, "examples")
-    lowest, highest, example_cnt = cells.agg(F.min("label"), F.max("label"), F.sum("count")).first()
+def _fit(
+    training: DataFrame, features: Features, label: Column, learner: LinearRegression | LogisticRegression
+) -> LinearModel:
+    inputs = features.texts() | features.values() | {"_label": label.cast("double")}
+    examples = training.groupBy(*(column.alias(name) for name, column in inputs.items())).count()
+    examples = materialize(examples.dropna(), "examples")
+    terms = sum(F.approx_count_distinct(name) for name in features.texts()) + len(features.numbers)
+    summary = examples.agg(F.min("_label"), F.max("_label"), F.sum("count"), terms)
+    lowest, highest, example_cnt, term_cnt = summary.first()
+    hash_size = 2 ** min((16 * term_cnt**2).bit_length(), _HASH_BITS)
     if lowest == highest:
-        # There are no examples, or the features make no difference, which leaves nothing to learn.
-        return LinearModel(features, intercept=lowest or 0.0)
-
-    cells = cells.withColumn("terms", F.array(*(F.concat(F.lit(f"{name}="), name) for name in features.categories)))
-    frequencies = cells.select(F.explode("terms").alias("term"), "count").groupBy("term").sum("count")
-    vocabulary = [row.term for row in frequencies.orderBy(F.desc("sum(count)"), "term").take(_MAX_TERMS)]
-    one_hot = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="one_hot")
-    assembler = VectorAssembler(inputCols=[*features.numbers, "one_hot"], outputCol="features")
-
-    penalty = _PRIOR_EXAMPLES / example_cnt
-    learner = GeneralizedLinearRegression(family=family, weightCol="count", regParam=penalty, tol=0.01)
-    fitted = learner.fit(assembler.transform(one_hot.transform(cells)))
-    weights, number_cnt = fitted.coefficients.toArray().tolist(), len(features.numbers)
-    return LinearModel(
-        features,
-        fitted.intercept,
-        slopes=dict(zip(features.numbers, weights[:number_cnt], strict=True)),
-        effects=dict(zip((tuple(term.split("=", 1)) for term in vocabulary), weights[number_cnt:], strict=True)),
-        is_logistic=family == "binomial",
-    )
+        return LinearModel(features, hash_size, lowest or 0.0)
+    learner.setParams(regParam=_PRIOR_EXAMPLES / example_cnt, standardization=False)
+    return LinearModel(features, hash_size, learner.fit(features.vectorize(examples, hash_size)))

@@ -22,7 +22,12 @@ _OF_PRESCRIBER = "prescribing_behavior_segment"
 def describe_offers(
     quotes: DataFrame, alternatives: DataFrame, requests: DataFrame, prescribers: DataFrame
 ) -> DataFrame:
-    """Each distinct alternative of a current quote, with what was known when it was offered."""
+    """Each distinct alternative of a current quote, with what was known when it was offered.
+
+    A negative price is a data error, and counts as no price.
+    """
+    price = F.col("alt_price_quote")
+    alternatives = alternatives.withColumn("alt_price_quote", F.when(price >= 0, price))
     current = current_quotes(quotes, "drug_ndc", "price_quote", "prior_auth_required", "response_timestamp_utc")
     asked = requests.groupBy("transaction_id").agg(
         F.min("prescriber_sk").alias("prescriber_sk"), (F.count("member_sk") > 0).alias("has_member")
@@ -58,45 +63,52 @@ def rank_alternatives(
     """Every alternative of a current quote, numbered within its transaction by ``expected_saving``.
 
     That is its saving, or 0 if it has none, times the ``take_probability`` that the patient fills
-    it. ``was_taken`` says what really happened, and is null where the quote has no member or no
-    time. The model learns only from quotes whose fill window closed before ``holdout_start``, so
+    it. ``was_taken`` says what really happened. It is null where the claims can't tell: the quote has
+    no member or no time, its fill window runs past the last claim, or the offer is of the quoted drug
+    itself. The model learns only from quotes whose fill window closed before ``holdout_start``, so
     the rows marked ``is_holdout`` give an honest test of it.
     """
     offers = materialize(describe_offers(quotes, alternatives, requests, prescribers), "offers")
-    drug = ["transaction_id", "alt_drug_ndc"]
-    taken = filled_drugs(offers.withColumnRenamed("alt_drug_ndc", "ndc"), requests, claims)
-    taken = materialize(taken.withColumnRenamed("ndc", "alt_drug_ndc"), "taken")
-    was_taken = F.when(F.col("quote_day").isNotNull(), holds(F.col("filled")))
-
+    offers = materialize(_with_outcomes(offers, requests, claims), "outcomes")
     features = Features(
-        [*_OF_OFFER, _OF_PRESCRIBER, "prior_auth_required", "is_cheapest", "is_quoted_drug"],
+        [*_OF_OFFER, _OF_PRESCRIBER, "prior_auth_required", "is_cheapest"],
         {
             "saves": F.col("saving") > 0,
             "log_saving": log_size("saving"),
             "log_price": log_size("price_quote"),
             "log_rank": log_size("alt_rank"),
         },
-        step=0.5,
     )
     days_into_holdout = F.col("quote_day") - F.unix_date(F.lit(holdout_start).cast("date"))
-    settled = skew_join(offers.where(days_into_holdout < -FILL_WINDOW_DAYS), taken, drug, "left")
-    model = fit_logistic(settled, features, was_taken)
-
-    shown = ["transaction_id", "alt_row_id", "alt_drug_ndc", "saving", "take_probability", "expected_saving"]
-    scored = (
-        offers.withColumn("take_probability", model.prediction())
-        .withColumn("expected_saving", F.col("take_probability") * F.greatest("saving", F.lit(0.0)))
-        .select(*shown, "quote_day")
-    )
-    return (
-        _number_by_merit(scored)
-        .transform(skew_join, taken, drug, "left")
-        .select(*shown, was_taken.alias("was_taken"), holds(days_into_holdout >= 0).alias("is_holdout"), "saving_rank")
+    model = fit_logistic(offers.where(days_into_holdout < -FILL_WINDOW_DAYS), features, F.col("was_taken"))
+    scored = model.predict(offers, "take_probability").select(
+        "transaction_id",
+        "alt_row_id",
+        "alt_drug_ndc",
+        "saving",
+        "take_probability",
+        (F.col("take_probability") * F.greatest("saving", F.lit(0.0))).alias("expected_saving"),
+        "was_taken",
+        holds(days_into_holdout >= 0).alias("is_holdout"),
     )
+    return _number_by_merit(scored)
+
+
+def _with_outcomes(offers: DataFrame, requests: DataFrame, claims: DataFrame) -> DataFrame:
+    last_fill_day = claims.agg(F.max(utc_day_number("fill_date_utc"))).first()[0]
+    can_tell = (F.col("quote_day") + FILL_WINDOW_DAYS <= F.lit(last_fill_day)) & ~holds(F.col("is_quoted_drug"))
+    taken = filled_drugs(offers.where(can_tell).withColumnRenamed("alt_drug_ndc", "ndc"), requests, claims)
+    drug = ["transaction_id", "alt_drug_ndc"]
+    followed = skew_join(offers, taken.withColumnRenamed("ndc", "alt_drug_ndc"), drug, "left")
+    return followed.withColumn("was_taken", F.when(can_tell, holds(F.col("filled")))).drop("filled")
 
 
 def _number_by_merit(scored: DataFrame) -> DataFrame:
-    descending = {"less_saving": -F.col("expected_saving"), "less_likely": -F.col("take_probability")}
+    descending = {
+        "less_saving": -F.col("expected_saving"),
+        "is_unpriced": F.col("saving").isNull(),
+        "less_likely": -F.col("take_probability"),
+    }
     order = [*descending, "alt_row_id"]
     rows = scored.withColumns({**descending, "offers": F.lit(1)})
     cuts = find_cuts(rows, "transaction_id", order)

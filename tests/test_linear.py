@@ -17,8 +17,8 @@ def features(spark):
 
 
 def _predict(spark, model, *rows):
-    scored = table(spark, "kind string, size double", rows).select(model.prediction())
-    return [value for (value,) in scored.collect()]
+    scored = model.predict(table(spark, "kind string, size double", rows), "value")
+    return [row.value for row in scored.collect()]
 
 
 def test_merged_examples_keep_their_weight(spark, features):
@@ -33,6 +33,14 @@ def test_a_straight_line_is_recovered(spark, features):
     assert _predict(spark, model, ("x=y", 3.0), (None, 3.0), (None, None)) == pytest.approx([11, 7, 1], abs=0.01)
 
 
+def test_rare_values_among_thousands_are_learnt_and_numbers_are_not_rounded(spark, features):
+    common = spark.range(150_000).selectExpr("string(id % 5000) AS kind", "id % 7 / 100 AS size", "50 AS level")
+    rare = table(spark, "kind string, size double, level int", [("low", 0.0, 0), ("high", 0.0, 100)] * 20)
+    model = fit_ridge(common.union(rare), features, F.expr("level + 100 * size"))
+    low, high, usual, larger = _predict(spark, model, ("low", 0.0), ("high", 0.0), ("1", 0.01), ("1", 0.02))
+    assert low < 5 and high > 95 and larger - usual == pytest.approx(1, abs=0.05)
+
+
 @pytest.mark.parametrize(
     "examples",
     [

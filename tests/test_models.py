@@ -13,9 +13,20 @@ from copaylake.models.access import flag_events, score_access
 from copaylake.models.claims import predict_out_of_pocket, predict_reversals
 from copaylake.models.denials import predict_denials
 from copaylake.models.linear import HOLDOUT_START
+from copaylake.models.ranking import rank_alternatives
 from copaylake.models.volume import forecast_volume
 from copaylake.reports import REPORTS
-from copaylake.sources.schemas import AUDIT_EVENTS, CLAIMS, DRUGS, PLANS, PRIOR_AUTHS, QUOTES
+from copaylake.sources.schemas import (
+    ALTERNATIVES,
+    AUDIT_EVENTS,
+    CLAIMS,
+    DRUGS,
+    PLANS,
+    PRESCRIBERS,
+    PRIOR_AUTHS,
+    QUOTES,
+    REQUESTS,
+)
 from copaylake.sources.stores import read_feeds
 from copaylake.sql import definition, expand
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
@@ -134,7 +145,7 @@ def _assert_ranked_by_expected_saving(offers: pd.DataFrame) -> None:
 def test_ranking_foresees_which_alternatives_are_taken(spark, large_dir):
     offers = _run(spark, "alternative_ranking_model", large_dir)
     _assert_ranked_by_expected_saving(offers)
-    held_out = offers[offers.is_holdout]
+    held_out = offers[offers.is_holdout & offers.was_taken.notna()]
     assert _area_under_curve(held_out.was_taken, held_out.take_probability) >= 0.7
 
 
@@ -144,6 +155,35 @@ def test_ranking_covers_and_follows_up_every_odd_offer(spark, messy_dir):
     assert_matches_sql(offers.select("alt_row_id", "saving", "was_taken"), definition("offer_outcomes"), messy_dir)
 
 
+def test_ranking_puts_price_errors_last_and_labels_only_what_claims_can_tell(spark):
+    quoted = {"early": "2025-01-01", "late": "2025-02-20"}
+    offered = [("early", "error", -5.0), ("early", "own", 90.0), ("early", "taken", 10.0), ("early", "dear", 150.0)]
+    filled = {"own": "2025-01-02", "taken": "2025-01-31", "dear": "2025-03-01"}
+    quotes = [
+        {"transaction_id": name, "drug_ndc": "own", "price_quote": 100.0, "response_timestamp_utc": at(day)}
+        for name, day in quoted.items()
+    ]
+    alternatives = [
+        {"alt_row_id": drug, "transaction_id": name, "alt_drug_ndc": drug, "alt_price_quote": price}
+        for name, drug, price in [*offered, ("late", "open", 10.0)]
+    ]
+    claims = [
+        {"claim_id": drug, "member_sk": 1, "ndc": drug, "claim_status": "PAID", "fill_date_utc": at(day)}
+        for drug, day in filled.items()
+    ]
+    requests = [{"transaction_id": name, "member_sk": 1} for name in quoted]
+    feeds = {QUOTES: quotes, ALTERNATIVES: alternatives, REQUESTS: requests, CLAIMS: claims, PRESCRIBERS: []}
+    ranked = rank_alternatives(*(feed(spark, name, *rows) for name, rows in feeds.items())).collect()
+    assert {row.alt_row_id: (row.saving, row.was_taken) for row in ranked} == {
+        "error": (None, False),
+        "own": (10.0, None),
+        "taken": (90.0, True),
+        "dear": (-50.0, False),
+        "open": (90.0, None),
+    }
+    assert [row.saving_rank for row in ranked if row.alt_row_id == "error"] == [4]
+
+
 def test_planted_oddities_are_flagged_with_their_reason(spark):
     # Made-up access: nurses by day from the ward, and a backup service at night from the server room.
     rng = random.Random(6)
@@ -154,12 +194,13 @@ def test_planted_oddities_are_flagged_with_their_reason(spark):
 
     usual = [access("nurse", "ward", rng.choice([9, 10])) + access("backup", "server", 3) for _ in range(2500)]
     odd = [access("nurse", "ward", 3), access("nurse", "server", 9), access("nurse", "ward", 10, events=300)]
+    odd.append(access("nurse", None, 9))
     rows = [row for spell in usual + odd for row in spell] + [{}]
     events = feed(spark, AUDIT_EVENTS, *({**row, "audit_event_id": str(number)} for number, row in enumerate(rows)))
     scored = score_access(events.union(events))
     assert scored.agg(F.sum("event_cnt")).first()[0] == len(rows) - 1
     flagged = rows_of(scored.where("is_anomaly"), "user_role", "main_reason")
-    assert flagged == [("nurse", "hour"), ("nurse", "network"), ("nurse", "volume")]
+    assert flagged == [("nurse", "hour"), ("nurse", "missing_origin"), ("nurse", "network"), ("nurse", "volume")]
 
     planted = sorted((str(number),) for number in range(2 * len(usual), len(rows) - 1))
     assert rows_of(flag_events(events.union(events)).where("is_anomaly"), "audit_event_id") == planted
