@@ -8,36 +8,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from copaylake.privacy.identity import resolve_people
 from copaylake.sources.schemas import MEMBERS
 from copaylake.sources.stores import read_feed
 
-# What an outsider may know of a member, from the easiest to learn to the hardest.
-KNOWN_ATTRIBUTES = ("gender", "age_band", "region_code", "segment", "plan_id")
+# Every attribute that stays in Silver, from the easiest for an outsider to learn to the hardest.
+KNOWN_ATTRIBUTES = (
+    "gender",
+    "age_band",
+    "region_code",
+    "segment",
+    "coverage_type",
+    "is_active",
+    "plan_id",
+    "enrollment_start_date",
+    "enrollment_end_date",
+    "risk_score",
+)
 # Health statistics commonly show no group with fewer people than this.
 MIN_GROUP_SIZE = 11
 
 
 def exposure(
-    people: DataFrame, attributes: Sequence[str] = KNOWN_ATTRIBUTES, min_group_size: int = MIN_GROUP_SIZE
+    enrolments: DataFrame, attributes: Sequence[str] = KNOWN_ATTRIBUTES, min_group_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """For the first attribute, the first two and so on: the rows that they put in too small a group.
 
-    ``unique_cnt`` rows are alone in their group, and ``exposed_cnt`` are in one below ``min_group_size``.
+    A group's size is its number of distinct ``person_sk``, since people can't hide among their own rows.
+    ``unique_cnt`` rows are in a group of one person, and ``exposed_cnt`` in one below ``min_group_size``.
     Null is a value like any other. This shows which column to coarsen or withhold before a release.
     """
     known_cnt = len(attributes) - F.bit_count(F.grouping_id())
-    finest = people.groupBy(*attributes).count()
-    groups = finest.rollup(*attributes).agg(known_cnt.alias("known_cnt"), F.sum("count").alias("size"))
-    size = F.col("size")
+    groups = enrolments.rollup(*attributes).agg(
+        known_cnt.alias("known_cnt"), F.count_distinct("person_sk").alias("size"), F.count("*").alias("rows")
+    )
+    size, rows = F.col("size"), F.col("rows")
     return (
         groups.where("known_cnt > 0")
         .groupBy(F.array_join(F.slice(F.lit(list(attributes)), 1, "known_cnt"), ", ").alias("known_attributes"))
         .agg(
             F.count("*").alias("group_cnt"),
             F.min(size).alias("smallest_group"),
-            F.sum(size).alias("row_cnt"),
-            F.count_if(size == 1).alias("unique_cnt"),
-            F.sum(F.when(size < min_group_size, size).otherwise(0)).alias("exposed_cnt"),
+            F.sum(rows).alias("row_cnt"),
+            F.sum(F.when(size == 1, rows).otherwise(0)).alias("unique_cnt"),
+            F.sum(F.when(size < min_group_size, rows).otherwise(0)).alias("exposed_cnt"),
         )
         .withColumn("exposed_share", F.col("exposed_cnt") / F.col("row_cnt"))
     )
@@ -45,4 +59,5 @@ def exposure(
 
 def member_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members the attributes that stay in Silver would single out."""
-    return exposure(read_feed(spark, data_dir, MEMBERS))
+    members = read_feed(spark, data_dir, MEMBERS)
+    return exposure(members.join(resolve_people(members), "member_sk"))

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from copaylake.functions.tokens import Tokenizer
+from copaylake.privacy.anonymity import KNOWN_ATTRIBUTES, member_reidentification_risk
 from copaylake.privacy.columns import IDENTIFYING_NAMES, deidentify
 from copaylake.privacy.extract import tokenize_claims, write_claims_extract
 from copaylake.privacy.sweep import sweep
 from copaylake.sources.schemas import CLAIMS, MEMBERS, PLANS, PRESCRIBERS, REQUESTS
 from copaylake.sources.stores import FolderStore, read_feeds
 from tests.support.compare import assert_same_table
-from tests.support.feeds import arrow_table, rows_of, table
+from tests.support.feeds import arrow_table, feed, rows_of, table, write_feeds
 from tests.support.plans import explained
 
 _SECRET = b"a made-up secret for the tests"
@@ -27,6 +28,15 @@ def _token(kind: str, identifier: str | None, secret: bytes = _SECRET) -> str |
     return hmac.new(secret, f"{kind}:{identifier}".encode(), hashlib.sha256).hexdigest()
 
 
+def test_a_person_cannot_hide_among_their_own_enrolments(spark, tmp_path):
+    alone = [{"member_sk": number, "member_id": "the same", "gender": "U"} for number in range(11)]
+    crowd = [{"member_sk": number, "gender": "F", "risk_score": float(number)} for number in range(11, 22)]
+    risk = member_reidentification_risk(spark, write_feeds(tmp_path, {MEMBERS: alone + crowd}))
+    figures = [row[1:] for row in rows_of(risk, "known_attributes", "smallest_group", "unique_cnt", "exposed_cnt")]
+    assert figures == [(1, 11, 11)] * 9 + [(1, 22, 22)]
+    assert set(deidentify(feed(spark, MEMBERS), MEMBERS).columns) == {"member_sk", "member_id", *KNOWN_ATTRIBUTES}
+
+
 def test_only_whole_names_identify_in_any_case(spark, caplog):
     rows = table(spark, "SSN string, plan_name string, Npi string, npi_bucket string", [("000-00", "a", "b", "c")])
     with caplog.at_level(logging.INFO, "copaylake"):
