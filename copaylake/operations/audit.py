@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from copaylake.functions.flags import holds, not_null
@@ -11,6 +11,7 @@ from copaylake.operators.percentiles import count_histogram, nearest_rank
 from copaylake.operators.rows import stack
 from copaylake.operators.running import find_cuts, scan_in_order
 from copaylake.sources.schemas import AUDIT_EVENTS, QUOTES, REQUESTS
+from copaylake.sources.scratch import materialize
 from copaylake.sources.stores import read_feed, read_feeds
 
 _LATENCY_SLICE_MS = 5000
@@ -54,8 +55,8 @@ def timeline(events: DataFrame) -> DataFrame:
     order = [time, "audit_event_id"]
     failed = holds(F.col("success_flag") == "N").cast("int").alias("failed")
     timed = events.where(not_null("transaction_id", time)).select("transaction_id", *order, "event_type", failed)
-    cuts = find_cuts(timed, "transaction_id", order)
-    steps = timed.distinct().withColumn("step", F.lit(1))
+    steps = materialize(timed.distinct(), "steps").withColumn("step", F.lit(1))
+    cuts = find_cuts(steps, "transaction_id", order)
     scanned = scan_in_order(
         steps, "transaction_id", order, cuts, sums=["step", "failed"], previous=F.struct(time, "event_type")
     )
@@ -104,34 +105,58 @@ def service_levels(events: DataFrame) -> DataFrame:
 
 
 def outages(
-    events: DataFrame, slot_seconds: int = 600, min_failures: int = 3, min_failure_rate: float = 0.25
+    events: DataFrame,
+    slot_seconds: int = 600,
+    max_pause_slots: int = 2,
+    min_failure_rate: float = 0.25,
+    min_failures: int = 3,
+    min_evidence: float = 14.0,
 ) -> DataFrame:
-    """Each unbroken run of time slots in which many of a calling system's distinct events failed.
+    """The periods in which far more of a calling system's transactions failed than is usual for it.
 
-    ``outage_end`` is exclusive. Runs are chained from one row per slot, so the calendar bounds each window.
+    A transaction counts once, in the slot of its first failure or else of its first event, so retries
+    make no outage. Slots with ``min_failure_rate`` are chained across pauses of ``max_pause_slots``.
+    A chain is an outage if it has ``min_failures``, and if its counts are e**``min_evidence`` times (a
+    million) likelier at its own failure rate than at the system's usual one. That is taken as half of
+    ``min_failure_rate`` at most, so a system that fails throughout is reported too.
+
+    ``outage_end`` is exclusive. Chains are formed from one row per slot, so the calendar bounds each window.
     """
-    failure_rate = F.col("failed_cnt") / F.col("event_cnt")
-    # Within a run, the number of a slot and its place among the failing slots rise together.
-    run = F.col("slot") - F.row_number().over(Window.partitionBy("source_system").orderBy("slot"))
-    return (
-        events.where(not_null("event_timestamp_utc"))
-        .withColumn("slot", time_slot("event_timestamp_utc", slot_seconds))
-        .select("audit_event_id", "source_system", "slot", "success_flag")
-        .distinct()
-        .groupBy("source_system", "slot")
-        .agg(F.count("*").alias("event_cnt"), F.count_if(F.col("success_flag") == "N").alias("failed_cnt"))
-        .where((F.col("failed_cnt") >= min_failures) & (failure_rate >= min_failure_rate))
-        .withColumn("run", run)
-        .groupBy("source_system", "run")
+    time, slot, failed, total = "event_timestamp_utc", F.col("slot"), F.col("failed_txn_cnt"), F.col("txn_cnt")
+    transactions = (
+        events.where(not_null(time))
+        .groupBy("source_system", "transaction_id", F.when(F.isnull("transaction_id"), F.col("audit_event_id")))
+        .agg(F.min(time).alias("began"), F.min(F.when(F.col("success_flag") == "N", F.col(time))).alias("failed"))
+    )
+    slots = transactions.groupBy("source_system", time_slot(F.coalesce("failed", "began"), slot_seconds).alias("slot"))
+    slots = slots.agg(F.count("*").alias("txn_cnt"), F.count("failed").alias("failed_txn_cnt"))
+
+    system = Window.partitionBy("source_system")
+    bad_slot = F.when(failed / total >= min_failure_rate, slot)
+    bad_before = F.max(bad_slot).over(system.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+    bad_from_here = F.min(bad_slot).over(system.orderBy(F.desc("slot")))
+    usual = F.least(F.sum(failed).over(system) / F.sum(total).over(system), F.lit(min_failure_rate / 2))
+    chains = (
+        slots.withColumns({"usual": usual, "goes_on": holds(bad_from_here - bad_before <= max_pause_slots + 1)})
+        .where(F.col("goes_on") | bad_slot.isNotNull())
+        .withColumn("first_slot", F.max(F.when(~F.col("goes_on"), slot)).over(system.orderBy("slot")))
+        .groupBy("source_system", F.timestamp_seconds(F.col("first_slot") * slot_seconds).alias("outage_start"))
         .agg(
-            F.timestamp_seconds(F.min("slot") * slot_seconds).alias("outage_start"),
-            F.timestamp_seconds((F.max("slot") + 1) * slot_seconds).alias("outage_end"),
-            F.sum("event_cnt").alias("event_cnt"),
-            F.sum("failed_cnt").alias("failed_cnt"),
-            F.max(failure_rate).alias("peak_failure_rate"),
+            F.timestamp_seconds((F.max(slot) + 1) * slot_seconds).alias("outage_end"),
+            F.sum(total).alias("txn_cnt"),
+            F.sum(failed).alias("failed_txn_cnt"),
+            (F.sum(failed) / F.sum(total)).alias("failure_rate"),
+            F.max("usual").alias("usual_failure_rate"),
         )
-        .drop("run")
     )
+    expected = total * F.col("usual_failure_rate")
+    evidence = _surprise(failed, expected) + _surprise(total - failed, total - expected)
+    return chains.where((failed >= min_failures) & (failed > expected) & (evidence >= min_evidence))
+
+
+def _surprise(observed: Column, expected: Column) -> Column:
+    """One count's term of a log-likelihood ratio."""
+    return F.coalesce(observed * F.log(F.try_divide(observed, expected)), F.lit(0.0))
 
 
 def audit_trail_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
