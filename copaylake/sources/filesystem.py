@@ -30,6 +30,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mean_file_size(spark: SparkSession, path: str) -> float:
+    """The size in bytes of a file, or the mean size of the files below a folder."""
+    file_system, location = _resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match ``pattern``, sorted."""
     file_system, location = _resolve(spark, join(escape_glob(folder), pattern))

@@ -1,15 +1,19 @@
 """The landing zone, where every feed arrives as CSV with a header."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from copaylake.functions.names import quoted
 from copaylake.sources import filesystem
 from copaylake.sources.schemas import FEEDS, declared_types
 from copaylake.sources.stores import Store
 
+log = logging.getLogger(__name__)
+
 # RFC 4180: a quote inside a value is doubled, and spaces belong to the value.
 _DIALECT = {
     "header": True,
@@ -19,6 +23,8 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 _ROWS_PER_PART = 250_000
+# A file beyond this size keeps the one task that has to parse it busy for minutes.
+_LARGE_FILE_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -28,6 +34,7 @@ class Landing(Store):
     A file whose values may hold line breaks can't be split, so a large feed should come in many
     parts. Where values hold none, ``multi_line=False`` lets Spark split large files itself.
     ``infer_types`` takes the types from the data, in an extra pass, instead of the declared schema.
+    All parts of a feed must end their lines alike; line breaks within values are kept as they are.
     """
 
     root: str
@@ -50,27 +57,37 @@ class Landing(Store):
 
     def read_text(self, name: str) -> DataFrame:
         """The feed with the columns of its header, all as text."""
-        return self._reader().csv(self.address(name))
+        return self._reader_for(name).csv(self.address(name))
 
     def read(self, name: str) -> DataFrame:
         """The feed with typed columns. Empty fields are null, and a malformed row fails the job.
 
         Types go by column name, so a feed may reorder, omit or add columns; added ones stay text.
         """
+        reader = self._reader_for(name)
         if self.infer_types or name not in FEEDS:
-            return self._reader().csv(self.address(name), inferSchema=True)
+            return reader.csv(self.address(name), inferSchema=True)
         types = declared_types(name)
-        header = self.read_text(name).columns
+        header = reader.csv(self.address(name)).columns
         fields = [f"{quoted(column)} {types.get(column.lower(), 'string')}" for column in header]
-        return self._reader().csv(self.address(name), schema=", ".join(fields))
+        return reader.csv(self.address(name), schema=", ".join(fields))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_PART).csv(
             self.address(name), mode="overwrite", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
         )
-        return self._reader().csv(self.address(name), schema=rows.schema)
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(
-            **_DIALECT, multiLine=self.multi_line, mode="FAILFAST", enforceSchema=False
-        )
+        return self._reader("\n").csv(self.address(name), schema=rows.schema)
+
+    def _reader_for(self, name: str) -> DataFrameReader:
+        """A reader that is told the header's line end. Left to guess it, Spark rewrites it within values too."""
+        path = self.address(name)
+        if not self.multi_line:
+            return self._reader(None)
+        header = self.spark.read.text(path, lineSep="\n").select(F.regexp_extract("value", r"\r.?", 0)).head()
+        if filesystem.mean_file_size(self.spark, path) > _LARGE_FILE_BYTES:
+            log.warning("%s has large files that can't be split; send it in parts, or as single lines", path)
+        return self._reader({"": "\n", "\r": "\r\n"}.get(header[0] if header else "", "\r"))
+
+    def _reader(self, line_end: str | None) -> DataFrameReader:
+        reader = self.spark.read.options(**_DIALECT, multiLine=self.multi_line, mode="FAILFAST", enforceSchema=False)
+        return reader.option("lineSep", line_end) if line_end else reader

@@ -40,7 +40,22 @@ def test_types_go_by_header_name(landing, deliver):
     deliver(DRUGS, 'tier,note,ndc\r\n2,"a,\r\nb",00001\r\n')
     drugs = landing.read(DRUGS)
     assert drugs.dtypes == [("tier", "int"), ("note", "string"), ("ndc", "string")]
-    assert rows_of(drugs, "tier", "ndc") == [(2, "00001")]
+    assert rows_of(drugs) == [(2, "a,\r\nb", "00001")]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_line_breaks_in_values_survive_under_any_line_end(landing, deliver, line_end):
+    deliver(DRUGS, line_end.join(['note,"tier"', '"a\r\nb",1', '"c\nd\re",2', "plain,", '"\r\n","4"', ""]))
+    assert rows_of(landing.read(DRUGS)) == [("\r\n", 4), ("a\r\nb", 1), ("c\nd\re", 2), ("plain", None)]
+
+
+def test_a_large_file_that_cannot_be_split_gives_a_warning(landing, deliver, caplog, monkeypatch):
+    deliver(PLANS, "plan_sk\n" + "1\n" * 100)
+    landing.read(PLANS)
+    assert "can't be split" not in caplog.text
+    monkeypatch.setattr("copaylake.sources.landing._LARGE_FILE_BYTES", 100)
+    landing.read(PLANS)
+    assert "can't be split" in caplog.text
 
 
 def test_types_can_be_inferred_instead(spark, landing, deliver):
