@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copaylake.functions.money import cents
-from copaylake.operators.joins import crowded_keys, skew_join, split_by_keys
+from copaylake.operators.joins import crowded_keys, left_join_many, skew_join, split_by_keys
 from copaylake.operators.rows import stack
 from copaylake.operators.running import value_histogram
 from copaylake.sources.scratch import materialize
 
+_KEY = "transaction_id"
 _FIGURES = ["offer_cnt", "priced_cnt", "offer_cents", "cheaper_cnt", "cheaper_cents"]
 _PRICE_SLICE = 50.0
 
@@ -29,24 +30,21 @@ def compare_offers(
     quadratically many pairs, so its figures are read off running totals over its prices.
     """
     offers = alternatives.select("transaction_id", *by, "alt_price_quote", F.lit(1).cast("bigint").alias("offer_cnt"))
-    crowded = crowded_keys(offers, "transaction_id")
-    if crowded is None:
-        routes = [_by_pairs(quotes, offers, how)]
-    else:
+    many_offers = crowded_keys(offers, _KEY)
+    crowded = None if many_offers is None else crowded_keys(quotes.join(many_offers, _KEY, "semi"), _KEY)
+    routes, usual_quotes = [], quotes
+    if crowded is not None:
         usual_quotes, crowded_quotes = split_by_keys(quotes, crowded)
-        usual_offers, crowded_offers = split_by_keys(offers, crowded)
-        routes = [_by_pairs(usual_quotes, usual_offers, how), _crowded(crowded_quotes, crowded_offers, by)]
+        offers, crowded_offers = split_by_keys(offers, crowded)
+        stored = materialize(crowded_quotes, "quotes"), materialize(crowded_offers, "offers")
+        routes.append(_by_running_totals(*stored, by))
+    if how == "left" and many_offers is not None:
+        routes.append(_by_pairs(left_join_many(usual_quotes, offers, _KEY)))
+    else:
+        routes.append(_by_pairs(skew_join(usual_quotes, offers, _KEY, how)))
     return stack(route.select(*quotes.columns, *by, *_FIGURES) for route in routes)
 
 
-def _crowded(quotes: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
-    """All these quotes have offers. So an inner join loses none, and unlike a left join it can split the offers."""
-    quotes = materialize(quotes, "quotes")
-    if crowded_keys(quotes, "transaction_id") is None:
-        return _by_pairs(quotes, offers, "inner")
-    return _by_running_totals(quotes, materialize(offers, "offers"), by)
-
-
 def _own_figures() -> dict[str, Column]:
     return {
         "offer_cnt": F.col("offer_cnt"),
@@ -55,13 +53,13 @@ def _own_figures() -> dict[str, Column]:
     }
 
 
-def _by_pairs(quotes: DataFrame, offers: DataFrame, how: str) -> DataFrame:
+def _by_pairs(pairs: DataFrame) -> DataFrame:
     is_cheaper = F.col("alt_price_quote") < F.col("price_quote")
     cheaper = {
         "cheaper_cnt": is_cheaper.cast("bigint"),
         "cheaper_cents": F.when(is_cheaper, cents("alt_price_quote")).otherwise(0.0),
     }
-    return skew_join(quotes, offers, "transaction_id", how).withColumns(_own_figures() | cheaper)
+    return pairs.withColumns(_own_figures() | cheaper)
 
 
 def _by_running_totals(quotes: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ HOT_SIZE = 200_000
 
 # A key of the size in question is expected this often in the sample that looks for it.
 _SAMPLED_ROWS = 16
+_LISTED_KEYS = 10_000
 
 
 def skew_join(
@@ -64,14 +65,17 @@ def crowded_keys(rows: DataFrame, *keys: str, size: int | None = None) -> DataFr
     """The keys that are on more than about ``size`` rows, by default a crowd; None if there are none.
 
     This runs a count over a sample of the key columns, so that the usual case gets a plan without a
-    second route. The sample only chooses between routes that give the same result. It is stored, so
-    that every use sees the same keys.
+    second route. The sample only chooses between routes that give the same result. The keys are listed
+    in the plan, or stored if there are many, so that every use sees the same ones.
     """
     size = size or CROWD_SIZE
     fraction = min(1.0, _SAMPLED_ROWS / size)
     counts = rows.select(*keys).where(not_null(*keys)).sample(fraction, seed=1).groupBy(*keys).count()
     crowded = counts.where(F.col("count") > size * fraction).select(*keys)
-    return None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
+    found = crowded.limit(_LISTED_KEYS + 1).toArrow()
+    if found.num_rows > _LISTED_KEYS:
+        return materialize(crowded, "crowded-keys")
+    return rows.sparkSession.createDataFrame(found, crowded.schema) if found.num_rows else None
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Stacking, spreading and picking rows."""
+"""Stacking and picking rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -36,12 +36,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def fill_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of too few files over all cores ahead of heavy work. A large scan stays as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
 def greatest_per_key(rows: DataFrame, key: str, by: str, **aggregates: Column) -> DataFrame:
     """Each key's greatest row, with a column for each ``name=aggregate`` over all of the key's rows.
 

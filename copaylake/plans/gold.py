@@ -10,7 +10,6 @@ from copaylake.gold.savings import SAVINGS_DETAIL, SAVINGS_SUMMARY, savings_deta
 from copaylake.operators.profile import control_totals
 from copaylake.operators.rows import stack
 from copaylake.plans.layer import Layer, Table, build_layer
-from copaylake.plans.silver import PRICING_SILVER
 from copaylake.silver.alternatives import ALTERNATIVES_SILVER
 from copaylake.silver.quotes import QUOTES_SILVER
 from copaylake.sources.stores import CatalogStore, FolderStore
@@ -43,26 +42,14 @@ def plan_type_overview(gold: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def gold_layer_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite the four Gold folders, and total every numeric column.
-
-    ``data_dir`` holds Silver, or else Bronze, from which a scratch Silver is built first.
-    """
-    silver = source = FolderStore(spark, data_dir)
-    if not source.exists(QUOTES_SILVER):
-        silver = FolderStore.at(spark, None)
-        build_layer(PRICING_SILVER, source, silver)
-    return control_totals(build_layer(GOLD, silver, FolderStore.at(spark, output_dir)))
+def gold_layer_build(spark: SparkSession, silver_dir: str, gold_dir: str | None = None) -> DataFrame:
+    """Overwrite the four Gold folders from the Silver folders, and total every numeric column."""
+    return control_totals(build_layer(GOLD, FolderStore(spark, silver_dir), FolderStore.at(spark, gold_dir)))
 
 
 def gold_catalog_build(
-    spark: SparkSession,
-    data_dir: str,
-    silver_schema: str | None = None,
-    gold_schema: str | None = None,
-    table_format: str = "parquet",
+    spark: SparkSession, silver_schema: str, gold_schema: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
-    """Overwrite Silver and then Gold as catalog tables, from a Bronze folder, and sum Gold up per plan type."""
-    silver, gold = (CatalogStore.at(spark, schema, table_format) for schema in (silver_schema, gold_schema))
-    build_layer(PRICING_SILVER, FolderStore(spark, data_dir), silver)
-    return plan_type_overview(build_layer(GOLD, silver, gold))
+    """Overwrite the four Gold catalog tables from those of a Silver schema, and sum them up per plan type."""
+    gold = CatalogStore.at(spark, gold_schema, table_format)
+    return plan_type_overview(build_layer(GOLD, CatalogStore(spark, silver_schema), gold))

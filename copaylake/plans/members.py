@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from copaylake.gold.generic_switches import SWITCH_RATE, switches_per_transaction
 from copaylake.gold.plan_prices import PRICE_BY_PLAN, PRICE_BY_PLAN_TYPE, mean_price, plan_columns, price_totals
 from copaylake.operators.profile import control_totals
-from copaylake.operators.rows import fill_cores, stack
+from copaylake.operators.rows import stack
 from copaylake.operators.weights import collapse
 from copaylake.privacy.columns import deidentify
 from copaylake.silver.members import MEMBER_SILVER, add_members, require_member_key
 from copaylake.sources.concurrency import for_each_table
 from copaylake.sources.landing import Landing
-from copaylake.sources.schemas import ALTERNATIVES, FEEDS, MEMBERS, QUOTES
+from copaylake.sources.schemas import ALTERNATIVES, CLAIMS, FEEDS, MEMBERS, QUOTES
 from copaylake.sources.scratch import materialize
 from copaylake.sources.stores import FolderStore, Store
 
@@ -59,7 +59,7 @@ def build_member_silver(raw_folders: Sequence[str], bronze: Store, silver: Store
         rows = deidentify(fact, feed)
         is_joined = key.column in rows.columns
         if is_joined:
-            rows = add_members(fill_cores(rows), members, key)
+            rows = add_members(rows, members, key)
         else:
             log.warning("%s has no column %s and goes to Silver without members", feed, key.column)
         return silver.write(MEMBER_SILVER[feed], rows).agg(
@@ -79,7 +79,7 @@ def build_member_gold(source: Store, gold: Store) -> dict[str, DataFrame]:
 
     ``source`` holds either the member-enriched Silver tables or the Bronze feeds. The KPIs are the
     same; from Bronze they cost less, since no quote is repeated per member. Only the quotes are
-    required. Claims feed no KPI, so whether they are there changes nothing.
+    required. Claims feed no KPI, so their absence only gives a warning.
     """
     quotes, alternatives, members = _member_inputs(source)
     tables = {}
@@ -107,6 +107,7 @@ def _member_inputs(source: Store) -> tuple[DataFrame, DataFrame, DataFrame | Non
     quotes = read(QUOTES)
     if "price_quote" not in quotes.columns or quotes.isEmpty():
         raise ValueError("The quotes are missing, empty or without prices, so no KPI can be computed")
+    read(CLAIMS)
     return quotes, read(ALTERNATIVES), None if is_silver else read(MEMBERS)
 
 

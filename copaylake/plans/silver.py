@@ -10,7 +10,6 @@ from copaylake.plans.layer import Layer, Table, build_layer
 from copaylake.silver.alternatives import ALTERNATIVES_SILVER, conform_alternatives
 from copaylake.silver.quotes import QUOTES_SILVER, enrich_quotes
 from copaylake.silver.requests import REQUESTS_SILVER, conform_requests
-from copaylake.sources.concurrency import for_each_table
 from copaylake.sources.schemas import ALTERNATIVES, DRUGS, PLANS, QUOTES, REQUESTS
 from copaylake.sources.stores import CatalogStore, FolderStore
 
@@ -29,14 +28,11 @@ def silver_layer_build(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def silver_catalog_build(
-    spark: SparkSession, data_dir: str, silver_schema: str | None = None, table_format: str = "parquet"
+    spark: SparkSession, bronze_schema: str, silver_schema: str | None = None, table_format: str = "parquet"
 ) -> DataFrame:
-    """Give a Bronze folder names in the catalog, and overwrite the Silver quotes and alternatives from those."""
-    folders = FolderStore(spark, data_dir)
-    bronze, silver = CatalogStore.at(spark, None), CatalogStore.at(spark, silver_schema, table_format)
-    feeds = [QUOTES, ALTERNATIVES, PLANS, DRUGS]
-    for_each_table(spark, feeds, lambda feed: bronze.register(feed, folders.locate(feed)))
-    tables = build_layer(PRICING_SILVER, bronze, silver)
+    """Overwrite the Silver quotes and alternatives from the tables of a Bronze schema, and give control figures."""
+    silver = CatalogStore.at(spark, silver_schema, table_format)
+    tables = build_layer(PRICING_SILVER, CatalogStore(spark, bronze_schema), silver)
 
     prices = {QUOTES_SILVER: "price_quote", ALTERNATIVES_SILVER: "alt_price_quote"}
     transactions = F.count_distinct("transaction_id").alias("txn_cnt")

@@ -48,9 +48,8 @@ from copaylake.operations.prescribers import prescriber_generic_scorecard
 from copaylake.operations.prior_auth import pa_daily_backlog, pa_turnaround_by_channel, prior_auth_rate_by_drug_class
 from copaylake.operations.requests import approx_request_reach, request_eligibility_check, request_funnel_by_channel
 from copaylake.operations.transactions import transaction_overview
-from copaylake.plans.gold import gold_catalog_build, gold_layer_build
 from copaylake.plans.members import member_gold_build
-from copaylake.plans.silver import silver_catalog_build, silver_layer_build
+from copaylake.plans.silver import silver_layer_build
 from copaylake.pricing.alternatives import (
     alternative_price_outliers,
     approx_most_offered_drugs,
@@ -117,8 +116,6 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         generic_switch_rate_by_plan,
         generic_switch_rate_by_plan_txn,
         generic_switch_rate_global,
-        gold_catalog_build,
-        gold_layer_build,
         key_uniqueness_report,
         medication_adherence,
         member_cost_segments,
@@ -152,7 +149,6 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         restriction_rates_by_plan_type,
         silver_alt_enriched,
         silver_benefit_request,
-        silver_catalog_build,
         silver_claims_enriched,
         silver_covered_alternative,
         silver_layer_build,

@@ -5,7 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from copaylake.operators.joins import left_join_many
-from copaylake.operators.rows import fill_cores
 from copaylake.privacy.columns import deidentify
 from copaylake.sources.schemas import ALTERNATIVES, CLAIMS, MEMBERS, PLANS, QUOTES
 from copaylake.sources.stores import FolderStore, publish, read_feeds
@@ -75,7 +74,7 @@ def member_price_silver(spark: SparkSession, data_dir: str, output_dir: str | No
     """Overwrite the quotes enriched with members, joined by the most exact key that both have."""
     bronze = FolderStore(spark, data_dir)
     quotes, members = deidentify(bronze.read(QUOTES), QUOTES), bronze.read(MEMBERS)
-    enriched = add_members(fill_cores(quotes), members, require_member_key(quotes, members))
+    enriched = add_members(quotes, members, require_member_key(quotes, members))
     return publish(MEMBER_SILVER[QUOTES], enriched, output_dir)
 
 

@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from copaylake.gold.savings import SAVINGS_DETAIL, SAVINGS_SUMMARY
-from copaylake.plans.gold import GOLD, gold_layer_build
+from copaylake.plans.gold import GOLD, gold_catalog_build, gold_layer_build
 from copaylake.plans.refresh import rebuild_lake, refresh
-from copaylake.plans.silver import SILVER, silver_layer_build
+from copaylake.plans.silver import PRICING_SILVER, SILVER, silver_catalog_build, silver_layer_build
 from copaylake.privacy.columns import identifying_columns
 from copaylake.sources.landing import Landing
-from copaylake.sources.schemas import FEEDS, REQUESTS
-from copaylake.sources.stores import FolderStore, read_feed
+from copaylake.sources.schemas import ALTERNATIVES, DRUGS, FEEDS, PLANS, QUOTES, REQUESTS
+from copaylake.sources.stores import CatalogStore, FolderStore, read_feed
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql
 from tests.support.feeds import rows_of
@@ -77,7 +77,22 @@ def test_a_stopped_refresh_resumes_and_a_new_one_starts_over(spark, small_dir, l
     assert set(rows_of(refresh(bronze, silver, gold, "2026/04/02 02:00"), "action")) == {("built",)}
 
 
-def test_gold_is_the_same_from_stored_silver_as_from_bronze(spark, small_dir, lake):
+def test_gold_folders_are_built_from_silver_and_leave_it_alone(spark, small_dir, lake):
     _, silver, gold = lake
     silver_layer_build(spark, small_dir, silver.root)
+    before = _files(silver)
     assert_matches_sql(gold_layer_build(spark, silver.root, gold.root), definition("gold_layer_build"), small_dir)
+    assert _files(silver) == before
+
+
+def test_each_catalog_job_reads_the_schema_below_and_leaves_it_alone(spark, messy_dir):
+    bronze, silver = CatalogStore.at(spark, None), CatalogStore(spark, "named_silver")
+    for name in (QUOTES, ALTERNATIVES, PLANS, DRUGS):
+        bronze.register(name, FolderStore(spark, messy_dir).locate(name))
+    built = silver_catalog_build(spark, bronze.schema, silver.schema)
+    assert_matches_sql(built, definition("silver_catalog_build"), messy_dir)
+
+    before = [silver.read(name).inputFiles() for name in PRICING_SILVER]
+    built = gold_catalog_build(spark, silver.schema, "named_gold", "orc")
+    assert_matches_sql(built, definition("gold_catalog_build"), messy_dir)
+    assert [silver.read(name).inputFiles() for name in PRICING_SILVER] == before

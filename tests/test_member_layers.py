@@ -88,6 +88,7 @@ def test_missing_alternatives_count_as_none(spark, lake, caplog):
     assert list(build_member_gold(bronze, gold)) == [PRICE_BY_PLAN, PRICE_BY_PLAN_TYPE]
     assert not gold.exists(SWITCH_RATE)
     assert f"{ALTERNATIVES} is missing" in caplog.text
+    assert f"{CLAIMS} is missing" in caplog.text
 
 
 @pytest.mark.parametrize("has_table", [False, True])
