@@ -13,7 +13,9 @@ def text_or_empty() -> Column:
 
 def fingerprint(*columns: Column) -> Column:
     """128 bits that stand for the values, enough to tell apart the rows of any corpus."""
-    return F.struct(F.xxhash64(F.lit(1), *columns).alias("high"), F.xxhash64(F.lit(2), *columns).alias("low"))
+    halves = F.struct(F.xxhash64(F.lit(1), *columns), F.xxhash64(F.lit(2), *columns))
+    # Typed as it comes back from Parquet. A join would otherwise cast it, and lose its partitioning.
+    return halves.cast("struct<high: bigint, low: bigint>")
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
