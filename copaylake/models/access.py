@@ -45,7 +45,7 @@ def score_access(events: DataFrame, rarity: float = RARITY) -> DataFrame:
     histogram-based outlier score (Goldstein and Dengel, 2012), and how large the spell is. Its own
     events are left out of the histograms, so that a burst can't make itself look usual. Where it
     ``is_anomaly``, ``main_reason`` names the part that stands out most, or is ``missing_origin`` if the
-    log lacks the role, system or network, which calls for mending the log rather than for a privacy review.
+    log lacks that value or the role, which calls for mending the log rather than for a privacy review.
     """
     spells = materialize(access_spells(events), "spells")
     habits = materialize(learn_habits(spells), "habits")
@@ -61,7 +61,9 @@ def score_access(events: DataFrame, rarity: float = RARITY) -> DataFrame:
     score = sum(F.col(trait) for trait in traits)
     is_anomaly = score >= math.log(rarity)
     strongest = F.greatest(*(F.struct(F.col(trait).alias("by"), F.lit(trait).alias("trait")) for trait in traits))
-    reason = F.when(not_null(*_ORIGIN), strongest["trait"]).otherwise("missing_origin")
+    odd_value = F.coalesce(*(F.when(strongest["trait"] == trait, value) for trait, value in _traits().items()))
+    is_logged = not_null(_ROLE) & (odd_value.isNotNull() | (strongest["trait"] == "volume"))
+    reason = F.when(is_logged, strongest["trait"]).otherwise("missing_origin")
     return scored.select(
         *spells.columns,
         score.alias("anomaly_score"),
