@@ -1,5 +1,7 @@
 WITH transactions AS (
-    SELECT source_system, min(event_timestamp_utc) AS began, min(event_timestamp_utc) FILTER (success_flag = 'N') AS broke
+    SELECT
+        source_system, min(event_timestamp_utc) AS began,
+        min(event_timestamp_utc) FILTER (success_flag = 'N') AS broke
     FROM audit_event
     WHERE event_timestamp_utc IS NOT NULL
     GROUP BY source_system, transaction_id, if(transaction_id IS NULL, audit_event_id, NULL)
@@ -18,7 +20,10 @@ WITH transactions AS (
     WINDOW in_order AS (PARTITION BY source_system ORDER BY slot)
 ), chains AS (
     SELECT source_system, outage_start, max(slot) + INTERVAL 10 MINUTES AS outage_end
-    FROM (SELECT *, max(if(opens, slot, NULL)) OVER (PARTITION BY source_system ORDER BY slot) AS outage_start FROM marked)
+    FROM (
+        SELECT *, max(if(opens, slot, NULL)) OVER (PARTITION BY source_system ORDER BY slot) AS outage_start
+        FROM marked
+    )
     GROUP BY ALL
 ), periods AS (
     SELECT

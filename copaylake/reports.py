@@ -17,7 +17,9 @@ from copaylake.claims.spending import (
     pharmacy_price_index,
     spend_per_member_month,
 )
+from copaylake.claims.trends import drug_spend_trend_drivers
 from copaylake.formulary.rules import formulary_flag_audit, formulary_rule_match, formulary_rule_timeline
+from copaylake.formulary.step_therapy import step_therapy_compliance
 from copaylake.gold.generic_switches import (
     generic_switch_flags,
     generic_switch_rate_by_plan,
@@ -48,6 +50,7 @@ from copaylake.operations.prescribers import prescriber_generic_scorecard
 from copaylake.operations.prior_auth import pa_daily_backlog, pa_turnaround_by_channel, prior_auth_rate_by_drug_class
 from copaylake.operations.requests import approx_request_reach, request_eligibility_check, request_funnel_by_channel
 from copaylake.operations.transactions import transaction_overview
+from copaylake.plans.clean_quotes import clean_quote_kpi_build
 from copaylake.plans.members import member_gold_build
 from copaylake.plans.silver import silver_layer_build
 from copaylake.pricing.alternatives import (
@@ -65,6 +68,7 @@ from copaylake.pricing.quotes import (
 from copaylake.pricing.substitutions import generic_equivalence_groups, substitution_steps_to_generic
 from copaylake.privacy.anonymity import member_reidentification_risk
 from copaylake.privacy.identity import member_identity_resolution
+from copaylake.privacy.release import public_price_release
 from copaylake.privacy.sweep import phi_column_sweep
 from copaylake.quality.keys import key_uniqueness_report, member_key_profile, referential_integrity_report
 from copaylake.quality.quarantine import quote_quarantine, request_quarantine
@@ -104,9 +108,11 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         best_alternative_per_quote,
         claim_oop_model,
         claim_reversal_model,
+        clean_quote_kpi_build,
         daily_quote_volume_forecast,
         dod_vs_commercial_by_drug,
         dod_vs_commercial_oop,
+        drug_spend_trend_drivers,
         early_refills,
         formulary_flag_audit,
         formulary_rule_match,
@@ -136,6 +142,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         prescriber_generic_scorecard,
         prior_auth_rate_by_drug_class,
         prior_auth_rates_by_plan_type,
+        public_price_release,
         quote_abandonment_rates,
         quote_claim_accuracy,
         quote_cost_subtotals,
@@ -157,6 +164,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         silver_price_quote,
         silver_quote_normalized,
         spend_per_member_month,
+        step_therapy_compliance,
         step_therapy_rates_by_plan_type,
         stream_alt_savings,
         stream_audit_failure_alerts,
