@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from copaylake.llm.calibration import sigmoid
+
 _BINS = 64
 _L2 = 1.0
 
@@ -57,10 +59,6 @@ class BoostedTrees:
         return self.leaves[trees, nodes - leaf_cnt].sum(axis=1)
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _best_splits(
     bins: np.ndarray, places: np.ndarray, width: int, gradients: np.ndarray, hessians: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from copaylake.llm.batches import batched
+from copaylake.llm.calibration import platt_scaling, sigmoid
 from copaylake.llm.columns import text_or_empty
-from copaylake.llm.pii.boosting import BoostedTrees, sigmoid
+from copaylake.llm.pii.boosting import BoostedTrees
 from copaylake.llm.pii.candidates import describe, propose
 from copaylake.llm.pii.rules import KINDS
 from copaylake.llm.vectors import as_matrix
@@ -51,7 +52,7 @@ def fit_span_model(annotated: DataFrame, precision: float = 0.95, max_candidates
     trees = BoostedTrees.fit(features[~held_out], labels[~held_out])
 
     margins, labels, kinds = trees.margins(features[held_out]), labels[held_out], kinds[held_out]
-    slope, intercept = _platt_scaling(margins, labels)
+    slope, intercept = platt_scaling(margins, labels)
     probabilities = sigmoid(slope * margins + intercept)
     thresholds = {kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], precision) for kind in KINDS}
     return SpanModel(trees, slope, intercept, thresholds)
@@ -65,19 +66,6 @@ def _label(texts: pa.Array, true_spans: pa.ListArray) -> pa.ListArray:
     return pa.array(labelled, _LABELLED)
 
 
-def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """A logistic regression on the margins by Newton's method, with Platt's softened labels."""
-    right, wrong = labels.sum(), (~labels).sum()
-    targets = np.where(labels, (right + 1) / (right + 2), 1 / (wrong + 2))
-    design = np.stack([margins, np.ones_like(margins)])
-    coefficients = np.zeros(2)
-    for _ in range(25):
-        predicted = sigmoid(coefficients @ design)
-        curvature = (design * predicted * (1 - predicted)) @ design.T + 1e-6 * np.eye(2)
-        coefficients -= np.linalg.solve(curvature, design @ (predicted - targets))
-    return float(coefficients[0]), float(coefficients[1])
-
-
 def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
     for threshold in np.linspace(0.5, 1, 50, endpoint=False):
         chosen = labels[probabilities >= threshold]

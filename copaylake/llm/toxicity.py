@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.llm.batches import batched, limit_batches, owners_of, run_starts, slices
+from copaylake.llm.calibration import platt_scaling, sigmoid
 from copaylake.llm.columns import text_or_empty
 from copaylake.llm.hashing import word_hashes
 from copaylake.sources.scratch import materialize
@@ -50,9 +51,11 @@ class ToxicityModel:
         A feature counts once however often it occurs, and isn't diluted by a long text. Null and empty
         texts get the score of the bias, and equal texts get equal scores.
         """
-        shipped = docs.sparkSession.sparkContext.broadcast((self.features, self.weights, self.bias))
-        score = batched(docs.sparkSession, lambda texts: _probabilities(texts, *shipped.value), "double")
-        return docs.withColumn("score", score(text_or_empty()))
+        return docs.withColumn("score", 1 / (1 + F.exp(-self.log_odds(docs.sparkSession))))
+
+    def log_odds(self, spark: SparkSession) -> Column:
+        shipped = spark.sparkContext.broadcast((self.features, self.weights, self.bias))
+        return batched(spark, lambda texts: _margins(texts, *shipped.value), "double")(text_or_empty())
 
 
 @dataclass(frozen=True)
@@ -80,7 +83,7 @@ class Ftrl:
             for example in shuffler.permutation(len(rows)):
                 columns = rows[example]
                 weights, before = weights_at(columns), squares[columns]
-                gradient = (_sigmoid(weights @ values[columns]) - labels[example]) * values[columns]
+                gradient = (sigmoid(weights @ values[columns]) - labels[example]) * values[columns]
                 squares[columns] = after = before + gradient**2
                 pull[columns] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
         return weights_at(slice(None))
@@ -114,7 +117,16 @@ def fit_toxicity_model(
     features, totals, counts = (column.to_numpy() for column in sums.toArrow().sort_by("feature").columns)
     # Every shard has a bias, so that row comes first and has the number of all examples.
     weights = totals / counts[0]
-    return ToxicityModel(features[1:], weights[1:], float(weights[0]))
+    return _rescaled(ToxicityModel(features[1:], weights[1:], float(weights[0])), examples)
+
+
+def _rescaled(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Averaging shrinks every weight that some shards left at zero. This fits the scale again, on all examples."""
+    margins = examples.select(F.round(model.log_odds(examples.sparkSession), 1).alias("margin"), "toxic")
+    histogram = margins.groupBy("margin", "toxic").count().toArrow()
+    margin, toxic, count = (column.to_numpy() for column in histogram.columns)
+    slope, intercept = platt_scaling(margin, toxic == 1, count)
+    return ToxicityModel(model.features, slope * model.weights, slope * model.bias + intercept)
 
 
 def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -189,10 +201,6 @@ def _design(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.append(_BIAS, features), np.append(1.0, np.abs(toxic - clean)), rows
 
 
-def _probabilities(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: float) -> pa.Array:
+def _margins(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: float) -> pa.Array:
     places, owners = _present(texts, features)
-    return pa.array(_sigmoid(bias + np.bincount(owners, weights[places], len(texts))))
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return pa.array(bias + np.bincount(owners, weights[places], len(texts)))
