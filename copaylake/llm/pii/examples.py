@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from copaylake.llm.pii.candidates import CUES, HARMLESS_CUES, KEY_PREFIXES
 from copaylake.llm.pii.rules import Span, iban_remainder, passes_luhn
+from copaylake.sources.scratch import materialize
 
 # In a format, # is any digit, N one from 2 to 9, H a hexadecimal digit, O a number up to 255 and W a word.
 # These formats are personal data wherever they stand.
@@ -41,6 +42,7 @@ _HARMLESS_FORMATS = (
 )
 _JOINERS = (" ", ": ", "=", " = ", " is ", '="', ' = "', ': "', "='")
 _SYLLABLES = "a an be ch de el en er es in la le ment on que ra re st ta the tion to un ver".split()
+_ANNOTATED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 _SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32"})
 _ROWS = pa.schema({"text": pa.string(), "spans": pa.list_(_SPAN)})
 
@@ -52,7 +54,9 @@ def annotated_examples(spark: SparkSession, count: int = 4000) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([example(number) for number in batch["id"].to_pylist()], _ROWS)
 
-    return spark.range(count).mapInArrow(write, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    texts = spark.range(count).mapInArrow(write, _ANNOTATED)
+    # Writing and labelling them in one task would start a second Python worker per core, which then stays.
+    return materialize(texts, "annotated")
 
 
 def example(number: int) -> dict:
