@@ -15,7 +15,8 @@ class DailyTotals:
     """A table at ``path`` of what ``present`` makes of the ``sums`` per group. Both kinds of column come as DDL.
 
     Each batch's increments are kept at ``path_increments``, where a late row thus shows as a correction.
-    The days that they touch are then added up anew, so a replayed batch doubles nothing.
+    The partitions that they touch are then added up anew, so a replayed batch doubles nothing. A day has
+    few groups however large the feed is, so both tables file a month's days under its first.
     """
 
     def __init__(
@@ -29,9 +30,10 @@ class DailyTotals:
     ):
         self._groups, self._sums = StructType.fromDDL(groups).names, StructType.fromDDL(sums).names
         self._present = present
-        self._increments = History(spark, f"{path}_increments", f"{groups}, {sums}", day)
+        month = F.trunc(day, "month")
+        self._increments = History(spark, f"{path}_increments", f"{groups}, {sums}", month)
         presented = present(no_rows(spark, self._increments.schema))
-        self._totals = DailyTable(spark, path, ", ".join(map(" ".join, presented.dtypes)), day)
+        self._totals = DailyTable(spark, path, ", ".join(map(" ".join, presented.dtypes)), month)
 
     @short_lived_scratch()
     def add(self, increments: DataFrame, batch_id: int) -> None:
