@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from copaylake.plans.refresh import rebuild_lake, refresh
 from copaylake.plans.silver import PRICING_SILVER, SILVER
 from copaylake.privacy.columns import PRESCRIBER_NAMES
 from copaylake.privacy.extract import write_claims_extract
+from copaylake.privacy.retention import purge_expired
 from copaylake.privacy.sweep import sweep
 from copaylake.quality.drift import schema_drift
 from copaylake.reports import REPORTS
@@ -126,6 +128,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     write_claims_extract(spark, args.data, args.secret_file.read_bytes().strip(), args.output)
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the people whose coverage ended before a day, or finish a purge that was stopped."""
+    return purge_expired(FolderStore(spark, args.lake), args.cut_off)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one Parquet delivery into a stored table. Repeating it changes nothing."""
     table, rows = _MERGED[args.table](spark, args.folder), spark.read.parquet(args.delivery)
@@ -234,6 +241,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="a folder")
     command.add_argument("--secret-file", required=True, type=Path, help="a local file that holds the secret")
 
+    command = add(_purge)
+    command.add_argument("--lake", required=True, help="the Bronze folder, whose tables are overwritten")
+    command.add_argument("--cut-off", required=True, type=date.fromisoformat, help="a day such as 2025-07-01")
+
     command = add(_merge)
     command.add_argument("table", choices=_MERGED)
     command.add_argument("--folder", required=True, help="where the table is stored")

@@ -49,8 +49,8 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a new folder that is removed when the application ends, or by calling what is returned.
+def make_folder(spark: SparkSession, path: str, temporary: bool = False) -> Callable[[], None]:
+    """Create a new folder that is removed by calling what is returned or, if temporary, when the application ends.
 
     An existing path is refused, so nothing can be removed that was there before.
     """
@@ -58,7 +58,8 @@ def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if temporary:
+        file_system.deleteOnExit(location)
 
     def remove() -> None:
         file_system.delete(location, True)

@@ -1,6 +1,6 @@
 """Working tables in the cluster's shared checkpoint folder, where they outlive a lost executor.
 
-The only folders that the library ever removes are those that it makes here, under names of its own.
+The only folders that the library ever removes are those that the same run has made, under names of its own.
 """
 
 import tempfile
@@ -52,7 +52,7 @@ class Passes:
 
 def _new_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
     folder = filesystem.join(_shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    remove = filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_folder(spark, folder, temporary=True)
     if cleanup := _cleanup.get():
         cleanup.callback(remove)
     return folder, remove

@@ -93,4 +93,4 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
 
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        filesystem.make_temporary_folder(spark, str(tmp_path))
+        filesystem.make_folder(spark, str(tmp_path))
