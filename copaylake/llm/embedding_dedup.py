@@ -58,7 +58,7 @@ def classify_embeddings(
         key.alias("key"), F.col("vec_id").alias("id"), label, vector.alias("vector")
     )
     items = merge_copies(rows)
-    centroids = _fit_centroids(items, cell_size, sample_size)
+    centroids = distinct_directions(_fit_centroids(items, cell_size, sample_size), threshold)
     margin = reach * math.sqrt(2 - 2 * threshold) / 2
     tiles = by_tile(_visits(items, centroids, margin, block_size), *_CELL)
     classes = item_classes(items, tiles.applyInArrow(lambda tile: _compare(tile, threshold), TILE_LINKS))
@@ -85,6 +85,18 @@ def spherical_kmeans(vectors: np.ndarray, cell_cnt: int) -> np.ndarray:
     return centroids
 
 
+def distinct_directions(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """The centroids without those that are near duplicates of one that stays.
+
+    A large group of near copies attracts many centroids, and each of its vectors would visit them all.
+    """
+    stays = np.ones(len(centroids), bool)
+    for place, centroid in enumerate(centroids):
+        if stays[place]:
+            stays[place + 1 :] &= centroids[place + 1 :] @ centroid < threshold
+    return centroids[stays]
+
+
 def nearby_cells(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> pa.ListArray:
     """For each vector its own cell, followed by those whose border with that cell is within ``margin``."""
     width = min(vectors.shape[1], centroids.shape[1])
@@ -112,6 +124,7 @@ def _visits(items: DataFrame, centroids: np.ndarray, margin: float, block_size:
     placed = skew_join(members, sizes, _CELL).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
     return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("key", "blocks")
 
+
 def _fit_centroids(items: DataFrame, cell_size: int, sample_size: int) -> np.ndarray:
     groups = items.groupBy("label", F.size("vector").alias("width")).count()
     size, width = groups.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 1)
@@ -124,6 +137,7 @@ def _fit_centroids(items: DataFrame, cell_size: int, sample_size: int) -> np.nda
     sample = items.where((F.size("vector") == width) & drawn).orderBy("key.low").limit(wanted)
     return spherical_kmeans(unit_rows(as_matrix(sample.select("vector").toArrow()["vector"])), cell_cnt)
 
+
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     vectors = unit_rows(as_matrix(tile["vector"]))
     left, right = tile_sides(tile)

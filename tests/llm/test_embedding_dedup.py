@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from copaylake.llm.definitions import EMBEDDING_DUPLICATES
-from copaylake.llm.embedding_dedup import classify_embeddings, spherical_kmeans
+from copaylake.llm.embedding_dedup import classify_embeddings, distinct_directions, nearby_cells, spherical_kmeans
 from copaylake.llm.queries import embedding_duplicates
 from copaylake.llm.vectors import unit_rows
 from tests.llm.support import (
@@ -25,6 +25,19 @@ def test_kmeans_finds_the_directions_of_clusters():
     assert spherical_kmeans(unit_rows(np.tile(np.eye(3), (100, 1)) + noise), 3) == pytest.approx(np.eye(3), abs=0.05)
 
 
+def test_a_large_group_of_near_copies_is_compared_in_one_cell():
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(1920, 64))
+    vectors[::3] = vectors[0] + random.normal(0, 0.05, (640, 64))
+    fitted = spherical_kmeans(unit_rows(vectors), 60)
+
+    def visits(centroids: np.ndarray) -> np.ndarray:
+        return nearby_cells(vectors[::3], centroids, margin=0.09).value_lengths().to_numpy()
+
+    assert visits(fitted).min() > 5
+    assert visits(distinct_directions(fitted, 0.93)).max() == 1
+
+
 def test_full_reach_equals_brute_force_across_cells_and_blocks(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(600, 5))
