@@ -2,7 +2,8 @@
 
 A text is cut into words wherever two bytes meet that no piece has side by side, which loses no
 segmentation. The distinct words of a batch are grouped by length, and each group goes through its
-lattice together, one byte per step.
+lattice together, one byte per step. With a BPE model, a piece may only follow one that the model's
+merges would leave beside it.
 """
 
 from dataclasses import dataclass
@@ -16,13 +17,11 @@ from sentencepiece import SentencePieceProcessor
 
 from copaylake.llm.batches import WORD_SLICE_BYTES, batched, bytes_of, encode_by_word, lists, offsets_of, run_starts
 from copaylake.llm.columns import text_or_empty
+from copaylake.llm.piece_merges import KEY_BASE, Merges, NeighbourTest, piece_key
 
 _SPACE_MARK = "▁"
-_BASE = 0xD6E8FEB86659FD93
 # How far a fallback byte scores below the rarest piece.
 _FALLBACK_PENALTY = 10.0
-# Most uses of the earliest merges are swallowed by later ones, so they are rarer than their ranks suggest.
-_RANK_SHIFT = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,6 +30,7 @@ class PieceModel:
 
     ``keys`` are the sorted hashes of the pieces, with their ``ids`` and ``scores`` beside them.
     ``spellings`` has the bytes of each id, and ``can_cut`` the pairs of bytes that lie in no piece.
+    Only a BPE model has ``merges``.
     """
 
     keys: np.ndarray
@@ -39,14 +39,16 @@ class PieceModel:
     spellings: pa.Array
     can_cut: np.ndarray
     longest: int
+    merges: Merges | None
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
         """Read a ``.model`` file. Its normalization rules aren't applied, so that decoding is exact.
 
         A unigram model's scores are log-probabilities and are used as they are. A BPE model has ranks
-        in their place, which become log-probabilities by the Zipf-Mandelbrot law. The search then finds
-        ids that are valid for that model and as few, but not always those that replaying its merges gives.
+        in their place. They leave one way through each word that needs no avoidable fallback byte, and
+        its ids are those that the model's merges give. The exception is a text's own U+2581, which stays
+        what it is, in fallback bytes, where SentencePiece would read it as a space.
         """
         model = SentencePieceProcessor(model_file=path)
         all_ids = range(model.get_piece_size())
@@ -56,22 +58,27 @@ class PieceModel:
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         piece_ids = [id_ for id_ in all_ids if not any(test(id_) for test in special)]
 
-        spellings = [b""] * len(all_ids)
+        pieces = [""] * len(all_ids)
+        for id_ in piece_ids:
+            pieces[id_] = model.id_to_piece(id_).replace(_SPACE_MARK, " ")
+        spellings = [piece.encode() for piece in pieces]
         for id_ in byte_ids:
             spellings[id_] = bytes([int(model.id_to_piece(id_).strip("<>"), 16)])
-        for id_ in piece_ids:
-            spellings[id_] = model.id_to_piece(id_).replace(_SPACE_MARK, " ").encode()
-        piece_scores = _log_probabilities(np.array(model.get_score(piece_ids)))
-        scores = np.full(len(all_ids), piece_scores.min() - _FALLBACK_PENALTY)
-        scores[piece_ids] = piece_scores
+
+        scores, merges = np.array(model.get_score(list(all_ids))), None
+        # Whole numbers are ranks.
+        if (scores == np.round(scores)).all():
+            scores, merges = np.zeros(len(all_ids)), Merges.replay(pieces, scores.tolist())
+            piece_ids = [id_ for id_ in piece_ids if merges.is_formed[id_]]
+        scores[byte_ids] = scores[piece_ids].min() - _FALLBACK_PENALTY
 
         # Where a piece is a single byte, it takes the place of that byte's fallback.
-        keys, ids = zip(*sorted({_key(spellings[id_]): id_ for id_ in byte_ids + piece_ids}.items()), strict=True)
+        id_of = dict(sorted({piece_key(spellings[id_]): id_ for id_ in byte_ids + piece_ids}.items()))
+        keys, ids = np.fromiter(id_of, np.uint64), np.fromiter(id_of.values(), np.int32)
         can_cut = np.ones((256, 256), bool)
         for first, second in {spelling[at : at + 2] for spelling in spellings for at in range(len(spelling) - 1)}:
             can_cut[first, second] = False
-        ids = np.array(ids, np.int32)
-        return cls(np.array(keys, np.uint64), ids, scores[ids], pa.array(spellings), can_cut, max(map(len, spellings)))
+        return cls(keys, ids, scores[ids], pa.array(spellings), can_cut, max(map(len, spellings)), merges)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The best-scoring ids of each text. As in SentencePiece, a text that isn't empty gets a space in front."""
@@ -91,13 +98,14 @@ class PieceModel:
         lengths = np.diff(offsets)
         ending_here = np.full(len(data), -1, np.int32)
         order = np.argsort(lengths)
+        can_follow = self.merges.neighbour_test() if self.merges else None
         for group in np.split(order, np.flatnonzero(run_starts(lengths[order])))[1:]:
             places = np.arange(lengths[group[0]])[:, None] + offsets[group]
-            ending_here[places] = self._viterbi(data[places])
+            ending_here[places] = self._viterbi(data[places], can_follow)
         is_end = ending_here >= 0
         return lists(offsets_of(is_end)[offsets], ending_here[is_end])
 
-    def _viterbi(self, words: np.ndarray) -> np.ndarray:
+    def _viterbi(self, words: np.ndarray, can_follow: NeighbourTest | None) -> np.ndarray:
         """For words of one length, a column each: the id of the piece that ends at each byte, or -1."""
         length, word_cnt = words.shape
         every_word = np.arange(word_cnt)
@@ -107,10 +115,16 @@ class PieceModel:
         hashes = np.zeros((min(self.longest, length) + 1, word_cnt), np.uint64)
         for end in range(1, length + 1):
             reach = min(self.longest, end)
-            hashes[1 : reach + 1] = hashes[:reach] * np.uint64(_BASE) + words[end - 1] + 1
+            hashes[1 : reach + 1] = hashes[:reach] * np.uint64(KEY_BASE) + words[end - 1] + 1
             probes = hashes[reach:0:-1]
             slots = np.searchsorted(self.keys[:-1], probes)
             totals = np.where(self.keys[slots] == probes, best[end - reach : end] + self.scores[slots], -np.inf)
+            if can_follow:
+                # A single byte needs no test: it loses ties, so it wins only where no longer piece is allowed.
+                rows, columns = np.nonzero(totals[:-1] > -np.inf)
+                starts = end - reach + rows
+                barred = (starts > 0) & ~can_follow(last_id[starts, columns], self.ids[slots[rows, columns]])
+                totals[rows[barred], columns[barred]] = -np.inf
             winner = totals.argmax(axis=0)
             best[end] = totals[winner, every_word]
             last_id[end], back[end] = self.ids[slots[winner, every_word]], end - reach + winner
@@ -141,18 +155,3 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     don't form a character give U+FFFD.
     """
     return encoded.withColumn("decoded", batched(encoded.sparkSession, model.decode, "string")(F.col("ids")))
-
-
-def _key(spelling: bytes) -> int:
-    key = 0
-    for byte in spelling:
-        key = (key * _BASE + byte + 1) % 2**64
-    return key
-
-
-def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    if (scores != np.round(scores)).any():
-        return scores
-    # Whole numbers are ranks, and a model lists its pieces in their order.
-    frequencies = 1 / (np.arange(len(scores)) + _RANK_SHIFT)
-    return np.log(frequencies / frequencies.sum())

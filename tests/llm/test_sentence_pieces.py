@@ -1,11 +1,14 @@
+from dataclasses import replace
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from copaylake.llm.piece_merges import Merges
 from copaylake.llm.queries import PIECE_MODEL, sentence_piece_ids
 from copaylake.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from copaylake.llm.tokens import tokenizer_file
@@ -17,7 +20,36 @@ def model() -> PieceModel:
     return PieceModel.load(tokenizer_file(PIECE_MODEL))
 
 
+@pytest.fixture(scope="module")
+def library() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+
+
+def test_neighbours_stay_apart_unless_a_merge_across_their_border_comes_first():
+    scores = {"bc": -1, "ab": -2, "aa": -3, "cab": -4, "acb": -5, "a": -6, "b": -7, "c": -8}
+    pieces = list(scores)
+    merges = Merges.replay(pieces, list(scores.values()))
+    cases = {("a", "bc"): True, ("ab", "c"): False, ("aa", "a"): True, ("a", "aa"): False, ("c", "ab"): False}
+    left, right = np.array([[pieces.index(piece) for piece in pair] for pair in cases]).T
+    assert merges.stay_apart(left, right).tolist() == list(cases.values())
+    assert np.array(pieces)[~merges.is_formed].tolist() == ["acb"]
+
+
+@given(st.lists(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text("aeinst =-.\né漢и😀")))
+@example(["ƀЁ"])
+@settings(deadline=None, database=None, max_examples=300)
+def test_any_text_gets_the_ids_of_the_sentencepiece_library(model, library, texts):
+    assert model.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode(text) for text in texts]
+
+
+def test_runs_of_one_character_are_merged_from_the_left(model, library):
+    texts = [f"a{mark * length}b" for mark in " =-.*al" for length in range(70)]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_the_batched_search_scores_as_high_as_a_plain_one_over_whole_texts(model):
+    # Made-up log-probabilities turn the vocabulary into a unigram model.
+    model = replace(model, merges=None, scores=model.scores - np.random.default_rng(1).uniform(5, 15, len(model.ids)))
     spellings = model.spellings.to_pylist()
     scores = {spellings[id_]: score for id_, score in zip(model.ids, model.scores, strict=True)}
     random = Random(1)
@@ -58,9 +90,8 @@ def test_no_documents(spark, model):
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).collect() == []
 
 
-def test_the_sentencepiece_library_decodes_the_corpus_and_needs_as_many_ids(spark, small_dir):
-    library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+def test_the_corpus_gets_the_ids_of_the_sentencepiece_library(spark, small_dir, library):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     rows = sentence_piece_ids(spark, small_dir).join(docs, "doc_id").collect()
     assert all(row.round_trip and library.decode(row.ids) == row.text for row in rows)
-    assert sum(row.n_tokens for row in rows) <= sum(len(library.encode(row.text)) for row in rows)
+    assert all(row.ids == library.encode(row.text) and row.n_tokens == len(row.ids) for row in rows)
