@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from copaylake.functions.money import cents
-from copaylake.operators.joins import crowded_keys, left_join_many, skew_join, split_by_keys
+from copaylake.operators.joins import crowded_keys, left_join_many, row_join, skew_join, split_by_keys
 from copaylake.operators.rows import stack
 from copaylake.operators.running import value_histogram
 from copaylake.sources.scratch import materialize
@@ -41,7 +41,7 @@ def compare_offers(
     if how == "left" and many_offers is not None:
         routes.append(_by_pairs(left_join_many(usual_quotes, offers, _KEY)))
     else:
-        routes.append(_by_pairs(skew_join(usual_quotes, offers, _KEY, how)))
+        routes.append(_by_pairs(row_join(usual_quotes, offers, _KEY, how)))
     return stack(route.select(*quotes.columns, *by, *_FIGURES) for route in routes)
 
 

@@ -29,15 +29,29 @@ def skew_join(
     on: str | Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+) -> DataFrame:
+    """A :func:`row_join` in which a side may just have been aggregated or joined on the same key.
+
+    Adaptive execution splits a join only if both inputs come straight out of a shuffle. Such a side
+    doesn't, and would send all rows of a hot key to one task, so it is shuffled afresh.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return row_join(_forget_partitioning(left, keys), _forget_partitioning(right, keys), keys, how, condition)
+
+
+def row_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot partitions adaptive execution can split.
 
-    It splits a join only if both inputs come straight out of a shuffle and, unless it is forced
-    to, only if no later step relies on the join's partitioning. A side that was aggregated on the
-    join key breaks the first condition, and would send all rows of a hot key to one task.
+    Unless it is forced to, it splits a join only if no later step relies on the join's partitioning.
+    The inputs keep theirs, so tables that are bucketed by the key are joined without a shuffle.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = _forget_partitioning(left, keys), _forget_partitioning(right, keys)
     joined = _join(left, right, keys, how, operator.eq, [] if condition is None else [condition])
     forced = left.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
     return joined if forced else _forget_partitioning(joined, keys)
@@ -48,12 +62,16 @@ def left_join_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution splits only the left side of a left join. A key that is hot on the right is
     sure to have partners, so it goes through an inner join, of which both sides can be split.
+
+    For the other keys the right side is never broadcast. That would leave all the multiplied rows to
+    the few tasks that suffice to read the left.
     """
     hot = crowded_keys(right, *keys, size=HOT_SIZE)
     if hot is None:
-        return skew_join(left, right, keys, "left")
+        return row_join(left, right.hint("merge"), keys, "left")
     (usual_left, hot_left), (usual_right, hot_right) = split_by_keys(left, hot), split_by_keys(right, hot)
-    return skew_join(usual_left, usual_right, keys, "left").unionByName(skew_join(hot_left, hot_right, keys))
+    usual = row_join(usual_left, usual_right.hint("merge"), keys, "left")
+    return usual.unionByName(row_join(hot_left, hot_right, keys))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -80,7 +98,8 @@ def crowded_keys(rows: DataFrame, *keys: str, size: int | None = None) -> DataFr
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that have none of ``keys``, and those that have one."""
-    return skew_join(rows, keys, keys.columns, "anti"), skew_join(rows, keys, keys.columns, "semi")
+    others, matches = (skew_join(rows, keys, keys.columns, how) for how in ("anti", "semi"))
+    return _forget_partitioning(others, keys.columns), _forget_partitioning(matches, keys.columns)
 
 
 def _join(

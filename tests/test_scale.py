@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from copaylake.claims.follow_up import filled_drugs
+from copaylake.gold.generic_switches import switch_flags
 from copaylake.gold.offers import compare_offers
 from copaylake.gold.savings import savings_detail
 from copaylake.operators import joins
@@ -13,6 +14,7 @@ from copaylake.operators.joins import crowded_keys, left_join_many, skew_join
 from copaylake.plans.layer import build_layer
 from copaylake.plans.silver import PRICING_SILVER
 from copaylake.reports import REPORTS
+from copaylake.silver.alternatives import inherit_from_quotes
 from copaylake.sources.bucketed import BucketedTable
 from copaylake.sources.stores import CatalogStore, FolderStore
 from copaylake.sql import definition
@@ -63,6 +65,12 @@ def test_a_left_join_splits_a_key_that_is_hot_on_the_right(spark, nothing_is_sma
     assert max(task.rows for task in tasks.collect()) < _ROWS / 6
 
 
+def test_a_join_that_multiplies_the_rows_of_one_file_runs_in_many_tasks(spark):
+    left = spark.range(10 * _ROWS, numPartitions=1).selectExpr("id AS key", "xxhash64(id) AS payload")
+    joined = left_join_many(left, spark.range(1000).selectExpr("id % 100 AS key"), "key")
+    assert len(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload")).collect()) > 1
+
+
 def test_a_bucketed_table_is_searched_and_grouped_without_being_shuffled(nothing_is_small, spark, skewed, tmp_path):
     stored = BucketedTable(spark, str(tmp_path), "key bigint, payload bigint", "key")
     stored.append(skewed.where("payload < 0"))
@@ -76,8 +84,12 @@ def test_a_bucketed_table_is_searched_and_grouped_without_being_shuffled(nothing
 
 def test_bucketed_silver_is_joined_without_a_shuffle(spark, nothing_is_small, small_dir):
     silver = CatalogStore(spark, "bucketed_silver", buckets=4)
-    detail = savings_detail(*build_layer(PRICING_SILVER, FolderStore(spark, small_dir), silver).values())
+    quotes, alternatives = build_layer(PRICING_SILVER, FolderStore(spark, small_dir), silver).values()
+    detail = savings_detail(quotes, alternatives)
     assert "Exchange" not in explained(detail)
+    assert "Exchange" not in explained(compare_offers(quotes, alternatives))
+    assert "Exchange" not in explained(switch_flags(quotes, alternatives))
+    assert "Exchange" not in explained(inherit_from_quotes(alternatives, quotes))
     assert_matches_sql(detail, definition("alt_savings_detail"), small_dir)
 
 
