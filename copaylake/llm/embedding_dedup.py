@@ -3,6 +3,7 @@
 Every vector lives in the cell of its nearest centroid, and is a guest in each cell whose border is
 close, so that a pair which straddles a border still meets. Within a cell, cosines are computed as
 products of blocks. A crowded cell is cut into several blocks, and each pair of them is a task.
+Cells and blocks are worked out on narrow rows, and the vectors join them last.
 """
 
 import math
@@ -17,7 +18,6 @@ from copaylake.llm.columns import fingerprint, with_lookup
 from copaylake.llm.links import TILE_LINKS, by_tile, item_classes, merge_copies, summarize_tile, tile_sides
 from copaylake.llm.vectors import as_matrix, is_finite, unit_rows
 from copaylake.operators.joins import skew_join
-from copaylake.sources.scratch import materialize
 
 _SAMPLES_PER_CELL = 32
 _KMEANS_PASSES = 10
@@ -51,16 +51,18 @@ def classify_embeddings(
     has a null or non-finite component. Repeated rows link with each other and get the same result.
     A row with a null vec_id is linked like any other, but never kept.
     """
-    vector, label = F.col("embedding").cast("array<double>"), F.col("label")
+    # Single-precision vectors travel as they are, and are widened by the task that multiplies them.
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector, label = F.col("embedding").cast("array<float>" if is_single else "array<double>"), F.col("label")
     comparable = label.isNotNull() & is_finite(vector) & F.exists(vector, lambda component: component != 0)
     key = F.when(comparable, fingerprint(label, vector))
     rows = embeddings.where(comparable).select(
-        key.alias("key"), F.col("vec_id").alias("id"), label, vector.alias("vector")
+        key.alias("key"), F.col("vec_id").alias("id"), label, F.size(vector).alias("width"), vector.alias("vector")
     )
-    items = merge_copies(rows)
-    centroids = distinct_directions(_fit_centroids(items, cell_size, sample_size), threshold)
+    centroids = distinct_directions(_fit_centroids(rows, cell_size, sample_size), threshold)
     margin = reach * math.sqrt(2 - 2 * threshold) / 2
-    tiles = by_tile(_visits(items, centroids, margin, block_size), *_CELL)
+    items = merge_copies(_assigned(rows, centroids, margin))
+    tiles = by_tile(_visits(items, rows.select("key", "vector").dropDuplicates(["key"]), block_size), *_CELL)
     classes = item_classes(items, tiles.applyInArrow(lambda tile: _compare(tile, threshold), TILE_LINKS))
 
     def findings(entry: Column) -> Column:
@@ -111,22 +113,25 @@ def nearby_cells(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> p
     return pa.concat_arrays(found)
 
 
-def _visits(items: DataFrame, centroids: np.ndarray, margin: float, block_size: int) -> DataFrame:
-    """Each item once for every block of every cell that it lives in or visits."""
-    spark = items.sparkSession
+def _assigned(rows: DataFrame, centroids: np.ndarray, margin: float) -> DataFrame:
+    """The rows with the ``cells`` that they live in or visit in place of their vectors."""
+    spark = rows.sparkSession
     shipped = spark.sparkContext.broadcast(centroids)
     assign = batched(spark, lambda vectors: nearby_cells(as_matrix(vectors), shipped.value, margin), "array<int>")
-    assigned = items.select(
-        "node", "key", "copies", "label", "vector", F.size("vector").alias("width"), assign("vector").alias("cells")
-    )
-    members = materialize(assigned, "cells").withColumn("cell", F.explode("cells"))
+    return rows.withColumn("cells", assign("vector")).drop("vector")
+
+
+def _visits(items: DataFrame, vectors: DataFrame, block_size: int) -> DataFrame:
+    """Each item with its vector, once for every block of each of its cells."""
+    members = items.withColumn("cell", F.explode("cells")).drop("id")
     sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     placed = skew_join(members, sizes, _CELL).withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
-    return placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("key", "blocks")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return placed.join(vectors, "key").withColumn("other", other).drop("key", "blocks")
 
 
-def _fit_centroids(items: DataFrame, cell_size: int, sample_size: int) -> np.ndarray:
-    groups = items.groupBy("label", F.size("vector").alias("width")).count()
+def _fit_centroids(rows: DataFrame, cell_size: int, sample_size: int) -> np.ndarray:
+    groups = rows.groupBy("label", "width").agg(F.count_distinct("key.low").alias("count"))
     size, width = groups.agg(F.max(F.struct("count", "width"))).first()[0] or (0, 1)
     cell_cnt = min(math.ceil(size / cell_size), sample_size // _SAMPLES_PER_CELL)
     if cell_cnt <= 1:
@@ -134,7 +139,7 @@ def _fit_centroids(items: DataFrame, cell_size: int, sample_size: int) -> np.nda
     wanted = cell_cnt * _SAMPLES_PER_CELL
     # Thinning by the hash first keeps each task from sending its own first rows to a single one.
     drawn = F.pmod("key.high", F.lit(size)) < 2 * wanted
-    sample = items.where((F.size("vector") == width) & drawn).orderBy("key.low").limit(wanted)
+    sample = rows.where((F.col("width") == width) & drawn).dropDuplicates(["key"]).orderBy("key.low").limit(wanted)
     return spherical_kmeans(unit_rows(as_matrix(sample.select("vector").toArrow()["vector"])), cell_cnt)
 
 

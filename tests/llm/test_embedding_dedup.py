@@ -63,6 +63,14 @@ def test_the_default_reach_finds_pairs_just_above_the_threshold_and_none_below(s
     assert links[::2].mean() >= 0.995 and links[::2].max() == 1 and not links[1::2].any()
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    vectors = np.random.default_rng(5).uniform(size=(2, 64)).astype(np.float32).astype(float)
+    cosine = np.dot(*unit_rows(vectors))
+    rows = table(spark, "vec_id long, embedding array<float>, label int", [(n, list(vectors[n]), 0) for n in (0, 1)])
+    for threshold, links in ((cosine - 1e-12, 1), (cosine + 1e-12, 0)):
+        assert [row.n_links for row in classify_embeddings(rows, threshold).collect()] == [links, links]
+
+
 def test_odd_rows(spark):
     unusable = (None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")])
     cases = [
