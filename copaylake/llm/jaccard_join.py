@@ -7,8 +7,10 @@
    once per block and not once per partner or band.
 3. Each tile of two blocks computes exact Jaccard similarities on the full n-gram sets.
 
-Exact copies cost no more than one text. A group of different texts that are all alike takes work
-in the square of its size, as counting its links must, but in tiles of bounded memory.
+Exact copies cost no more than one text. Counting the links in a crowd of different texts that are all
+alike takes work in the square of its size, in tiles of bounded memory. Keeping one of them doesn't:
+each of a crowd's blocks is first compared with the next, and texts that this connects aren't compared again.
+A text that shares its buckets but isn't connected that way is still compared with all of the crowd.
 """
 
 import math
@@ -23,7 +25,8 @@ from copaylake.llm.batches import batched, lists, offsets_of, owners_of, run_sta
 from copaylake.llm.columns import fingerprint, text_or_empty, unused_name, with_lookup
 from copaylake.llm.hashing import is_not_space, mix, span_hashes, word_hashes
 from copaylake.llm.links import TILE_LINKS, by_tile, item_classes, merge_copies, summarize_tile, tile_sides
-from copaylake.operators.joins import skew_join
+from copaylake.operators.graph import component_leaves
+from copaylake.operators.joins import row_join, skew_join
 from copaylake.operators.rows import top_per_group
 from copaylake.sources.scratch import materialize
 
@@ -34,6 +37,8 @@ BLOCK_NGRAMS = 2**18
 _LEAST_LOAD = 256
 # The n-grams whose incidence matrix is multiplied at once.
 _COLUMNS = 2048
+# Up to this many blocks, comparing them all with each other costs less than a further pass over the texts.
+_CROWD_BLOCKS = 8
 
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -106,7 +111,8 @@ def classify_documents(
     def findings(entry: Column) -> Column:
         return F.struct(entry["class_id"].alias("class_id"), entry["n_links"].alias("n_links"))
 
-    return with_lookup(docs, _text_key(), _text_classes(docs, similarity, block_ngrams).drop("leads"), findings)
+    classes = _text_classes(docs, similarity, block_ngrams, count_links=True)
+    return with_lookup(docs, _text_key(), classes.drop("leads"), findings)
 
 
 def keep_one_per_class(
@@ -114,22 +120,34 @@ def keep_one_per_class(
 ) -> DataFrame:
     """Exactly one row of each class of :func:`classify_documents`: one that has the least doc_id."""
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    led = _text_classes(docs, similarity, block_ngrams).where(~F.col("leads")).select(F.col("key").alias(key))
+    classes = _text_classes(docs, similarity, block_ngrams, count_links=False)
+    led = classes.where(~F.col("leads")).select(F.col("key").alias(key))
     firsts = top_per_group(docs.withColumn(key, _text_key()), key, [F.asc_nulls_last("doc_id")], 1, place)
     return firsts.join(led, key, "anti").drop(key, place)
 
 
-def _text_classes(docs: DataFrame, similarity: Similarity, block_ngrams: int) -> DataFrame:
+def _text_classes(docs: DataFrame, similarity: Similarity, block_ngrams: int, count_links: bool) -> DataFrame:
     texts = docs.select(_text_key().alias("key"), F.col("doc_id").alias("id"), text_or_empty().alias("text"))
     sketch = batched(docs.sparkSession, similarity.sketch, "size long, bands array<long>")
     items = merge_copies(texts.select("key", "id", sketch("text").alias("sketch")).select("key", "id", "sketch.*"))
 
     buckets = _shared_buckets(items)
-    blocks = _blocks(items, buckets, block_ngrams)
-    reached = buckets.join(blocks, "node").select("bucket", F.col("block").alias("other")).distinct()
-    visits = skew_join(buckets, reached, "bucket").select("node", "other").distinct().join(blocks, "node")
-    tiles = by_tile(visits.join(texts.select("key", "text").dropDuplicates(["key"]), "key").drop("key"))
-    return item_classes(items, tiles.applyInArrow(lambda tile: similarity.verify(tile), TILE_LINKS))
+    blocks = _blocks(_anchored(items, buckets), block_ngrams)
+    crowded = blocks.where(F.col("parts") > _CROWD_BLOCKS)
+    if count_links or crowded.isEmpty():
+        return item_classes(items, _compare(_visits(buckets, blocks), texts, similarity))
+
+    crowded_texts = row_join(texts, crowded.select("key"), "key", "semi")
+    chained = materialize(_compare(_visits_in_a_chain(crowded), crowded_texts, similarity), "chained-links")
+    blocks = _blocks(_anchored_by_crowd(blocks, chained, block_ngrams), block_ngrams)
+    remaining = _compare(_visits_outside_crowds(buckets, blocks), texts, similarity)
+    return item_classes(items, chained.union(remaining)).drop("n_links")
+
+
+def _compare(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    distinct_texts = texts.select("key", "text").dropDuplicates(["key"])
+    shipped = visits.select("node", "key", "copies", "block", "other").join(distinct_texts, "key")
+    return by_tile(shipped.drop("key")).applyInArrow(lambda tile: similarity.verify(tile), TILE_LINKS)
 
 
 def _text_key() -> Column:
@@ -143,15 +161,53 @@ def _shared_buckets(items: DataFrame) -> DataFrame:
     return materialize(skew_join(entries, buckets.where(F.col("size") > 1).drop("size"), "bucket"), "buckets")
 
 
-def _blocks(items: DataFrame, buckets: DataFrame, block_ngrams: int) -> DataFrame:
-    """The ``block`` of each candidate. Any choice would give right results; this one keeps partners together."""
+def _anchored(items: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The ``anchor`` of each candidate. Any choice would give right results; this one keeps partners together."""
     nearest = buckets.groupBy("node").agg(F.min("least").alias("least"))
-    anchors = skew_join(nearest, nearest.toDF("least", "anchor"), "least")
-    placed = anchors.join(items.drop("bands"), "node")
-    load = F.sum(F.greatest("size", F.lit(_LEAST_LOAD)))
-    splits = placed.groupBy("anchor").agg(F.ceil(load / block_ngrams).alias("parts"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("parts"))).alias("block")
-    return materialize(skew_join(placed, splits, "anchor").select("node", "key", "copies", block), "blocks")
+    return skew_join(nearest, nearest.toDF("least", "anchor"), "least").join(items.drop("bands"), "node")
+
+
+def _anchored_by_crowd(blocks: DataFrame, links: DataFrame, block_ngrams: int) -> DataFrame:
+    """Texts that ``links`` connect and that fill several blocks are a crowd, with a negative ``anchor`` of its own."""
+    leaves = component_leaves(links.select(F.col("node").alias("src"), F.col("root").alias("dst")))
+    members = blocks.join(leaves, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = members.groupBy("component").agg(_parts(block_ngrams))
+    crowds = sizes.where(F.col("parts") > 1).select("component", (-1 - F.col("component")).alias("crowd"))
+    return skew_join(members, crowds, "component", "left").withColumn("anchor", F.coalesce("crowd", "anchor"))
+
+
+def _parts(block_ngrams: int) -> Column:
+    return F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_LOAD))) / block_ngrams).alias("parts")
+
+
+def _blocks(anchored: DataFrame, block_ngrams: int) -> DataFrame:
+    """Deal each anchor's texts into ``parts``. A ``block`` is one ``part`` of an anchor."""
+    placed = anchored.select("node", "key", "copies", "size", "anchor")
+    splits = placed.groupBy("anchor").agg(_parts(block_ngrams))
+    dealt = skew_join(placed, splits, "anchor").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")))
+    return materialize(dealt.withColumn("block", F.xxhash64("anchor", "part")), "blocks")
+
+
+def _visits(buckets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each text with every ``other`` block, its own included, with which it shares a bucket."""
+    reached = buckets.join(blocks, "node").select("bucket", F.col("block").alias("other")).distinct()
+    return skew_join(buckets, reached, "bucket").select("node", "other").distinct().join(blocks, "node")
+
+
+def _visits_in_a_chain(blocks: DataFrame) -> DataFrame:
+    """Each text in two tiles, which it shares with the part before its own and with the part after."""
+    tile = F.explode(F.array(*(F.xxhash64("anchor", F.col("part") + step) for step in (0, 1))))
+    return blocks.withColumn("block", tile).withColumn("other", F.col("block"))
+
+
+def _visits_outside_crowds(buckets: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The :func:`_visits` without those to a text's own crowd, which is ruled out before its blocks are listed."""
+    crowd = F.least("anchor", F.lit(0)).alias("crowd")
+    entries = buckets.join(blocks, "node").select("node", "bucket", crowd, "block")
+    reached = entries.drop("node").toDF("bucket", "other_crowd", "other").distinct()
+    is_open = (F.col("crowd") == 0) | (F.col("crowd") != F.col("other_crowd"))
+    met = skew_join(entries, reached.drop("other").distinct(), "bucket", condition=is_open)
+    return skew_join(met, reached, ["bucket", "other_crowd"]).select("node", "other").distinct().join(blocks, "node")
 
 
 def _similarities(ngrams: np.ndarray, owners: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from copaylake.llm.jaccard_join import choose_bands, classify_documents, keep_one_per_class
+from copaylake.llm.jaccard_join import Similarity, choose_bands, classify_documents, keep_one_per_class
 from copaylake.llm.queries import near_duplicate_classes
 from tests.llm.support import (
     ODD_TEXTS,
@@ -80,3 +80,25 @@ def test_no_documents(spark):
 def test_the_corpus_equals_brute_force(spark, small_dir):
     texts = [row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").collect()]
     assert classes_of(near_duplicate_classes(spark, small_dir)) == expected_classes(texts)
+
+
+def test_a_crowd_is_thinned_in_linear_work_without_losing_the_links_at_its_rim(spark):
+    random = Random(7)
+    base = words(random, 100)
+    crowd = [[*base, *words(random, 10)] for _ in range(400)]
+    # Each of these is linked to one member of the crowd only, or to the text before it, or to none.
+    rim = [[*member, *words(random, 20)] for member in crowd[:3]]
+    beyond = [*rim[-1], *words(random, 25)]
+    apart = [*base, *words(random, 40)]
+    texts = [" ".join(text) for text in [beyond, *crowd, *rim, apart, [*apart, "more"], words(random, 50)]]
+    shipped = spark.sparkContext.accumulator(0)
+
+    class Counting(Similarity):
+        def verify(self, tile):
+            shipped.add(len(tile))
+            return Similarity.verify(self, tile)
+
+    kept = keep_one_per_class(documents(spark, texts), Counting(), block_ngrams=2560).collect()
+    assert sorted(row.doc_id for row in kept) == [0, 404, 406]
+    # The crowd fills 40 blocks, and comparing them all would ship each of its texts to every one.
+    assert shipped.value < 6 * len(texts)
