@@ -23,6 +23,9 @@ BLOCKED_HOST_WORDS = (
     "adult", "porn", "xxx", "casino", "poker", "bets", "betting", "pills", "viagra", "spam", "phishing", "warez",
 )
 
+# A score this close to its bar is a tie, which no number of passes need settle.
+_TIE = 1e-9
+
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
 
@@ -65,11 +68,11 @@ def judge_urls(
     urls = with_fields(pages, F.struct(url_host("url").alias("host"), url_path("url").alias("path")))
     ruled = with_fields(urls, _longest_rule(rules))
     seeds = seed_hosts(ruled) if seeds is None else seeds
-    scores = propagate(host_edges(pages) if edges is None else edges, seeds, damping)
+    scores = propagate(host_edges(pages) if edges is None else edges, seeds, damping, max_distrust=max_distrust)
 
     def findings(host: Column) -> Column:
         trust, distrust = (F.coalesce(host[name], F.lit(0.0)) for name in ("trust", "distrust"))
-        suspect = host["is_blocked_seed"] | (distrust > F.greatest(trust, F.lit(max_distrust)))
+        suspect = host["is_blocked_seed"] | _is_distrusted(trust, distrust, max_distrust)
         verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW))
         return F.struct(verdict.alias("verdict"), trust.alias("trust"), distrust.alias("distrust"))
 
@@ -95,13 +98,22 @@ def seed_hosts(ruled: DataFrame, blocked_words: Sequence[str] = BLOCKED_HOST_WOR
     return ruled.groupBy("host").agg(verdict.alias("verdict")).dropna()
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
+def propagate(
+    edges: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.01,
+    max_distrust: float | None = None,
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches, and ``is_blocked_seed``.
 
     Each seed starts with 1. In every pass, a host divides ``damping`` times what it has just received
-    among its neighbours, until less than ``tolerance`` per seed is under way. A score is all that a host
-    has received. That is its personalised PageRank, scaled so that a threshold means the same
-    in a graph of any size. Repeated edges count once, and loops and nulls don't count.
+    among its neighbours. A score is all that a host has received. That is its personalised PageRank,
+    scaled so that a threshold means the same in a graph of any size. Repeated edges count once, and
+    loops and nulls don't count.
+
+    The passes end when all further ones together would add less than ``tolerance`` to the scores, however
+    many seeds there are. Given ``max_distrust``, they go on until that rest can't change a verdict either.
 
     What flows into a hub is summed before the shuffle, and adaptive execution splits the edges out of one.
     """
@@ -111,14 +123,17 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     passes = Passes("host-scores")
     known = seeds.select("host", F.col("verdict").alias("signal")).dropna().distinct()
     scores = passes.store(known.withColumns({name: F.lit(1.0) for name in ("seed", "score", "received")}))
-    while _is_under_way(scores, tolerance):
+    while _is_under_way(scores, damping, tolerance, max_distrust):
         sent = flows.join(scores.where(F.col("received") > 0), ["host", "signal"])
         amount = F.col("received") * F.col("share") * damping
         arrivals = sent.select("neighbour", "signal", F.lit(0.0), amount, amount)
         both = scores.withColumn("received", F.lit(0.0)).union(arrivals)
         sums = (F.sum(name).alias(name) for name in ("seed", "score", "received"))
         scores = passes.store(both.groupBy("host", "signal").agg(*sums))
+    return _by_host(scores)
+
 
+def _by_host(scores: DataFrame) -> DataFrame:
     def total(column: str, signal: str) -> Column:
         return F.sum(F.when(F.col("signal") == signal, F.col(column)).otherwise(0.0))
 
@@ -138,9 +153,25 @@ def _flows(edges: DataFrame) -> DataFrame:
     return skew_join(flows, shares, ["host", "signal"])
 
 
-def _is_under_way(scores: DataFrame, tolerance: float) -> bool:
-    signals = scores.groupBy("signal").agg((F.sum("received") >= tolerance * F.sum("seed")).alias("is_moving"))
-    return not signals.where("is_moving").isEmpty()
+def _is_under_way(scores: DataFrame, damping: float, tolerance: float, max_distrust: float | None) -> bool:
+    received = dict(scores.groupBy("signal").sum("received").collect())
+    # Each pass hands on at most ``damping`` times the one before, so a geometric series bounds the rest.
+    more_trust, more_distrust = (received.get(signal, 0.0) * damping / (1 - damping) for signal in (ALLOW, BLOCK))
+    rest = max(more_trust, more_distrust)
+    if rest >= tolerance:
+        return True
+    if max_distrust is None or rest < _TIE:
+        return False
+    # Hosts that nothing has reached yet have no row.
+    if more_distrust > max_distrust:
+        return True
+    at_worst = _is_distrusted(F.col("trust"), F.col("distrust") + more_distrust, max_distrust)
+    at_best = _is_distrusted(F.col("trust") + more_trust, F.col("distrust"), max_distrust)
+    return not _by_host(scores).where(~F.col("is_blocked_seed") & (at_worst != at_best)).isEmpty()
+
+
+def _is_distrusted(trust: Column, distrust: Column, max_distrust: float) -> Column:
+    return distrust > F.greatest(trust, F.lit(max_distrust))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

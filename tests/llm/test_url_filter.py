@@ -1,3 +1,4 @@
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -54,6 +55,24 @@ def test_distrust_runs_against_the_links_and_trust_along_them(spark):
     assert (rows["forum"].trust, rows["forum"].distrust) == pytest.approx((0.85, 0.85 / 2))
 
 
+def test_unlinked_seeds_change_no_verdict_on_a_chain(spark):
+    hosts = ["bad.net", "farm.test", "feeder.test", "fan.test"]
+    chain = [(f"http://{src}/", linking(dst)) for dst, src in pairwise(hosts)] + [("http://bad.net/", "")]
+    for seed_cnt in (0, 1000):
+        pages = table(spark, PAGES, chain + [(f"http://lone{n}.net/", "") for n in range(seed_cnt)])
+        rows = {row.host: row for row in judge_urls(pages, URL_RULES).collect()}
+        assert [rows[host].distrust for host in hosts] == pytest.approx([0.85**hops for hops in range(4)])
+        assert all(rows[host].verdict == BLOCK for host in hosts)
+
+
+def test_a_host_just_over_the_bar_is_blocked(spark):
+    pages = table(spark, PAGES, [("http://bad.net/", linking("ring.test")), ("http://ring.test/", linking("bad.net"))])
+    damping = 0.2
+    limit = damping / (1 - damping**2)
+    rows = judge_urls(pages, URL_RULES, max_distrust=limit - 1e-4, damping=damping).collect()
+    assert [row.verdict for row in rows] == [BLOCK, BLOCK]
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     random, size, damping = Random(1), 30, 0.3
     edges = [(random.randrange(size), random.choice((0, random.randrange(size)))) for _ in range(150)]
