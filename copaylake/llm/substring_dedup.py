@@ -7,9 +7,12 @@ bounds the length of a chunk, which turns a likely find into a certain one.
 
 The few words of one chunk recur by chance in a large corpus. So a chunk's digest also covers the
 chunks after it, up to ``min_words`` words, and every match is a verbatim repeat of that length.
+
+A passage seldom starts or ends at a cut. So a second search, only around the chunks that have matched,
+compares the ``min_words`` words from every word on, and follows each passage to its first and last word.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,10 @@ _GEAR_BITS = 16
 # Thai and Lao, and kana and ideographs.
 _UNSPACED_SCRIPTS = ((0x0E00, 0x0EFF), (0x3040, 0x9FFF))
 _LAST_ID = 2**63 - 1
-_CHUNKS = "digest long, id long, version int, start int, end int, is_repeat boolean"
+# A span's state: it has no match yet, recurs later, repeats an earlier one, or is covered by other repeats.
+_SINGLE, _RECURS, _REPEAT, _COVERED = range(4)
+# To keep the shuffles small, a span is one number: ``start << 32 | length << 2 | state``.
+_CHUNKS = "id long, version int, digest long, span long"
 _CLEANED = "text string, removed_spans array<struct<start: int, end: int>>, removed_chars long"
 
 
@@ -35,15 +41,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 10, min_words: int =
 
     The first occurrence, by integer doc_id and then by position, stays. Spans are code points of the
     original text, with exclusive ends. No repeat of fewer than ``min_words`` words is removed, and
-    every repeat of more than ``min_words + 2 * window + 6`` spaced words (50 by default) is found,
-    but for the chunks at its two ends.
+    every repeat of more than ``min_words + 2 * window + 6`` spaced words (50 by default) is removed
+    from its first word to its last.
 
     No row is dropped: a copy of an earlier document becomes empty. Null and short texts stay as they
     are. Rows with the same id and text are one occurrence and get the same result. A null id sorts
     last, and different texts under one id are ordered by a hash.
 
     Repeats within a batch are settled in its task, so a hot passage sends only one row per batch to
-    the task that has its digest. The texts are shuffled at most once, to meet their spans.
+    the task that has its digest. The texts meet their matches, and then their spans, by the same key.
     """
     limit_batches(docs.sparkSession)
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), F.hash("text").alias("version")
@@ -51,17 +57,40 @@ def remove_repeated_passages(docs: DataFrame, window: int = 10, min_words: int =
     def find_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_chunk_rows(batch, window, min_words) for batch in batches if len(batch))
 
-    chunks = docs.select(*identity, text_or_empty().alias("text")).mapInArrow(find_chunks, _CHUNKS)
-    place = F.rank().over(Window.partitionBy("digest").orderBy("id", "version", "start"))
-    repeats = chunks.withColumn("place", place).where(F.col("is_repeat") | (F.col("place") > 1))
-    spans = repeats.groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield _run_rows(batch, window, min_words)
+            yield _known_repeats(batch)
+
+    chunks = _compared(docs.select(*identity, text_or_empty().alias("text")).mapInArrow(find_chunks, _CHUNKS))
+    matches = _per_text(chunks.where(F.col("state") != _SINGLE))
+    matched = with_lookup(docs, F.struct(*identity), matches, lambda entry: F.struct(entry["spans"].alias("spans")))
+    matched = matched.where(F.col("spans").isNotNull()).select(*identity, text_or_empty().alias("text"), "spans")
+    spans = _per_text(_compared(matched.mapInArrow(find_runs, _CHUNKS)).where(F.col("state") == _REPEAT))
     cut = batched(docs.sparkSession, _cut_spans, _CLEANED)
 
     def findings(entry: Column) -> Column:
-        return cut(F.when(F.col("text").isNotNull(), text_or_empty()), F.sort_array(entry["spans"]))
+        return cut(F.when(F.col("text").isNotNull(), text_or_empty()), entry["spans"])
+
+    return with_lookup(docs, F.struct(*identity), spans, findings)
+
 
-    entries = spans.select(F.struct("id", "version").alias("key"), "spans")
-    return with_lookup(docs, F.struct(*identity), entries, findings)
+def _compared(chunks: DataFrame) -> DataFrame:
+    """Add the ``state`` that each span has once it has met those of the other batches."""
+    start = F.shiftright("span", 32)
+    occurrences = Window.partitionBy("digest").orderBy("id", "version", "start")
+    position = F.struct("id", "version", "start")
+    has_earlier, has_later = F.rank().over(occurrences) > 1, F.lead(position).over(occurrences) != position
+    state = F.greatest(F.col("span") % 4, F.when(has_earlier, _REPEAT).when(has_later, _RECURS))
+    return chunks.repartition("digest").withColumn("start", start).withColumn("state", state)
+
+
+def _per_text(chunks: DataFrame) -> DataFrame:
+    spans = chunks.select("id", "version", (F.col("span") - F.col("span") % 4 + F.col("state")).alias("span"))
+    # A text's spans are scattered over all tasks, so collecting them before the shuffle would only add to it.
+    texts = spans.repartition("id", "version").groupBy("id", "version")
+    collected = texts.agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    return collected.select(F.struct("id", "version").alias("key"), "spans")
 
 
 def gear_hashes(points: np.ndarray) -> np.ndarray:
@@ -93,6 +122,37 @@ def chunk_digests(texts: Sequence[str], window: int, min_words: int) -> np.ndarr
     return np.stack([digests, owner, start - offsets[owner], end - offsets[owner]])
 
 
+def _run_digests(texts: Sequence[str], matches: pa.ListArray, window: int, min_words: int) -> np.ndarray:
+    """The rows of :func:`chunk_digests` and a state, for each run of ``min_words`` words in or near a match."""
+    points, offsets = code_points(texts)
+    starts, ends = _word_bounds(points)
+    first_word = np.searchsorted(starts, offsets)
+    owner, start, end, state = _unpacked(matches)
+    is_repeat = state == _REPEAT
+    first, last = np.searchsorted(starts, offsets[owner] + [start, end])
+
+    # A passage that went on for more words than this would have another matching chunk.
+    margin = window + max(window, _GEAR_BITS)
+    low = np.maximum(first - margin, first_word[owner])
+    high = np.minimum(last + margin, first_word[owner + 1]) - min_words + 1
+    # A run within a repeated chunk is cut anyway, and the chunk's first occurrence stands for it.
+    is_known = _covered(first[is_repeat], last[is_repeat] - min_words + 1, len(starts))
+    first = np.flatnonzero(_covered(low, high, len(starts)) & ~is_known)
+    # Across two repeated chunks it is cut as well, but may be the first occurrence of another text's run.
+    owner, start, end = _merged(owner[is_repeat], start[is_repeat], end[is_repeat])
+    low, high = np.searchsorted(starts, offsets[owner] + [start, end])
+    state = np.where(_covered(low, high - min_words + 1, len(starts))[first], _COVERED, _SINGLE)
+
+    start, end, owner = starts[first], ends[first + min_words - 1], owners_of(first_word)[first]
+    digests = span_hashes(points, start, end).view(np.int64)
+    return np.stack([digests, owner, start - offsets[owner], end - offsets[owner], state])
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """Whether each of ``count`` places lies in any of the ranges."""
+    return np.cumsum(np.bincount(starts, minlength=count + 1) - np.bincount(ends, minlength=count + 1))[:count] > 0
+
+
 def _word_bounds(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     in_word = characters_where(points, is_not_space)
     continues = in_word[:-1] & in_word[1:]
@@ -114,31 +174,70 @@ def _cuts(hashes: np.ndarray, first_word: np.ndarray, owners: np.ndarray, window
 
 
 def _chunk_rows(docs: pa.RecordBatch, window: int, min_words: int) -> pa.RecordBatch:
+    def digests_of(part: pa.RecordBatch) -> np.ndarray:
+        chunks = chunk_digests(part["text"].to_pylist(), window, min_words)
+        return np.vstack([chunks, np.full(chunks.shape[1], _SINGLE)])
+
+    return _settled(docs, digests_of)
+
+
+def _run_rows(docs: pa.RecordBatch, window: int, min_words: int) -> pa.RecordBatch:
+    return _settled(docs, lambda part: _run_digests(part["text"].to_pylist(), part["spans"], window, min_words))
+
+
+def _settled(docs: pa.RecordBatch, digests_of: Callable[[pa.RecordBatch], np.ndarray]) -> pa.RecordBatch:
+    """The digested spans of a batch, compared with each other."""
     found = []
     for part in slices(docs["text"]):
-        digest, owner, start, end = chunk_digests(docs["text"][part].to_pylist(), window, min_words)
+        digest, owner, start, end, state = digests_of(docs[part])
         identity = (docs[name].to_numpy()[part][owner] for name in ("id", "version"))
-        found.append(np.stack([digest, *identity, start, end]))
+        found.append(np.stack([digest, *identity, start, end, state]))
     chunks = np.concatenate(found, axis=1)
     chunks = chunks[:, np.lexsort(chunks[3::-1])]
-    digest, doc_id, version, start, end = chunks[:, run_starts(*chunks)]
+    *chunks, state = chunks[:, run_starts(*chunks)]
+
+    is_repeat = ~run_starts(chunks[0])
+    state = np.maximum(state, np.select([is_repeat, np.roll(is_repeat, -1)], [_REPEAT, _RECURS], _SINGLE))
+    is_needed = ~is_repeat | (state != _COVERED)
+    return _span_rows(*(column[is_needed] for column in (*chunks, state)))
+
+
+def _known_repeats(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """The spans that the repeated chunks among each text's matches cover."""
+    *matches, state = _unpacked(docs["spans"])
+    owner, start, end = _merged(*(column[state == _REPEAT] for column in matches))
+    identity = (docs[name].to_numpy()[owner] for name in ("id", "version"))
+    return _span_rows(*np.stack([np.zeros_like(owner), *identity, start, end, np.full_like(owner, _REPEAT)]))
+
 
-    is_repeat = ~run_starts(digest)
+def _span_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    digest, doc_id, version, start, end, state = columns
     # A known repeat needn't meet the others, so it travels under a hash of its own position.
     position = mix(mix(doc_id).view(np.int64) ^ (version << 32 | start)).view(np.int64)
-    columns = [np.where(is_repeat, position, digest), doc_id, *np.int32([version, start, end]), is_repeat]
-    return pa.record_batch(columns, names=["digest", "id", "version", "start", "end", "is_repeat"])
+    digest, span = np.where(state == _REPEAT, position, digest), start << 32 | (end - start) << 2 | state
+    rows = pa.record_batch({"id": doc_id, "version": version.astype(np.int32), "digest": digest, "span": span})
+    # In the order of their texts, the rows compress better.
+    return rows.take(np.lexsort([start, doc_id]))
 
 
-def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    """Merge each text's sorted spans where they overlap, and take them out of it."""
-    flat = spans.flatten()
+def _unpacked(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each span's text, and its start, end and state."""
     owners = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0))
-    starts, ends = ((owners << 32) + flat.field(name).to_numpy() for name in ("start", "end"))
+    packed = spans.flatten().to_numpy()
+    starts = packed >> 32
+    return owners, starts, starts + ((packed & 0xFFFFFFFF) >> 2), packed & 3
+
+
+def _merged(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    starts, ends = (owners << 32) + starts, (owners << 32) + ends
     reach = np.maximum.accumulate(ends)
     opens = starts > np.append(-1, reach)[:-1]
-    owners, starts, ends = owners[opens], starts[opens].astype(np.int32), reach[np.roll(opens, -1)].astype(np.int32)
+    return owners[opens], starts[opens].astype(np.int32), reach[np.roll(opens, -1)].astype(np.int32)
 
+
+def _cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+    """Merge each text's sorted spans where they overlap, and take them out of it."""
+    owners, starts, ends = _merged(*_unpacked(spans)[:3])
     offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
     cleaned = texts.to_pylist()
     for owner in np.unique(owners):

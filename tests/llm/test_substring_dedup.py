@@ -51,6 +51,21 @@ def test_later_occurrences_go_and_all_else_stays(spark, partitions):
     assert [row.text for row in [rows[0], *rows[30:]]] == [texts[0], *texts[30:-2], "", ""]
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_a_passage_goes_from_its_first_word_to_its_last(spark, partitions):
+    random, cases = Random(4), []
+    for n in range(40):
+        core = prose(random, 51 + n)
+        # The ends of the longer passage first occur around what is already a repeat.
+        longer = f"{prose(random, 3)} {core} {prose(random, 3)}"
+        for mark, passage, gone in (("A", core, ""), ("B", longer, core), ("C", longer, longer)):
+            text = f"{prose(random, n)} {mark} {passage} {mark} {prose(random, 40 - n)}"
+            cases.append((text, text.replace(gone, "")))
+    texts, wanted = zip(*cases, strict=True)
+    rows = remove_repeated_passages(documents(spark, texts).repartition(partitions)).orderBy("doc_id").collect()
+    assert tuple(row.text for row in rows) == wanted
+
+
 def test_repeated_rows_and_odd_ids(spark):
     random = Random(3)
     first, second = prose(random, 80), prose(random, 80)
