@@ -1,15 +1,17 @@
 """A toxicity classifier: logistic regression over hashed word n-grams, fitted by FTRL-proximal.
 
 The examples are dealt into shards. Each task runs FTRL-proximal (McMahan et al., Ad Click Prediction,
-2013) over one shard, and the shards' weights are averaged. The L1 penalty leaves so few weights
-that they are broadcast, and scoring is a single pass without a shuffle.
+2013) over one shard, and each weight is averaged over the shards that have its feature. The L1 penalty
+leaves so few weights that they are broadcast, and scoring is a single pass without a shuffle.
 
 A few words decide among a document's thousands of n-grams. So a feature's value is not 1 but the size
 of its log-count ratio between the classes (Wang and Manning, Baselines and Bigrams, 2012), and 0
-where that ratio could be chance.
+where that ratio could be chance. Both follow from the counts over all examples, not those of a shard.
 """
 
 import math
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,13 +112,16 @@ def fit_toxicity_model(
     size, has_toxic = examples.agg(F.sum(F.octet_length("text") + 1), F.max("toxic")).first()
     if not has_toxic:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -math.inf)
-    shard = F.pmod(F.hash("doc_id", "text"), F.lit(math.ceil(size / shard_bytes)))
-    shards = examples.withColumn("shard", shard).groupBy("shard")
-    fitted = shards.applyInArrow(lambda rows: _fit_shard(rows, ftrl), "feature long, weight double, examples long")
-    sums = fitted.groupBy("feature").agg(F.sum(F.col("weight") * F.col("examples")), F.sum("examples"))
-    features, totals, counts = (column.to_numpy() for column in sums.toArrow().sort_by("feature").columns)
-    # Every shard has a bias, so that row comes first and has the number of all examples.
-    weights = totals / counts[0]
+    shard_cnt = math.ceil(size / shard_bytes)
+    screened = docs.sparkSession.sparkContext.broadcast(_screened_features(examples, shard_cnt))
+    shards = examples.withColumn("shard", F.pmod(F.hash("doc_id", "text"), F.lit(shard_cnt))).groupBy("shard")
+    fitted = shards.applyInArrow(
+        lambda rows: _fit_shard(rows, *screened.value, ftrl), "feature long, weight double, examples long"
+    )
+    mean = F.sum(F.col("weight") * F.col("examples")) / F.sum("examples")
+    means = fitted.groupBy("feature").agg(mean.alias("weight"))
+    weighted = means.where((F.col("weight") != 0) | (F.col("feature") == _BIAS))
+    features, weights = (column.to_numpy() for column in weighted.toArrow().sort_by("feature").columns)
     return _rescaled(ToxicityModel(features[1:], weights[1:], float(weights[0])), examples)
 
 
@@ -161,44 +166,83 @@ def _present(texts: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return places[found], owners[found]
 
 
-def _fit_shard(examples: pa.Table, ftrl: Ftrl) -> pa.Table:
-    examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    labels = examples["toxic"].to_numpy()
-    features, values, rows = _design(examples["text"].combine_chunks(), labels)
-    weights = ftrl.descend(rows, values, labels) * values
-    kept = (weights != 0) | (features == _BIAS)
-    return pa.table(
-        {"feature": features[kept], "weight": weights[kept], "examples": np.full(kept.sum(), len(labels))}
-    )
+def _screened_features(examples: DataFrame, range_cnt: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features whose counts over all examples tell the classes apart, and their values.
+
+    The feature numbers are cut into ``range_cnt`` equal ranges, and a task counts one range at a time.
+    """
+    feature_cnt = batched(examples.sparkSession, _feature_counts, "long")("text")
+    by_class = dict(examples.select("toxic", feature_cnt.alias("count")).groupBy("toxic").sum("count").collect())
+    totals = np.array([by_class.get(label, 0) + 1 for label in (0, 1)])
+    shares = (totals / totals.sum())[:, None]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_occurrences(batch, range_cnt) for batch in batches if len(batch))
+
+    ranges = examples.select("text", "toxic").mapInArrow(deal, "range long, tagged binary").groupBy("range")
+    screened = ranges.applyInArrow(lambda rows: _screen(rows["tagged"], shares), "feature long, value double")
+    features, values = (column.to_numpy() for column in screened.toArrow().sort_by("feature").columns)
+    return features, values
+
+
+def _feature_counts(texts: pa.Array) -> pa.Array:
+    _, owners = _distinct(*hashed_features(texts))
+    return pa.array(np.bincount(owners, minlength=len(texts)))
 
 
-def _class_counts(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features of two texts or more, their counts per class in two rows, and each class's share of all counts."""
+def _occurrences(examples: pa.RecordBatch, range_cnt: int) -> pa.RecordBatch:
+    """A row per range of features, with each text's features in it. Their lowest bit is the text's label."""
+    texts, labels = examples["text"], examples["toxic"].to_numpy()
     tagged = []
     for part in slices(texts):
         features, owners = _distinct(*hashed_features(texts[part]))
         tagged.append(features << 1 | labels[part][owners])
     tagged = np.concatenate(tagged)
     tagged.sort()
-    recurring = np.unique(tagged[1:][(tagged[1:] ^ tagged[:-1]) <= 1] >> 1)
-    counts = np.diff([np.searchsorted(tagged, (recurring << 1) + step) for step in range(3)], axis=0)
-    totals = np.bincount(tagged & 1, minlength=2) + 1
-    return recurring, counts, (totals / totals.sum())[:, None]
+    bounds = np.searchsorted(tagged, np.arange(1, range_cnt) * (2**_FEATURE_BITS // range_cnt) << 1)
+    return pa.record_batch({"range": np.arange(range_cnt), "tagged": list(map(_pack, np.split(tagged, bounds)))})
 
 
-def _design(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The feature and the value of each column, the bias first, and the columns of each text."""
-    features, counts, shares = _class_counts(texts, labels)
+def _pack(ascending: np.ndarray) -> bytes:
+    """The gaps between the numbers, byte by byte: their high bytes are zero, and compress to almost nothing."""
+    return zlib.compress(np.diff(ascending, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1).T.ravel().view(np.int64).cumsum()
+
+
+def _screen(packed: pa.ChunkedArray, shares: np.ndarray) -> pa.Table:
+    """Of a range's features, those of two texts or more whose counts depart from the classes' ``shares``."""
+    tagged = np.concatenate([_unpack(own) for own in packed.to_pylist()])
+    tagged.sort()
+    features = np.unique(tagged[1:][(tagged[1:] ^ tagged[:-1]) <= 1] >> 1)
+    counts = np.diff([np.searchsorted(tagged, (features << 1) + step) for step in range(3)], axis=0)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
     features, counts = features[evidence > _SIGNIFICANT], counts[:, evidence > _SIGNIFICANT]
     clean, toxic = np.log(counts / shares + _PRIOR_COUNT)
+    return pa.table({"feature": features, "value": np.abs(toxic - clean)})
+
+
+def _fit_shard(examples: pa.Table, features: np.ndarray, values: np.ndarray, ftrl: Ftrl) -> pa.Table:
+    """The bias, and the weight of each of the ``features`` that the shard has. It knows nothing of the others."""
+    examples = examples.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    labels = examples["toxic"].to_numpy()
+    rows = _design(examples["text"].combine_chunks(), features)
+    features, values = np.append(_BIAS, features), np.append(1.0, values)
+    weights = ftrl.descend(rows, values, labels) * values
+    seen = np.flatnonzero(np.bincount(np.concatenate(rows)))
+    return pa.table({"feature": features[seen], "weight": weights[seen], "examples": np.full(len(seen), len(labels))})
+
 
+def _design(texts: pa.Array, features: np.ndarray) -> list[np.ndarray]:
+    """The columns of each text. Column 0 is the bias, and the ``features`` follow."""
     rows = []
     for part in slices(texts):
         places, owners = _present(texts[part], features)
         bounds = np.searchsorted(owners, np.arange(1, part.stop - part.start))
         rows += [np.append(0, own) for own in np.split(places + 1, bounds)]
-    return np.append(_BIAS, features), np.append(1.0, np.abs(toxic - clean)), rows
+    return rows
 
 
 def _margins(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: float) -> pa.Array:

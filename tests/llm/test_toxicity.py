@@ -42,6 +42,20 @@ def test_a_skip_gram_is_learnt_across_shards_and_found_at_the_end_of_a_long_text
     assert_own_columns_kept(rows)
 
 
+def test_a_term_that_no_shard_has_twice_is_learnt(spark):
+    random, count, shard_cnt = Random(2), 3000, 30
+    shards = spark.range(count).select("id", F.format_string("filler%d rutabaga", "id").alias("text"))
+    shards = shards.groupBy(F.pmod(F.hash("id", "text"), F.lit(shard_cnt))).agg(F.min_by(F.struct("id", "text"), "id"))
+    rare = dict(example for shard, example in shards.collect() if shard % 2)
+    texts = [rare.get(n, f"{prose(random, 2)} {prose(random, 1) if n % 10 else 'turnip'}") for n in range(count)]
+    labels = table(spark, LABELS, [(n, int(n in rare or n % 10 == 0)) for n in range(count)])
+    shard_bytes = math.ceil(sum(len(text) + 1 for text in texts) / shard_cnt)
+    model = fit_toxicity_model(documents(spark, texts), labels, shard_bytes=shard_bytes)
+
+    rows = model.score(documents(spark, ["you rutabaga", "you turnip", "you friend", "you"])).orderBy("doc_id")
+    assert [row.score >= 0.3 for row in rows.collect()] == [True, True, False, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_TEXTS)
