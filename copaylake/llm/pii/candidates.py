@@ -32,6 +32,9 @@ _DIGIT_COUNTS = {"phone": range(7, 16), "card": range(13, 20), "ssn": range(9, 1
 _NUMBERS = re.compile(r"[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
 _AT = r"(?:@| ?[\[(]at[\])] ?| at | @ )"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
+_SECRET_CUE = rf"""(?<![^\W_])(?i:{'|'.join(CUES['secret'])})["']?"""
+_ASSIGNED = r"""[=:] {0,3}["']?([^\s"',;]{5,}[^\s"',;.])"""
+_DOTTED = r"(?a:(?=[\w+/.-]*?[0-9])((?:[\w+/-]++={0,2}\.{1,2})+[\w+/-]++={0,2}))"
 # Each generator: a kind, a quick test for texts that are worth searching, and a pattern whose group is proposed.
 _GENERATORS = tuple(
     (kind, re.compile(trigger), re.compile(pattern))
@@ -40,7 +43,10 @@ _GENERATORS = tuple(
         ("ip", r":[0-9A-Fa-f]{0,4}:", r"(?<![\w:])((?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![\w:])"),
         ("ip", r"\[\.\]", r"(?<![0-9])([0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3})"),
         ("iban", r"[A-Z][A-Z][0-9][0-9]", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
-        ("secret", "[=:]", r"""[=:] {0,3}["']?([^\s"',;]{5,200}[^\s"',;.])"""),
+        ("secret", "[=:]", _ASSIGNED),
+        # An announced value may lie within a longer one, such as a URL.
+        ("secret", "[=:]", _SECRET_CUE + _ASSIGNED),
+        ("secret", r"\.[\w+/-]", rf"""{_SECRET_CUE}(?: {{0,3}}[=:] {{0,3}}| is | )["']?{_DOTTED}"""),
         ("secret", f"[0-9]|{'|'.join(KEY_PREFIXES)}", r"(?a)(?<![\w+/-])(?![A-Za-z][a-z]*+\b(?![+/-]))([\w+/-]{16,})"),
     )
 )

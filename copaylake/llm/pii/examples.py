@@ -93,7 +93,11 @@ def _value(random: Random) -> tuple[str | None, str, str]:
         return random.choice((("secret", random.choice(CUES["secret"]), code), (None, "id", code), (None, "", code)))
     if draw < 0.64:
         return None, "", (_word(random) + _word(random) + _word(random)).upper()
+    if draw < 0.68:
+        return "secret", random.choice(CUES["secret"]), _signed_token(random)
     cue = random.choice(("", random.choice(HARMLESS_CUES)))
+    if draw < 0.70:
+        return None, cue, _fill(random, "https://W.W.org" + "/W-W-##" * random.randint(2, 40) + ".html")
     return None, cue, _fill(random, random.choice(_HARMLESS_FORMATS))
 
 
@@ -106,6 +110,12 @@ def _valid(random: Random, kind: str, formats: dict[str, tuple[str, ...]]) -> st
     return value
 
 
+def _signed_token(random: Random) -> str:
+    """A header, claims and a signature between dots, as in a JSON Web Token."""
+    sizes = random.randint(15, 60), random.randint(15, 600), random.choice((32, 64, 256))
+    return ".".join(base64.urlsafe_b64encode(random.randbytes(size)).decode().rstrip("=") for size in sizes)
+
+
 def _fill(random: Random, layout: str) -> str:
     fillers: dict[str, Callable[[], str]] = {
         "#": lambda: random.choice(string.digits),

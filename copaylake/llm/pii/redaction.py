@@ -67,7 +67,7 @@ def _choose(text: str, accepted: list[tuple[Span, float]]) -> dict[Span, float |
     by_rule, by_model = np.zeros((2, len(text)), bool)
     for span in chosen:
         by_rule[span.start : span.end] = True
-    for span, probability in sorted(accepted, key=lambda candidate: -candidate[1]):
+    for span, probability in sorted(_without_parts(accepted), key=lambda candidate: -candidate[1]):
         if not by_model[span.start : span.end].any():
             by_model[span.start : span.end] = True
             if not by_rule[span.start : span.end].all():
@@ -75,6 +75,16 @@ def _choose(text: str, accepted: list[tuple[Span, float]]) -> dict[Span, float |
     return chosen
 
 
+def _without_parts(accepted: list[tuple[Span, float]]) -> Iterator[tuple[Span, float]]:
+    """A part of an accepted credential mustn't displace the whole, which would leave the rest readable."""
+    whole = Span("secret", 0, 0)
+    for span, probability in sorted(accepted, key=lambda candidate: (candidate[0].start, -candidate[0].end)):
+        if span.end > whole.end or (span.start, span.end) == (whole.start, whole.end):
+            yield span, probability
+            if span.kind == "secret":
+                whole = span
+
+
 def _redact(text: str, spans: Iterable[Span]) -> str:
     parts, done = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.end)):
