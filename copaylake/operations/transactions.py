@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from copaylake.functions.flags import not_null
-from copaylake.operators.rows import stack
+from copaylake.operators.rows import distinct_in_parts, stack
 from copaylake.silver.entities import request_time
 from copaylake.sources.schemas import ALTERNATIVES, AUDIT_EVENTS, PRIOR_AUTHS, QUOTES, REQUESTS
 from copaylake.sources.stores import read_feeds
@@ -16,16 +16,17 @@ def overview(
     """One row per transaction in any of the five feeds, with its first times, lowest prices and counts.
 
     Repeats are dropped by their own row ids, which spreads a hot transaction over all tasks. One
-    aggregation then takes the place of four full outer joins.
+    aggregation then takes the place of four full outer joins. It starts in those same tasks, where
+    nearly every row is of another transaction, so the number of tasks has to grow with the feeds.
     """
     key = "transaction_id"
     traces = stack(
         [
             requests.select(key, F.lit(True).alias("is_request"), request_time(requests).alias("request_ts")),
             quotes.select(key, F.lit(True).alias("is_quote"), "response_timestamp_utc", "price_quote"),
-            alternatives.select(key, "alt_row_id", "alt_price_quote").distinct(),
-            prior_auths.select(key, "pa_request_id").distinct(),
-            events.select(key, "audit_event_id", (F.col("success_flag") == "N").alias("failed")).distinct(),
+            distinct_in_parts(alternatives.select(key, "alt_row_id", "alt_price_quote")),
+            distinct_in_parts(prior_auths.select(key, "pa_request_id")),
+            distinct_in_parts(events.select(key, "audit_event_id", (F.col("success_flag") == "N").alias("failed"))),
         ]
     )
     return (

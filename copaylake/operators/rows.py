@@ -1,5 +1,6 @@
 """Stacking and picking rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from copaylake.operators.joins import crowded_keys
+
+# The rows that one task groups. With a group for nearly every row, they take some hundred bytes each.
+_PART_SIZE = 250_000
+
 
 def listed_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A few rows given in the code. Passed through Arrow, they are part of the plan and need no Python worker."""
@@ -36,6 +42,20 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def distinct_in_parts(rows: DataFrame, size: int = _PART_SIZE) -> DataFrame:
+    """The distinct rows, in as many partitions as it takes to have about ``size`` rows at most in each.
+
+    Spark sizes a shuffle's partitions by their compressed bytes, which for narrow rows are a small part
+    of the memory that grouping them takes. This runs a count of the rows and goes by that instead.
+    """
+    part_cnt = max(math.ceil(rows.count() / size), rows.sparkSession.sparkContext.defaultParallelism)
+    hashed = rows.withColumn("_hash", F.hash(*rows.columns))
+    if crowded_keys(hashed, "_hash", size=size) is None:
+        return hashed.repartition(part_cnt, "_hash").distinct().drop("_hash")
+    # The copies of one row would overfill a task, so they are merged where they are read, for one more shuffle.
+    return hashed.distinct().repartition(part_cnt, "_hash").drop("_hash")
+
+
 def greatest_per_key(rows: DataFrame, key: str, by: str, **aggregates: Column) -> DataFrame:
     """Each key's greatest row, with a column for each ``name=aggregate`` over all of the key's rows.
 

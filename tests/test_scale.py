@@ -9,14 +9,17 @@ from copaylake.claims.follow_up import filled_drugs
 from copaylake.gold.generic_switches import switch_flags
 from copaylake.gold.offers import compare_offers
 from copaylake.gold.savings import savings_detail
+from copaylake.operations import transactions
 from copaylake.operators import joins
 from copaylake.operators.joins import crowded_keys, left_join_many, skew_join
+from copaylake.operators.rows import distinct_in_parts, stack
 from copaylake.plans.layer import build_layer
 from copaylake.plans.silver import PRICING_SILVER
 from copaylake.reports import REPORTS
 from copaylake.silver.alternatives import inherit_from_quotes
 from copaylake.sources.bucketed import BucketedTable
-from copaylake.sources.stores import CatalogStore, FolderStore
+from copaylake.sources.schemas import QUOTES, REQUESTS
+from copaylake.sources.stores import CatalogStore, FolderStore, read_feeds
 from copaylake.sql import definition
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.feeds import rows_of, table
@@ -120,6 +123,37 @@ def test_a_crowded_transaction_is_followed_up_without_pairing_offers_and_members
     assert rows_of(filled_drugs(offers, members, claims)) == [("t", "d", True)]
 
 
+@pytest.mark.parametrize("row_cnt", [_ROWS // 4, _ROWS])
+@pytest.mark.parametrize("copy_cnt", [2, _ROWS])
+def test_parts_of_distinct_rows_do_not_grow_with_the_table(spark, row_cnt, copy_cnt):
+    number = F.when(F.col("id") < row_cnt, F.col("id"))
+    rows = spark.range(row_cnt + copy_cnt, numPartitions=8).select(F.lit("t").alias("key"), number.alias("number"))
+    parts = distinct_in_parts(rows, size=1000)
+    assert_same_rows(parts, rows.distinct())
+    assert max(size for _, size in parts.groupBy(F.spark_partition_id()).count().collect()) < 1200
+    merged_ahead_of_the_shuffle = "HashAggregate" in explained(parts).rpartition("Exchange")[2]
+    assert merged_ahead_of_the_shuffle == (copy_cnt > 1000)
+
+
+def test_the_overview_gives_no_task_a_whole_shuffle_partition(spark, configure, empty_dir, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    feed = spark.range(10 * _ROWS).selectExpr(
+        "IF(id % 3 = 0, 'hot', string(id DIV 3)) AS transaction_id",
+        *(f"string(id) AS {name}" for name in ("alt_row_id", "pa_request_id", "audit_event_id")),
+        "double(id) AS alt_price_quote",
+        "IF(id % 2 = 0, 'N', 'Y') AS success_flag",
+    )
+    repeated = feed.union(feed.where(F.col("alt_price_quote") < _ROWS))
+    grouped = []
+    monkeypatch.setattr(transactions, "stack", lambda tables: grouped.extend(tables) or stack(tables))
+    result = transactions.overview(*read_feeds(spark, empty_dir, REQUESTS, QUOTES), repeated, repeated, repeated)
+
+    counts = result.groupBy("alt_cnt", "pa_cnt", "event_cnt", "failed_event_cnt").count()
+    assert rows_of(counts) == [(2, 2, 2, 1, 200_000), (200_000, 200_000, 200_000, 100_000, 1)]
+    tasks = stack(grouped).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in tasks.collect()) < 5 * _ROWS
+
+
 @pytest.mark.parametrize(
     "name",
     [
